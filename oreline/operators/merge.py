@@ -1,0 +1,31 @@
+"""Keyed updates of stored tables. Only the partitions that hold the keys are read and rewritten.
+
+Every update here can be repeated, also after a stop halfway, with the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+
+from oreline.operators.joins import join_null_safe, sized
+from oreline.scratch import materialize
+from oreline.sources.tables import PartitionValue, Table
+
+
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[PartitionValue]) -> None:
+    """Within ``partitions``, take out the rows that match ``keys`` (a ``sized`` side) and put in ``rows``."""
+    kept = join_null_safe(table.read(partitions), keys, keys.columns, "left_anti")
+    table.replace_partitions(kept.unionByName(rows), partitions)
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Let ``rows``, one per key, replace the stored rows with the same key. A key must not change its partition."""
+    rows = materialize(rows)
+    replace_keys(table, sized(rows.select(*keys)), rows, table.partitions_of(rows))
+
+
+def insert_missing(table: Table, rows: DataFrame, key: str) -> None:
+    """Append the distinct ``rows`` whose key is not stored yet."""
+    table.append(rows.distinct().join(table.read().select(key), key, "left_anti"))

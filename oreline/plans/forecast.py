@@ -1,0 +1,69 @@
+"""Daily net revenue per region and category, forecast from gold and set beside what happened."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oreline.sales.layers import with_known
+from oreline.sales.tables import GOLD_KEYS
+from oreline.scratch import materialize
+
+MIN_HISTORY_ROWS = 28
+LEVEL_DAYS = 56
+YEAR_DAYS = 364
+
+
+def revenue_forecast(gold: DataFrame, cutoff: date, horizon: int = 28) -> DataFrame:
+    """Forecast ``horizon`` days from ``cutoff`` on, using only the days before it.
+
+    A forecast is the series' level times the factor of the weekday. The level is the median of the last eight
+    weeks with weekdays evened out, so promotions, closures and mistyped prices do not move it. ``naive_net``, the
+    value ``horizon`` days earlier, is the yardstick.
+    """
+    day = F.col("day")
+    cells = with_known(gold, *GOLD_KEYS).withColumn("day", F.datediff("order_date", F.lit(cutoff)))
+    nearby = F.when(day.between(-max(LEVEL_DAYS, horizon), horizon - 1), F.struct(day, "total_net_revenue"))
+    last_year = F.when(day.between(-YEAR_DAYS, -1), F.col("total_transactions"))
+    series = materialize(
+        cells.groupBy("region", "category")
+        .agg(
+            F.count_if(day < 0).alias("history_rows"),
+            F.map_from_entries(F.collect_list(nearby)).alias("net_by_day"),
+            *(F.sum(F.when(_weekday(day) == weekday, last_year)).alias(f"orders_{weekday}") for weekday in range(7)),
+        )
+        .where(F.col("history_rows") >= MIN_HISTORY_ROWS)
+    )
+    factors = F.lit(_weekday_factors(series))
+
+    def net_on(offset: Column) -> Column:
+        return F.coalesce(F.col("net_by_day")[offset], F.lit(0)).cast("decimal(37,2)")
+
+    recent = F.sequence(F.lit(-LEVEL_DAYS), F.lit(-1))
+    evened = F.array_sort(F.transform(recent, lambda offset: net_on(offset) / factors[_weekday(offset)]))
+    median = (F.col("evened")[(LEVEL_DAYS - 1) // 2] + F.col("evened")[LEVEL_DAYS // 2]) / 2
+    return (
+        series.withColumn("evened", evened)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .select(
+            "region",
+            "category",
+            F.date_add(F.lit(cutoff), day).alias("forecast_date"),
+            net_on(day).alias("actual_net"),
+            net_on(day - horizon).alias("naive_net"),
+            (F.greatest(median, F.lit(0.0)) * factors[_weekday(day)]).alias("forecast_net"),
+        )
+    )
+
+
+def _weekday(day: Column) -> Column:
+    return F.pmod(day, F.lit(7))
+
+
+def _weekday_factors(series: DataFrame) -> list[float]:
+    """How busy each weekday is against the average, over all series. Counts are used as amounts have outliers."""
+    counted = series.agg(*(F.sum(f"orders_{weekday}") for weekday in range(7))).collect()[0]
+    orders = [(count or 0) + 1 for count in counted]
+    return [7 * count / sum(orders) for count in orders]

@@ -1,0 +1,141 @@
+"""Reports read from gold. Their windows run along days or months, so the calendar bounds each partition."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from oreline.functions.calendar import month_number, month_start
+from oreline.functions.money import or_zero, total
+from oreline.operators.joins import join_null_safe
+from oreline.operators.ranking import league_table
+from oreline.sales.layers import with_known
+from oreline.sales.tables import GOLD_KEYS
+
+# Gold's additive measures, under the names that reports give their sums.
+TOTALS = {
+    "transactions": "total_transactions",
+    "units_sold": "total_units_sold",
+    "gross_revenue": "total_gross_revenue",
+    "net_revenue": "total_net_revenue",
+}
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates that roll up the named ``TOTALS``."""
+    return [F.sum(TOTALS[name]).alias(name) for name in names]
+
+
+def cardinality(gold: DataFrame) -> DataFrame:
+    """How many cells gold has, and how many dates, regions and categories they cover."""
+    return gold.agg(
+        F.count("*").alias("gold_rows"),
+        F.count_distinct("order_date").alias("distinct_dates"),
+        F.count_distinct("region").alias("distinct_regions"),
+        F.count_distinct("category").alias("distinct_categories"),
+    )
+
+
+def revenue_ranking(gold: DataFrame, key: str) -> DataFrame:
+    """All regions or all categories, ranked by net revenue."""
+    return league_table(gold.groupBy(key).agg(*sums("net_revenue", "transactions", "units_sold")), "net_revenue", key)
+
+
+def cube(gold: DataFrame) -> DataFrame:
+    """Totals for every subset of month, region and category. The ``by_`` flags tell a total from a null value."""
+    dimensions = {"by_month": "order_month", "by_region": "region", "by_category": "category"}
+    monthly = gold.groupBy(month_start("order_date").alias("order_month"), "region", "category").agg(*sums(*TOTALS))
+    cubed = monthly.cube(*dimensions.values()).agg(
+        *((F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()),
+        *(F.sum(name).alias(name) for name in TOTALS),
+    )
+    return cubed.select(*dimensions, *dimensions.values(), *TOTALS)
+
+
+def monthly_growth(gold: DataFrame) -> DataFrame:
+    """Each region's monthly net revenue against the month before and the same month a year before."""
+    monthly = (
+        with_known(gold, "order_date")
+        .groupBy("region", month_start("order_date").alias("order_month"))
+        .agg(*sums("net_revenue"))
+        .withColumn("month_no", month_number("order_month"))
+    )
+
+    def earlier(months: int) -> Column:
+        return F.max("net_revenue").over(Window.partitionBy("region").orderBy("month_no").rangeBetween(-months, -months))
+
+    def growth(base: str) -> Column:
+        change = F.col("net_revenue") - F.col(base)
+        return F.when(F.col(base) > 0, change.cast("double") / F.col(base).cast("double"))
+
+    return (
+        monthly.withColumns({"previous_month_net": earlier(1), "previous_year_net": earlier(12)})
+        .withColumns({"month_growth": growth("previous_month_net"), "year_growth": growth("previous_year_net")})
+        .drop("month_no")
+    )
+
+
+def rolling_revenue(gold: DataFrame) -> DataFrame:
+    """Each dated cell with the net revenue of its region and category over 7 days, 28 days and the year so far."""
+    cells = with_known(gold, "order_date").select(
+        *GOLD_KEYS, or_zero("total_net_revenue").alias("net_revenue"), F.unix_date("order_date").alias("day")
+    )
+    series = Window.partitionBy("region", "category").orderBy("day")
+    periods = {
+        "net_7_days": series.rangeBetween(-6, 0),
+        "net_28_days": series.rangeBetween(-27, 0),
+        "net_year_to_date": Window.partitionBy("region", "category", F.year("order_date")).orderBy("day"),
+    }
+    return cells.withColumns({name: F.sum("net_revenue").over(days) for name, days in periods.items()}).drop("day")
+
+
+def missing_days(gold: DataFrame) -> DataFrame:
+    """Stretches of days without completed sales between two days on which a region had some."""
+    active = with_known(gold, "order_date", "region").select("region", "order_date").distinct()
+    paired = active.withColumn("before", F.lag("order_date").over(Window.partitionBy("region").orderBy("order_date")))
+    return paired.select(
+        "region",
+        F.date_add("before", 1).alias("gap_start"),
+        F.date_sub("order_date", 1).alias("gap_end"),
+        (F.datediff("order_date", "before") - 1).alias("missing_days"),
+    ).where(F.col("missing_days") > 0)
+
+
+def revenue_anomalies(gold: DataFrame, lookback: int = 28, min_days: int = 14, threshold: float = 3.0) -> DataFrame:
+    """Days on which a region's revenue lies more than ``threshold`` standard deviations from its recent mean."""
+    net = F.col("net_revenue")
+    daily = (
+        with_known(gold, "order_date", "region")
+        .groupBy("region", "order_date")
+        .agg(total("total_net_revenue").alias("net_revenue"))
+        .withColumn("day", F.unix_date("order_date"))
+    )
+    recent = Window.partitionBy("region").orderBy("day").rangeBetween(-lookback, -1)
+    compared = daily.withColumns(
+        {
+            "baseline_mean": F.sum(net).over(recent).cast("double") / F.count(net).over(recent),
+            "baseline_stddev": F.stddev_samp(net).over(recent),
+            "comparable": (F.count(net).over(recent) >= min_days) & (F.min(net).over(recent) < F.max(net).over(recent)),
+        }
+    )
+    scored = compared.withColumn("z_score", F.try_divide(net - F.col("baseline_mean"), "baseline_stddev"))
+    return scored.where(F.col("comparable") & (F.abs("z_score") > threshold)).drop("day", "comparable")
+
+
+def stale_cells(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The cells in which two gold tables differ, and by how much net revenue."""
+
+    def side(gold: DataFrame, name: str) -> DataFrame:
+        return gold.select(*GOLD_KEYS, F.struct(*TOTALS.values()).alias(name))
+
+    old, new = F.col("stored"), F.col("fresh")
+    both = join_null_safe(side(stored, "stored"), side(fresh, "fresh"), GOLD_KEYS, "full")
+    return both.where(~old.eqNullSafe(new)).select(
+        *GOLD_KEYS,
+        F.when(old.isNull(), "missing").when(new.isNull(), "obsolete").otherwise("changed").alias("finding"),
+        old["total_transactions"].alias("stored_transactions"),
+        new["total_transactions"].alias("fresh_transactions"),
+        old["total_net_revenue"].alias("stored_net"),
+        new["total_net_revenue"].alias("fresh_net"),
+        (or_zero(new["total_net_revenue"]) - or_zero(old["total_net_revenue"])).alias("net_difference"),
+    )

@@ -1,0 +1,72 @@
+"""What the stored tables hold: their columns and comments, and their size after a load."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oreline.functions.calendar import month_start
+from oreline.functions.money import MONEY
+from oreline.operators.profiling import stack_labelled
+from oreline.session import local_rows
+from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE
+from oreline.sources.tables import Table, describe
+
+DICTIONARY_SCHEMA = (
+    "layer string, column_name string, column_no int, data_type string, has_comment boolean, "
+    "column_comment string, table_comment string"
+)
+
+
+def data_dictionary(layers: Mapping[str, Table]) -> DataFrame:
+    """Every column of the published ``layers`` with its type and comments, read back from the catalog."""
+    entries = []
+    for layer, table in layers.items():
+        if table.exists():
+            comment, fields = describe(table.spark, table.name)
+            entries += [
+                (layer, field.name, number, field.type, field.comment is not None, field.comment, comment)
+                for number, field in enumerate(fields, start=1)
+            ]
+    return local_rows(next(iter(layers.values())).spark, entries, DICTIONARY_SCHEMA)
+
+
+def layer_figures(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per layer: rows, net revenue and the number of loads that its rows come from, which a full refresh keeps at 1."""
+
+    def figures(rows: DataFrame, net: Column, loads: Column) -> DataFrame:
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            net.cast(MONEY).alias("net_revenue"),
+            loads.cast("bigint").alias("ingest_times"),
+        )
+
+    loads, nothing = F.count_distinct(INGESTED_AT), F.lit(None)
+    layers = {
+        "bronze": figures(bronze, nothing, loads),
+        "silver": figures(silver, F.sum("net_amount"), loads),
+        "gold": figures(gold, F.sum("total_net_revenue"), nothing),
+    }
+    return stack_labelled(layers, "layer")
+
+
+def load_summary(bronze: DataFrame) -> DataFrame:
+    """One row that tells whether a load is sound: its rows, misfit records, rows without lineage, and load times."""
+    return bronze.agg(
+        F.count("*").alias("row_count"),
+        F.count(RESCUED).alias("rescued_rows"),
+        F.count_if(F.isnull(SOURCE_FILE) | F.isnull(INGESTED_AT)).alias("rows_without_lineage"),
+        F.count_distinct(INGESTED_AT).alias("ingest_times"),
+    )
+
+
+def month_figures(silver: DataFrame) -> DataFrame:
+    """Per order month, with undated rows on their own: rows, first and last date, and net amount."""
+    return silver.groupBy(month_start("order_date").alias("order_month")).agg(
+        F.count("*").alias("row_count"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum("net_amount").cast(MONEY).alias("net_amount"),
+    )

@@ -1,0 +1,35 @@
+"""What sells together: product pairs, and the expected mix of months, regions and categories."""
+
+from __future__ import annotations
+
+from fractions import Fraction
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oreline.functions.calendar import month_start
+from oreline.operators.cooccurrence import frequent_pairs
+from oreline.operators.proportional_fit import full_grid, proportional_fit
+from oreline.sales.layers import completed, with_known
+from oreline.sales.tables import GOLD_KEYS
+
+
+def bought_together(silver: DataFrame, min_baskets: int = 2, min_share: Fraction = Fraction(1, 2000)) -> DataFrame:
+    """Pairs of products that are often in one basket, which is all that a customer bought on one day."""
+    basket = ["customer_id", "order_date"]
+    purchases = with_known(completed(silver), *basket, "product_name")
+    pairs = frequent_pairs(purchases, basket, "product_name", min_baskets, min_share)
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
+
+
+def expected_mix(gold: DataFrame, sweeps: int = 10) -> DataFrame:
+    """Orders per month, region and category, beside the number that the two-way totals lead one to expect."""
+    dimensions = ["order_month", "region", "category"]
+    monthly = (
+        with_known(gold, *GOLD_KEYS)
+        .groupBy(month_start("order_date").alias("order_month"), "region", "category")
+        .agg(F.sum("total_transactions").alias("transactions"))
+    )
+    grid = full_grid(monthly, dimensions).fillna(0, ["transactions"])
+    return proportional_fit(grid, "transactions", list(combinations(dimensions, 2)), sweeps, "expected_transactions")

@@ -1,0 +1,72 @@
+"""Which products to suggest to each customer.
+
+Customers keep to a few categories. A product's score is its share of its category's buyers, times the number of
+products that the customer has bought in that category, plus a little of its share of all buyers for those with
+little history. Within a category all customers thus rank products alike, and the best five that a customer lacks
+are among the first five plus as many as they own. Only these are scored, which gives the exact best five with
+work that is linear in the purchases.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oreline.operators.joins import lookup_side, sized
+from oreline.operators.ranking import top_per_group
+from oreline.operators.repeat import repeat_rows
+from oreline.operators.sequences import Sequences
+from oreline.sales.layers import completed, with_known
+from oreline.scratch import materialize
+
+WHOLE_SHOP = "shop"
+
+# Every customer is taken to have made this many purchases of average taste, besides their own.
+PRIOR_PURCHASES = 3.0
+
+
+def recommend(silver: DataFrame, cutoff: date, suggestions: int = 5) -> DataFrame:
+    """For each buyer before ``cutoff``, the best products that they had not bought by then."""
+    pair = ["customer_id", "product_name"]
+    purchases = with_known(completed(silver), *pair).where(F.col("order_date") < cutoff)
+    owned = materialize(purchases.groupBy(pair).agg(F.min("category").alias("category")))
+    products = materialize(_products(owned))
+    (all_buyers,) = products.agg(F.sum("buyers")).collect()[0]
+
+    categorized = owned.select(pair).join(sized(products.drop("buyers")), "product_name")
+    tastes = categorized.select("customer_id", _shelves()).groupBy("customer_id", "shelf").count()
+    candidates = repeat_rows(tastes, F.col("count") + suggestions, "place")
+    own_taste = F.when(F.col("shelf") == WHOLE_SHOP, 0.0).otherwise(F.col("count") / F.col("shelf_buyers"))
+    score = F.col("buyers") * (own_taste + PRIOR_PURCHASES / (all_buyers or 1))
+    scored = candidates.join(lookup_side(_ranked_shelves(products)), ["shelf", "place"]).select(*pair, score.alias("score"))
+
+    # Owned products come in without a score, so one aggregation both merges the shelves and strikes them out.
+    merged = scored.unionByName(owned.select(pair), allowMissingColumns=True).groupBy(pair)
+    fresh = merged.agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned")).where("NOT owned")
+    best = top_per_group(fresh, ["customer_id"], [F.desc("score"), "product_name"], suggestions)
+    return best.select("customer_id", "rank_no", "product_name", "score")
+
+
+def _products(owned: DataFrame) -> DataFrame:
+    """Each product's buyers, and the category under which it is most often sold."""
+    usual = F.max(F.struct("count", "category"))["category"]
+    listings = owned.groupBy("product_name", "category").count()
+    return listings.groupBy("product_name").agg(F.sum("count").alias("buyers"), usual.alias("category"))
+
+
+def _shelves() -> Column:
+    """A product stands on two shelves: that of its category and that of the whole shop."""
+    return F.explode(F.array(F.concat_ws(":", F.lit("category"), "category"), F.lit(WHOLE_SHOP))).alias("shelf")
+
+
+def _ranked_shelves(products: DataFrame) -> DataFrame:
+    """Each product's ``place`` by buyers on each of its shelves, and the buyers of the whole shelf."""
+    shelved = products.select("product_name", "buyers", (-F.col("buyers")).alias("obscurity"), _shelves())
+    return (
+        Sequences.of(shelved, ["shelf"], ["obscurity", "product_name"])
+        .with_running_count("place", F.lit(1))
+        .with_total_count("shelf_buyers", F.col("buyers"))
+        .rows.drop("obscurity")
+    )

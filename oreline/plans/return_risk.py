@@ -1,0 +1,78 @@
+"""How likely an order is to be returned, learned from earlier orders.
+
+A logistic regression weighs category, payment method and discount. Each product then gets a correction on the
+log-odds, shrunk towards none while it has few orders. The corrections are a table, so any number of products fit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from oreline.operators.joins import lookup_side
+from oreline.sales.layers import with_known
+from oreline.sales.rules import COMPLETED, DISCOUNT_RANGE, RETURNED, has_status
+from oreline.scratch import materialize
+
+FEATURES = ["category", "payment_method", "discount_level"]
+HASHED_FEATURES = 1 << 12
+
+# Precisions of the normal priors, on the log-odds, of a feature's weight and of a product's correction.
+FEATURE_PRIOR = 2.0
+PRODUCT_PRIOR = 15.0
+
+
+def return_risk(silver: DataFrame, cutoff: date) -> DataFrame:
+    """Learn from the completed and returned orders before ``cutoff``, and score those from then on."""
+    lowest, highest = map(F.lit, DISCOUNT_RANGE)
+    orders = silver.where(has_status(COMPLETED, RETURNED)).withColumns(
+        {
+            "was_returned": has_status(RETURNED),
+            "discount_level": F.least(F.greatest("discount_pct", lowest), highest).cast("double") / 10,
+        }
+    )
+    score = train(orders.where(F.col("order_date") < cutoff))
+    return score(orders.where(F.col("order_date") >= cutoff)).select(
+        "order_id", "order_date", "category", "was_returned", "return_probability"
+    )
+
+
+def train(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit the model on counts of alike orders, and return the step that adds ``return_probability``."""
+    outcomes = orders.groupBy("product_name", *FEATURES, F.col("was_returned").cast("double").alias("label")).count()
+    outcomes = materialize(outcomes)
+    seen = dict(outcomes.groupBy("label").agg(F.sum("count")).collect())
+    if len(seen) < 2:
+        rate = (seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)
+        return lambda rows: rows.withColumn("return_probability", F.lit(rate))
+
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(
+        weightCol="count", regParam=FEATURE_PRIOR / sum(seen.values()), standardization=False, maxIter=50, tol=1e-5
+    )
+    model = regression.fit(hasher.transform(outcomes.groupBy(*FEATURES, "label").agg(F.sum("count").alias("count"))))
+
+    def with_log_odds(rows: DataFrame) -> DataFrame:
+        return model.transform(hasher.transform(rows)).withColumn("log_odds", vector_to_array("rawPrediction")[1])
+
+    chance, count = _probability(F.col("log_odds")), F.col("count")
+    newton_step = F.sum(count * (F.col("label") - chance)) / (F.sum(count * chance * (1 - chance)) + PRODUCT_PRIOR)
+    by_product = with_log_odds(with_known(outcomes, "product_name")).groupBy("product_name")
+    corrections = lookup_side(by_product.agg(newton_step.alias("correction")))
+
+    def score(rows: DataFrame) -> DataFrame:
+        corrected = F.col("log_odds") + F.coalesce("correction", F.lit(0.0))
+        scored = with_log_odds(rows.join(corrections, "product_name", "left"))
+        return scored.withColumn("return_probability", F.round(_probability(corrected), 6))
+
+    return score
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,0 +1,99 @@
+"""Revenue reports that need more detail than gold keeps, read from silver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oreline.functions.calendar import month_start
+from oreline.functions.money import MONEY, total
+from oreline.operators.quantiles import estimated_quantiles
+from oreline.operators.ranking import top_per_group
+from oreline.sales.layers import completed
+from oreline.sales.rules import CANCELLED, COMPLETED, DISCOUNT_RANGE, PAYMENT_METHODS, RETURNED, has_status
+
+
+def revenue_bridge(silver: DataFrame) -> DataFrame:
+    """Per month, the steps from all ordered gross value down to the net revenue in gold."""
+    gross, net, is_completed = F.col("gross_amount"), F.col("net_amount"), has_status(COMPLETED)
+    return silver.groupBy(month_start("order_date").alias("order_month")).agg(
+        total(gross).alias("gross_ordered"),
+        total(gross, where=~is_completed).alias("gross_excluded"),
+        total(gross, where=F.isnull("order_status")).alias("gross_no_status"),
+        total(gross, where=is_completed & net.isNull()).alias("gross_without_net"),
+        total(gross - net, where=is_completed).alias("discounts"),
+        total(net, where=is_completed).alias("net_revenue"),
+    )
+
+
+def top_products(silver: DataFrame, limit: int = 5) -> DataFrame:
+    """The products with the most completed net revenue in each region and category."""
+    market = ["region", "category"]
+    products = (
+        completed(silver)
+        .where(F.col("product_name").isNotNull())
+        .groupBy(*market, "product_name")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.sum("quantity").alias("units_sold"),
+            F.sum("net_amount").cast(MONEY).alias("net_revenue"),
+        )
+    )
+    best = top_per_group(products, market, [F.desc_nulls_last("net_revenue"), "product_name"], limit)
+    return best.select(*market, "rank_no", "product_name", "transactions", "units_sold", "net_revenue")
+
+
+def payment_mix(silver: DataFrame) -> DataFrame:
+    """Completed net revenue per month and region, with a column for each documented payment method."""
+    method = F.col("payment_method")
+    columns = {name.lower().replace(" ", "_"): method == name for name in PAYMENT_METHODS}
+    columns["other_methods"] = method.isNull() | ~method.isin(*PAYMENT_METHODS)
+    return (
+        completed(silver)
+        .groupBy(month_start("order_date").alias("order_month"), "region")
+        .agg(*(total("net_amount", where=paid).alias(name) for name, paid in columns.items()))
+    )
+
+
+def discount_outcomes(silver: DataFrame) -> DataFrame:
+    """Per category and level of discount: how orders end, and how much discount was given away."""
+    discount = F.col("discount_pct")
+    band = (
+        F.when(discount.isNull(), "unknown")
+        .when(~discount.between(*DISCOUNT_RANGE), "out_of_range")
+        .when(discount == 0, "none")
+        .when(discount <= 10, "up_to_10")
+        .when(discount <= 20, "up_to_20")
+        .otherwise("up_to_30")
+    )
+    kept, returned = F.count_if(has_status(COMPLETED)), F.count_if(has_status(RETURNED))
+    return silver.groupBy("category", band.alias("discount_band")).agg(
+        F.count("*").alias("order_rows"),
+        kept.alias("completed_rows"),
+        F.count_if(has_status(CANCELLED)).alias("cancelled_rows"),
+        returned.alias("returned_rows"),
+        F.try_divide(returned, kept + returned).alias("return_rate"),
+        total(F.col("gross_amount") - F.col("net_amount"), where=has_status(COMPLETED)).alias("discount_given"),
+    )
+
+
+def discount_response(silver: DataFrame) -> DataFrame:
+    """Per category, the least-squares line of quantity on discount; null where only one discount was given."""
+    discount, quantity = F.col("discount_pct"), F.col("quantity")
+    varies = F.min(discount) < F.max(discount)
+    return (
+        completed(silver)
+        .where((quantity > 0) & discount.between(*DISCOUNT_RANGE))
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.when(varies, F.regr_slope(quantity, discount)).alias("slope"),
+            F.when(varies, F.regr_intercept(quantity, discount)).alias("intercept"),
+        )
+    )
+
+
+def order_value_quantiles(silver: DataFrame) -> DataFrame:
+    """The estimated median and upper percentiles of completed order values per region and category."""
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return estimated_quantiles(completed(silver), ["region", "category"], "net_amount", shares)

@@ -1,0 +1,95 @@
+"""Reports on what is wrong in silver, and the table without repeated orders."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oreline.functions.money import total
+from oreline.operators.duplicates import greatest_per_key
+from oreline.operators.joins import lookup_side
+from oreline.operators.profiling import count_breaks, null_rules, offending_values, rule_profile
+from oreline.operators.quantiles import exact_quantiles
+from oreline.operators.ranking import value_counts
+from oreline.operators.sampling import stratified_sample
+from oreline.sales.layers import order_amounts
+from oreline.sales.rules import COMPLETED, WATCHED_COLUMNS, domain_rules, has_status, key_rules, value_rules
+from oreline.sales.tables import CLEAN_COLUMNS
+
+AMOUNT_COLUMNS = ["order_id", "quantity", "unit_price", "discount_pct", "gross_amount", "net_amount"]
+
+
+def status_distribution(layer: DataFrame) -> DataFrame:
+    """Rows per order status of bronze or silver, most frequent first."""
+    return value_counts(layer, "order_status")
+
+
+def excluded_statuses(silver: DataFrame) -> DataFrame:
+    """Rows per status that gold leaves out. Rows without a status are in neither gold nor this report."""
+    return value_counts(silver.where(~has_status(COMPLETED)), "order_status", "excluded_count")
+
+
+def null_profile(silver: DataFrame) -> DataFrame:
+    """Nulls in each watched column, and in the key columns together."""
+    key_nulls = count_breaks(*key_rules().values()).alias("total_key_nulls")
+    return rule_profile(silver, null_rules(WATCHED_COLUMNS), key_nulls)
+
+
+def invalid_profile(silver: DataFrame) -> DataFrame:
+    """Rows with an impossible quantity, price, discount or net amount."""
+    return rule_profile(silver, value_rules())
+
+
+def domain_violations(silver: DataFrame) -> DataFrame:
+    """Values outside the documented labels and discounts, with the number of rows that hold each."""
+    return offending_values(silver, domain_rules())
+
+
+def recompute_amounts(silver: DataFrame) -> DataFrame:
+    """The stored amounts of every row beside those that its quantity, price and discount give."""
+    gross, net = order_amounts()
+    expected = silver.select(*AMOUNT_COLUMNS, gross.alias("expected_gross"), net.alias("expected_net"))
+    same_gross = F.col("gross_amount").eqNullSafe(F.col("expected_gross"))
+    return expected.withColumn("amounts_match", same_gross & F.col("net_amount").eqNullSafe(F.col("expected_net")))
+
+
+def audit_sample(silver: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
+    """A repeatable sample of each region and category, for checking amounts by hand."""
+    strata = ["region", "category"]
+    return stratified_sample(silver.select(*strata, *AMOUNT_COLUMNS), strata, size, seed)
+
+
+def deduplicate(silver: DataFrame) -> DataFrame:
+    """One row per order id, the latest, with the number of ``source_rows``. Rows without an id all stay."""
+    rows, anonymous = silver.select(CLEAN_COLUMNS), F.isnull("order_id")
+    latest = greatest_per_key(rows.where(~anonymous), "order_id", ["order_date"], F.count("*").alias("source_rows"))
+    return latest.unionByName(rows.where(anonymous).withColumn("source_rows", F.lit(1).cast("bigint")))
+
+
+def duplicate_order_ids(silver: DataFrame) -> DataFrame:
+    """Ids held by several rows. ``distinct_rows`` is 1 for pure repeats and more where the rows conflict."""
+    is_completed = has_status(COMPLETED)
+    variants = (
+        silver.where(F.col("order_id").isNotNull())
+        .groupBy(CLEAN_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.count_if(is_completed).alias("sales"), F.sum("net_amount").alias("net"))
+    )
+    per_id = variants.groupBy("order_id").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.sum("sales").alias("completed_rows"),
+        total("net", where=is_completed).alias("completed_net"),
+    )
+    return per_id.where(F.col("row_count") > 1)
+
+
+def price_outliers(silver: DataFrame, factor: int = 3) -> DataFrame:
+    """Orders priced more than ``factor`` times above or below the median price of their product."""
+    price, median = F.col("unit_price"), F.col("median_price")
+    priced = silver.where(F.col("product_name").isNotNull() & (price > 0))
+    medians = exact_quantiles(priced, ["product_name"], "unit_price", {"median_price": 0.5}).drop("value_count")
+    return (
+        priced.join(lookup_side(medians), "product_name")
+        .where((price > median * factor) | (price * factor < median))
+        .select("order_id", "order_date", "product_name", "unit_price", "median_price")
+    )
