@@ -52,6 +52,11 @@ def layer_figures(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> Data
     return stack_labelled(layers, "layer")
 
 
+def preview(layer: DataFrame, rows: int = 10) -> DataFrame:
+    """Any few rows of a layer, to look at."""
+    return layer.limit(rows)
+
+
 def load_summary(bronze: DataFrame) -> DataFrame:
     """One row that tells whether a load is sound: its rows, misfit records, rows without lineage, and load times."""
     return bronze.agg(

@@ -71,6 +71,11 @@ class MedallionJob:
         """The summary layer."""
         return self.schema.table(tables.GOLD_BY_MONTH if self.by_month else tables.GOLD)
 
+    @property
+    def layers(self) -> dict[str, Table]:
+        """The three layers by name, in the order in which they are built."""
+        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+
     @property
     def quarantine(self) -> Table:
         """The rows kept out of silver, if bad rows are set aside."""
@@ -94,8 +99,7 @@ class MedallionJob:
 
     def finished_stages(self, run_id: str) -> list[str]:
         """The leading stages whose stored tables were built by the given run."""
-        layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
-        return list(takewhile(lambda stage: layers[stage].built_by() == run_id, layers))
+        return list(takewhile(lambda stage: self.layers[stage].built_by() == run_id, self.layers))
 
     def ingest_bronze(self, run_id: str | None = None) -> None:
         """Replace bronze with the CSV records in the volume."""

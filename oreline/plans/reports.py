@@ -1,0 +1,70 @@
+"""The reports that can be read from the stored layers of an environment, by name."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from oreline.operators.profiling import text_profile
+from oreline.plans import customers, gold_reports, inventory, product_affinity, sales_reports, silver_quality, validation
+from oreline.plans.forecast import revenue_forecast
+from oreline.plans.medallion import MedallionJob
+from oreline.plans.recommendations import recommend
+from oreline.plans.return_risk import return_risk
+from oreline.sales.tables import RAW_COLUMNS
+
+
+def _from(layers: str, report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda job, *more: report(*(job.layers[name].read() for name in layers.split()), *more)
+
+
+REPORTS: dict[str, Callable[[MedallionJob], DataFrame]] = {
+    "checks": MedallionJob.checks,
+    "data-dictionary": lambda job: inventory.data_dictionary(job.layers),
+    "row-counts": _from("bronze silver gold", validation.layer_row_counts),
+    "reconciliation": _from("silver gold", validation.reconcile_revenue),
+    "load-summary": _from("bronze", inventory.load_summary),
+    "bronze-sample": _from("bronze", inventory.preview),
+    "bronze-statuses": _from("bronze", silver_quality.status_distribution),
+    "column-profile": _from("bronze", partial(text_profile, columns=RAW_COLUMNS)),
+    "silver-statuses": _from("silver", silver_quality.status_distribution),
+    "excluded-statuses": _from("silver", silver_quality.excluded_statuses),
+    "nulls": _from("silver", silver_quality.null_profile),
+    "invalid-values": _from("silver", silver_quality.invalid_profile),
+    "domain-violations": _from("silver", silver_quality.domain_violations),
+    "recomputed-amounts": _from("silver", silver_quality.recompute_amounts),
+    "audit-sample": _from("silver", silver_quality.audit_sample),
+    "duplicate-ids": _from("silver", silver_quality.duplicate_order_ids),
+    "deduplicated": _from("silver", silver_quality.deduplicate),
+    "price-outliers": _from("silver", silver_quality.price_outliers),
+    "revenue-bridge": _from("silver", sales_reports.revenue_bridge),
+    "top-products": _from("silver", sales_reports.top_products),
+    "payment-mix": _from("silver", sales_reports.payment_mix),
+    "discount-outcomes": _from("silver", sales_reports.discount_outcomes),
+    "discount-response": _from("silver", sales_reports.discount_response),
+    "order-value-quantiles": _from("silver", sales_reports.order_value_quantiles),
+    "customer-value": _from("silver", customers.customer_value),
+    "cohort-retention": _from("silver", customers.cohort_retention),
+    "heavy-customers": _from("silver", customers.heavy_customers),
+    "bought-together": _from("silver", product_affinity.bought_together),
+    "gold-cardinality": _from("gold", gold_reports.cardinality),
+    "top-regions": _from("gold", partial(gold_reports.revenue_ranking, key="region")),
+    "top-categories": _from("gold", partial(gold_reports.revenue_ranking, key="category")),
+    "cube": _from("gold", gold_reports.cube),
+    "monthly-growth": _from("gold", gold_reports.monthly_growth),
+    "rolling-revenue": _from("gold", gold_reports.rolling_revenue),
+    "missing-days": _from("gold", gold_reports.missing_days),
+    "anomalies": _from("gold", gold_reports.revenue_anomalies),
+    "expected-mix": _from("gold", product_affinity.expected_mix),
+}
+
+# Each of these learns from the days before the date that it is given.
+MODELS: dict[str, Callable[[MedallionJob, date], DataFrame]] = {
+    "forecast": _from("gold", revenue_forecast),
+    "return-risk": _from("silver", return_risk),
+    "segments": _from("silver", customers.customer_segments),
+    "recommendations": _from("silver", recommend),
+}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oreline.operators.duplicates import multiset_changes
 from oreline.operators.profiling import text_profile
-from oreline.plans import silver_quality
+from oreline.plans import inventory, silver_quality
 from oreline.queries import inputs
 from oreline.queries.inputs import PREVIOUS, SILVER_SQL
 from oreline.sales.rules import CATEGORIES, PAYMENT_METHODS, REGIONS, STATUSES, WATCHED_COLUMNS
@@ -15,7 +15,7 @@ from oreline.sales.tables import CLEAN_COLUMNS, RAW_COLUMNS
 
 def bronze_sample_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A preview of a few raw rows."""
-    return inputs.extract(spark, data_dir).limit(rows)
+    return inventory.preview(inputs.extract(spark, data_dir), rows)
 
 
 def bronze_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -29,18 +29,24 @@ LABEL_COLUMNS = {
 }
 
 
+@cache
 def order_amounts() -> tuple[Column, Column]:
     """The gross and the net amount of a typed row."""
     gross = F.col("quantity") * F.col("unit_price")
     return gross, discounted(gross, F.col("discount_pct")).cast("decimal(27,2)")
 
 
+@cache
+def _cleaned_columns() -> dict[str, Column]:
+    return {name: read(F.col(name)) for name, read in (TYPED_COLUMNS | LABEL_COLUMNS).items()}
+
+
 def to_silver(bronze: DataFrame) -> DataFrame:
     """Type and tidy raw rows and add their amounts. Every row stays; further columns, like lineage, are carried."""
-    typed = bronze.withColumns({name: read(F.col(name)) for name, read in (TYPED_COLUMNS | LABEL_COLUMNS).items()})
     gross, net = order_amounts()
+    priced = bronze.withColumns(_cleaned_columns()).withColumns({"gross_amount": gross, "net_amount": net})
     carried = [name for name in bronze.columns if name not in CLEAN_COLUMNS and name != RESCUED]
-    return typed.withColumns({"gross_amount": gross, "net_amount": net}).select(*CLEAN_COLUMNS, *carried)
+    return priced.select(*CLEAN_COLUMNS, *carried)
 
 
 def completed(silver: DataFrame) -> DataFrame:

@@ -137,6 +137,7 @@ class Table:
     def _publish(self, folder: str, partitions: list[str] | None = None, run_id: str | None = None) -> None:
         self._switch_to(folder, partitions)
         receipt = {
+            "comment": self.spec.comment,
             "fields": [astuple(field) for field in self.spec.fields],
             "partition_field": astuple(self.spec.partitioning.field) if self._partition else None,
             "run_id": run_id,
@@ -147,7 +148,7 @@ class Table:
     def _spec_of(self, receipt: dict) -> TableSpec:
         fields = tuple(Field(*field) for field in receipt["fields"])
         partitioning = Partitioning(Field(*receipt["partition_field"])) if receipt["partition_field"] else None
-        return TableSpec(self.spec.name, self.spec.comment, fields, partitioning)
+        return TableSpec(self.spec.name, receipt["comment"], fields, partitioning)
 
     def _switch_to(self, folder: str, partitions: list[str] | None) -> None:
         if partitions is None:

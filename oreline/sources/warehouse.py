@@ -34,8 +34,14 @@ class Schema:
         """The table that ``spec`` declares, whether or not it has been published."""
         return Table(self.spark, self.namespace, f"{self.folder}/{spec.name}", spec)
 
+    def published_tables(self) -> list[Table]:
+        """All tables that have been published here, for reading and housekeeping."""
+        names = (name for name in files.list_names(self.spark, self.folder) if name.isidentifier())
+        return [table for name in names if (table := self.table(TableSpec(name, "", ()))).exists()]
+
     def use(self) -> None:
         """Make this the session's current catalog and schema, so that SQL can name its tables unqualified."""
+        self.published_tables()
         self.spark.catalog.setCurrentCatalog(self.catalog)
         self.spark.catalog.setCurrentDatabase(quoted_name(self.name))
 

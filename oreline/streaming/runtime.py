@@ -64,9 +64,13 @@ class StreamJob:
         """
         spark = self.table.spark
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        width = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
+        widths = {
+            "spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark)),
+            # By default Spark looks up each file of a micro-batch in a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        }
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
-        with configured(spark, STATE_SETTINGS | width):
+        with configured(spark, STATE_SETTINGS | widths):
             return writer.option("checkpointLocation", self.progress_folder).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
