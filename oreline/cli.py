@@ -1,4 +1,4 @@
-"""The command line: one job or report, in one environment. A failed check or refused load exits with status 1."""
+"""Run a job or report in an environment. A failed check, a refused load or bad settings give exit status 1."""
 
 from __future__ import annotations
 
@@ -6,32 +6,51 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oreline.operators.checks import CheckFailed
+from oreline.errors import JobError
 from oreline.plans.backfill import backfill_gold
-from oreline.plans.current_sales import CurrentSales
-from oreline.plans.dashboard import refresh_dashboard
-from oreline.plans.gates import UnreadableValues
+from oreline.plans.current_sales import CURRENT_GOLD, CURRENT_SILVER, CurrentSales
+from oreline.plans.dashboard import refresh_buyer_sketches, refresh_dashboard
+from oreline.plans.environments import run_environments
 from oreline.plans.medallion import STAGES, BadRows, Landing, MedallionJob
-from oreline.plans.order_history import StatusHistory
-from oreline.plans.reports import MODELS, REPORTS
+from oreline.plans.order_history import STATUS_HISTORY, StatusHistory
+from oreline.reports.menu import INSPECTIONS, LANDING_REPORTS, REPORTS, Sources
 from oreline.sales.layers import to_silver
 from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
 from oreline.session import build_session
-from oreline.settings import SettingsError, resolve_environment
+from oreline.settings import Environment, resolve_environment
+from oreline.sources.keyed import restore_views
 from oreline.sources.warehouse import Warehouse
-from oreline.streaming.layers import bronze_stream, gold_stream, quality_stream, silver_stream
-from oreline.streaming.order_state import order_state_stream
-from oreline.streaming.overdue import overdue_stream
-from oreline.streaming.returns import returns_stream
+from oreline.streaming.layers import STREAMED_GOLD, bronze_stream, gold_stream, quality_stream, silver_stream
+from oreline.streaming.order_state import ORDER_STATE, order_state_stream
+from oreline.streaming.overdue import OVERDUE_ORDERS, overdue_stream
+from oreline.streaming.returns import MATCHED_RETURNS, returns_stream
 from oreline.streaming.runtime import watch
 
 log = logging.getLogger("oreline")
 
-STREAMS = ("bronze", "silver", "gold", "quality", "order-state", "overdue", "returns")
+# Each stream, and the schema of the Parquet files in its inbox; bronze takes CSV files.
+STREAMS = {
+    "bronze": (bronze_stream, None),
+    "silver": (silver_stream, DELIVERY_SCHEMA),
+    "gold": (gold_stream, EXTRACT_SCHEMA),
+    "quality": (quality_stream, DELIVERY_SCHEMA),
+    "order-state": (order_state_stream, DELIVERY_SCHEMA),
+    "overdue": (overdue_stream, DELIVERY_SCHEMA),
+    "returns": (returns_stream, DELIVERY_SCHEMA),
+}
+
+KEYED_TABLES = (
+    CURRENT_SILVER,
+    CURRENT_GOLD,
+    STATUS_HISTORY,
+    STREAMED_GOLD,
+    ORDER_STATE,
+    OVERDUE_ORDERS,
+    MATCHED_RETURNS,
+)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -40,38 +59,59 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.action(_job(spark or build_session(f"oreline {options.command}"), options), options)
-    except (CheckFailed, UnreadableValues, SettingsError) as failure:
+        options.action(spark or build_session(f"oreline {options.command}"), options)
+    except JobError as failure:
         log.error("%s", failure)
         return 1
     return 0
 
 
-def _job(spark: SparkSession, options: Namespace) -> MedallionJob:
-    ingests = options.command == "run" and "bronze" in options.stages
-    environment = resolve_environment(spark, vars(options), options.settings, needs_volume=ingests)
+def _job(spark: SparkSession, options: Namespace, needs_volume: bool = False) -> MedallionJob:
+    environment = resolve_environment(spark, vars(options), options.settings, needs_volume=needs_volume)
+    return _job_in(spark, options, environment)
+
+
+def _job_in(spark: SparkSession, options: Namespace, environment: Environment) -> MedallionJob:
     log.info("Working in %s", environment)
     schema = Warehouse(spark, options.warehouse or spark.conf.get("spark.sql.warehouse.dir")).schema(environment)
-    return MedallionJob(schema, environment.volume_path, options.landing, options.bad_rows, options.by_month)
+    return MedallionJob(
+        schema, environment.volume_path, options.landing, options.bad_rows, options.repair, options.by_month
+    )
+
 
+def _run(spark: SparkSession, options: Namespace) -> None:
+    job = _job(spark, options, needs_volume="bronze" in options.stages)
 
-def _run(job: MedallionJob, options: Namespace) -> None:
-    job.run(options.stages, options.run_id)
+    def inspect(stage: str) -> None:
+        for name in INSPECTIONS[stage]:
+            print(f"{stage}: {name}")
+            REPORTS[name](Sources(job)).show(options.show, truncate=False)
+
+    job.run(options.stages, options.run_id, inspect if options.inspect else None)
     if options.dashboard:
         refresh_dashboard(job)
+        refresh_buyer_sketches(job.schema, job.silver.read())
 
 
-def _report(job: MedallionJob, options: Namespace) -> None:
-    _deliver(REPORTS[options.name](job), options)
+def _run_all(spark: SparkSession, options: Namespace) -> None:
+    jobs = {path: _job_in(spark, options, resolve_environment(spark, {}, path)) for path in options.settings_files}
+    outcomes = run_environments(jobs)
+    for path, outcome in outcomes.items():
+        log.info("%s: %s", path, outcome)
+    if failed := [path for path, outcome in outcomes.items() if not outcome.succeeded]:
+        raise JobError(f"The job failed for {', '.join(failed)}")
 
 
-def _model(job: MedallionJob, options: Namespace) -> None:
-    _deliver(MODELS[options.name](job, options.cutoff), options)
+def _report(spark: SparkSession, options: Namespace) -> None:
+    job = _job(spark, options, needs_volume=options.name in LANDING_REPORTS)
+    _deliver(REPORTS[options.name](Sources(job, options.deliveries, options.cutoff)), options)
 
 
-def _sql(job: MedallionJob, options: Namespace) -> None:
-    job.schema.use()
-    _deliver(job.schema.spark.sql(options.statement), options)
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    schema = _job(spark, options).schema
+    schema.use()
+    restore_views(schema, KEYED_TABLES)
+    _deliver(spark.sql(options.statement), options)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -81,43 +121,37 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def _backfill(job: MedallionJob, options: Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    job = _job(spark, options)
     backfill_gold(job.gold, job.silver.read(), options.first, options.last)
 
 
-def _load_current(job: MedallionJob, options: Namespace) -> None:
-    CurrentSales(job.schema, options.buckets).load_extract(job.silver.read())
+def _load_current(spark: SparkSession, options: Namespace) -> None:
+    job = _job(spark, options)
+    sales = CurrentSales(job.schema)
+    sales.load_silver(job.silver.read())
+    sales.rebuild_gold()
 
 
-def _merge(job: MedallionJob, options: Namespace) -> None:
-    sales, history = CurrentSales(job.schema, options.buckets), StatusHistory(job.schema, options.buckets)
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    schema = _job(spark, options).schema
+    sales, history = CurrentSales(schema), StatusHistory(schema)
     for path in options.deliveries:
-        batch = job.schema.spark.read.schema(DELIVERY_SCHEMA).parquet(path)
+        batch = spark.read.schema(DELIVERY_SCHEMA).parquet(path)
         sales.merge(batch)
         history.add(to_silver(batch))
+    sales.refresh_gold()
     log.info("%s", sales.reconcile().summary())
 
 
-def _stream(job: MedallionJob, options: Namespace) -> None:
-    streams = {
-        "bronze": bronze_stream,
-        "silver": silver_stream,
-        "gold": gold_stream,
-        "quality": quality_stream,
-        "order-state": partial(order_state_stream, buckets=options.buckets),
-        "overdue": overdue_stream,
-        "returns": returns_stream,
-    }
-    reader = watch(job.schema.spark)
-    if options.name == "bronze":
-        source = reader.text(options.inbox)
-    else:
-        source = reader.schema(EXTRACT_SCHEMA if options.name == "gold" else DELIVERY_SCHEMA).parquet(options.inbox)
-    streams[options.name](source, job.schema).start(options.interval).awaitTermination()
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    stream, columns = STREAMS[options.name]
+    source = watch(spark).schema(columns).parquet(options.inbox) if columns else watch(spark).text(options.inbox)
+    stream(source, _job(spark, options).schema).run(options.interval)
 
 
-def _superseded(job: MedallionJob, _: Namespace) -> None:
-    for table in job.schema.published_tables():
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    for table in _job(spark, options).schema.published_tables():
         for folder in table.superseded_folders():
             print(folder)
 
@@ -128,42 +162,46 @@ def _parser() -> ArgumentParser:
     environment.add_argument("--schema", help="schema of the environment")
     environment.add_argument("--volume-path", help="folder in which CSV files land")
     environment.add_argument("--settings", help="JSON file that stands in for the three above if they are incomplete")
-    environment.add_argument("--warehouse", help="folder for table files (default: spark.sql.warehouse.dir)")
-    environment.add_argument("--landing", type=Landing, choices=list(Landing), default=Landing.EXTRACT)
-    environment.add_argument("--bad-rows", type=BadRows, choices=list(BadRows), default=BadRows.KEEP)
-    environment.add_argument("--by-month", action="store_true", help="silver and gold have a folder per order month")
-    result = ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=50, help="rows to print if there is no --output")
-    keyed = ArgumentParser(add_help=False)
-    keyed.add_argument("--buckets", type=int, default=256, help="folders by order id; fixed for a table's lifetime")
+    layers = ArgumentParser(add_help=False)
+    layers.add_argument("--warehouse", help="folder for table files (default: spark.sql.warehouse.dir)")
+    layers.add_argument("--landing", type=Landing, choices=list(Landing), default="extract", help=Landing.__doc__)
+    layers.add_argument("--bad-rows", type=BadRows, choices=list(BadRows), default="keep", help=BadRows.__doc__)
+    layers.add_argument("--repair", action="store_true", help="respell values like $9.50 on their way to silver")
+    layers.add_argument("--by-month", action="store_true", help="silver and gold have a folder per order month")
+    shown = ArgumentParser(add_help=False)
+    shown.add_argument("--show", type=int, default=50, help="rows to print of a result")
+    result = ArgumentParser(add_help=False, parents=[environment, shown])
+    result.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
     parser = ArgumentParser(prog="oreline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable[..., None], purpose: str, *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=[environment, *shared])
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=[*shared, layers])
         added.set_defaults(action=action)
         return added
 
-    run = command("run", _run, "run the daily job, or some of its stages")
+    run = command("run", _run, "run the daily job, or some of its stages", environment, shown)
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
-    run.add_argument("--dashboard", action="store_true", help="refresh the dashboard's table afterwards")
-    command("report", _report, "read a report from the stored layers", result).add_argument("name", choices=REPORTS)
-    model = command("model", _model, "learn from the stored layers and give the model's results", result)
-    model.add_argument("name", choices=MODELS)
-    model.add_argument("--cutoff", type=date.fromisoformat, required=True, help="learn from the days before this one")
+    run.add_argument("--inspect", action="store_true", help="print counts, samples and profiles at each stage")
+    run.add_argument("--dashboard", action="store_true", help="refresh the dashboard's tables afterwards")
+    run_all = command("run-all", _run_all, "run the daily job in several environments at once")
+    run_all.add_argument("settings_files", nargs="+", help="one JSON settings file per environment")
+    report = command("report", _report, "read a report, or learn a model and give its results", result)
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    report.add_argument("--deliveries", nargs="+", default=(), help="Parquet files or folders of delivered records")
+    report.add_argument("--cutoff", type=date.fromisoformat, help="models learn from the days before this one")
     command("sql", _sql, "run a statement in the environment's schema", result).add_argument("statement")
-    backfill = command("backfill", _backfill, "rebuild a range of days in gold from stored silver")
+    backfill = command("backfill", _backfill, "rebuild a range of days in gold from stored silver", environment)
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
-    command("load-current", _load_current, "start the mergeable silver and gold over from stored silver", keyed)
-    merge = command("merge", _merge, "merge deliveries into them and into the status history", keyed)
+    command("load-current", _load_current, "start the mergeable silver and gold over from stored silver", environment)
+    merge = command("merge", _merge, "merge deliveries into them and into the status history", environment)
     merge.add_argument("deliveries", nargs="+", help="Parquet files or folders, each merged as one batch")
-    stream = command("stream", _stream, "keep a table current from the files that arrive in a folder", keyed)
+    stream = command("stream", _stream, "keep a table current from the files that arrive in a folder", environment)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the watched folder: CSV for bronze, else Parquet")
     stream.add_argument("--interval", help="like '5 minutes'; without it the stream catches up and stops")
-    command("superseded", _superseded, "list the table folders that are no longer read")
+    command("superseded", _superseded, "list the table folders that are no longer read", environment)
     return parser

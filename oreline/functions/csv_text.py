@@ -17,13 +17,20 @@ def has_content(line: Column) -> Column:
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a file, without a leading byte-order mark, line ends or blank lines."""
-    return F.filter(F.split(text, r"\A\x{FEFF}|[\r\n]++"), has_content)
+    unmarked = F.regexp_replace(text, r"\A\x{FEFF}", "")
+    return F.filter(F.split(F.replace(unmarked, F.lit("\r"), F.lit("\n")), "\n"), has_content)
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line as they are written. A comma inside double quotes separates nothing."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def first_line(text: Column | str) -> Column:
+    """The first of ``split_lines``, found without splitting the rest; null if there is none."""
+    line = F.regexp_extract(text, r"\A\x{FEFF}?+(?:[ \t]*+[\r\n])*+([^\r\n]*+)", 1)
+    return F.when(has_content(line), line)
+
+
+def field_count(line: Column) -> Column:
+    """The number of fields in a line. A comma inside double quotes separates nothing."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_written_fields(line))).otherwise(commas + 1)
 
 
 def split_fields(line: Column) -> Column:
@@ -33,4 +40,8 @@ def split_fields(line: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"') & field.rlike(rf"\A{QUOTED_FIELD}\z"), inner).otherwise(field)
 
-    return F.transform(raw_fields(line), unquoted)
+    return F.when(line.contains('"'), F.transform(_written_fields(line), unquoted)).otherwise(F.split(line, ","))
+
+
+def _written_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))

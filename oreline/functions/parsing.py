@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 # What readable text looks like once outer ASCII white space is set aside.
 DATE = r"(?!0000)\d{4}(?:-\d\d?+(?:-\d\d?+(?:[T ](?s:.*+))?+)?+)?+"
 INTEGER = r"[+-]?+\d++"
-DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-SCIENTIFIC = DECIMAL + r"[eE][+-]?+\d++"
+DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+
+# The spellings that nearly all values have. Being free of groups, these patterns match in half the time.
+USUAL_DATE = r"\A[1-9]\d\d\d-\d\d-\d\d\z"
+USUAL_DECIMAL = r"\A\d++\.?+\d*+\z"
 
 
 def _looks_like(text: Column, pattern: str) -> Column:
@@ -22,7 +25,7 @@ def _looks_like(text: Column, pattern: str) -> Column:
 
 def read_date(text: Column) -> Column:
     """``year[-month[-day]]`` with a four-digit year; a time after the day is ignored."""
-    return F.when(_looks_like(text, DATE), text.try_cast("date"))
+    return F.when(text.rlike(USUAL_DATE) | _looks_like(text, DATE), text.try_cast("date"))
 
 
 def read_integer(text: Column) -> Column:
@@ -36,8 +39,8 @@ def read_decimal(text: Column, precision: int, scale: int) -> Column:
     exact = text.try_cast(target)
     # Rounding a value like 1e-99999999 digit by digit would stall its task for minutes.
     vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(scale + 1)
-    scientific = F.when(vanishes, F.lit(0).cast(target)).otherwise(exact)
-    return F.when(_looks_like(text, DECIMAL), exact).when(_looks_like(text, SCIENTIFIC), scientific)
+    unusual = F.when(vanishes, F.lit(0).cast(target)).otherwise(exact)
+    return F.when(text.rlike(USUAL_DECIMAL), exact).when(_looks_like(text, DECIMAL), unusual)
 
 
 def read_code(text: Column) -> Column:

@@ -40,7 +40,8 @@ def recommend(silver: DataFrame, cutoff: date, suggestions: int = 5) -> DataFram
     candidates = repeat_rows(tastes, F.col("count") + suggestions, "place")
     own_taste = F.when(F.col("shelf") == WHOLE_SHOP, 0.0).otherwise(F.col("count") / F.col("shelf_buyers"))
     score = F.col("buyers") * (own_taste + PRIOR_PURCHASES / (all_buyers or 1))
-    scored = candidates.join(lookup_side(_ranked_shelves(products)), ["shelf", "place"]).select(*pair, score.alias("score"))
+    shelves = lookup_side(_ranked_shelves(products))
+    scored = candidates.join(shelves, ["shelf", "place"]).select(*pair, score.alias("score"))
 
     # Owned products come in without a score, so one aggregation both merges the shelves and strikes them out.
     merged = scored.unionByName(owned.select(pair), allowMissingColumns=True).groupBy(pair)

@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from oreline.sales.rules import COMPLETED, DISCOUNT_RANGE, RETURNED, has_status
 from oreline.scratch import materialize
 
 FEATURES = ["category", "payment_method", "discount_level"]
-HASHED_FEATURES = 1 << 12
+HASHED_FEATURES = 512
 
 # Precisions of the normal priors, on the log-odds, of a feature's weight and of a product's correction.
 FEATURE_PRIOR = 2.0
@@ -53,13 +52,13 @@ def train(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: rows.withColumn("return_probability", F.lit(rate))
 
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(
-        weightCol="count", regParam=FEATURE_PRIOR / sum(seen.values()), standardization=False, maxIter=50, tol=1e-5
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=FEATURE_PRIOR / seen[1.0], tol=1e-3, linkPredictionCol="log_odds"
     )
     model = regression.fit(hasher.transform(outcomes.groupBy(*FEATURES, "label").agg(F.sum("count").alias("count"))))
 
     def with_log_odds(rows: DataFrame) -> DataFrame:
-        return model.transform(hasher.transform(rows)).withColumn("log_odds", vector_to_array("rawPrediction")[1])
+        return model.transform(hasher.transform(rows))
 
     chance, count = _probability(F.col("log_odds")), F.col("count")
     newton_step = F.sum(count * (F.col("label") - chance)) / (F.sum(count * chance * (1 - chance)) + PRODUCT_PRIOR)

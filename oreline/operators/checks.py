@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from oreline.errors import JobError
+
 
 @dataclass(frozen=True)
 class Check:
@@ -47,7 +49,7 @@ class Verdict:
         return self
 
 
-class CheckFailed(Exception):
+class CheckFailed(JobError):
     """A run broke a hard check. The message names the first broken one and the value that it saw."""
 
     def __init__(self, verdict: Verdict) -> None:

@@ -1,4 +1,4 @@
-"""K-means from a given start.
+"""K-means from a given start, for a few standardized features.
 
 MLlib's DataFrame k-means always starts at random. Starting from a grouping that the business already uses makes
 the result repeatable, and never looser than that grouping, since no step raises the summed squared distances.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,10 @@ Point = tuple[float, ...]
 SETTLED_SHARE = 0.02
 MAX_PASSES = 200
 
+# The histogram behind the first guess: this many cells at most per start group, between -3 and 3 and beyond.
+HISTOGRAM_CELLS = 20_000
+HISTOGRAM_REACH = 3.0
+
 
 def nearest(features: Sequence[str], centres: Sequence[Point]) -> Column:
     """The number, from 1, of the centre nearest to a row; the first one if several are equally near."""
@@ -30,8 +35,8 @@ def k_means(points: DataFrame, features: Sequence[str], start: Column) -> list[P
     are fewer centres than start groups only if there are fewer distinct points.
     """
     means = F.array(*map(F.avg, features)).alias("mean")
-    groups = sorted(points.groupBy(start.alias("group")).agg(means).collect())
-    wanted, centres, improved = len(groups), [], [tuple(group.mean) for group in groups]
+    centres, improved = [], _first_guess(points, features, start)
+    wanted = len(improved)
     for _ in range(MAX_PASSES):
         placed = points.withColumns({"before": nearest(features, centres), "group": nearest(features, improved)})
         moved = F.count_if(~F.col("group").eqNullSafe(F.col("before"))).alias("moved")
@@ -39,7 +44,7 @@ def k_means(points: DataFrame, features: Sequence[str], start: Column) -> list[P
         if len(groups) < wanted:
             wanted = min(wanted, points.select(*features).distinct().count())
         settled = sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.rows for group in groups)
-        if settled and len(centres) == wanted:
+        if settled and len(groups) == len(centres) == wanted:
             return centres
         centres, improved = [improved[group.group - 1] for group in groups], [tuple(group.mean) for group in groups]
         if len(improved) < wanted:
@@ -47,6 +52,24 @@ def k_means(points: DataFrame, features: Sequence[str], start: Column) -> list[P
     raise RuntimeError(f"The groups had not settled after {MAX_PASSES} passes")
 
 
+def _first_guess(points: DataFrame, features: Sequence[str], start: Column) -> list[Point]:
+    """Centres that are settled for a histogram of the points. This one pass stands in for dozens of slow moves."""
+    bins = F.lit(max(int(HISTOGRAM_CELLS ** (1 / len(features))) - 2, 1))
+    cell = (F.width_bucket(name, F.lit(-HISTOGRAM_REACH), F.lit(HISTOGRAM_REACH), bins) for name in features)
+    histogram = points.groupBy(start.alias("group"), F.array(*cell).alias("cell"))
+    cells = sorted(histogram.agg(F.array(*map(F.avg, features)), F.count("*")).collect())
+    if not cells:
+        return []
+    groups, _, means, weights = map(np.array, zip(*cells, strict=True))
+    for _ in range(MAX_PASSES):
+        centres = np.array([np.average(means[groups == g], 0, weights[groups == g]) for g in np.unique(groups)])
+        regrouped = ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(regrouped, groups) or len(np.unique(regrouped)) < len(centres):
+            break
+        groups = regrouped
+    return [tuple(centre) for centre in centres.tolist()]
+
+
 def _farthest_point(points: DataFrame, features: Sequence[str], centres: Sequence[Point]) -> Point:
     distance = F.array_min(_squared_distances(features, centres))
     return tuple(points.agg(F.max(F.array(distance, *features))).collect()[0][0][1:])

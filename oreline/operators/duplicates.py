@@ -1,12 +1,14 @@
 """Choosing one row per key, and comparing tables as multisets.
 
-Both are aggregations, not windows, so every task reduces its share of a hot key before the shuffle.
+No window is used, so every task reduces its share of a hot key before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str] = (), *extr
     return chosen.select(*restored, *chosen.columns[2:])
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per value of the integer ``key``, however late its copies come. State is one entry per key.
+
+    Unlike a batch query, a stream shuffles every copy to its key's task. Copies are therefore thinned out within
+    each Arrow batch first, so that a row sent a billion times does not stall that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def multiset_changes(previous: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """One row per key whose rows differ between two tables, after pairing equal rows one to one."""
     is_current = F.col("_is_current")

@@ -47,3 +47,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match one of ``keys``, a ``sized`` side, in all its columns. Null matches null.
+
+    Spark cannot reuse the partitions of a null-safe join for a later grouping by the same key. That is wanted here:
+    adaptive execution splits a hot key only if nothing downstream relies on finding it in one task.
+    """
+    return join_null_safe(rows, keys, keys.columns, "left_semi")

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreline.operators.joins import lookup_side
+from oreline.scratch import materialize
+
 
 def stack_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of all ``parts``, each led by the name of its part in the column ``label``."""
@@ -26,7 +30,7 @@ def null_rules(columns: Sequence[str]) -> dict[str, Column]:
 
 def breaks_any(rules: Mapping[str, Column]) -> Column:
     """Whether a row breaks at least one rule. A rule that evaluates to null is not broken."""
-    return F.coalesce(reduce(lambda left, right: left | right, rules.values()), F.lit(False))
+    return F.coalesce(reduce(or_, rules.values()), F.lit(False))
 
 
 def broken_rule_names(rules: Mapping[str, Column]) -> Column:
@@ -34,14 +38,19 @@ def broken_rule_names(rules: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
 
 
-def count_breaks(*rules: Column) -> Column:
+def number_broken(rules: Mapping[str, Column]) -> Column:
+    """How many of the rules a row breaks."""
+    return reduce(add, (rule.eqNullSafe(True).cast("int") for rule in rules.values()))
+
+
+def count_breaks(rules: Mapping[str, Column]) -> Column:
     """Aggregate: how often the rules are broken, all together. Null over no rows, where nothing was checked."""
-    return F.sum(reduce(lambda left, right: left + right, (rule.eqNullSafe(True).cast("int") for rule in rules)))
+    return F.sum(number_broken(rules))
 
 
 def rule_profile(rows: DataFrame, rules: Mapping[str, Column], *extra: Column) -> DataFrame:
     """One row with the number of rows that break each rule, followed by any ``extra`` aggregates."""
-    return rows.agg(*(count_breaks(rule).alias(name) for name, rule in rules.items()), *extra)
+    return rows.agg(*(count_breaks({name: rule}).alias(name) for name, rule in rules.items()), *extra)
 
 
 def offending_values(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -100,3 +109,30 @@ def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             (-commonest["rarity"]).alias("top_value_rows"),
         )
     )
+
+
+def share_shifts(rows: DataFrame, month: Column, columns: Sequence[str]) -> DataFrame:
+    """Per ``month`` and text column, how far the mix of values has moved since the month before, if that has rows.
+
+    ``shifted_share`` is the share of rows that would need another value to restore the earlier mix. ``top_gainer``
+    is the value whose share rose most, by ``top_gain``. Null is a value like any other.
+    """
+    group = ["month", "column_name"]
+    values = rows.select(month.alias("month"), *columns).unpivot("month", list(columns), "column_name", "value")
+    counts = materialize(values.groupBy(*group, "value").count())
+    sizes = lookup_side(counts.groupBy(group).agg(F.sum("count").alias("size")))
+    shares = counts.join(sizes, group).withColumn("gain", F.col("count") / F.col("size"))
+    next_month = {"month": F.add_months("month", 1), "gain": -F.col("gain")}
+    both = shares.unionByName(shares.withColumns(next_month).drop("count"), allowMissingColumns=True)
+    gains = both.groupBy(*group, "value").agg(
+        F.sum("gain").alias("gain"), F.sum("count").alias("count"), F.bool_or(F.isnull("count")).alias("seen_before")
+    )
+    top = F.max(F.struct("gain", "value"))
+    shifts = gains.groupBy(group).agg(
+        F.sum("count").alias("row_count"),
+        (F.sum(F.abs("gain")) / 2).alias("shifted_share"),
+        top["value"].alias("top_gainer"),
+        top["gain"].alias("top_gain"),
+        F.bool_or("seen_before").alias("comparable"),
+    )
+    return shifts.where(F.col("comparable") & (F.col("row_count") > 0)).drop("comparable")

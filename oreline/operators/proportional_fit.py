@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from oreline.operators.joins import sized
 from oreline.operators.ranking import rank_all
 from oreline.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 10
 
 
 def full_grid(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -21,12 +22,12 @@ def full_grid(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     The grid is a range of numbers, each read as one position per dimension, so it is evenly spread from the start.
     """
     cells = materialize(cells)
-    axes = [rank_all(cells.select(name).distinct(), [F.col(name)]) for name in dimensions]
     lengths = cells.agg(*map(F.count_distinct, dimensions)).collect()[0]
     if not all(lengths):
         return cells
     grid, stride = cells.sparkSession.range(math.prod(lengths)).toDF("_cell"), 1
-    for axis, length in zip(axes, lengths, strict=True):
+    for name, length in zip(dimensions, lengths, strict=True):
+        axis = rank_all(cells.select(name).distinct(), [F.col(name)])
         position = F.call_function("div", F.col("_cell"), F.lit(stride)) % length + 1
         grid = grid.withColumn("rank_no", position).join(sized(axis), "rank_no")
         stride *= length
@@ -38,18 +39,24 @@ def proportional_fit(
 ) -> DataFrame:
     """Add ``name``: ones, rescaled to the ``observed`` sums of each margin in turn, ``sweeps`` times over.
 
-    Two successive margins that have a dimension in common are served by one shuffle on it. A full grid has the
-    same number of rows for each value of a dimension, so no task gets more than its share.
+    The first sweep zeroes every cell that lies in an empty margin, usually most of the grid. Zeros stay zeros, so
+    the other sweeps go without them.
     """
-    fitted, grouped_by = grid.withColumn(name, F.lit(1.0)), []
-    steps = list(margins) * sweeps
-    for number, (margin, following) in enumerate(zip(steps, [*steps[1:], ()], strict=False)):
-        if number and number % STEPS_PER_CHECKPOINT == 0:
-            fitted, grouped_by = materialize(fitted), []
+    swept = materialize(_rescaled(grid.withColumn(name, F.lit(1.0)), observed, margins, name))
+    fitted = swept.where(F.col(name) > 0)
+    for number, steps in enumerate(batched(list(margins) * (sweeps - 1), STEPS_PER_CHECKPOINT)):
+        fitted = _rescaled(materialize(fitted) if number else fitted, observed, steps, name)
+    return fitted.unionByName(swept.where(F.col(name) == 0))
+
+
+def _rescaled(cells: DataFrame, observed: str, margins: Sequence[Sequence[str]], name: str) -> DataFrame:
+    """Rescale to one margin after the other. Two that have a dimension in common share one shuffle on it."""
+    grouped_by: list[str] = []
+    for margin, following in pairwise([*margins, ()]):
         if not grouped_by or not set(grouped_by) <= set(margin):
             grouped_by = [key for key in margin if key in following] or list(margin)
-            fitted = fitted.repartition(*grouped_by)
+            cells = cells.repartition(*grouped_by)
         group = Window.partitionBy(*margin)
         factor = F.try_divide(F.sum(observed).over(group), F.sum(name).over(group))
-        fitted = fitted.withColumn(name, F.col(name) * F.coalesce(factor, F.lit(0.0)))
-    return fitted
+        cells = cells.withColumn(name, F.col(name) * F.coalesce(factor, F.lit(0.0)))
+    return cells

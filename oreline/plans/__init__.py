@@ -1 +1 @@
-"""Batch jobs and reports over the sales layers."""
+"""Jobs that publish tables or keep them current."""

@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 import dataclasses
-from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oreline.functions.calendar import month_start
-from oreline.functions.money import mean_amount, total
+from oreline.functions.money import mean_amount
 from oreline.operators.checks import Verdict
 from oreline.operators.duplicates import greatest_per_key
-from oreline.operators.joins import join_null_safe, sized
-from oreline.operators.merge import insert_missing, replace_keys
 from oreline.plans.validation import revenue_check
 from oreline.sales import tables
 from oreline.sales.deliveries import RECORD_ORDER, record_place, with_order
 from oreline.sales.layers import completed, to_gold, to_silver
-from oreline.scratch import materialize
-from oreline.sources.layout import Field, TableSpec, by_bucket
-from oreline.sources.lineage import INGESTED_AT
+from oreline.sources.keyed import KeyedTable
+from oreline.sources.layout import Field, TableSpec
+from oreline.sources.tables import Table
 from oreline.sources.warehouse import Schema
 
 CURRENT_SILVER = TableSpec(
     "silver_sales_current",
     "The last extract with later deliveries merged in. Rows without a record id are still the extract's.",
     (*tables.CLEAN_FIELDS, tables.RECORD_ID, *tables.LINEAGE_FIELDS),
+    keys=("order_id",),
 )
 
 RECORDS_WITHOUT_ORDER = TableSpec(
@@ -38,119 +36,94 @@ RECORDS_WITHOUT_ORDER = TableSpec(
 # Gold's sums and the silver columns behind them. Each cell also counts the rows that have a value, because
 # taking out the last of them has to turn the sum back into null.
 SUMMED = {"total_units_sold": "quantity", "total_gross_revenue": "gross_amount", "total_net_revenue": "net_amount"}
+COUNTED = {f"rows_with_{source}": source for source in SUMMED.values()}
+ADDITIVE = ["total_transactions", *SUMMED, *COUNTED]
 
-CURRENT_GOLD = dataclasses.replace(tables.GOLD_BY_MONTH, name="gold_sales_current").with_fields(
-    *(Field(f"rows_with_{name}", "bigint", f"Orders of the cell whose {name} is known") for name in SUMMED.values()),
-    Field("last_batch", "bigint", "Fingerprint of the batch of deliveries that last changed the cell"),
+CURRENT_GOLD = dataclasses.replace(tables.GOLD, name="gold_sales_current").with_fields(
+    *(Field(name, "bigint", f"Orders of the cell whose {source} is known") for name, source in COUNTED.items())
 )
 
 
 class CurrentSales:
-    """Silver, in ``buckets`` folders by order id, and optionally its gold, maintained batch by batch.
+    """Silver and gold of one environment, maintained batch by batch.
 
-    Batches may come in any order and any number of times. If a merge stops, run the same batch again before the
-    next one.
+    Batches may come in any order and any number of times, and any step that stopped can simply be run again.
     """
 
-    def __init__(self, schema: Schema, buckets: int, keep_gold: bool = True) -> None:
-        self.silver = schema.table(CURRENT_SILVER.partitioned(by_bucket("order_id", buckets)))
-        self.gold = schema.table(CURRENT_GOLD) if keep_gold else None
-        self.quarantine = schema.table(RECORDS_WITHOUT_ORDER)
+    def __init__(self, schema: Schema) -> None:
+        self.schema = schema
 
-    def load_extract(self, silver: DataFrame) -> None:
-        """Start over from the silver rows of a full extract."""
+    @cached_property
+    def silver(self) -> KeyedTable:
+        """The current rows of all orders."""
+        return KeyedTable(self.schema, CURRENT_SILVER)
+
+    @cached_property
+    def gold(self) -> KeyedTable:
+        """Their summary. Its newest revision bears the number of the silver revision that it reflects."""
+        return KeyedTable(self.schema, CURRENT_GOLD)
+
+    @cached_property
+    def quarantine(self) -> Table:
+        """The delivered records that name no order, each once."""
+        return self.schema.table(RECORDS_WITHOUT_ORDER).create_if_missing()
+
+    def load_silver(self, silver: DataFrame) -> None:
+        """Start silver over from the cleaned rows of a full extract. Gold then has to be rebuilt."""
         self.silver.replace(silver.withColumn("record_id", F.lit(None)))
-        if self.gold is not None:
-            counts = [F.count(name).alias(f"rows_with_{name}") for name in SUMMED.values()]
-            self.gold.replace(to_gold(self.silver.read(), *counts, F.lit(None).alias("last_batch")))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Let each order's last record replace the order's stored rows, unless those are from a later record."""
-        insert_missing(self.quarantine.create_if_missing(), deliveries.where(F.isnull("order_id")), "record_id")
-        latest = materialize(greatest_per_key(to_silver(with_order(deliveries)), "order_id", RECORD_ORDER))
-        touched = F.collect_set(self.silver.spec.partitioning.value())
-        buckets, batch = latest.agg(touched, F.bit_xor(F.xxhash64("record_id"))).collect()[0]
-        if not buckets:
-            return
-        stored = self.silver.read(buckets)
-        winners = materialize(_newer(latest, stored))
-        orders = sized(winners.select("order_id"))
-        # Gold goes first: once silver has changed, a repeated merge could no longer see what to take out.
-        if self.gold is not None:
-            self._adjust_gold(_cell_changes(stored.join(orders, "order_id", "left_semi"), winners), batch)
-        replace_keys(self.silver, orders, winners, buckets)
+        """Let each order's last raw record replace the order's stored rows, unless those are from a later record."""
+        anonymous = deliveries.where(F.isnull("order_id")).distinct()
+        self.quarantine.append(anonymous.join(self.quarantine.read(), "record_id", "left_anti"))
+
+        latest = greatest_per_key(with_order(deliveries), "order_id", RECORD_ORDER)
+        # The extract's files hold no record ids, so Parquet statistics keep this scan out of them.
+        merged = self.silver.stored.read().where(F.col("record_id").isNotNull())
+        rivals = merged.select(F.col("order_id").alias("rival_order"), record_place().alias("rival_place"))
+        beaten = (F.col("order_id") == F.col("rival_order")) & (record_place() <= F.col("rival_place"))
+        self.silver.upsert(to_silver(latest.join(rivals, beaten, "left_anti")))
+
+    def rebuild_gold(self) -> None:
+        """Compute gold afresh from all of silver."""
+        counts = (F.count(source).alias(name) for name, source in COUNTED.items())
+        self.gold.replace(to_gold(self.silver.read(), *counts), self.silver.newest())
+
+    def refresh_gold(self) -> None:
+        """Insert, update and delete the cells that the merges since the last refresh have affected."""
+        reflected, newest = self.gold.newest(), self.silver.newest()
+        if not self.gold.revisions() or not self.silver.remembers(reflected):
+            self.rebuild_gold()
+        elif reflected < newest:
+            cells = _adjusted_cells(self.gold.read(), *self.silver.changes_after(reflected))
+            self.gold.upsert(cells, delete_if=F.col("total_transactions") == 0, revision=newest)
 
     def reconcile(self) -> Verdict:
         """Raise ``CheckFailed`` unless gold's net revenue is that of silver."""
         return Verdict.of(revenue_check(self.silver.read(), self.gold.read())).enforce()
 
-    def _adjust_gold(self, changes: DataFrame, batch: int) -> None:
-        """Add ``changes`` to their cells. A cell that carries the batch's fingerprint has had them already."""
-        changes = materialize(changes)
-        months = self.gold.partitions_of(changes)
-        cells = join_null_safe(self.gold.read(months), changes, tables.GOLD_KEYS, "full")
-        due = F.col("change").isNotNull() & ~F.col("last_batch").eqNullSafe(batch)
-
-        def adjusted(name: str) -> Column:
-            return F.coalesce(name, F.lit(0)) + F.coalesce(F.when(due, F.col("change")[name]), F.lit(0))
-
-        cells = cells.withColumns({name: adjusted(name) for name in changes.schema["change"].dataType.names})
-        finished = {name: F.when(F.col(f"rows_with_{source}") > 0, F.col(name)) for name, source in SUMMED.items()}
-        finished["avg_transaction_value"] = mean_amount(F.col("total_net_revenue"), F.col("rows_with_net_amount"))
-        finished["last_batch"] = F.when(due, batch).otherwise(F.col("last_batch"))
-        self.gold.replace_partitions(cells.where(F.col("total_transactions") > 0).withColumns(finished), months)
-
-
-def _newer(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    merged = stored.where(F.col("record_id").isNotNull()).select("order_id", record_place().alias("stored_place"))
-    compared = latest.join(merged, "order_id", "left")
-    return compared.where(F.isnull("stored_place") | (record_place() > F.col("stored_place"))).select(stored.columns)
-
-
-def _cell_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Per gold cell, a struct ``change`` with what each of its additive columns gains."""
-    sign = F.col("sign")
-    rows = removed.withColumn("sign", F.lit(-1).cast("bigint")).unionByName(added.withColumn("sign", F.lit(1)))
-    change = F.struct(
-        F.sum(sign).alias("total_transactions"),
-        *(F.sum(sign * F.col(source)).alias(name) for name, source in SUMMED.items()),
-        *(F.sum(F.when(F.col(source).isNotNull(), sign)).alias(f"rows_with_{source}") for source in SUMMED.values()),
-    )
-    return completed(rows).groupBy(tables.GOLD_KEYS).agg(change.alias("change"))
 
+def _adjusted_cells(gold: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The new values of the cells that lose the ``removed`` silver rows or gain the ``added`` ones."""
+    stored = gold.select(*tables.GOLD_KEYS, *ADDITIVE, F.lit(False).alias("affected"))
+    parts = stored.unionByName(_contributions(removed, leaving=True)).unionByName(_contributions(added, leaving=False))
+    sums = (F.sum(name).alias(name) for name in ADDITIVE)
+    cells = parts.groupBy(tables.GOLD_KEYS).agg(*sums, F.bool_or("affected").alias("affected")).where("affected")
+    totals = {name: F.when(F.col(f"rows_with_{source}") > 0, F.col(name)) for name, source in SUMMED.items()}
+    mean = mean_amount(F.col("total_net_revenue"), F.col("rows_with_net_amount"))
+    return cells.withColumns({**totals, "avg_transaction_value": mean})
 
-def revenue_restatement(silver: DataFrame, records: DataFrame, cutoff: datetime) -> DataFrame:
-    """Completed revenue per month and region as known before ``cutoff``, beside what all ``records`` make of it.
 
-    Neither state of silver is built. The extract is read once, and each row learns in which states it survives.
-    """
-    sale = ["order_date", "region", "order_status", "net_amount"]
-    record = F.struct(*RECORD_ORDER, *sale)
-    delivered = materialize(
-        with_order(records)
-        .groupBy("order_id")
-        .agg(F.max(F.when(F.col(INGESTED_AT) < cutoff, record)).alias("then"), F.max(record).alias("now"))
-    )
-    replaced = delivered.select("order_id", F.col("then").isNotNull().alias("replaced_then"))
+def _contributions(silver: DataFrame, leaving: bool) -> DataFrame:
+    """What each completed row adds to its cell, or takes from it when it is ``leaving``."""
 
-    def counted(rows: DataFrame, reported: Column, final: Column) -> DataFrame:
-        return completed(rows).select(*sale, reported.alias("reported"), final.alias("final"))
+    def signed(value: Column) -> Column:
+        return -value if leaving else value
 
-    extract = silver.join(sized(replaced), "order_id", "left")
-    rows = (
-        counted(extract, ~F.col("replaced_then").eqNullSafe(True), F.isnull("replaced_then"))
-        .unionByName(counted(delivered.select("then.*"), F.lit(True), F.lit(False)))
-        .unionByName(counted(delivered.select("now.*"), F.lit(False), F.lit(True)))
-    )
-    reported, final = F.col("reported"), F.col("final")
-    return (
-        rows.where(reported | final)
-        .groupBy(month_start("order_date").alias("order_month"), "region")
-        .agg(
-            F.count_if(reported).alias("reported_transactions"),
-            F.count_if(final).alias("final_transactions"),
-            total("net_amount", where=reported).alias("reported_net"),
-            total("net_amount", where=final).alias("final_net"),
-        )
-        .withColumn("restated_by", F.col("final_net") - F.col("reported_net"))
+    return completed(silver).select(
+        *tables.GOLD_KEYS,
+        signed(F.lit(1)).alias("total_transactions"),
+        *(signed(F.col(source)).alias(name) for name, source in SUMMED.items()),
+        *(signed(F.col(source).isNotNull().cast("int")).alias(name) for name, source in COUNTED.items()),
+        F.lit(True).alias("affected"),
     )

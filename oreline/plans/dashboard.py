@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from oreline.functions.calendar import month_start
 from oreline.functions.money import mean_amount
-from oreline.plans.gold_reports import TOTALS, sums
 from oreline.plans.medallion import MedallionJob
+from oreline.reports.customers import BUYER_SKETCHES, buyer_sketches
+from oreline.reports.gold_reports import TOTALS, sums
 from oreline.sources.layout import Field, TableSpec
 from oreline.sources.tables import Table
+from oreline.sources.warehouse import Schema
 
 DASHBOARD = TableSpec(
     "dashboard_sales_summary",
@@ -59,3 +61,10 @@ def refresh_dashboard(job: MedallionJob) -> Table:
     dashboard = job.schema.table(DASHBOARD)
     dashboard.replace(data_sets(job.silver.read(), job.gold.read()))
     return dashboard
+
+
+def refresh_buyer_sketches(schema: Schema, silver: DataFrame) -> Table:
+    """Rebuild the sketches from which distinct buyers can be estimated for any choice of regions and months."""
+    sketches = schema.table(BUYER_SKETCHES)
+    sketches.replace(buyer_sketches(silver))
+    return sketches

@@ -31,6 +31,11 @@ class Outcome:
     failed_check: int | None = None
     error: str | None = None
 
+    @property
+    def succeeded(self) -> bool:
+        """Whether the run got to its end and passed every check."""
+        return self.error is None and self.failed_check is None
+
 
 def run_environments(jobs: Mapping[str, MedallionJob], concurrent_runs: int = CONCURRENT_RUNS) -> dict[str, Outcome]:
     """Run every job to its end, whatever becomes of the others. Jobs that share a schema take turns."""

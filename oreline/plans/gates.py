@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreline.errors import JobError
 from oreline.operators.checks import Verdict
 from oreline.operators.profiling import broken_rule_names, readability_profile
 from oreline.plans.validation import quarantine_check
@@ -14,7 +15,7 @@ from oreline.scratch import materialize
 from oreline.sources.tables import Table
 
 
-class UnreadableValues(Exception):
+class UnreadableValues(JobError):
     """Silver was not published. ``profile`` has the counts for every typed column."""
 
     def __init__(self, blocking: list[str], profile: DataFrame) -> None:
@@ -45,7 +46,12 @@ def screen(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     judged = to_silver(bronze.withColumn("raw", F.struct("*")))
     judged = judged.withColumn("reasons", broken_rule_names(key_rules() | value_rules()))
     is_sound = F.col("reasons") == ""
-    return judged.where(is_sound).drop("raw", "reasons"), judged.where(~is_sound).select("raw.*", "reasons")
+    return _only(judged, is_sound).drop("raw", "reasons"), _only(judged, ~is_sound).select("raw.*", "reasons")
+
+
+def _only(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays where it is. Pushed down to the raw text, it would parse each value once per rule."""
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
 def publish_with_quarantine(bronze: DataFrame, silver: Table, quarantine: Table, run_id: str | None = None) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from enum import StrEnum
 from itertools import takewhile
@@ -15,6 +15,7 @@ from oreline.plans.gates import publish_strictly, publish_with_quarantine
 from oreline.plans.validation import layer_checks
 from oreline.sales import tables
 from oreline.sales.layers import to_gold, to_silver
+from oreline.sales.repairs import repaired
 from oreline.settings import SettingsError
 from oreline.sources.csv_extract import read_extract
 from oreline.sources.csv_folder import read_folder
@@ -47,6 +48,7 @@ class BadRows(StrEnum):
 class MedallionJob:
     """The four stages for one environment. They pass data only through stored tables, so each can run alone.
 
+    With ``repair``, values like ``$9.50`` are respelled on their way to silver; bronze keeps them as they came.
     With ``by_month``, silver and gold get one folder per order month, which date filters and backfills use.
     """
 
@@ -54,8 +56,16 @@ class MedallionJob:
     volume_path: str | None = None
     landing: Landing = Landing.EXTRACT
     bad_rows: BadRows = BadRows.KEEP
+    repair: bool = False
     by_month: bool = False
 
+    @property
+    def volume(self) -> str:
+        """The landing folder, which only ingestion needs."""
+        if self.volume_path is None:
+            raise SettingsError("Ingestion needs a volume path")
+        return self.volume_path
+
     @property
     def bronze(self) -> Table:
         """The raw layer."""
@@ -81,41 +91,46 @@ class MedallionJob:
         """The rows kept out of silver, if bad rows are set aside."""
         return self.schema.table(tables.QUARANTINE)
 
-    def run(self, stages: Collection[str] = STAGES, run_id: str | None = None) -> Verdict | None:
+    def run(
+        self, stages: Collection[str] = STAGES, run_id: str | None = None, inspect: Callable[[str], None] | None = None
+    ) -> Verdict | None:
         """Run ``stages`` in their natural order and return the verdict, if validation is among them.
 
         An error stops the later stages, and a broken check raises ``CheckFailed`` without undoing anything. Given
         the ``run_id`` of a run that stopped, work resumes at the first layer that this run has not built.
+        ``inspect`` is called with each stage once its layer is there, and before the checks can fail the run.
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages: {sorted(unknown)}")
         finished = self.finished_stages(run_id) if run_id else []
-        steps = {"bronze": self.ingest_bronze, "silver": self.transform_silver, "gold": self.build_gold}
-        for stage, step in steps.items():
-            if stage in stages and stage not in finished:
+        builds = {"bronze": self.ingest_bronze, "silver": self.transform_silver, "gold": self.build_gold}
+        for stage in (stage for stage in STAGES if stage in stages):
+            if stage in builds and stage not in finished:
                 log.info("Building %s in %s", stage, self.schema.namespace)
-                step(run_id)
+                builds[stage](run_id)
+            if inspect:
+                inspect(stage)
         return self.validate() if "validate" in stages else None
 
     def finished_stages(self, run_id: str) -> list[str]:
         """The leading stages whose stored tables were built by the given run."""
         return list(takewhile(lambda stage: self.layers[stage].built_by() == run_id, self.layers))
 
-    def ingest_bronze(self, run_id: str | None = None) -> None:
-        """Replace bronze with the CSV records in the volume."""
-        if self.volume_path is None:
-            raise SettingsError("Ingestion needs a volume path")
-        spark, spec = self.schema.spark, self.bronze.spec
+    def landed(self) -> DataFrame:
+        """The CSV records in the volume, as text, with their lineage."""
         if self.landing == Landing.FOLDER:
-            raw = read_folder(spark, self.volume_path, tables.RAW_COLUMNS)
-        else:
-            raw = read_extract(spark, f"{self.volume_path}/{EXTRACT_NAME}", tables.RAW_COLUMNS)
+            return read_folder(self.schema.spark, self.volume, tables.RAW_COLUMNS)
+        return read_extract(self.schema.spark, f"{self.volume}/{EXTRACT_NAME}", tables.RAW_COLUMNS)
+
+    def ingest_bronze(self, run_id: str | None = None) -> None:
+        """Replace bronze with the landed records. Columns that an extract has gained are kept."""
+        raw, spec = self.landed(), self.bronze.spec
         further = [Field(name, "string") for name in raw.columns if name.lower() not in spec.columns]
         self.schema.table(spec.with_fields(*further)).replace(raw, run_id)
 
     def transform_silver(self, run_id: str | None = None) -> None:
         """Replace silver from stored bronze."""
-        bronze = self.bronze.read()
+        bronze = repaired(self.bronze.read()) if self.repair else self.bronze.read()
         if self.bad_rows == BadRows.REFUSE:
             publish_strictly(bronze, self.silver, run_id)
         elif self.bad_rows == BadRows.QUARANTINE:

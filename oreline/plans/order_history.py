@@ -1,18 +1,16 @@
-"""How delivered orders change over time, and how late their records arrive."""
+"""The statuses that each delivered order has had, with the period in which each was in force."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oreline.functions.calendar import MICROS_PER_HOUR, utc_date
 from oreline.operators.joins import sized
-from oreline.operators.merge import replace_keys
-from oreline.operators.sequences import Sequences
-from oreline.sales.deliveries import RECORD_ORDER, once_each, with_order
+from oreline.sales.deliveries import with_order, with_previous_record
 from oreline.sales.tables import RECORD_ID, SILVER
 from oreline.scratch import materialize
-from oreline.sources.layout import Field, TableSpec, by_bucket
+from oreline.sources.keyed import KeyedTable
+from oreline.sources.layout import Field, TableSpec
 from oreline.sources.lineage import INGESTED_AT
 from oreline.sources.warehouse import Schema
 
@@ -34,40 +32,35 @@ STATUS_HISTORY = TableSpec(
         Field("is_current", "boolean", "Whether this is the order's last status"),
         Field("record_count", "bigint", "How many successive records gave this status"),
     ),
+    keys=("order_id",),
 )
 
 
 class StatusHistory:
-    """A stored history of order statuses, in ``buckets`` folders by order id.
+    """The stored history of order statuses in one environment.
 
     A late record can split a version in two, so the statuses of all records are kept in a log, and the history
     of each order in a batch is rebuilt from it. Batches may come in any order and any number of times.
     """
 
-    def __init__(self, schema: Schema, buckets: int) -> None:
-        self.log = schema.table(STATUS_LOG.partitioned(by_bucket("order_id", buckets))).create_if_missing()
-        self.history = schema.table(STATUS_HISTORY.partitioned(by_bucket("order_id", buckets))).create_if_missing()
+    def __init__(self, schema: Schema) -> None:
+        self.log = schema.table(STATUS_LOG).create_if_missing()
+        self.history = KeyedTable(schema, STATUS_HISTORY)
 
     def add(self, records: DataFrame) -> None:
         """Work a batch of cleaned records into the history."""
         batch = with_order(records)
         self.log.append(batch)
         orders = materialize(batch.select("order_id").distinct())
-        buckets, touched = self.log.partitions_of(orders), sized(orders)
-        versions = status_versions(self.log.read(buckets).join(touched, "order_id", "left_semi"))
-        replace_keys(self.history, touched, versions, buckets)
-
-
-def _with_previous_record(records: DataFrame) -> Sequences:
-    orders = Sequences.of(once_each(with_order(records), "order_id", "order_status"), ["order_id"], RECORD_ORDER)
-    return orders.with_previous("previous", F.struct("order_status", INGESTED_AT))
+        their_records = self.log.read().join(sized(orders), "order_id", "left_semi")
+        self.history.replace_keys(orders, status_versions(their_records))
 
 
 def status_versions(records: DataFrame) -> DataFrame:
     """One row per run of successive records of an order with the same status."""
     status, loaded, version = F.col("order_status"), F.col(INGESTED_AT), F.col("version_no")
     opens = F.isnull("previous") | ~F.col("previous.order_status").eqNullSafe(status)
-    numbered = _with_previous_record(records).with_running_count("version_no", opens.cast("int")).rows
+    numbered = with_previous_record(records, "order_status").with_running_count("version_no", opens.cast("int")).rows
 
     def entry(number: Column, its_status: Column, seen: Column, ended: Column) -> Column:
         return F.struct(
@@ -91,40 +84,3 @@ def status_versions(records: DataFrame) -> DataFrame:
             F.count("seen").alias("record_count"),
         )
     )
-
-
-def status_transitions(records: DataFrame) -> DataFrame:
-    """How often, and after how many hours, one status follows another in the records of an order."""
-    moves = _with_previous_record(records.where(F.col("order_status").isNotNull())).rows
-    micros = F.unix_micros(INGESTED_AT) - F.unix_micros(F.col("previous")[INGESTED_AT])
-    per_order = (
-        moves.where(F.col("previous").isNotNull())
-        .groupBy("order_id", F.col("previous.order_status").alias("from_status"), "order_status")
-        .agg(F.count("*").alias("moves"), F.sum(micros).alias("micros"), F.max(micros).alias("longest"))
-    )
-    all_micros = F.sum(F.col("micros").cast("decimal(28,0)")).cast("double")
-    return per_order.groupBy("from_status", F.col("order_status").alias("to_status")).agg(
-        F.sum("moves").alias("transitions"),
-        F.count("*").alias("order_count"),
-        (all_micros / F.sum("moves") / MICROS_PER_HOUR).alias("mean_hours"),
-        (F.max("longest") / MICROS_PER_HOUR).alias("max_hours"),
-    )
-
-
-def late_arrivals(records: DataFrame) -> DataFrame:
-    """Per UTC day of loading, how old the delivered orders are, and so how far back gold has to be refreshed."""
-    lag = F.datediff("load_date", "order_date")
-    classes = {
-        "undated": lag.isNull(),
-        "future_dated": lag < 0,
-        "on_time": lag.between(0, 1),
-        "late_within_week": lag.between(2, 7),
-        "late_beyond_week": lag > 7,
-    }
-    days = once_each(records, "order_date").groupBy(utc_date(INGESTED_AT).alias("load_date"), "order_date").count()
-    return days.groupBy("load_date").agg(
-        F.sum("count").alias("record_count"),
-        *(F.sum(F.when(within, F.col("count")).otherwise(0)).alias(name) for name, within in classes.items()),
-        F.max(lag).alias("max_lag_days"),
-        F.count("order_date").alias("dates_touched"),
-    )

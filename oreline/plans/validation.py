@@ -77,7 +77,7 @@ def _counted(rows: DataFrame, name: str) -> DataFrame:
 def _silver_measures(silver: DataFrame) -> DataFrame:
     return silver.agg(
         F.count("*").alias("silver_rows"),
-        count_breaks(*key_rules().values()).alias("key_nulls"),
+        count_breaks(key_rules()).alias("key_nulls"),
         total("net_amount", where=has_status(COMPLETED)).alias("silver_net"),
     )
 

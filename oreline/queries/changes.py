@@ -6,45 +6,38 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oreline.plans import current_sales, order_history
 from oreline.plans.backfill import backfill_gold
 from oreline.plans.current_sales import CurrentSales
+from oreline.plans.order_history import StatusHistory
 from oreline.queries import inputs
 from oreline.queries.inputs import (
     DELIVERIES,
     GOLD_OF_SQL,
     GOLD_SQL,
-    NEWEST,
     PREVIOUS,
     PREVIOUS_GOLD_SQL,
     RECORDS_SQL,
     SILVER_SQL,
 )
 from oreline.queries.sandbox import BATCHES, Sandbox
+from oreline.reports import delivery_reports
 from oreline.sales.layers import to_silver
-from oreline.sales.tables import CLEAN_COLUMNS, DELIVERY_SCHEMA, GOLD
-from oreline.sources.datasets import dataset_bytes
-from oreline.sources.layout import buckets_for
+from oreline.sales.tables import CLEAN_COLUMNS, GOLD, RAW_COLUMNS
 
 
 def _delivery_batches(sandbox: Sandbox, data_dir: str, batches: int) -> list[DataFrame]:
-    folders = sandbox.deal_batches(inputs.deliveries(sandbox.spark, data_dir), batches)
-    return [sandbox.spark.read.schema(DELIVERY_SCHEMA).parquet(folder) for folder in folders]
+    folders = sandbox.deal_batches(DELIVERIES.scan(sandbox.spark, data_dir), batches)
+    return [sandbox.spark.read.schema(DELIVERIES.schema).parquet(folder) for folder in folders]
 
 
-def _merged_sales(spark: SparkSession, data_dir: str, batches: int, keep_gold: bool) -> CurrentSales:
+def silver_upsert_orders(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Publish silver from the extract, merge the deliveries into it batch by batch, and return the final table."""
     sandbox = Sandbox.open(spark)
-    buckets = buckets_for(dataset_bytes(spark, data_dir, NEWEST) + dataset_bytes(spark, data_dir, DELIVERIES))
-    sales = CurrentSales(sandbox.schema, buckets, keep_gold)
-    sales.load_extract(to_silver(inputs.bronze(spark, data_dir)))
+    sales = CurrentSales(sandbox.schema)
+    sales.load_silver(to_silver(inputs.bronze(spark, data_dir)))
     for batch in _delivery_batches(sandbox, data_dir, batches):
         sales.merge(batch)
-    return sales
-
-
-def silver_upsert_orders(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Publish silver from the extract, merge the deliveries into it batch by batch, and return the final table."""
-    return _merged_sales(spark, data_dir, batches, keep_gold=False).silver.read().select(*CLEAN_COLUMNS, "record_id")
+    return sales.silver.read().select(*CLEAN_COLUMNS, "record_id")
 
 
 MERGED_OF_SQL = """
@@ -60,7 +53,13 @@ SILVER_UPSERT_ORDERS_SQL = MERGED_OF_SQL.format(records=RECORDS_SQL, silver=SILV
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep stored gold current through the merges by adjusting the affected cells, reconcile it, and return it."""
-    sales = _merged_sales(spark, data_dir, batches, keep_gold=True)
+    sandbox = Sandbox.open(spark)
+    sales = CurrentSales(sandbox.schema)
+    sales.load_silver(to_silver(inputs.bronze(spark, data_dir)))
+    sales.rebuild_gold()
+    for batch in _delivery_batches(sandbox, data_dir, batches):
+        sales.merge(batch)
+        sales.refresh_gold()
     sales.reconcile()
     return sales.gold.read().select(GOLD.columns)
 
@@ -88,8 +87,7 @@ def revenue_restatement(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 2, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Monthly revenue as it was known at the cutoff, beside what later deliveries made of it."""
-    records = to_silver(inputs.deliveries(spark, data_dir))
-    return current_sales.revenue_restatement(inputs.silver(spark, data_dir), records, cutoff)
+    return delivery_reports.revenue_restatement(inputs.silver(spark, data_dir), inputs.records(spark, data_dir), cutoff)
 
 
 EARLY_RECORDS_SQL = f"FROM ({RECORDS_SQL}) WHERE _ingested_at < TIMESTAMPTZ '2025-02-01 00:00:00+00'"
@@ -109,7 +107,7 @@ WHERE order_status = 'COMPLETED' GROUP BY 1, 2
 def order_status_history(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep a stored history of each delivered order's statuses over several batches, and return it."""
     sandbox = Sandbox.open(spark)
-    statuses = order_history.StatusHistory(sandbox.schema, buckets_for(dataset_bytes(spark, data_dir, DELIVERIES)))
+    statuses = StatusHistory(sandbox.schema)
     for batch in _delivery_batches(sandbox, data_dir, batches):
         statuses.add(to_silver(batch))
     return statuses.history.read()
@@ -132,7 +130,7 @@ FROM versions WINDOW history AS (PARTITION BY order_id ORDER BY first_place)
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivered orders move between statuses, and how long each move takes."""
-    return order_history.status_transitions(to_silver(inputs.deliveries(spark, data_dir)))
+    return delivery_reports.status_transitions(inputs.records(spark, data_dir))
 
 
 ORDER_STATUS_TRANSITIONS_SQL = f"""
@@ -148,9 +146,47 @@ WHERE from_status IS NOT NULL GROUP BY ALL
 """
 
 
+def delivery_field_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of an order later records change, how often, and with what effect on its net amount."""
+    return delivery_reports.field_corrections(inputs.records(spark, data_dir))
+
+
+CHANGES_OF_SQL = "SELECT '{name}' AS column_name, * FROM successors WHERE {name} IS DISTINCT FROM previous.{name}"
+DELIVERY_FIELD_CORRECTIONS_SQL = f"""
+WITH successors AS (
+    SELECT *, lag(record) OVER (PARTITION BY order_id ORDER BY _ingested_at, record_id) AS previous
+    FROM ({RECORDS_SQL}) record WHERE order_id IS NOT NULL QUALIFY previous IS NOT NULL
+)
+SELECT column_name, count(*) AS changes, count(DISTINCT order_id) AS order_count,
+       sum(coalesce(net_amount, 0) - coalesce(previous.net_amount, 0)) AS net_change
+FROM ({" UNION ALL ".join(CHANGES_OF_SQL.format(name=name) for name in RAW_COLUMNS)}) GROUP BY ALL
+"""
+
+
+def pending_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and value of each region's delivered orders that are pending at the end of a day."""
+    return delivery_reports.pending_backlog(inputs.records(spark, data_dir))
+
+
+PENDING_BACKLOG_BY_DAY_SQL = f"""
+WITH spells AS (
+    SELECT region, net_amount, make_timestamp(epoch_us(_ingested_at))::DATE AS since,
+           lead(since) OVER (PARTITION BY order_id ORDER BY _ingested_at, record_id) AS ended
+    FROM ({RECORDS_SQL}) WHERE order_id IS NOT NULL QUALIFY order_status = 'PENDING'
+), days(region, load_date) AS (
+    SELECT region, since FROM spells UNION SELECT region, ended FROM spells WHERE ended IS NOT NULL
+)
+SELECT days.*, count(*) FILTER (since = load_date) - count(*) FILTER (ended = load_date) AS change,
+       count(*) FILTER (ended IS NULL OR ended > load_date) AS pending_orders,
+       coalesce(sum(net_amount) FILTER (ended IS NULL OR ended > load_date), 0) AS pending_net
+FROM days JOIN spells ON spells.region IS NOT DISTINCT FROM days.region AND since <= load_date
+GROUP BY days.region, load_date
+"""
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of loading, how old the delivered orders are."""
-    return order_history.late_arrivals(to_silver(inputs.deliveries(spark, data_dir)))
+    return delivery_reports.late_arrivals(inputs.records(spark, data_dir))
 
 
 LATE_ARRIVAL_PROFILE_SQL = f"""

@@ -7,52 +7,37 @@ from pyspark.sql import functions as F
 
 from oreline.sales.layers import to_gold, to_silver
 from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
-from oreline.sources.datasets import read_dataset
+from oreline.sources.datasets import Dataset
 from oreline.sources.lineage import RESCUED, with_lineage
 
-NEWEST = "sales_transactions"
-PREVIOUS = "sales_previous_extract"
-DELIVERIES = "sales_deliveries"
-
-LANDING_SCHEMA = "file_path string, landed_at timestamp, csv_text string"
-ENVIRONMENT_SCHEMA = (
-    "env_name string, param_catalog string, param_schema string, param_volume_path string, config_json string"
+NEWEST = Dataset("sales_transactions", EXTRACT_SCHEMA)
+PREVIOUS = Dataset("sales_previous_extract", EXTRACT_SCHEMA)
+DELIVERIES = Dataset("sales_deliveries", DELIVERY_SCHEMA)
+LANDING_FILES = Dataset("landing_files", "file_path string, landed_at timestamp, csv_text string")
+JOB_ENVIRONMENTS = Dataset(
+    "job_environments",
+    "env_name string, param_catalog string, param_schema string, param_volume_path string, config_json string",
 )
 
 
-def extract(spark: SparkSession, data_dir: str, name: str = NEWEST) -> DataFrame:
-    """A full extract: the eleven sales columns as text."""
-    return read_dataset(spark, data_dir, name, EXTRACT_SCHEMA)
-
-
-def bronze(spark: SparkSession, data_dir: str, name: str = NEWEST) -> DataFrame:
+def bronze(spark: SparkSession, data_dir: str, extract: Dataset = NEWEST) -> DataFrame:
     """An extract taken as bronze, with its Parquet files as lineage."""
-    return with_lineage(extract(spark, data_dir, name)).withColumn(RESCUED, F.lit(None).cast("string"))
+    return with_lineage(extract.spread(spark, data_dir)).withColumn(RESCUED, F.lit(None).cast("string"))
 
 
-def silver(spark: SparkSession, data_dir: str, name: str = NEWEST) -> DataFrame:
+def silver(spark: SparkSession, data_dir: str, extract: Dataset = NEWEST) -> DataFrame:
     """The cleaned rows of an extract, without lineage."""
-    return to_silver(extract(spark, data_dir, name))
+    return to_silver(extract.scan(spark, data_dir))
 
 
-def gold(spark: SparkSession, data_dir: str, name: str = NEWEST) -> DataFrame:
+def gold(spark: SparkSession, data_dir: str, extract: Dataset = NEWEST) -> DataFrame:
     """The summary of an extract."""
-    return to_gold(silver(spark, data_dir, name))
-
-
-def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records delivered after the newest extract."""
-    return read_dataset(spark, data_dir, DELIVERIES, DELIVERY_SCHEMA)
+    return to_gold(silver(spark, data_dir, extract))
 
 
-def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of landed CSV files, one row per file."""
-    return read_dataset(spark, data_dir, "landing_files", LANDING_SCHEMA)
-
-
-def job_environments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job parameters and the text of the settings file of each environment."""
-    return read_dataset(spark, data_dir, "job_environments", ENVIRONMENT_SCHEMA)
+def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records delivered after the newest extract, redeliveries included."""
+    return to_silver(DELIVERIES.scan(spark, data_dir))
 
 
 SILVER_OF_SQL = r"""
@@ -86,25 +71,22 @@ FROM (
 )
 """
 
-# The average is worked out in whole millionths, because DuckDB would average decimals as doubles.
-GOLD_OF_SQL = """
-SELECT * EXCLUDE (cents, priced),
-       ((sign(cents) * (((20000 * abs(cents) + priced) // nullif(2 * priced, 0) + 5000) // 10000))::DECIMAL(30,0)
-        * 0.01)::DECIMAL(28,2) AS avg_transaction_value
-FROM (
-    SELECT order_date, region, category, count(*) AS total_transactions,
-           sum(quantity)::BIGINT AS total_units_sold,
-           sum(gross_amount)::DECIMAL(31,2) AS total_gross_revenue,
-           sum(net_amount)::DECIMAL(37,2) AS total_net_revenue,
-           sum((net_amount * 100)::HUGEINT) AS cents, count(net_amount) AS priced
-    FROM ({silver}) WHERE order_status = 'COMPLETED' GROUP BY ALL
-)
+# A mean to the cent, worked out in whole millionths, because DuckDB would divide decimals as doubles.
+MEAN_OF_SQL = """(
+    sign({total}) * (((20000 * abs(100 * {total})::HUGEINT + {count}) // nullif(2 * {count}, 0) + 5000) // 10000)
+)::DECIMAL(30,0) * 0.01"""
+
+GOLD_OF_SQL = f"""
+SELECT order_date, region, category, count(*) AS total_transactions, sum(quantity)::BIGINT AS total_units_sold,
+       sum(gross_amount)::DECIMAL(31,2) AS total_gross_revenue, sum(net_amount)::DECIMAL(37,2) AS total_net_revenue,
+       {MEAN_OF_SQL.format(total="sum(net_amount)", count="count(net_amount)")} AS avg_transaction_value
+FROM ({{silver}}) WHERE order_status = 'COMPLETED' GROUP BY order_date, region, category
 """
 
-SILVER_SQL = SILVER_OF_SQL.format(bronze=NEWEST, carried="")
-PREVIOUS_SILVER_SQL = SILVER_OF_SQL.format(bronze=PREVIOUS, carried="")
+SILVER_SQL = SILVER_OF_SQL.format(bronze=NEWEST.name, carried="")
+PREVIOUS_SILVER_SQL = SILVER_OF_SQL.format(bronze=PREVIOUS.name, carried="")
 GOLD_SQL = GOLD_OF_SQL.format(silver=SILVER_SQL)
 PREVIOUS_GOLD_SQL = GOLD_OF_SQL.format(silver=PREVIOUS_SILVER_SQL)
 RECORDS_SQL = SILVER_OF_SQL.format(
-    bronze=f"(SELECT DISTINCT * FROM {DELIVERIES})", carried=", record_id, _source_file_path, _ingested_at"
+    bronze=f"(SELECT DISTINCT * FROM {DELIVERIES.name})", carried=", record_id, _source_file_path, _ingested_at"
 )

@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oreline.plans import customers, forecast, product_affinity
-from oreline.plans.recommendations import recommend
-from oreline.plans.return_risk import return_risk
+from oreline.models import forecast, segments
+from oreline.models.recommendations import recommend
+from oreline.models.return_risk import return_risk
+from oreline.plans.dashboard import refresh_buyer_sketches
 from oreline.queries import inputs
-from oreline.queries.inputs import SILVER_SQL
+from oreline.queries.inputs import NEWEST, SILVER_SQL
 from oreline.queries.sandbox import Sandbox
+from oreline.reports import customers, product_affinity
 
 # Models learn from the days before this one and are judged on the days from it on.
 HELD_OUT_FROM = date(2024, 10, 1)
@@ -54,19 +56,18 @@ FROM purchases JOIN cohorts USING (cohort_month) GROUP BY cohort_month, months_s
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per region and month, and estimate distinct buyers at three grains from it."""
-    sketches = Sandbox.open(spark).schema.table(customers.BUYER_SKETCHES)
-    sketches.replace(customers.buyer_sketches(inputs.silver(spark, data_dir)))
+    sketches = refresh_buyer_sketches(Sandbox.open(spark).schema, inputs.silver(spark, data_dir))
     return customers.distinct_buyers(sketches.read())
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few accounts that hold a large share of all orders."""
-    return customers.heavy_customers(inputs.extract(spark, data_dir))
+    return customers.heavy_customers(NEWEST.scan(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """Five segments of customers, by how recently, how often and how much they buy."""
-    return customers.customer_segments(inputs.silver(spark, data_dir), as_of)
+    return segments.customer_segments(inputs.silver(spark, data_dir), as_of)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

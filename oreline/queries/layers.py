@@ -6,12 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oreline.plans import inventory, silver_quality, validation
+from oreline.plans import validation
 from oreline.plans.gates import UnreadableValues, publish_strictly, publish_with_quarantine
 from oreline.plans.medallion import MedallionJob
 from oreline.queries import inputs
 from oreline.queries.inputs import GOLD_SQL, NEWEST, SILVER_OF_SQL, SILVER_SQL
 from oreline.queries.sandbox import Sandbox
+from oreline.reports import inventory, silver_quality
 from oreline.sales.layers import TYPED_COLUMNS, to_silver
 from oreline.sales.tables import CLEAN_COLUMNS, RAW_COLUMNS
 
@@ -34,18 +35,18 @@ def job_with_silver(spark: SparkSession, data_dir: str, by_month: bool = False)
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extract as CSV, load it into bronze as text, and return the stored source columns."""
-    job = Sandbox.open(spark).land_extract(inputs.extract(spark, data_dir))
+    job = Sandbox.open(spark).land_extract(NEWEST.scan(spark, data_dir))
     job.run(["bronze"])
     return job.bronze.read().select(RAW_COLUMNS)
 
 
 LANDED_OF_SQL = r"SELECT nullif(regexp_replace(COLUMNS(*), '[\r\n]', ' ', 'g'), '') FROM {extract}"
-BRONZE_INGEST_SQL = LANDED_OF_SQL.format(extract=NEWEST)
+BRONZE_INGEST_SQL = LANDED_OF_SQL.format(extract=NEWEST.name)
 
 
 def bronze_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extract into bronze and report its row count, misfit records and the state of its lineage."""
-    job = Sandbox.open(spark).land_extract(inputs.extract(spark, data_dir))
+    job = Sandbox.open(spark).land_extract(NEWEST.scan(spark, data_dir))
     job.run(["bronze"])
     return inventory.load_summary(job.bronze.read())
 
@@ -64,6 +65,9 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.silver.read().select(CLEAN_COLUMNS)
 
 
+SILVER_TRANSFORM_SQL = SILVER_SQL
+
+
 def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold from stored silver: completed sales per day, region and category."""
     job = job_with_silver(spark, data_dir)
@@ -71,6 +75,9 @@ def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.gold.read()
 
 
+GOLD_SUMMARY_SQL = GOLD_SQL
+
+
 def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three layers and return the five hard checks on them, passed or not."""
     job = job_with_bronze(spark, data_dir)
@@ -103,13 +110,13 @@ SELECT check_no, shown::DECIMAL(38,2) AS observed, passed,
               ', expected ', expectation) AS message
 FROM checked
 """
-VALIDATE_LAYERS_SQL = CHECKS_OF_SQL.format(bronze=NEWEST, silver=SILVER_SQL, gold=GOLD_SQL)
+VALIDATE_LAYERS_SQL = CHECKS_OF_SQL.format(bronze=NEWEST.name, silver=SILVER_SQL, gold=GOLD_SQL)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of bronze, silver and gold."""
     return validation.layer_row_counts(
-        inputs.extract(spark, data_dir), inputs.silver(spark, data_dir), inputs.gold(spark, data_dir)
+        NEWEST.scan(spark, data_dir), inputs.silver(spark, data_dir), inputs.gold(spark, data_dir)
     )
 
 
@@ -121,10 +128,13 @@ UNION ALL SELECT 'gold', count(*) FROM ({GOLD_SQL})
 
 
 def layer_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three layers and list every column with its type and comments, as the catalog has them."""
-    job = job_with_bronze(spark, data_dir)
+    """Declare the three layers, replace their contents, and list the columns and comments that the catalog then has."""
+    job = Sandbox.open(spark).job()
+    for table in job.layers.values():
+        table.create_if_missing()
+    job.bronze.replace(inputs.bronze(spark, data_dir))
     job.run(["silver", "gold"])
-    return inventory.data_dictionary({"bronze": job.bronze, "silver": job.silver, "gold": job.gold})
+    return inventory.data_dictionary(job.layers)
 
 
 def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oreline.operators.duplicates import multiset_changes
 from oreline.operators.profiling import text_profile
-from oreline.plans import inventory, silver_quality
 from oreline.queries import inputs
-from oreline.queries.inputs import PREVIOUS, SILVER_SQL
-from oreline.sales.rules import CATEGORIES, PAYMENT_METHODS, REGIONS, STATUSES, WATCHED_COLUMNS
+from oreline.queries.inputs import NEWEST, PREVIOUS, SILVER_OF_SQL, SILVER_SQL
+from oreline.reports import identifiers, inventory, repair_preview, silver_quality
+from oreline.sales.repairs import RESPELLINGS
+from oreline.sales.rules import CATEGORIES, DOMAINS, PAYMENT_METHODS, REGIONS, STATUSES, WATCHED_COLUMNS
 from oreline.sales.tables import CLEAN_COLUMNS, RAW_COLUMNS
 
 
 def bronze_sample_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A preview of a few raw rows."""
-    return inventory.preview(inputs.extract(spark, data_dir), rows)
+    return inventory.preview(NEWEST.scan(spark, data_dir), rows)
 
 
 def bronze_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per order status as the source spells it, most frequent first."""
-    return silver_quality.status_distribution(inputs.extract(spark, data_dir))
+    return silver_quality.status_distribution(NEWEST.scan(spark, data_dir))
 
 
 STATUS_COUNTS_OF_SQL = """
@@ -51,7 +52,7 @@ EXCLUDED_STATUSES_SQL = STATUS_COUNTS_OF_SQL.format(
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values, length and the commonest value of every raw column."""
-    return text_profile(inputs.extract(spark, data_dir), RAW_COLUMNS)
+    return text_profile(NEWEST.scan(spark, data_dir), RAW_COLUMNS)
 
 
 COLUMN_PROFILE_OF_SQL = """
@@ -111,6 +112,91 @@ SELECT *, count(*) AS row_count FROM findings GROUP BY ALL
 """
 
 
+def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of categories, payment methods, regions and statuses moves from one month to the next."""
+    return silver_quality.mix_drift(inputs.silver(spark, data_dir))
+
+
+MONTHLY_MIX_DRIFT_SQL = f"""
+WITH shares AS (
+    SELECT date_trunc('month', order_date)::DATE AS order_month, column_name, [label] AS label, count(*) AS n,
+           n / sum(n) OVER (PARTITION BY order_month, column_name) AS share
+    FROM ({SILVER_SQL}) UNPIVOT INCLUDE NULLS (label FOR column_name IN ({", ".join(DOMAINS)}))
+    WHERE order_date IS NOT NULL GROUP BY 1, 2, 3
+), gains AS (
+    SELECT *, coalesce(share, 0) - coalesce(old_share, 0) AS gain
+    FROM shares FULL JOIN (
+        SELECT (order_month + INTERVAL 1 MONTH)::DATE AS order_month, column_name, label, share AS old_share FROM shares
+    ) USING (order_month, column_name, label)
+)
+SELECT order_month, column_name, sum(n)::BIGINT AS row_count, sum(abs(gain)) / 2 AS shifted_share,
+       first(label[1] ORDER BY gain DESC, label[1] DESC NULLS LAST) AS top_gainer, max(gain) AS top_gain
+FROM gains GROUP BY ALL HAVING count(share) > 0 AND count(old_share) > 0
+"""
+
+
+def bronze_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw values, like ``$9.50`` or ``Canceled``, that can be respelled without guessing."""
+    return repair_preview.value_repairs(NEWEST.scan(spark, data_dir))
+
+
+LABEL_REPAIR_OF_SQL = r"""
+[if(len(near) = 1 AND {text} NOT IN {labels}, near[1], NULL) FOR near IN [[
+    label FOR label IN {labels}
+    IF levenshtein(regexp_replace(lower(trim({text}, ' ' || chr(9) || chr(160))), '[^\x00-\x7F]', '?', 'g'),
+                   lower(label)) <= 1
+]]][1]"""
+REPAIRS_SQL = rf"""
+SELECT raw, struct_pack(
+    order_date := if(least(day_first, month_first) = greatest(day_first, month_first),
+                     least(day_first, month_first)::DATE::VARCHAR, NULL),
+    quantity := nullif(regexp_extract(quantity, '^\s*([+-]?\d+)(\.0*| *pcs)\s*$', 1), ''),
+    unit_price := nullif(translate(regexp_extract(unit_price, '^\s*(\$\d+\.?\d*|\d+,\d\d?)\s*$', 1), ',$', '.'), ''),
+    discount_pct := nullif(regexp_extract(discount_pct, '^\s*(\d+\.?\d*) *%\s*$', 1), ''),
+    category := {LABEL_REPAIR_OF_SQL.format(text="trim(category, ' ')", labels=list(CATEGORIES))},
+    payment_method := {LABEL_REPAIR_OF_SQL.format(text="trim(payment_method, ' ')", labels=list(PAYMENT_METHODS))},
+    region := {LABEL_REPAIR_OF_SQL.format(text="trim(region, ' ')", labels=list(REGIONS))},
+    order_status := {LABEL_REPAIR_OF_SQL.format(text="upper(trim(order_status, ' '))", labels=list(STATUSES))}
+) AS fix
+FROM (
+    SELECT *, t AS raw, regexp_extract(order_date, '^\s*(\d\d?/\d\d?/[1-9]\d\d\d)\s*$', 1) AS slashed,
+           try_strptime(slashed, '%d/%m/%Y') AS day_first, try_strptime(slashed, '%m/%d/%Y') AS month_first
+    FROM sales_transactions t
+)
+"""
+REPAIRED_COLUMNS = [*RESPELLINGS, *DOMAINS]
+BRONZE_VALUE_REPAIRS_SQL = f"""
+WITH repairs AS ({REPAIRS_SQL}), proposals(column_name, raw_value, repaired_value) AS (
+    {" UNION ALL ".join(f"SELECT '{name}', raw.{name}, fix.{name} FROM repairs" for name in REPAIRED_COLUMNS)}
+)
+SELECT *, count(*) AS row_count FROM proposals WHERE repaired_value IS NOT NULL GROUP BY ALL
+"""
+
+
+def repairable_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the completed sales that gold would gain if those values were respelled."""
+    return repair_preview.repairable_revenue(NEWEST.scan(spark, data_dir))
+
+
+REPAIRED_BRONZE_SQL = f"""(
+    SELECT raw.order_id, raw.customer_id, raw.product_name,
+           {", ".join(f"coalesce(fix.{name}, raw.{name}) AS {name}" for name in REPAIRED_COLUMNS)}
+    FROM ({REPAIRS_SQL})
+)"""
+REPAIRABLE_REVENUE_SQL = f"""
+SELECT date_trunc('month', order_date)::DATE AS order_month,
+       count(*) FILTER (NOT repaired) AS transactions, count(*) FILTER (repaired) AS repaired_transactions,
+       coalesce(sum(net_amount) FILTER (NOT repaired), 0) AS net_revenue,
+       coalesce(sum(net_amount) FILTER (repaired), 0) AS repaired_net_revenue,
+       repaired_net_revenue - net_revenue AS recovered
+FROM (
+    SELECT *, false AS repaired FROM ({SILVER_SQL})
+    UNION ALL SELECT *, true FROM ({SILVER_OF_SQL.format(bronze=REPAIRED_BRONZE_SQL, carried="")})
+)
+WHERE order_status = 'COMPLETED' GROUP BY 1
+"""
+
+
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with one row per order id."""
     return silver_quality.deduplicate(inputs.silver(spark, data_dir))
@@ -138,9 +224,45 @@ FROM ({SILVER_SQL}) silver WHERE order_id IS NOT NULL GROUP BY order_id HAVING c
 """
 
 
+def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of order numbers that the extract skips, a sign of orders lost on the way."""
+    return identifiers.order_id_gaps(NEWEST.scan(spark, data_dir))
+
+
+ORDER_ID_GAPS_SQL = r"""
+SELECT id.prefix AS id_prefix, id.digits::BIGINT + 1 AS first_missing,
+       lead(id.digits::BIGINT) OVER (PARTITION BY id.prefix ORDER BY id.digits::BIGINT) - 1 AS last_missing,
+       last_missing - first_missing + 1 AS missing_orders
+FROM (
+    SELECT regexp_extract(upper(trim(order_id, ' ')), '^(\D*)(\d{1,18})$', ['prefix', 'digits']) AS id
+    FROM sales_transactions
+)
+WHERE id.digits <> '' QUALIFY missing_orders > 0
+"""
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose orders are split among ids that differ only in case or padding."""
+    return identifiers.customer_id_variants(inputs.silver(spark, data_dir))
+
+
+CUSTOMER_ID_VARIANTS_SQL = f"""
+WITH spellings AS (
+    SELECT customer_id, upper(trim(customer_id, ' ')) AS customer_key, count(*) AS n,
+           coalesce(sum(net_amount) FILTER (order_status = 'COMPLETED'), 0) AS net,
+           row_number() OVER (PARTITION BY customer_key ORDER BY n DESC, customer_id) > 1 AS strays
+    FROM ({SILVER_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_key, count(*) AS spellings, min(customer_id) FILTER (NOT strays) AS usual_id,
+       sum(n)::BIGINT AS order_rows, (sum(n) FILTER (strays))::BIGINT AS stray_rows,
+       sum(net) FILTER (strays) AS stray_net
+FROM spellings GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a full refresh from the newest extract will add, remove or change."""
-    return multiset_changes(inputs.extract(spark, data_dir, PREVIOUS), inputs.extract(spark, data_dir), "order_id")
+    return multiset_changes(PREVIOUS.scan(spark, data_dir), NEWEST.scan(spark, data_dir), "order_id")
 
 
 EXTRACT_CHANGES_SQL = """

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oreline.plans import gold_reports, sales_reports
 from oreline.plans.dashboard import refresh_dashboard
 from oreline.queries import inputs
-from oreline.queries.inputs import GOLD_SQL, PREVIOUS, PREVIOUS_GOLD_SQL, SILVER_SQL
+from oreline.queries.inputs import GOLD_SQL, MEAN_OF_SQL, PREVIOUS, PREVIOUS_GOLD_SQL, SILVER_SQL
 from oreline.queries.layers import job_with_silver
+from oreline.reports import gold_reports, sales_reports
 from oreline.sales.rules import PAYMENT_METHODS
 
 
@@ -161,6 +161,31 @@ FROM (SELECT *, order_status = 'COMPLETED' AS sold FROM ({SILVER_SQL})) GROUP BY
 """
 
 
+def revenue_price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how much of a year's change in net revenue comes from units, prices, and new or lost products."""
+    return sales_reports.price_volume_mix(inputs.silver(spark, data_dir))
+
+
+REVENUE_PRICE_VOLUME_MIX_SQL = f"""
+WITH yearly AS (
+    SELECT (category, product_name) AS product, year(order_date)::INT AS order_year,
+           sum(quantity)::BIGINT AS units, sum(net_amount) AS net
+    FROM ({SILVER_SQL})
+    WHERE order_status = 'COMPLETED' AND quantity > 0 AND net_amount IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
+), earlier AS (
+    SELECT product, order_year + 1 AS order_year, units AS old_units, net AS old_net,
+           {MEAN_OF_SQL.format(total="net", count="units")} AS old_price
+    FROM yearly
+)
+SELECT product[1] AS category, order_year, sum(old_net) AS previous_net,
+       coalesce(sum((units - old_units) * old_price), 0) AS volume_effect,
+       coalesce(sum(net - old_net), 0) - volume_effect AS price_effect,
+       coalesce(sum(net) FILTER (old_net IS NULL), 0) AS new_products,
+       coalesce(sum(-old_net) FILTER (net IS NULL), 0) AS lost_products, sum(net) AS net_revenue
+FROM yearly FULL JOIN earlier USING (product, order_year) GROUP BY 1, 2 HAVING count(net) > 0 AND count(old_net) > 0
+"""
+
+
 def top_products(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The products with the most completed net revenue in each region and category."""
     return sales_reports.top_products(inputs.silver(spark, data_dir), limit)
@@ -249,8 +274,6 @@ WITH silver AS ({SILVER_SQL}), sold AS (FROM silver WHERE order_status = 'COMPLE
 )
 SELECT data_set, period, label, count(*) AS transactions, sum(quantity)::BIGINT AS units_sold,
        sum(gross_amount) AS gross_revenue, sum(net_amount) AS net_revenue,
-       (sign(net_revenue) * (
-           ((20000 * abs(sum((net_amount * 100)::HUGEINT)) + count(*)) // (2 * count(*)) + 5000) // 10000
-       ))::DECIMAL(30,0) * 0.01 AS net_per_transaction
+       {MEAN_OF_SQL.format(total="net_revenue", count="count(*)")} AS net_per_transaction
 FROM points GROUP BY data_set, period, label
 """

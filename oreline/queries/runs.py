@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from oreline.operators.checks import CheckFailed
 from oreline.operators.profiling import stack_labelled
 from oreline.plans.environments import run_environments
-from oreline.plans.inventory import layer_figures
 from oreline.plans.medallion import Landing, MedallionJob
-from oreline.queries import inputs
-from oreline.queries.inputs import GOLD_OF_SQL, NEWEST, PREVIOUS, SILVER_OF_SQL
+from oreline.queries.inputs import GOLD_OF_SQL, JOB_ENVIRONMENTS, LANDING_FILES, NEWEST, PREVIOUS, SILVER_OF_SQL
 from oreline.queries.landing import FOLDER_SILVER_SQL
 from oreline.queries.layers import CHECKS_OF_SQL, LANDED_OF_SQL
 from oreline.queries.sandbox import Sandbox
+from oreline.reports.inventory import layer_figures
 from oreline.scratch import materialize
 from oreline.session import local_rows
 from oreline.settings import Environment, SettingsError, resolve_environment
@@ -26,10 +25,10 @@ from oreline.sources.archive import restore_files, restored_folder
 
 log = logging.getLogger(__name__)
 
-NEW_BRONZE_SQL = f"({LANDED_OF_SQL.format(extract=NEWEST)})"
+NEW_BRONZE_SQL = f"({LANDED_OF_SQL.format(extract=NEWEST.name)})"
 NEW_SILVER_SQL = SILVER_OF_SQL.format(bronze=NEW_BRONZE_SQL, carried="")
 NEW_GOLD_SQL = GOLD_OF_SQL.format(silver=NEW_SILVER_SQL)
-OLD_BRONZE_SQL = f"({LANDED_OF_SQL.format(extract=PREVIOUS)})"
+OLD_BRONZE_SQL = f"({LANDED_OF_SQL.format(extract=PREVIOUS.name)})"
 OLD_SILVER_SQL = SILVER_OF_SQL.format(bronze=OLD_BRONZE_SQL, carried="")
 OLD_GOLD_SQL = GOLD_OF_SQL.format(silver=OLD_SILVER_SQL)
 
@@ -43,7 +42,7 @@ def _run_and_report(job: MedallionJob, run_id: str | None = None) -> None:
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extract as CSV, run all four stages and return stored gold, also if validation fails."""
-    job = Sandbox.open(spark).land_extract(inputs.extract(spark, data_dir))
+    job = Sandbox.open(spark).land_extract(NEWEST.scan(spark, data_dir))
     _run_and_report(job)
     return job.gold.read()
 
@@ -54,9 +53,9 @@ MEDALLION_END_TO_END_SQL = NEW_GOLD_SQL
 def medallion_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the previous and then the newest extract, into the same tables, and measure them each time."""
     sandbox, figures = Sandbox.open(spark), []
-    for run_no, name in enumerate((PREVIOUS, NEWEST), start=1):
-        job = sandbox.land_extract(inputs.extract(spark, data_dir, name), volume=name)
-        _run_and_report(job, run_id=name)
+    for run_no, extract in enumerate((PREVIOUS, NEWEST), start=1):
+        job = sandbox.land_extract(extract.scan(spark, data_dir), volume=extract.name)
+        _run_and_report(job, run_id=extract.name)
         measured = layer_figures(job.bronze.read(), job.silver.read(), job.gold.read())
         figures.append(materialize(measured.select(F.lit(run_no).alias("run_no"), "*")))
     return reduce(DataFrame.unionByName, figures)
@@ -82,11 +81,12 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Each start asks for all stages up to its stop. Those that the run has finished are recognized and skipped.
     """
     sandbox = Sandbox.open(spark)
-    _run_and_report(sandbox.land_extract(inputs.extract(spark, data_dir, PREVIOUS), volume=PREVIOUS), run_id=PREVIOUS)
-    job = sandbox.land_extract(inputs.extract(spark, data_dir), volume=NEWEST)
+    earlier = sandbox.land_extract(PREVIOUS.scan(spark, data_dir), volume=PREVIOUS.name)
+    _run_and_report(earlier, run_id=PREVIOUS.name)
+    job = sandbox.land_extract(NEWEST.scan(spark, data_dir), volume=NEWEST.name)
     seen = {}
     for stage in ("bronze", "silver", "gold"):
-        job.run([*seen, stage], run_id=NEWEST)
+        job.run([*seen, stage], run_id=NEWEST.name)
         seen[stage] = materialize(job.checks().select("check_no", "observed", "passed"))
     return stack_labelled(seen, "last_stage")
 
@@ -110,9 +110,9 @@ def medallion_per_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job in every environment, each with its own settings, landing folder, tables and verdict."""
     sandbox = Sandbox.open(spark)
     volumes = f"{sandbox.folder}/volumes"
-    restore_files(inputs.landing_files(spark, data_dir), volumes)
+    restore_files(LANDING_FILES.scan(spark, data_dir), volumes)
     # One row per environment: configuration, which does not grow with the sales.
-    deployments = inputs.job_environments(spark, data_dir).collect()
+    deployments = JOB_ENVIRONMENTS.scan(spark, data_dir).collect()
     settings = {row.env_name: _settings(sandbox, number, row) for number, row in enumerate(deployments)}
     jobs = {
         name: MedallionJob(

@@ -13,6 +13,7 @@ from oreline.settings import resolve_environment
 from oreline.sources import files
 from oreline.sources.csv_extract import write_extract
 from oreline.sources.warehouse import Schema, Warehouse
+from oreline.streaming.runtime import StreamJob
 
 BATCHES = 2
 
@@ -52,8 +53,8 @@ class Sandbox:
         return job
 
     def deal_batches(self, rows: DataFrame, batches: int) -> list[str]:
-        """Deal all ``rows`` out in turn into Parquet folders, so that each batch has rows that are late for the last."""
-        dealt = rows.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
+        """Deal all rows of a Parquet scan out in turn into folders, so that every later batch brings late rows."""
+        dealt = rows.withColumn("batch", F.pmod("_metadata.row_index", F.lit(batches)))
         dealt.write.partitionBy("batch").parquet(f"{self.folder}/staged")
         return self.staged_batches()
 
@@ -66,3 +67,14 @@ class Sandbox:
         """An empty folder for a stream to watch."""
         files.make_folder(self.spark, f"{self.folder}/inbox")
         return f"{self.folder}/inbox"
+
+    def replay(self, job: StreamJob, state_partitions: int | None = None) -> DataFrame:
+        """Deliver the staged batches one by one into the inbox that ``job`` watches, and return its table.
+
+        The stream stops after each delivery and resumes from its saved progress for the next, as it does when it
+        is run on a schedule.
+        """
+        for number, batch in enumerate(self.staged_batches()):
+            files.move(self.spark, batch, f"{self.inbox()}/delivery-{number}")
+            job.run(state_partitions=state_partitions)
+        return job.table.read()

@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oreline.queries import inputs
-from oreline.queries.inputs import DELIVERIES, NEWEST, RECORDS_SQL
-from oreline.queries.landing import archived_records
+from oreline.queries.inputs import DELIVERIES, GOLD_SQL, LANDING_FILES, NEWEST, RECORDS_SQL
+from oreline.queries.landing import BRONZE_INGEST_FOLDER_SQL, archived_records
 from oreline.queries.sandbox import BATCHES, Sandbox
-from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
 from oreline.sources.archive import restore_files
-from oreline.sources.datasets import dataset_bytes, read_dataset
-from oreline.sources.layout import buckets_for
+from oreline.sources.datasets import Dataset
 from oreline.sources.warehouse import Schema
 from oreline.streaming.layers import bronze_stream, gold_stream, quality_stream, silver_stream
 from oreline.streaming.order_state import order_state_stream
-from oreline.streaming.overdue import alerts, overdue_stream
+from oreline.streaming.overdue import overdue_stream
 from oreline.streaming.returns import returns_stream
-from oreline.streaming.runtime import StreamJob, replay, watch
+from oreline.streaming.runtime import StreamJob, watch
 
 
 def _replayed(
@@ -29,26 +25,26 @@ def _replayed(
     data_dir: str,
     batches: int,
     stream: Callable[[DataFrame, Schema], StreamJob],
-    name: str = DELIVERIES,
-    schema: str = DELIVERY_SCHEMA,
+    source: Dataset = DELIVERIES,
 ) -> DataFrame:
     sandbox = Sandbox.open(spark)
-    staged, inbox = sandbox.deal_batches(read_dataset(spark, data_dir, name, schema), batches), sandbox.inbox()
-    job = stream(watch(spark).schema(schema).parquet(inbox), sandbox.schema)
-    return replay(job, staged, inbox, state_partitions=buckets_for(dataset_bytes(spark, data_dir, name)))
+    sandbox.deal_batches(source.spread(spark, data_dir), batches)
+    job = stream(watch(spark).schema(source.schema).parquet(sandbox.inbox()), sandbox.schema)
+    return sandbox.replay(job, state_partitions=source.task_count(spark, data_dir))
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Let the archived files land in a watched folder in their original order, and append each to bronze once."""
-    sandbox, archive = Sandbox.open(spark), inputs.landing_files(spark, data_dir)
+    sandbox, archive = Sandbox.open(spark), LANDING_FILES.scan(spark, data_dir)
     landed = F.unix_micros("landed_at")
     shares = [number / batches for number in range(1, batches + 1)]
     (ends,) = archive.agg(F.percentile_approx(landed, shares)).collect()[0]
     batch = sum(((landed > end).cast("int") for end in ends or []), F.lit(0))
     restore_files(archive, f"{sandbox.folder}/staged", F.format_string("batch=%d", batch))
-    inbox = sandbox.inbox()
-    job = bronze_stream(watch(spark).text(inbox), sandbox.schema)
-    return archived_records(replay(job, sandbox.staged_batches(), inbox))
+    return archived_records(sandbox.replay(bronze_stream(watch(spark).text(sandbox.inbox()), sandbox.schema)))
+
+
+STREAM_BRONZE_FILES_SQL = BRONZE_INGEST_FOLDER_SQL
 
 
 def stream_silver_records(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -61,13 +57,15 @@ STREAM_SILVER_RECORDS_SQL = f"SELECT record_id, * EXCLUDE (record_id) FROM ({REC
 
 def stream_gold_summary(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the daily summary current as the raw rows of the extract arrive."""
-    return _replayed(spark, data_dir, batches, gold_stream, NEWEST, EXTRACT_SCHEMA)
+    return _replayed(spark, data_dir, batches, gold_stream, NEWEST)
+
+
+STREAM_GOLD_SUMMARY_SQL = GOLD_SQL
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the current state of every delivered order as its records arrive."""
-    buckets = buckets_for(dataset_bytes(spark, data_dir, DELIVERIES))
-    return _replayed(spark, data_dir, batches, partial(order_state_stream, buckets=buckets))
+    return _replayed(spark, data_dir, batches, order_state_stream)
 
 
 STREAM_ORDER_STATE_SQL = f"""
@@ -97,7 +95,7 @@ FROM ({RECORDS_SQL}) GROUP BY 1
 
 def stream_overdue_pending(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep alerts on orders that are still pending a week after they were first seen so."""
-    return alerts(_replayed(spark, data_dir, batches, overdue_stream))
+    return _replayed(spark, data_dir, batches, overdue_stream)
 
 
 STREAM_OVERDUE_PENDING_SQL = f"""

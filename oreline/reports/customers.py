@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oreline.functions.calendar import month_number, month_start
 from oreline.functions.money import total
-from oreline.operators.clustering import k_means, nearest
 from oreline.operators.profiling import stack_labelled
 from oreline.operators.ranking import rank_all
 from oreline.operators.sketches import distinct_sketches, frequent_values, roll_up_sketches
-from oreline.sales.layers import completed
+from oreline.sales.layers import completed, with_known
 from oreline.sales.rules import COMPLETED, RETURNED, has_status
 from oreline.sales.tables import SILVER
 from oreline.sources.layout import Field, TableSpec
@@ -30,16 +27,12 @@ BUYER_SKETCHES = TableSpec(
 )
 
 
-def _identified(silver: DataFrame) -> DataFrame:
-    return silver.where(F.col("customer_id").isNotNull())
-
-
 def customer_value(silver: DataFrame) -> DataFrame:
     """Every customer's orders and completed net revenue, ranked by that revenue, with its running total."""
     is_completed = has_status(COMPLETED)
     purchase_date = F.when(is_completed, F.col("order_date"))
     customers = (
-        _identified(silver)
+        with_known(silver, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_rows"),
@@ -56,8 +49,7 @@ def customer_value(silver: DataFrame) -> DataFrame:
 def cohort_retention(silver: DataFrame) -> DataFrame:
     """For the customers who first bought in a month, how many buy in each month after it, and for how much."""
     active_months = (
-        _identified(completed(silver))
-        .where(F.col("order_date").isNotNull())
+        with_known(completed(silver), "customer_id", "order_date")
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(F.sum("net_amount").alias("net"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -101,41 +93,3 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
         F.col("row_count").alias("transactions"),
         F.hll_sketch_estimate("sketch").alias("approx_customers"),
     )
-
-
-def customer_segments(silver: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
-    """Cluster the buyers before ``as_of`` by recency, frequency and revenue. Segment 1 spends the most.
-
-    The measures are compared on a standardized log scale. Clustering starts from equal-sized revenue tiers.
-    """
-    measures = ["recency_days", "frequency", "net_revenue"]
-    features = [f"{name}_score" for name in measures]
-    customers = (
-        _identified(completed(silver))
-        .where(F.col("order_date") < as_of)
-        .groupBy("customer_id")
-        .agg(
-            F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
-            F.count("*").alias("frequency"),
-            total("net_amount").alias("net_revenue"),
-        )
-    )
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in measures]
-    logged = customers.withColumns(dict(zip(features, logs, strict=True)))
-    ranked = rank_all(logged, [F.asc("net_revenue"), F.asc("customer_id")])
-    count, *spreads = ranked.agg(F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x)) for x in features)).collect()[0]
-    points = ranked.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(features, spreads, strict=True)
-        }
-    )
-    centres = sorted(k_means(points, features, _tier(count, segments)), key=lambda centre: -centre[-1])
-    return points.select("customer_id", *measures, nearest(features, centres).alias("segment_no"))
-
-
-def _tier(rows: int, tiers: int) -> Column:
-    """Which of ``tiers`` equal-sized groups a ``rank_no`` falls in; earlier groups take the remainder."""
-    size, remainder = divmod(rows, tiers)
-    ends = [tier * size + min(tier, remainder) for tier in range(1, tiers + 1)]
-    return sum((F.col("rank_no") > end).cast("int") for end in ends)

@@ -62,7 +62,8 @@ def monthly_growth(gold: DataFrame) -> DataFrame:
     )
 
     def earlier(months: int) -> Column:
-        return F.max("net_revenue").over(Window.partitionBy("region").orderBy("month_no").rangeBetween(-months, -months))
+        that_month = Window.partitionBy("region").orderBy("month_no").rangeBetween(-months, -months)
+        return F.max("net_revenue").over(that_month)
 
     def growth(base: str) -> Column:
         change = F.col("net_revenue") - F.col(base)

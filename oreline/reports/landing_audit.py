@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oreline.functions.csv_text import raw_fields, split_lines
+from oreline.functions.csv_text import field_count, first_line, split_lines
 from oreline.functions.money import or_zero
 from oreline.operators.joins import lookup_side
 from oreline.operators.profiling import breaks_any
@@ -19,11 +19,11 @@ from oreline.sources.lineage import RESCUED, SOURCE_FILE
 
 def rescued_rows(files: DataFrame) -> DataFrame:
     """The records with more or fewer fields than the header of their file, as they were written."""
-    measured = records_of_texts(files).select(
+    measured = records_of_texts(files, RAW_COLUMNS).select(
         "file_path",
         F.col("line").alias("raw_line"),
-        F.size("header").alias("header_fields"),
-        F.size(raw_fields(F.col("line"))).alias("record_fields"),
+        F.size("header.names").alias("header_fields"),
+        field_count(F.col("line")).alias("record_fields"),
     )
     return measured.where(F.col("header_fields") != F.col("record_fields"))
 
@@ -31,7 +31,7 @@ def rescued_rows(files: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """The files whose header is not the expected one, with what it lacks, adds and reorders."""
     names, expected = F.col("names"), F.lit(RAW_COLUMNS)
-    header = F.coalesce(header_names(F.get(split_lines("csv_text"), 0)), F.array())
+    header = F.coalesce(header_names(first_line("csv_text")), F.array())
     surplus = F.filter(
         names, lambda name, place: ~F.array_contains(expected, name) | (F.array_position(names, name) <= place)
     )
@@ -71,7 +71,7 @@ def resent_files(files: DataFrame) -> DataFrame:
 
 def file_lineage(files: DataFrame) -> DataFrame:
     """Per file, also one without records: the silver rows, defects and completed revenue that it brought."""
-    bronze = match_fields(records_of_texts(files), RAW_COLUMNS)
+    bronze = match_fields(records_of_texts(files, RAW_COLUMNS), RAW_COLUMNS)
     silver = to_silver(bronze.withColumn("rescued", F.col(RESCUED).isNotNull()))
     brought = silver.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(
         F.count("*").alias("row_count"),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreline.functions.calendar import month_start
-from oreline.functions.money import MONEY, total
+from oreline.functions.money import MONEY, mean_amount, total
 from oreline.operators.quantiles import estimated_quantiles
 from oreline.operators.ranking import top_per_group
-from oreline.sales.layers import completed
+from oreline.sales.layers import completed, with_known
 from oreline.sales.rules import CANCELLED, COMPLETED, DISCOUNT_RANGE, PAYMENT_METHODS, RETURNED, has_status
 
 
@@ -26,6 +26,40 @@ def revenue_bridge(silver: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_mix(silver: DataFrame) -> DataFrame:
+    """Per category, the steps from one year's completed net revenue to the next, which add up to the cent.
+
+    For a product sold in both years, the change in units at the earlier year's mean net price is the volume effect,
+    and the rest of its change is the price effect. Other products are new or lost.
+    """
+    yearly = (
+        completed(silver)
+        .where((F.col("quantity") > 0) & F.col("net_amount").isNotNull())
+        .groupBy("category", "product_name", F.year("order_date").alias("order_year"))
+        .agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("net"))
+    )
+    years_on = F.col("years_on")
+    products = (
+        yearly.withColumn("years_on", F.explode(F.lit([0, 1])))
+        .groupBy("category", "product_name", (F.col("order_year") + years_on).alias("order_year"))
+        .agg(
+            *(F.max(F.when(years_on == 0, F.col(name))).alias(name) for name in ("units", "net")),
+            *(F.max(F.when(years_on == 1, F.col(name))).alias(f"old_{name}") for name in ("units", "net")),
+        )
+    )
+    net, old_net = F.col("net"), F.col("old_net")
+    volume = (F.col("units") - F.col("old_units")) * mean_amount(old_net, F.col("old_units")).cast("decimal(13,2)")
+    steps = products.groupBy("category", "order_year").agg(
+        F.sum(old_net).alias("previous_net"),
+        total(volume).alias("volume_effect"),
+        total(net - old_net - volume).alias("price_effect"),
+        total(net, where=old_net.isNull()).alias("new_products"),
+        total(-old_net, where=net.isNull()).alias("lost_products"),
+        F.sum(net).alias("net_revenue"),
+    )
+    return with_known(steps, "order_year", "previous_net", "net_revenue")
+
+
 def top_products(silver: DataFrame, limit: int = 5) -> DataFrame:
     """The products with the most completed net revenue in each region and category."""
     market = ["region", "category"]

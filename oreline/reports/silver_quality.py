@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oreline.functions.calendar import month_start
 from oreline.functions.money import total
 from oreline.operators.duplicates import greatest_per_key
 from oreline.operators.joins import lookup_side
-from oreline.operators.profiling import count_breaks, null_rules, offending_values, rule_profile
+from oreline.operators.profiling import count_breaks, null_rules, offending_values, rule_profile, share_shifts
 from oreline.operators.quantiles import exact_quantiles
 from oreline.operators.ranking import value_counts
 from oreline.operators.sampling import stratified_sample
 from oreline.sales.layers import order_amounts
-from oreline.sales.rules import COMPLETED, WATCHED_COLUMNS, domain_rules, has_status, key_rules, value_rules
+from oreline.sales.rules import COMPLETED, DOMAINS, WATCHED_COLUMNS, domain_rules, has_status, key_rules, value_rules
 from oreline.sales.tables import CLEAN_COLUMNS
 
 AMOUNT_COLUMNS = ["order_id", "quantity", "unit_price", "discount_pct", "gross_amount", "net_amount"]
@@ -31,7 +32,7 @@ def excluded_statuses(silver: DataFrame) -> DataFrame:
 
 def null_profile(silver: DataFrame) -> DataFrame:
     """Nulls in each watched column, and in the key columns together."""
-    key_nulls = count_breaks(*key_rules().values()).alias("total_key_nulls")
+    key_nulls = count_breaks(key_rules()).alias("total_key_nulls")
     return rule_profile(silver, null_rules(WATCHED_COLUMNS), key_nulls)
 
 
@@ -45,6 +46,11 @@ def domain_violations(silver: DataFrame) -> DataFrame:
     return offending_values(silver, domain_rules())
 
 
+def mix_drift(silver: DataFrame) -> DataFrame:
+    """How far the mix of each label column moves from month to month. A jump points to a change at the source."""
+    return share_shifts(silver, month_start("order_date"), list(DOMAINS)).withColumnRenamed("month", "order_month")
+
+
 def recompute_amounts(silver: DataFrame) -> DataFrame:
     """The stored amounts of every row beside those that its quantity, price and discount give."""
     gross, net = order_amounts()
@@ -53,6 +59,12 @@ def recompute_amounts(silver: DataFrame) -> DataFrame:
     return expected.withColumn("amounts_match", same_gross & F.col("net_amount").eqNullSafe(F.col("expected_net")))
 
 
+def amount_mismatches(silver: DataFrame) -> DataFrame:
+    """How many rows were recomputed, and how many of them have other amounts stored."""
+    wrong = F.count_if(~F.col("amounts_match")).alias("mismatched_rows")
+    return recompute_amounts(silver).agg(F.count("*").alias("row_count"), wrong)
+
+
 def audit_sample(silver: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable sample of each region and category, for checking amounts by hand."""
     strata = ["region", "category"]

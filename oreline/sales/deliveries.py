@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreline.operators.sequences import Sequences
 from oreline.sources.lineage import INGESTED_AT
 
 # An order's records follow each other by load time, and within a load by id.
@@ -24,3 +25,13 @@ def with_order(records: DataFrame) -> DataFrame:
 def once_each(records: DataFrame, *columns: str) -> DataFrame:
     """Id, load time and ``columns`` of every record, without redeliveries, which are exact copies."""
     return records.select(*RECORD_ORDER, *columns).distinct()
+
+
+def order_sequences(records: DataFrame, *columns: str) -> Sequences:
+    """The records of each order, once each and oldest first, with ``columns``."""
+    return Sequences.of(once_each(records, "order_id", *columns), ["order_id"], RECORD_ORDER)
+
+
+def with_previous_record(records: DataFrame, *columns: str) -> Sequences:
+    """``order_sequences`` with a struct ``previous``: the load time and ``columns`` of the order's record before."""
+    return order_sequences(with_order(records), *columns).with_previous("previous", F.struct(INGESTED_AT, *columns))

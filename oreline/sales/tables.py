@@ -77,8 +77,9 @@ GOLD = TableSpec(
         Field("total_net_revenue", "decimal(37,2)", "Their value after discounts"),
         Field("avg_transaction_value", "decimal(28,2)", "Mean net amount of those that have one"),
     ),
+    keys=("order_date", "region", "category"),
 )
-GOLD_KEYS = ["order_date", "region", "category"]
+GOLD_KEYS = list(GOLD.keys)
 
 QUARANTINE = TableSpec(
     "quarantined_sales_transactions",

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from oreline.errors import JobError
 from oreline.sources import files
 
 
-class SettingsError(ValueError):
+class SettingsError(JobError):
     """Neither the job parameters nor the settings file describe an environment."""
 
 

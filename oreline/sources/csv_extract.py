@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from oreline.errors import JobError
+from oreline.sources import files
 from oreline.sources.lineage import RESCUED, with_lineage
 
 # RFC 4180 quoting, with white space left as it is.
@@ -20,11 +22,13 @@ def read_extract(spark: SparkSession, path: str, required: Sequence[str]) -> Dat
     Files are split among tasks. A record with too many or too few fields is kept, with its raw line in
     ``_rescued_data``. A header that lacks a required column, or differs between files, is an error.
     """
+    if not files.exists(spark, path):
+        raise JobError(f"No extract has landed at {path}")
     names = spark.read.options(**DIALECT).csv(path).columns or required
     present = {name.lower() for name in names}
     missing = [name for name in required if name.lower() not in present]
     if missing:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
+        raise JobError(f"The header of {path} lacks {', '.join(missing)}")
     schema = StructType([StructField(name, StringType()) for name in [*names, RESCUED]])
     reader = spark.read.options(**DIALECT, enforceSchema=False, columnNameOfCorruptRecord=RESCUED)
     return with_lineage(reader.schema(schema).csv(path))

@@ -2,6 +2,8 @@
 
 Spark's CSV reader applies one column order to all files. Here files are read as text and their fields are
 matched by name with built-in functions, so senders may reorder, add or omit columns.
+
+A record is a row of ``file_path``, ``line`` and ``header``, a struct that is worked out once per file.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from oreline.sources import files
 from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE, UNKNOWN_FIELDS
 
 WHOLE_FILE_BYTES = 16 << 20
+TASK_BYTES = 128 << 20
 
 
 def read_folder(
@@ -25,24 +28,35 @@ def read_folder(
 ) -> DataFrame:
     """Read all files under ``folder`` into ``columns``, as described in ``match_fields``.
 
-    Files up to ``whole_file_bytes`` are read in one piece, which takes one pass and no shuffle. Larger ones are
-    split among tasks. A folder that does not exist has no records.
+    Files up to ``whole_file_bytes`` are read in one piece, many to a task, which takes one pass and no shuffle.
+    Larger ones are split among tasks. A folder that does not exist has no records.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     paths = [folder] if files.exists(spark, folder) else []
+    size = sum(files.total_bytes(spark, path) for path in paths)
+    tasks = max(size // TASK_BYTES, spark.sparkContext.defaultParallelism)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     small = reader.text(paths, wholetext=True).where(is_small)
-    records = records_of_texts(small.select(F.col("_metadata.file_path"), F.col("value").alias("csv_text")))
+    texts = small.select(F.col("_metadata.file_path"), F.col("value").alias("csv_text"))
+    records = records_of_texts(texts.coalesce(tasks), columns)
     large = located_lines(reader.text(paths, wholetext=False).where(~is_small))
     if not large.isEmpty():
-        records = records.unionByName(records_of_lines(large))
+        records = records.unionByName(records_of_lines(large, columns))
     return match_fields(records, columns)
 
 
-def records_of_texts(texts: DataFrame) -> DataFrame:
-    """From whole files (``file_path``, ``csv_text``) to records (``file_path``, ``header``, ``line``)."""
+def whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under ``folder``: ``file_path``, ``landed_at`` and ``csv_text``. For files that fit in a row."""
+    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return scan.select("_metadata.file_path", "_metadata.file_modification_time", "value").toDF(
+        "file_path", "landed_at", "csv_text"
+    )
+
+
+def records_of_texts(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of whole files, given as ``file_path`` and ``csv_text``."""
     lines = texts.select("file_path", split_lines("csv_text").alias("lines"))
-    headed = lines.withColumn("header", header_names(F.get("lines", 0)))
+    headed = _with_header(lines, F.get("lines", 0), columns)
     return headed.select("file_path", "header", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
 
 
@@ -52,15 +66,15 @@ def located_lines(scan: DataFrame) -> DataFrame:
     return lines.where(has_content(F.col("line")))
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """From ``located_lines`` to records (``file_path``, ``header``, ``line``), for files of any size.
+def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records among ``located_lines``, for files of any size.
 
     A later line that equals the header is a record. Such lines are told from the header by counting them, not
     by position, because two scans need not split a file alike.
     """
     numbered = lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
     first_lines = numbered.groupBy("file_path").agg(F.min_by("line", "place").alias("first_line"))
-    headed = lines.join(lookup_side(first_lines.withColumn("header", header_names(F.col("first_line")))), "file_path")
+    headed = lines.join(lookup_side(_with_header(first_lines, F.col("first_line"), columns)), "file_path")
     like_header = F.col("line") == F.col("first_line")
     record = ["file_path", "header", "line"]
     repeated_headers = repeat_rows(headed.where(like_header).groupBy(record).count(), F.col("count") - 1)
@@ -72,28 +86,31 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), lambda name: F.lower(name))
 
 
+def _with_header(rows: DataFrame, line: Column, columns: Sequence[str]) -> DataFrame:
+    """Add ``header``: its ``names``, the ``places`` of ``columns`` among them (-1 if missing), and ``other_places``."""
+    names = F.col("_names")
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
+    others = F.array_except(F.transform(names, lambda _, place: place), places)
+    header = F.struct(names.alias("names"), places.alias("places"), others.alias("other_places"))
+    return rows.withColumn("_names", header_names(line)).withColumn("header", header).drop("_names")
+
+
 def match_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One raw row per record: each of ``columns`` takes the field under the first header name equal to it.
 
     Empty and missing fields are null. Nothing is lost: a record with more or fewer fields than its header keeps
     its line in ``_rescued_data``, and fields under other names are kept in ``_unknown_fields``.
     """
-    header, fields, places = F.col("header"), F.col("fields"), F.col("places")
-    split = records.withColumns(
-        {
-            "fields": split_fields(F.col("line")),
-            "places": F.array(*(F.array_position(header, name).cast("int") - 1 for name in columns)),
-        }
-    )
+    names, places, others = (F.col("header")[part] for part in ("names", "places", "other_places"))
+    fields, empty = F.col("fields"), F.lit("")
 
-    def unknown(name: Column, place: Column) -> Column:
-        field = F.struct(name.alias("name"), F.get(fields, place).alias("value"))
-        return F.when(~F.array_contains(places, place), field)
+    def named_field(place: Column) -> Column:
+        return F.struct(F.get(names, place).alias("name"), F.get(fields, place).alias("value"))
 
-    return split.select(
-        *(F.nullif(F.get(fields, places[index]), F.lit("")).alias(name) for index, name in enumerate(columns)),
-        F.when(F.size(fields) != F.size(header), F.col("line")).alias(RESCUED),
+    return records.withColumn("fields", split_fields(F.col("line"))).select(
+        *(F.nullif(F.get(fields, places[index]), empty).alias(name) for index, name in enumerate(columns)),
+        F.when(F.size(fields) != F.size(names), F.col("line")).alias(RESCUED),
         F.col("file_path").alias(SOURCE_FILE),
         F.current_timestamp().alias(INGESTED_AT),
-        F.array_compact(F.transform(header, unknown)).alias(UNKNOWN_FIELDS),
+        F.when(F.size(others) > 0, F.transform(others, named_field)).alias(UNKNOWN_FIELDS),
     )

@@ -2,20 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oreline.sources import files
 
+# Stored bytes that are worth a task of their own, and the most that one task should get.
+MIN_TASK_BYTES = 256 << 10
+MAX_TASK_BYTES = 1 << 30
+
+# Spark starts about one scan task per this many bytes, until every core has one.
+SPLIT_BYTES = 4 << 20
+ROWS_PER_RUN = 2048
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A data set's name and its declared schema, which spares the job that would infer it."""
+
+    name: str
+    schema: str
+
+    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows, split among tasks as their files are."""
+        return spark.read.schema(self.schema).parquet(self._path(data_dir))
+
+    def spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows for a job that works hard on each: a data set too small to keep the cores busy is dealt out.
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+        Larger ones are not shuffled.
+        """
+        size, rows = files.total_bytes(spark, self._path(data_dir)), self.scan(spark, data_dir)
+        tasks = _task_count(spark, size)
+        if tasks <= 4 * (size // SPLIT_BYTES + 1):
+            return rows
+        return rows.repartition(tasks, F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN))
 
+    def task_count(self, spark: SparkSession, data_dir: str) -> int:
+        """The number of tasks, or of partitions of streaming state, that suits the size of the data set."""
+        return _task_count(spark, files.total_bytes(spark, self._path(data_dir)))
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """Read a data set with its declared schema, which spares the job that would infer it."""
-    return spark.read.schema(schema).parquet(_path(data_dir, name))
+    def _path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
 
 
-def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The stored size of a data set."""
-    return files.total_bytes(spark, _path(data_dir, name))
+def _task_count(spark: SparkSession, size: int) -> int:
+    return max(min(size // MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism), size // MAX_TASK_BYTES)

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from oreline.functions.calendar import week_number
 
-BUCKET_BYTES = 256 << 20
-MIN_BUCKETS = 4
-MAX_BUCKETS = 4096
-
 
 @dataclass(frozen=True)
 class Field:
@@ -30,8 +26,7 @@ class Field:
 class Partitioning:
     """An extra column, never null, that decides which folder holds a row.
 
-    ``value`` derives it from the other columns. Without it, the rows of a write bring the column along and are
-    taken to be grouped by it already.
+    ``value`` derives it from the other columns. Without that, each write names its one partition.
     """
 
     field: Field
@@ -40,23 +35,19 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Everything that the catalog says about a table, apart from its location."""
+    """A table's name, comments, columns and partitions, and the ``keys`` by which a keyed table is changed."""
 
     name: str
     comment: str
     fields: tuple[Field, ...]
     partitioning: Partitioning | None = None
+    keys: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         """The column names in order, without the partition column."""
         return [field.name for field in self.fields]
 
-    @property
-    def schema(self) -> str:
-        """The columns as a DDL string, for readers."""
-        return ", ".join(f"{quoted_name(field.name)} {field.type}" for field in self.fields)
-
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named columns, for tables that carry them on."""
         return tuple(self.fields[self.columns.index(name)] for name in names)
@@ -92,23 +83,6 @@ def by_week(instant: str, name: str) -> Partitioning:
     )
 
 
-def by_bucket(key: str, buckets: int) -> Partitioning:
-    """One folder per hash bucket of a key, and folder -1 for null keys, which no keyed update has to read.
-
-    The bucket count is part of the column name, so a job that assumes another count fails instead of looking
-    for keys in the wrong folders.
-    """
-    return Partitioning(
-        Field(f"bucket_of_{buckets}", "int", f"Partition: hash bucket of {key}, or -1 if it is null"),
-        lambda: F.when(F.isnull(key), -1).otherwise(F.pmod(F.xxhash64(key), F.lit(buckets))).cast("int"),
-    )
-
-
-def buckets_for(table_bytes: int) -> int:
-    """A bucket count that suits a table of the given size."""
-    return min(max(table_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
-
-
 def quoted_name(name: str) -> str:
     """``name`` as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

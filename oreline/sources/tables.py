@@ -11,11 +11,11 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import astuple
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oreline.errors import JobError
 from oreline.sources import files
 from oreline.sources.layout import Field, Partitioning, TableSpec, quoted_name, quoted_text
 
@@ -26,8 +26,16 @@ PartitionValue = int | str
 RECEIPT = "_published.json"
 
 
+class NotPublished(JobError):
+    """A job needs a table that no run has built yet."""
+
+
 class Table:
-    """One stored table: ``spec`` in the catalog schema ``namespace``, with its files under ``folder``."""
+    """One stored table: ``spec`` in the catalog schema ``namespace``, with its files under ``folder``.
+
+    A table has one writer at a time. Where its partitions are not derived from the rows, each write names the
+    partition that it goes ``into``.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, folder: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -43,9 +51,8 @@ class Table:
             return True
         receipts = self._live_receipts()
         for folder, receipt in receipts:
-            Table(self.spark, self.namespace, self.folder, self._spec_of(receipt))._switch_to(
-                folder, receipt["partitions"]
-            )
+            as_published = Table(self.spark, self.namespace, self.folder, self._spec_of(receipt))
+            as_published._switch_to(folder, receipt["partitions"])
         return bool(receipts)
 
     def create_if_missing(self) -> Table:
@@ -56,34 +63,48 @@ class Table:
             self._publish(folder)
         return self
 
+    def scan(self) -> DataFrame:
+        """The stored rows with every column, the partition column included."""
+        if not self.exists():
+            raise NotPublished(f"Table {self.name} has not been published yet")
+        return self.spark.table(self.name)
+
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions, without the partition column."""
-        if not self.exists():
-            raise LookupError(f"Table {self.name} has not been published yet")
-        rows = self.spark.table(self.name)
+        rows = self.scan()
         if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(*partitions))
+            rows = rows.where(F.col(self._partition).isin(list(partitions)))
         return rows.drop(self._partition) if self._partition else rows
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame, run_id: str | None = None, into: PartitionValue | None = None) -> None:
         """Make ``rows`` the whole table, and note the run that built it."""
-        self._publish(self._write(rows), run_id=run_id)
+        self._publish(self._write(rows, into), run_id=run_id)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[PartitionValue]) -> None:
-        """Make ``rows`` the contents of ``partitions``; those left without rows are dropped.
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[PartitionValue], into: PartitionValue | None = None
+    ) -> None:
+        """Make ``rows`` the contents of ``partitions``; those left without rows are dropped, in the given order.
 
         Partitions switch one at a time. After a stop each holds either its old or its new rows.
         """
         if partitions:
-            self._publish(self._write(rows), partitions=sorted(str(value) for value in partitions))
+            self._publish(self._write(rows, into), partitions=[str(value) for value in partitions])
+
+    def put_partition(self, rows: DataFrame, partition: PartitionValue) -> None:
+        """Add or replace one partition, in a single step."""
+        self.replace_partitions(rows, [partition], into=partition)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._arranged(rows).write.insertInto(self.name)
+        self._grouped(self._declared(rows)).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def partitions(self) -> list[str]:
+        """The values of the partitions that the catalog lists."""
+        return [name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
-        """The partitions in which ``rows`` belong."""
+        """The partitions in which ``rows`` belong: months or weeks, so the calendar bounds their number."""
         return [value for (value,) in rows.select(self.spec.partitioning.value()).distinct().collect()]
 
     def built_by(self) -> str | None:
@@ -101,37 +122,39 @@ class Table:
         return [folder for folder in self._folders() if folder < receipts[-1][0] and folder not in in_use]
 
     def _folders(self) -> list[str]:
-        return [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder)]
+        return [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder) if name[:8].isdigit()]
 
     def _next_folder(self) -> str:
-        return f"{self.folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        number = max((int(folder.rpartition("/")[2][:8]) for folder in self._folders()), default=0) + 1
+        return f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
 
     def _live_receipts(self) -> list[tuple[str, dict]]:
-        """The last full publication and those after it, oldest first."""
+        """The last full publication and those after it, oldest first. An empty receipt was never finished."""
         receipts = []
         for folder in reversed(self._folders()):
-            if files.exists(self.spark, f"{folder}/{RECEIPT}"):
-                text = files.read_text(self.spark, f"{folder}/{RECEIPT}")
-                if text:
-                    receipts.insert(0, (folder, json.loads(text)))
-                    if receipts[0][1]["partitions"] is None:
-                        break
+            path = f"{folder}/{RECEIPT}"
+            if files.exists(self.spark, path) and (text := files.read_text(self.spark, path)):
+                receipts.insert(0, (folder, json.loads(text)))
+                if receipts[0][1]["partitions"] is None:
+                    break
         return receipts
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the declared columns and types, grouped so that partitions get few, even files."""
+    def _declared(self, rows: DataFrame) -> DataFrame:
         names = [(quoted_name(field.name), field.type) for field in self.spec.fields]
-        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in names]
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in names))
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for few, even files. Rebalancing shares a large one among tasks."""
         if not self._partition:
-            return rows.selectExpr(*declared)
-        if self.spec.partitioning.value is None:
-            return rows.selectExpr(*declared, self._partition)
-        placed = rows.selectExpr(*declared).withColumn(self._partition, self.spec.partitioning.value())
-        return placed.hint("rebalance", self._partition)
+            return rows
+        return rows.withColumn(self._partition, self.spec.partitioning.value()).hint("rebalance", self._partition)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, into: PartitionValue | None) -> str:
         folder = self._next_folder()
-        self._arranged(rows).write.parquet(folder, partitionBy=self._partition)
+        if into is None:
+            self._grouped(self._declared(rows)).write.parquet(folder, partitionBy=self._partition)
+        else:
+            self._declared(rows).write.parquet(f"{folder}/{self._partition}={into}")
         return folder
 
     def _publish(self, folder: str, partitions: list[str] | None = None, run_id: str | None = None) -> None:
@@ -160,11 +183,11 @@ class Table:
         """Point the table at ``folder``, declaring it anew only if its columns or comments have changed."""
         fields = self.spec.fields + ((self.spec.partitioning.field,) if self._partition else ())
         if self.spark.catalog.tableExists(self.name):
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is not an external table; replacing it would delete its files")
             if describe(self.spark, self.name) == (self.spec.comment, fields):
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted_text(folder)}")
                 return
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table; dropping it would delete its files")
             self.spark.sql(f"DROP TABLE {self.name}")
         split = f"PARTITIONED BY ({self._partition})" if self._partition else ""
         self.spark.sql(
@@ -174,12 +197,12 @@ class Table:
 
     def _switch_partitions(self, folder: str, partitions: list[str] | None) -> None:
         prefix = f"{self._partition}="
-        known = {name.removeprefix(prefix) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        known = set(self.partitions())
         names = files.list_names(self.spark, folder)
         written = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        replaced = known | written if partitions is None else set(partitions)
-        if not written <= replaced:
-            raise ValueError(f"Rows for {self.name} lie outside the replaced partitions: {sorted(written - replaced)}")
+        replaced = sorted(known | written) if partitions is None else partitions
+        if strays := written.difference(replaced):
+            raise ValueError(f"Rows for {self.name} lie outside the replaced partitions: {sorted(strays)}")
 
         def partition(value: str) -> str:
             return f"PARTITION ({self._partition} = {quoted_text(value)})"
@@ -191,7 +214,7 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} {partition(value)} SET {location(value)}")
         if added := written - known:
             self.spark.sql(f"ALTER TABLE {self.name} ADD " + " ".join(f"{partition(v)} {location(v)}" for v in added))
-        if emptied := (replaced & known) - written:
+        if emptied := [value for value in replaced if value in known and value not in written]:
             self.spark.sql(f"ALTER TABLE {self.name} DROP " + ", ".join(map(partition, emptied)))
 
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreline.functions.calendar import utc_date
-from oreline.operators.merge import upsert
-from oreline.operators.profiling import breaks_any, count_breaks
+from oreline.operators.duplicates import first_copies
+from oreline.operators.profiling import breaks_any, number_broken
 from oreline.sales import tables
+from oreline.sales.deliveries import RECORD_ORDER
 from oreline.sales.layers import to_gold, to_silver
 from oreline.sales.rules import key_rules, value_rules
 from oreline.sources.csv_folder import located_lines, match_fields, records_of_lines
+from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
-from oreline.sources.lineage import INGESTED_AT
+from oreline.sources.lineage import INGESTED_AT, SOURCE_FILE
 from oreline.sources.warehouse import Schema
-from oreline.streaming.runtime import BY_BATCH, StreamJob, append_batch
+from oreline.streaming.runtime import BY_BATCH, StreamJob
 
 STREAMED_BRONZE = dataclasses.replace(tables.BRONZE_FROM_FOLDER, name="bronze_sales_stream", partitioning=BY_BATCH)
 
@@ -28,7 +30,7 @@ STREAMED_SILVER = TableSpec(
     BY_BATCH,
 )
 
-STREAMED_GOLD = dataclasses.replace(tables.GOLD_BY_MONTH, name="gold_sales_stream")
+STREAMED_GOLD = dataclasses.replace(tables.GOLD, name="gold_sales_stream")
 
 DAILY_QUALITY = TableSpec(
     "delivery_quality_by_day",
@@ -43,9 +45,9 @@ DAILY_QUALITY = TableSpec(
 )
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """A stream of cleaned records without redeliveries, however late those come. State is one id per record."""
-    return to_silver(deliveries.dropDuplicates(["record_id"]))
+def first_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
+    """Id, load time and ``columns`` of the cleaned records in a stream, without redeliveries."""
+    return first_copies(to_silver(deliveries).select(*RECORD_ORDER, *columns), "record_id")
 
 
 def bronze_stream(lines: DataFrame, schema: Schema) -> StreamJob:
@@ -55,7 +57,9 @@ def bronze_stream(lines: DataFrame, schema: Schema) -> StreamJob:
     def load(batch: DataFrame, batch_no: int) -> None:
         batch.persist()
         try:
-            append_batch(bronze, match_fields(records_of_lines(batch), tables.RAW_COLUMNS), batch_no)
+            records = records_of_lines(batch, tables.RAW_COLUMNS)
+            # Landed files are often tiny; without rebalancing, the files of bronze would be too.
+            bronze.put_partition(match_fields(records, tables.RAW_COLUMNS).hint("rebalance"), batch_no)
         finally:
             batch.unpersist()
 
@@ -65,27 +69,27 @@ def bronze_stream(lines: DataFrame, schema: Schema) -> StreamJob:
 def silver_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
     """Clean delivered records and append each to a silver table once."""
     silver = schema.table(STREAMED_SILVER).create_if_missing()
-    return StreamJob(silver, first_deliveries(deliveries), lambda rows, batch_no: append_batch(silver, rows, batch_no))
+    return StreamJob(silver, first_deliveries(deliveries, *tables.CLEAN_COLUMNS, SOURCE_FILE), silver.put_partition)
 
 
 def gold_stream(bronze: DataFrame, schema: Schema) -> StreamJob:
     """Keep gold current as raw rows arrive. State is one entry per cell; only changed cells are written."""
-    gold = schema.table(STREAMED_GOLD).create_if_missing()
-    return StreamJob(gold, to_gold(to_silver(bronze)), lambda cells, _: upsert(gold, cells, tables.GOLD_KEYS), "update")
+    gold = KeyedTable(schema, STREAMED_GOLD)
+    return StreamJob(gold, to_gold(to_silver(bronze)), lambda cells, _: gold.upsert(cells), "update")
 
 
 def quality_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
     """Keep the key and value checks per day of arrival. A failed day is recorded and stops nothing."""
     monitor = schema.table(DAILY_QUALITY).create_if_missing()
-    key_nulls = count_breaks(*key_rules().values())
+    findings = (number_broken(key_rules()).alias("key_nulls"), breaks_any(value_rules()).alias("is_invalid"))
     days = (
-        first_deliveries(deliveries)
+        first_deliveries(deliveries, *findings)
         .groupBy(utc_date(INGESTED_AT).alias("load_date"))
         .agg(
             F.count("*").alias("record_count"),
-            key_nulls.alias("key_nulls"),
-            F.count_if(breaks_any(value_rules())).alias("invalid_records"),
-            (key_nulls == 0).alias("passed"),
+            F.sum("key_nulls").alias("key_nulls"),
+            F.count_if("is_invalid").alias("invalid_records"),
         )
+        .withColumn("passed", F.col("key_nulls") == 0)
     )
     return StreamJob(monitor, days, lambda all_days, _: monitor.replace(all_days), "complete")

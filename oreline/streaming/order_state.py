@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oreline.operators.merge import upsert
 from oreline.sales.deliveries import RECORD_ORDER, with_order
 from oreline.sales.rules import COMPLETED, has_status
 from oreline.sales.tables import SILVER
-from oreline.sources.layout import Field, TableSpec, by_bucket
+from oreline.sources.keyed import KeyedTable
+from oreline.sources.layout import Field, TableSpec
 from oreline.sources.lineage import INGESTED_AT
 from oreline.sources.warehouse import Schema
 from oreline.streaming.layers import first_deliveries
@@ -26,29 +26,26 @@ ORDER_STATE = TableSpec(
         Field("record_count", "bigint", "Its records, each counted once"),
         Field("ever_completed", "boolean", "Whether any of them had the status COMPLETED"),
     ),
+    keys=("order_id",),
 )
 
 
 def order_states(records: DataFrame) -> DataFrame:
     """Fold records without redeliveries into one fixed-size row per order. Their arrival order does not matter."""
     last = F.max(F.struct(*RECORD_ORDER, "order_status", "net_amount"))
-    return (
-        with_order(records)
-        .groupBy("order_id")
-        .agg(
-            last["order_status"].alias("order_status"),
-            last["net_amount"].alias("net_amount"),
-            last["record_id"].alias("last_record_id"),
-            F.min(INGESTED_AT).alias("first_seen"),
-            last[INGESTED_AT].alias("last_seen"),
-            F.count("*").alias("record_count"),
-            F.bool_or(has_status(COMPLETED).eqNullSafe(True)).alias("ever_completed"),
-        )
+    return records.groupBy("order_id").agg(
+        last["order_status"].alias("order_status"),
+        last["net_amount"].alias("net_amount"),
+        last["record_id"].alias("last_record_id"),
+        F.min(INGESTED_AT).alias("first_seen"),
+        last[INGESTED_AT].alias("last_seen"),
+        F.count("*").alias("record_count"),
+        F.bool_or(has_status(COMPLETED).eqNullSafe(True)).alias("ever_completed"),
     )
 
 
-def order_state_stream(deliveries: DataFrame, schema: Schema, buckets: int) -> StreamJob:
-    """Keep the state table, in ``buckets`` folders by order id, current as records arrive."""
-    state = schema.table(ORDER_STATE.partitioned(by_bucket("order_id", buckets))).create_if_missing()
-    changed = order_states(first_deliveries(deliveries))
-    return StreamJob(state, changed, lambda orders, _: upsert(state, orders, ["order_id"]), "update")
+def order_state_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
+    """Keep the state table current as records arrive. Only the orders of each micro-batch are written."""
+    state = KeyedTable(schema, ORDER_STATE)
+    changed = order_states(first_deliveries(with_order(deliveries), "order_id", "order_status", "net_amount"))
+    return StreamJob(state, changed, lambda orders, _: state.upsert(orders), "update")

@@ -8,25 +8,26 @@ settlement if the last one of the first week follows the pending record, or the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oreline.functions.calendar import HOURS_PER_WEEK, hours_after, week_number
-from oreline.operators.joins import lookup_side
+from oreline.operators.joins import lookup_side, rows_with_keys
 from oreline.sales.deliveries import record_place, with_order
 from oreline.sales.layers import to_silver
 from oreline.sales.rules import CANCELLED, COMPLETED, PENDING, RETURNED, has_status
 from oreline.sales.tables import SILVER
-from oreline.sources.layout import Field, TableSpec, by_week
+from oreline.sources.keyed import KeyedTable
+from oreline.sources.layout import Field, TableSpec
 from oreline.sources.lineage import INGESTED_AT
 from oreline.sources.warehouse import Schema
-from oreline.streaming.runtime import StreamJob
+from oreline.streaming.runtime import BY_BATCH, StreamJob
 
 PLACE = f"struct<{INGESTED_AT}:timestamp,record_id:bigint>"
 
 ORDER_WEEKS = TableSpec(
     "order_weeks",
-    "Per order and week of loading, the records that decide whether it was settled in time.",
+    "Per micro-batch, order and week of loading, the records that decide whether the order was settled in time.",
     (
         *SILVER.pick("order_id"),
         Field(
@@ -38,41 +39,40 @@ ORDER_WEEKS = TableSpec(
         Field("last_settled", PLACE, "The week's last settling record"),
         Field("last_seen", "timestamp", "When the week's last record was loaded"),
     ),
-    by_week("last_seen", "load_week"),
+    BY_BATCH,
 )
 
-UNSETTLED = TableSpec(
-    "unsettled_orders",
-    "Orders not settled within a week of first being pending. Those whose week has passed are the alerts.",
+OVERDUE_ORDERS = TableSpec(
+    "overdue_orders",
+    "Orders that were not completed, cancelled or returned within a week of first being pending.",
     (
         *SILVER.pick("order_id", "customer_id", "net_amount"),
         Field("pending_since", "timestamp", "When the order's first PENDING record was loaded"),
         Field("due_at", "timestamp", "168 hours later"),
-        Field("is_overdue", "boolean", "Whether any record has been loaded after due_at"),
     ),
+    keys=("order_id",),
 )
 
 
-def alerts(unsettled: DataFrame) -> DataFrame:
-    """The overdue orders among the rows of the ``UNSETTLED`` table."""
-    return unsettled.where("is_overdue").drop("is_overdue")
-
-
 def overdue_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
-    """Keep the ``UNSETTLED`` table current. Minima and maxima ignore repeats, so redeliveries need no state."""
-    weeks = schema.table(ORDER_WEEKS).create_if_missing()
-    unsettled = schema.table(UNSETTLED).create_if_missing()
+    """Keep the alerts current. The stream's clock is the latest load time that it has seen.
+
+    A micro-batch judges its own orders, and those whose week of grace it has brought to an end. Minima and maxima
+    ignore repeats, so redeliveries need no state.
+    """
+    log = schema.table(ORDER_WEEKS).create_if_missing()
+    alerts = KeyedTable(schema, OVERDUE_ORDERS)
 
-    def update(evidence: DataFrame, _: int) -> None:
-        touched = weeks.partitions_of(evidence)
-        weeks.replace_partitions(_per_week(weeks.read(touched).unionByName(evidence)), touched)
-        (now,) = weeks.read().agg(F.unix_micros(F.max("last_seen"))).collect()[0]
-        orders = lookup_side(with_order(evidence).select("order_id").distinct())
-        others = unsettled.read().drop("is_overdue").join(orders, "order_id", "left_anti")
-        rows = others.unionByName(_unsettled(weeks.read().join(orders, "order_id", "left_semi")))
-        unsettled.replace(rows.withColumn("is_overdue", F.unix_micros("due_at") < now).hint("rebalance"))
+    def update(evidence: DataFrame, batch_no: int) -> None:
+        log.put_partition(_per_week(evidence), batch_no)
+        weeks, is_new = log.scan(), F.col(BY_BATCH.field.name) == batch_no
+        seen, due = F.unix_micros("last_seen"), F.unix_micros(_due_at())
+        before, now = weeks.agg(F.max(F.when(~is_new, seen)), F.max(seen)).collect()[0]
+        orders = with_order(weeks).where(is_new | due.between(before, now)).select("order_id").distinct()
+        judged = _first_pendings(_per_week(rows_with_keys(weeks, lookup_side(orders))))
+        alerts.upsert(judged.where(F.unix_micros("due_at") < now), delete_if=F.col("settled"))
 
-    return StreamJob(unsettled, _evidence(to_silver(deliveries)), update)
+    return StreamJob(alerts, _evidence(to_silver(deliveries)), update)
 
 
 def _evidence(records: DataFrame) -> DataFrame:
@@ -97,22 +97,25 @@ def _per_week(evidence: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(weeks: DataFrame) -> DataFrame:
-    """The orders not settled in time, given all their weeks. A window holds one row per calendar week at most."""
+def _due_at() -> Column:
+    return hours_after(F.col("first_pending.place")[INGESTED_AT], HOURS_PER_WEEK)
+
+
+def _first_pendings(weeks: DataFrame) -> DataFrame:
+    """Each order's first pending record and whether it was ``settled`` in time. A window has one row per week."""
     pending = F.col("first_pending")
-    since = pending["place"][INGESTED_AT]
-    due = hours_after(since, HOURS_PER_WEEK)
     by_time = Window.partitionBy("order_id").orderBy("last_seen")
     is_first = pending.isNotNull() & (F.count(pending).over(by_time) == 1)
-    settled = (F.col("last_settled") > pending["place"]) | (F.lead("first_settled").over(by_time) <= due)
+    settled = (F.col("last_settled") > pending["place"]) | (F.lead("first_settled").over(by_time) <= _due_at())
     return (
-        weeks.withColumn("unsettled", is_first & ~settled.eqNullSafe(True))
-        .where("unsettled")
+        weeks.withColumns({"is_first": is_first, "settled": settled.eqNullSafe(True)})
+        .where("is_first")
         .select(
             "order_id",
             "first_pending.customer_id",
             "first_pending.net_amount",
-            since.alias("pending_since"),
-            due.alias("due_at"),
+            pending["place"][INGESTED_AT].alias("pending_since"),
+            _due_at().alias("due_at"),
+            "settled",
         )
     )

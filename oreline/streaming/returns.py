@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreline.functions.calendar import HOURS_PER_WEEK, hours_after, week_number
-from oreline.operators.joins import join_null_safe, lookup_side
-from oreline.operators.merge import replace_keys
-from oreline.operators.sequences import Sequences
-from oreline.sales.deliveries import RECORD_ORDER, once_each
+from oreline.operators.joins import lookup_side, rows_with_keys
+from oreline.sales.deliveries import RECORD_ORDER, order_sequences
 from oreline.sales.layers import to_silver
 from oreline.sales.rules import COMPLETED, RETURNED, has_status
 from oreline.sales.tables import RECORD_ID, SILVER
+from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec, by_week
 from oreline.sources.lineage import INGESTED_AT
 from oreline.sources.warehouse import Schema
@@ -41,14 +40,14 @@ MATCHED_RETURNS = TableSpec(
         Field("completed_at", "timestamp", "When that was loaded"),
         Field("reversed_net", "decimal(27,2)", "The net amount of that completion"),
     ),
-    by_week("returned_at", "return_week"),
+    keys=("return_record_id",),
 )
 
 
 def match_returns(records: DataFrame) -> DataFrame:
     """Find each return's completion by walking along its order's records, not by joining all with all."""
     sale = has_status(COMPLETED) & F.col("order_id").isNotNull()
-    orders = Sequences.of(once_each(records, "order_id", "order_status", "net_amount"), ["order_id"], RECORD_ORDER)
+    orders = order_sequences(records, "order_status", "net_amount")
     walked = orders.with_previous("sale", F.when(sale, F.struct(*RECORD_ORDER, "net_amount"))).rows
 
     def matched(name: str) -> Column:
@@ -72,15 +71,15 @@ def returns_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
     only look 720 hours back. Just these weeks are read, so the work does not grow with the stream's age.
     """
     log = schema.table(SALES_AND_RETURNS).create_if_missing()
-    matches = schema.table(MATCHED_RETURNS).create_if_missing()
+    matches = KeyedTable(schema, MATCHED_RETURNS)
 
     def update(batch: DataFrame, _: int) -> None:
         log.append(batch)
         affected = {week + later for week in log.partitions_of(batch) for later in range(RETURN_WEEKS + 1)}
         needed = {week - earlier for week in affected for earlier in range(RETURN_WEEKS + 1)}
         orders = lookup_side(batch.select("order_id").distinct())
-        found = match_returns(join_null_safe(log.read(needed), orders, ["order_id"], "left_semi"))
-        replace_keys(matches, orders, found.where(week_number("returned_at").isin(*affected)), affected)
+        found = match_returns(rows_with_keys(log.read(needed), orders))
+        matches.upsert(found.where(week_number("returned_at").isin(list(affected))))
 
     records = to_silver(deliveries).where(has_status(COMPLETED, RETURNED))
     return StreamJob(matches, records.select(SALES_AND_RETURNS.columns), update)

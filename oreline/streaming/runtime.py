@@ -6,17 +6,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from oreline.session import configured, shuffle_partitions
-from oreline.sources import files
+from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, Partitioning
 from oreline.sources.tables import Table
 
 # A backlog is worked off in micro-batches of about this many input bytes.
 BYTES_PER_BATCH = 256 << 30
 
+# Makes appends exactly-once: a replayed micro-batch replaces its own partition.
 BY_BATCH = Partitioning(Field("batch_no", "bigint", "Partition: the micro-batch that appended the row"))
 
 # Nothing is dropped as late, so state is never evicted. RocksDB keeps it on disk instead of the heap.
@@ -34,11 +34,6 @@ def watch(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
 
 
-def append_batch(table: Table, rows: DataFrame, batch_no: int) -> None:
-    """Append a micro-batch to a ``BY_BATCH`` table exactly once: a replay replaces the batch's own partition."""
-    table.replace_partitions(rows.withColumn(BY_BATCH.field.name, F.lit(batch_no)), [batch_no])
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``rows`` and the step that works each micro-batch into ``table``.
@@ -47,7 +42,7 @@ class StreamJob:
     saved beside the table, and a new start resumes from them.
     """
 
-    table: Table
+    table: Table | KeyedTable
     rows: DataFrame
     apply: Callable[[DataFrame, int], None]
     output_mode: str = "append"
@@ -57,8 +52,8 @@ class StreamJob:
         """Where Spark keeps the stream's offsets and state."""
         return f"{self.table.folder}.progress"
 
-    def start(self, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
-        """Look for new files at every ``interval``; without one, work off what is there and stop.
+    def run(self, interval: str | None = None, state_partitions: int | None = None) -> None:
+        """Look for new files at every ``interval``, until stopped; without one, work off what is there and return.
 
         ``state_partitions`` counts only at the first start, after which Spark keeps the number.
         """
@@ -71,24 +66,8 @@ class StreamJob:
         }
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
         with configured(spark, STATE_SETTINGS | widths):
-            return writer.option("checkpointLocation", self.progress_folder).start()
-
-    def catch_up(self, state_partitions: int | None = None) -> None:
-        """Work off everything that has arrived, then stop."""
-        query = self.start(state_partitions=state_partitions)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-def replay(job: StreamJob, batches: list[str], inbox: str, state_partitions: int | None = None) -> DataFrame:
-    """Deliver staged ``batches`` one by one into the ``inbox`` that ``job`` watches, and return its table.
-
-    The stream stops after each delivery and resumes from its saved progress for the next, as it does when it is
-    run on a schedule.
-    """
-    for number, batch in enumerate(batches):
-        files.move(job.table.spark, batch, f"{inbox}/delivery-{number}")
-        job.catch_up(state_partitions)
-    return job.table.read()
+            query = writer.option("checkpointLocation", self.progress_folder).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
