@@ -55,12 +55,15 @@ def train(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="count", regParam=FEATURE_PRIOR / seen[1.0], tol=1e-3, linkPredictionCol="log_odds"
     )
-    model = regression.fit(hasher.transform(outcomes.groupBy(*FEATURES, "label").agg(F.sum("count").alias("count"))))
+    count = F.col("count")
+    return_rate = F.sum(count * F.col("label")) / F.sum(count)
+    rates = outcomes.groupBy(FEATURES).agg(return_rate.alias("label"), F.sum(count).alias("count"))
+    model = regression.fit(hasher.transform(rates))
 
     def with_log_odds(rows: DataFrame) -> DataFrame:
         return model.transform(hasher.transform(rows))
 
-    chance, count = _probability(F.col("log_odds")), F.col("count")
+    chance = _probability(F.col("log_odds"))
     newton_step = F.sum(count * (F.col("label") - chance)) / (F.sum(count * chance * (1 - chance)) + PRODUCT_PRIOR)
     by_product = with_log_odds(with_known(outcomes, "product_name")).groupBy("product_name")
     corrections = lookup_side(by_product.agg(newton_step.alias("correction")))

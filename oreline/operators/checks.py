@@ -18,7 +18,7 @@ class Check:
 
     subject: str
     observed: Column
-    expectation: str
+    expectation: Column | str
     condition: Column
 
 
@@ -72,7 +72,8 @@ def evaluate(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
             F.when(passed, f"Check {number} passed").otherwise(f"Check {number} failed"),
             F.lit(f": {check.subject} = "),
             F.coalesce(check.observed.cast("string"), F.lit("unknown")),
-            F.lit(f", expected {check.expectation}"),
+            F.lit(", expected "),
+            F.lit(check.expectation),
         )
         results.append(
             F.struct(

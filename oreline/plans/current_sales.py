@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreline.functions.money import mean_amount
@@ -106,7 +106,7 @@ class CurrentSales:
 def _adjusted_cells(gold: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """The new values of the cells that lose the ``removed`` silver rows or gain the ``added`` ones."""
     stored = gold.select(*tables.GOLD_KEYS, *ADDITIVE, F.lit(False).alias("affected"))
-    parts = stored.unionByName(_contributions(removed, leaving=True)).unionByName(_contributions(added, leaving=False))
+    parts = stored.unionByName(_contributions(removed, -1)).unionByName(_contributions(added, 1))
     sums = (F.sum(name).alias(name) for name in ADDITIVE)
     cells = parts.groupBy(tables.GOLD_KEYS).agg(*sums, F.bool_or("affected").alias("affected")).where("affected")
     totals = {name: F.when(F.col(f"rows_with_{source}") > 0, F.col(name)) for name, source in SUMMED.items()}
@@ -114,16 +114,13 @@ def _adjusted_cells(gold: DataFrame, removed: DataFrame, added: DataFrame) -> Da
     return cells.withColumns({**totals, "avg_transaction_value": mean})
 
 
-def _contributions(silver: DataFrame, leaving: bool) -> DataFrame:
-    """What each completed row adds to its cell, or takes from it when it is ``leaving``."""
-
-    def signed(value: Column) -> Column:
-        return -value if leaving else value
-
+def _contributions(silver: DataFrame, sign: int) -> DataFrame:
+    """What each completed row adds to its cell, or takes from it if ``sign`` is -1."""
+    one = F.lit(sign).cast("bigint")
     return completed(silver).select(
         *tables.GOLD_KEYS,
-        signed(F.lit(1)).alias("total_transactions"),
-        *(signed(F.col(source)).alias(name) for name, source in SUMMED.items()),
-        *(signed(F.col(source).isNotNull().cast("int")).alias(name) for name, source in COUNTED.items()),
+        one.alias("total_transactions"),
+        *((one * F.col(source)).alias(name) for name, source in SUMMED.items()),
+        *(F.when(F.col(source).isNotNull(), one).otherwise(0).alias(name) for name, source in COUNTED.items()),
         F.lit(True).alias("affected"),
     )

@@ -89,7 +89,7 @@ def _gold_measures(gold: DataFrame) -> DataFrame:
 def _rows_are_kept(quarantined: bool) -> Check:
     rows = F.col("silver_rows") + F.col("quarantined_rows") if quarantined else F.col("silver_rows")
     subject = "silver and quarantined rows" if quarantined else "silver rows"
-    return Check(subject, rows, "as many as in bronze", rows == F.col("bronze_rows"))
+    return Check(subject, rows, F.format_string("%d, as in bronze", "bronze_rows"), rows == F.col("bronze_rows"))
 
 
 def _revenue_agrees() -> Check:

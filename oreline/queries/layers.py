@@ -96,7 +96,8 @@ WITH measured AS (
 ), checked(check_no, shown, passed, subject, expectation) AS (
     SELECT 1, bronze_rows::VARCHAR, bronze_rows > 0, 'bronze rows', 'some' FROM measured
     UNION ALL
-    SELECT 2, silver_rows::VARCHAR, silver_rows = bronze_rows, 'silver rows', 'as many as in bronze' FROM measured
+    SELECT 2, silver_rows::VARCHAR, silver_rows = bronze_rows, 'silver rows', bronze_rows || ', as in bronze'
+    FROM measured
     UNION ALL
     SELECT 3, nulls::VARCHAR, coalesce(nulls = 0, false), 'nulls in silver key columns', 'none' FROM measured
     UNION ALL

@@ -12,8 +12,14 @@ from oreline.errors import JobError
 from oreline.sources import files
 from oreline.sources.lineage import RESCUED, with_lineage
 
-# RFC 4180 quoting, with white space left as it is.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting, in which no character but the quote is special, with white space left as it is.
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_extract(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result, in its order. Instants come with a time zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _collected(result).columns), strict=True))
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows of a result, by column name."""
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _collected(result).to_pylist()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -39,11 +38,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """A result has the columns and rows that DuckDB gives for the statement."""
-    expected = run_sql(statement, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, tuples(expected))
+    actual, expected = _collected(result), run_sql(statement, data_dir)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(tuples(actual), tuples(expected))
+
+
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _sorted(rows: Iterable[Sequence]) -> list[Sequence]:
