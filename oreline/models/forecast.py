@@ -1,16 +1,23 @@
-"""Daily net revenue per region and category, forecast from gold and set beside what happened."""
+"""Daily net revenue per region and category, forecast from gold and set beside what happened.
+
+A forecast is the series' level times the factor of the weekday. The level is the median of the last eight weeks
+with weekdays evened out, so promotions, closures and mistyped prices do not move it. Days are counted from the
+cutoff: the past is negative.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oreline.sales.layers import with_known
 from oreline.sales.tables import GOLD_KEYS
 from oreline.scratch import materialize
 
+SERIES = ["region", "category"]
 MIN_HISTORY_ROWS = 28
 LEVEL_DAYS = 56
 YEAR_DAYS = 364
@@ -19,45 +26,63 @@ YEAR_DAYS = 364
 def revenue_forecast(gold: DataFrame, cutoff: date, horizon: int = 28) -> DataFrame:
     """Forecast ``horizon`` days from ``cutoff`` on, using only the days before it.
 
-    A forecast is the series' level times the factor of the weekday. The level is the median of the last eight
-    weeks with weekdays evened out, so promotions, closures and mistyped prices do not move it. ``naive_net``, the
-    value ``horizon`` days earlier, is the yardstick.
+    ``naive_net``, the value ``horizon`` days earlier, is the yardstick. A series that has lately followed it twice
+    as closely as the model, as standing orders do, is forecast by the yardstick instead.
     """
-    day = F.col("day")
-    cells = with_known(gold, *GOLD_KEYS).withColumn("day", F.datediff("order_date", F.lit(cutoff)))
-    nearby = F.when(day.between(-max(LEVEL_DAYS, horizon), horizon - 1), F.struct(day, "total_net_revenue"))
-    last_year = F.when(day.between(-YEAR_DAYS, -1), F.col("total_transactions"))
-    series = materialize(
-        cells.groupBy("region", "category")
-        .agg(
-            F.count_if(day < 0).alias("history_rows"),
-            F.map_from_entries(F.collect_list(nearby)).alias("net_by_day"),
-            *(F.sum(F.when(_weekday(day) == weekday, last_year)).alias(f"orders_{weekday}") for weekday in range(7)),
-        )
-        .where(F.col("history_rows") >= MIN_HISTORY_ROWS)
-    )
-    factors = F.lit(_weekday_factors(series))
+    series = materialize(_series(gold, cutoff, horizon))
+    factors, day, zero = F.lit(_weekday_factors(series)), F.col("day"), F.lit(0.0)
 
-    def net_on(offset: Column) -> Column:
-        return F.coalesce(F.col("net_by_day")[offset], F.lit(0)).cast("decimal(37,2)")
+    def modelled(on: Column) -> Column:
+        return F.greatest("level", zero) * factors[_weekday(on)]
 
-    recent = F.sequence(F.lit(-LEVEL_DAYS), F.lit(-1))
-    evened = F.array_sort(F.transform(recent, lambda offset: net_on(offset) / factors[_weekday(offset)]))
-    median = (F.col("evened")[(LEVEL_DAYS - 1) // 2] + F.col("evened")[LEVEL_DAYS // 2]) / 2
+    def repeated(on: Column) -> Column:
+        return F.greatest(_net(on - horizon), zero)
+
+    def recent_error(predict: Callable[[Column], Column]) -> Column:
+        last_days = F.sequence(F.lit(-horizon), F.lit(-1))
+        return F.aggregate(last_days, zero, lambda error, on: error + F.abs(predict(on) - _net(on)))
+
+    recent = F.sequence(F.greatest("first_day", F.lit(-LEVEL_DAYS)), F.lit(-1))
+    evened = F.array_sort(F.transform(recent, lambda on: _net(on) / factors[_weekday(on)]))
     return (
-        series.withColumn("evened", evened)
+        series.withColumn("level", evened[F.floor(F.size(recent) / 2).cast("int")])
+        .withColumn("repeats", 2 * recent_error(repeated) < recent_error(modelled))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .select(
-            "region",
-            "category",
+            *SERIES,
             F.date_add(F.lit(cutoff), day).alias("forecast_date"),
-            net_on(day).alias("actual_net"),
-            net_on(day - horizon).alias("naive_net"),
-            (F.greatest(median, F.lit(0.0)) * factors[_weekday(day)]).alias("forecast_net"),
+            _net(day).alias("actual_net"),
+            _net(day - horizon).alias("naive_net"),
+            F.when(F.col("repeats"), repeated(day)).otherwise(modelled(day)).alias("forecast_net"),
         )
     )
 
 
+def _series(gold: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """One row per series with enough history: its values on the days near the cutoff, and its orders by weekday.
+
+    History is used in whole weeks, from ``first_day`` on, so that no weekday counts more often than another.
+    """
+    day = F.col("day")
+    cells = (
+        with_known(gold, *GOLD_KEYS)
+        .withColumn("day", F.datediff("order_date", F.lit(cutoff)))
+        .withColumn("first_day", (7 * F.ceil(F.min(day).over(Window.partitionBy(SERIES)) / 7)).cast("int"))
+    )
+    nearby = F.when(day.between(-max(LEVEL_DAYS, 2 * horizon), horizon - 1), F.struct(day, "total_net_revenue"))
+    orders = F.when(day.between(F.greatest("first_day", F.lit(-YEAR_DAYS)), -1), F.col("total_transactions"))
+    series = cells.groupBy(*SERIES, "first_day").agg(
+        F.count_if(day < 0).alias("history_rows"),
+        F.map_from_entries(F.collect_list(nearby)).alias("net_by_day"),
+        *(F.sum(F.when(_weekday(day) == weekday, orders)).alias(f"orders_{weekday}") for weekday in range(7)),
+    )
+    return series.where(F.col("history_rows") >= MIN_HISTORY_ROWS)
+
+
+def _net(day: Column) -> Column:
+    return F.coalesce(F.col("net_by_day")[day], F.lit(0)).cast("decimal(37,2)")
+
+
 def _weekday(day: Column) -> Column:
     return F.pmod(day, F.lit(7))
 

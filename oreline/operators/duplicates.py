@@ -38,11 +38,20 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two halves of a 128-bit digest that stands in for the values of ``columns``, to be shuffled in their place.
+
+    Even among a trillion rows, the chance that any two different ones share a digest is about 1 in 10^15.
+    """
+    # A hash skips nulls; hashing the null flags too keeps (null, x) apart from (x, null).
+    return [F.xxhash64(F.lit(half), *columns, *map(F.isnull, columns)).alias(f"_digest_{half}") for half in (1, 2)]
+
+
 def multiset_changes(previous: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """One row per key whose rows differ between two tables, after pairing equal rows one to one."""
     is_current = F.col("_is_current")
     both = previous.withColumn("_is_current", F.lit(False)).unionByName(current.withColumn("_is_current", F.lit(True)))
-    copies = both.groupBy(previous.columns).agg(
+    copies = both.groupBy(key, *row_digest([name for name in previous.columns if name != key])).agg(
         F.count_if(~is_current).alias("_before"), F.count_if(is_current).alias("_after")
     )
     gained = F.col("_after") - F.col("_before")

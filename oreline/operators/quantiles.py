@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oreline.operators.joins import join_null_safe, sized
+from oreline.operators.joins import rows_with_keys, sized
 from oreline.operators.sequences import Sequences
 from oreline.operators.sketches import merge_lane
 from oreline.scratch import materialize
@@ -42,14 +42,15 @@ def estimated_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares
     digits to come back unchanged is computed exactly instead.
     """
     kind = rows.schema[value].dataType
-    present = rows.where(F.col(value).isNotNull())
-    lanes = present.groupBy(*keys, merge_lane()).agg(
-        F.count("*").alias("value_count"),
+    lanes = rows.groupBy(*keys, merge_lane()).agg(
+        F.count(value).alias("value_count"),
         F.kll_sketch_agg_double(F.col(value).cast("double"), SKETCH_SIZE).alias("sketch"),
     )
     merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
     estimates = materialize(
-        lanes.groupBy(*keys).agg(
+        lanes.where(F.col("value_count") > 0)
+        .groupBy(*keys)
+        .agg(
             F.sum("value_count").alias("value_count"),
             *(F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name) for name, share in shares.items()),
         )
@@ -59,5 +60,4 @@ def estimated_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares
     too_long = estimates.where(~faithful).select(*keys)
     if too_long.isEmpty():
         return result
-    affected = join_null_safe(present, sized(too_long), keys, "left_semi")
-    return result.unionByName(exact_quantiles(affected, keys, value, shares))
+    return result.unionByName(exact_quantiles(rows_with_keys(rows, sized(too_long)), keys, value, shares))

@@ -4,32 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oreline.operators.joins import join_null_safe
-from oreline.operators.ranking import top_per_group
+from oreline.operators.joins import join_null_safe, lookup_side
+from oreline.operators.sequences import Sequences
 
+BUCKETS = 1024
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int, buckets: int = BUCKETS
+) -> DataFrame:
     """Draw ``size`` rows per stratum without replacement, adding ``sample_no`` and ``stratum_rows``.
 
-    Every row gets an exponential waiting time from a hash of its values and the seed, and the earliest rows win,
-    so row order and task retries have no say. Equal rows would hash alike. They are counted instead, and the
-    first arrivals among n copies are built directly: the gap before the next is a waiting time divided by the
-    copies still out. Each copy thus has the chance of any other row, without all of them being generated.
+    What is drawn are places in a line-up of the stratum by hash bucket and values. Row order and task retries thus
+    have no say, and each copy of a row has the chance of any other row. The line-up is never built: bucket counts
+    tell where the places lie, and only those few buckets are shuffled.
     """
-    # A hash skips nulls; hashing the null flags too keeps (null, x) apart from (x, null).
-    fingerprint = F.xxhash64(F.lit(seed).cast("long"), *rows.columns, *map(F.isnull, rows.columns))
-    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies")).withColumn("_fingerprint", fingerprint)
-
-    def after_next_gap(elapsed: Column, copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_fingerprint", copy), 11) + 0.5) / 2.0**53
-        return elapsed - F.log(uniform) / (F.col("_copies") - copy + 1)
-
-    contenders = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-    timed = contenders.withColumn("_arrival", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), after_next_gap))
-    drawn = top_per_group(timed, strata, ["_arrival", *rows.columns], size, "sample_no")
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     values = [name for name in rows.columns if name not in strata]
-    return join_null_safe(drawn, sizes, strata).select(*strata, "sample_no", "stratum_rows", *values)
+    bucket = [*strata, "_bucket"]
+    hashed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*values), F.lit(buckets)))
+    draws = _draws_by_bucket(hashed.groupBy(bucket).count(), strata, size, seed)
+    candidates = join_null_safe(hashed, lookup_side(draws), bucket)
+    copies = candidates.groupBy(candidates.columns).agg(F.count("*").alias("_copies"))
+    lined_up = Sequences.of(copies, bucket, values).with_running_count("_end", F.col("_copies")).rows
+    return (
+        lined_up.select("*", F.inline("_draws"))
+        .where(F.col("_offset").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
+        .select(*strata, "sample_no", "stratum_rows", *values)
+    )
+
+
+def _draws_by_bucket(counts: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The buckets that hold drawn places, with the ``sample_no`` of each and its ``_offset`` within the bucket."""
+    start = F.sum("count").over(Window.partitionBy(*strata).orderBy("_bucket")) - F.col("count")
+    line_ups = (
+        counts.withColumn("start", start)
+        .groupBy(*strata)
+        .agg(F.sum("count").alias("stratum_rows"), F.collect_list(F.struct("start", "_bucket")).alias("starts"))
+    )
+    places = _distinct_places(F.col("stratum_rows"), size, F.xxhash64(F.lit(seed).cast("long"), *strata))
+    home = F.array_max(F.filter("starts", lambda bucket: bucket["start"] <= F.col("place")))
+    draw = F.struct((F.col("index") + 1).alias("sample_no"), (F.col("place") - F.col("home.start")).alias("_offset"))
+    return (
+        line_ups.select("*", F.posexplode(places).alias("index", "place"))
+        .withColumn("home", home)
+        .groupBy(*strata, "stratum_rows", "home._bucket")
+        .agg(F.collect_list(draw).alias("_draws"))
+    )
+
+
+def _distinct_places(population: Column, size: int, seed: Column) -> Column:
+    """``size`` different numbers below ``population``, or all of them, by Floyd's sampling algorithm."""
+
+    def with_one_more(chosen: Column, highest: Column) -> Column:
+        pick = F.pmod(F.xxhash64(seed, highest), highest + 1)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, pick), highest).otherwise(pick))
+
+    steps = F.sequence(F.greatest(population - size, F.lit(0)), population - 1)
+    return F.aggregate(steps, F.array().cast("array<bigint>"), with_one_more)

@@ -14,11 +14,11 @@ from oreline.sales.tables import RAW_COLUMNS
 
 def value_repairs(bronze: DataFrame) -> DataFrame:
     """Every raw value that would be repaired, with what it would become and the number of rows that hold it."""
-    proposals = (
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), repair.alias("repaired_value"))
-        for name, repair in repairs().items()
-    )
-    found = with_known(bronze.select(F.inline(F.array(*proposals))), "repaired_value")
+    proposals = {
+        name: F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), fix.alias("repaired_value"))
+        for name, fix in repairs().items()
+    }
+    found = with_known(bronze.withColumns(proposals).select(F.inline(F.array(*proposals))), "repaired_value")
     return found.groupBy(found.columns).agg(F.count("*").alias("row_count"))
 
 

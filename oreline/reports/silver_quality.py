@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from oreline.functions.calendar import month_start
 from oreline.functions.money import total
-from oreline.operators.duplicates import greatest_per_key
+from oreline.operators.duplicates import greatest_per_key, row_digest
 from oreline.operators.joins import lookup_side
 from oreline.operators.profiling import count_breaks, null_rules, offending_values, rule_profile, share_shifts
 from oreline.operators.quantiles import exact_quantiles
 from oreline.operators.ranking import value_counts
 from oreline.operators.sampling import stratified_sample
-from oreline.sales.layers import order_amounts
+from oreline.sales.layers import order_amounts, with_known
 from oreline.sales.rules import COMPLETED, DOMAINS, WATCHED_COLUMNS, domain_rules, has_status, key_rules, value_rules
-from oreline.sales.tables import CLEAN_COLUMNS
+from oreline.sales.tables import CLEAN_COLUMNS, RAW_COLUMNS
 
 AMOUNT_COLUMNS = ["order_id", "quantity", "unit_price", "discount_pct", "gross_amount", "net_amount"]
 
@@ -80,17 +80,14 @@ def deduplicate(silver: DataFrame) -> DataFrame:
 
 def duplicate_order_ids(silver: DataFrame) -> DataFrame:
     """Ids held by several rows. ``distinct_rows`` is 1 for pure repeats and more where the rows conflict."""
-    is_completed = has_status(COMPLETED)
-    variants = (
-        silver.where(F.col("order_id").isNotNull())
-        .groupBy(CLEAN_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.count_if(is_completed).alias("sales"), F.sum("net_amount").alias("net"))
-    )
+    sold, copies = F.col("sold"), F.col("count")
+    rows = with_known(silver, "order_id").withColumn("sold", has_status(COMPLETED))
+    variants = rows.groupBy("order_id", *row_digest(RAW_COLUMNS), "sold", "net_amount").count()
     per_id = variants.groupBy("order_id").agg(
-        F.sum("copies").alias("row_count"),
+        F.sum(copies).alias("row_count"),
         F.count("*").alias("distinct_rows"),
-        F.sum("sales").alias("completed_rows"),
-        total("net", where=is_completed).alias("completed_net"),
+        F.sum(F.when(sold, copies).otherwise(0)).alias("completed_rows"),
+        total(copies * F.col("net_amount"), where=sold).alias("completed_net"),
     )
     return per_id.where(F.col("row_count") > 1)
 

@@ -21,6 +21,7 @@ from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE, UNKNOWN_F
 
 WHOLE_FILE_BYTES = 16 << 20
 TASK_BYTES = 128 << 20
+COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def read_folder(
@@ -29,17 +30,17 @@ def read_folder(
     """Read all files under ``folder`` into ``columns``, as described in ``match_fields``.
 
     Files up to ``whole_file_bytes`` are read in one piece, many to a task, which takes one pass and no shuffle.
-    Larger ones are split among tasks. A folder that does not exist has no records.
+    Larger and compressed ones are read line by line, split among tasks where their format allows. A folder that
+    does not exist has no records.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
     paths = [folder] if files.exists(spark, folder) else []
     size = sum(files.total_bytes(spark, path) for path in paths)
     tasks = max(size // TASK_BYTES, spark.sparkContext.defaultParallelism)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = reader.text(paths, wholetext=True).where(is_small)
-    texts = small.select(F.col("_metadata.file_path"), F.col("value").alias("csv_text"))
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
+    small = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where(is_small)
+    texts = small.select("_metadata.file_path", F.col("content").cast("string").alias("csv_text"))
     records = records_of_texts(texts.coalesce(tasks), columns)
-    large = located_lines(reader.text(paths, wholetext=False).where(~is_small))
+    large = located_lines(spark.read.text(paths, recursiveFileLookup=True).where(~is_small))
     if not large.isEmpty():
         records = records.unionByName(records_of_lines(large, columns))
     return match_fields(records, columns)

@@ -34,6 +34,12 @@ def test_an_extract_survives_the_round_trip(spark, tmp_path_factory, rows):
     assert_same_rows(read_extract(spark, path, ["a"]).select("a", "b", "c", RESCUED), expected)
 
 
+def test_no_row_is_taken_for_a_header_a_comment_or_a_blank_line(spark, tmp_path):
+    rows = [("a", "b"), ("#", "x"), ("\x00", "x"), ("\ufeff", "\x00"), (" ", " "), (None, None), ("x" * 99_999, "\\")]
+    write_extract(local_rows(spark, rows, "a string, b string"), str(tmp_path / "sales.csv"))
+    assert_same_rows(read_extract(spark, str(tmp_path / "sales.csv"), ["a"]).select("a", "b"), rows)
+
+
 def test_misfit_records_of_an_extract_keep_their_line(spark, tmp_path):
     path = write_file(tmp_path / "sales.csv", '\ufeffa,b\n1,"9,9"\n2,x,EXTRA\n3\n4,\n')
     assert_same_rows(

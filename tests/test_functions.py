@@ -53,6 +53,7 @@ def test_integers(spark, either_cast_mode):
 def test_decimals(spark, either_cast_mode):
     readable = {"2.505": "2.51", "2.495": "2.50", "-2.505": "-2.51", " .5": "0.50", "5.": "5", "10303E-2": "103.03"}
     readable |= {"99999999.99": "99999999.99", "1e-99999999": "0", "0e99": "0", "5e-3": "0.01", "0" * 50 + "7": "7"}
+    readable |= {"0.004" + "9" * 60: "0", "1.005" + "0" * 60: "1.01", "1e+7": "10000000", "1e-99999999999": "0"}
     unreadable = [None, "", ".", "NaN", "Infinity", "$1", "1,50", "1.5d", "99999999.995", "1e99999999", "1" * 60]
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert outcomes(spark, read_price, expected) == expected

@@ -77,6 +77,14 @@ def test_the_forecast_ignores_outliers_short_series_and_the_future(spark):
     )
 
 
+@pytest.mark.parametrize(("history", "period"), [(30, 1), (60, 14)], ids=["young_and_steady", "fortnightly"])
+def test_a_regular_series_is_forecast_exactly(spark, history, period):
+    offsets = range(-history, 28)
+    rows = [sale(order_date=str(CUTOFF + timedelta(offset)), quantity=str(1 + offset % period)) for offset in offsets]
+    days = records(revenue_forecast(to_gold(silver_frame(spark, rows)), CUTOFF))
+    assert len(days) == 28 and all(day["forecast_net"] == day["actual_net"] for day in days)
+
+
 def test_return_risk_ranks_orders_better_than_their_category_does(spark, data_dir, silver):
     judged = [row for row in silver if row["order_status"] in ("COMPLETED", "RETURNED") and row["order_date"]]
     past = pd.DataFrame(row for row in judged if row["order_date"] < CUTOFF)

@@ -149,13 +149,13 @@ def test_frequent_values_stand_out_among_very_many_rare_ones(spark):
     assert {total for *_, total in found} == {300_000}
 
 
-def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
+def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark, any_size):
     random = Random(4)
     rows = [(key, random.choice([None, *range(20)])) for key in skewed_keys(random, 300)]
 
     def draw(population, seed):
         frame = local_rows(spark, population, "key string, x int")
-        return Counter(tuples(stratified_sample(frame, ["key"], 4, seed)))
+        return Counter(tuples(stratified_sample(frame, ["key"], 4, seed, buckets=2)))
 
     sample, sizes = draw(rows, 1), Counter(key for key, _ in rows)
     assert sample == draw(rows[::-1], 1) != draw(rows, 2)
