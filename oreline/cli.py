@@ -16,7 +16,7 @@ from oreline.plans.dashboard import refresh_buyer_sketches, refresh_dashboard
 from oreline.plans.environments import run_environments
 from oreline.plans.medallion import STAGES, BadRows, Landing, MedallionJob
 from oreline.plans.order_history import STATUS_HISTORY, StatusHistory
-from oreline.reports.menu import INSPECTIONS, LANDING_REPORTS, REPORTS, Sources
+from oreline.report_menu import INSPECTIONS, LANDING_REPORTS, REPORTS, Sources
 from oreline.sales.layers import to_silver
 from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
 from oreline.session import build_session

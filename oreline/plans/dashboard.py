@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from oreline.functions.calendar import month_start
 from oreline.functions.money import mean_amount
 from oreline.plans.medallion import MedallionJob
-from oreline.reports.customers import BUYER_SKETCHES, buyer_sketches
+from oreline.reports.customers import buyer_sketches
 from oreline.reports.gold_reports import TOTALS, sums
+from oreline.sales.tables import SILVER
 from oreline.sources.layout import Field, TableSpec
 from oreline.sources.tables import Table
 from oreline.sources.warehouse import Schema
@@ -29,6 +30,17 @@ DASHBOARD = TableSpec(
     ),
 )
 
+BUYER_SKETCHES = TableSpec(
+    "buyer_sketches",
+    "Per region and month, a summary of the buyers from which any coarser distinct count can be estimated.",
+    (
+        *SILVER.pick("region"),
+        Field("order_month", "date", "First day of the month of the orders"),
+        Field("row_count", "bigint", "Completed orders with a known customer"),
+        Field("sketch", "binary", "HyperLogLog sketch of their customers"),
+    ),
+)
+
 
 def data_sets(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """All charts as rows of one table: five from a single pass over gold, and the mix of statuses from silver."""

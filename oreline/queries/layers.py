@@ -35,7 +35,7 @@ def job_with_silver(spark: SparkSession, data_dir: str, by_month: bool = False)
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extract as CSV, load it into bronze as text, and return the stored source columns."""
-    job = Sandbox.open(spark).land_extract(NEWEST.scan(spark, data_dir))
+    job = Sandbox.open(spark).land_extract(NEWEST.spread(spark, data_dir))
     job.run(["bronze"])
     return job.bronze.read().select(RAW_COLUMNS)
 
@@ -46,7 +46,7 @@ BRONZE_INGEST_SQL = LANDED_OF_SQL.format(extract=NEWEST.name)
 
 def bronze_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extract into bronze and report its row count, misfit records and the state of its lineage."""
-    job = Sandbox.open(spark).land_extract(NEWEST.scan(spark, data_dir))
+    job = Sandbox.open(spark).land_extract(NEWEST.spread(spark, data_dir))
     job.run(["bronze"])
     return inventory.load_summary(job.bronze.read())
 

@@ -42,7 +42,7 @@ def _run_and_report(job: MedallionJob, run_id: str | None = None) -> None:
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extract as CSV, run all four stages and return stored gold, also if validation fails."""
-    job = Sandbox.open(spark).land_extract(NEWEST.scan(spark, data_dir))
+    job = Sandbox.open(spark).land_extract(NEWEST.spread(spark, data_dir))
     _run_and_report(job)
     return job.gold.read()
 
@@ -54,7 +54,7 @@ def medallion_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the previous and then the newest extract, into the same tables, and measure them each time."""
     sandbox, figures = Sandbox.open(spark), []
     for run_no, extract in enumerate((PREVIOUS, NEWEST), start=1):
-        job = sandbox.land_extract(extract.scan(spark, data_dir), volume=extract.name)
+        job = sandbox.land_extract(extract.spread(spark, data_dir), volume=extract.name)
         _run_and_report(job, run_id=extract.name)
         measured = layer_figures(job.bronze.read(), job.silver.read(), job.gold.read())
         figures.append(materialize(measured.select(F.lit(run_no).alias("run_no"), "*")))
@@ -81,9 +81,9 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Each start asks for all stages up to its stop. Those that the run has finished are recognized and skipped.
     """
     sandbox = Sandbox.open(spark)
-    earlier = sandbox.land_extract(PREVIOUS.scan(spark, data_dir), volume=PREVIOUS.name)
+    earlier = sandbox.land_extract(PREVIOUS.spread(spark, data_dir), volume=PREVIOUS.name)
     _run_and_report(earlier, run_id=PREVIOUS.name)
-    job = sandbox.land_extract(NEWEST.scan(spark, data_dir), volume=NEWEST.name)
+    job = sandbox.land_extract(NEWEST.spread(spark, data_dir), volume=NEWEST.name)
     seen = {}
     for stage in ("bronze", "silver", "gold"):
         job.run([*seen, stage], run_id=NEWEST.name)

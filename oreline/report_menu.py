@@ -14,6 +14,7 @@ from oreline.models.return_risk import return_risk
 from oreline.models.segments import customer_segments
 from oreline.operators.duplicates import multiset_changes
 from oreline.operators.profiling import row_counts, rule_profile, text_profile
+from oreline.plans.dashboard import BUYER_SKETCHES
 from oreline.plans.medallion import MedallionJob
 from oreline.plans.validation import reconcile_revenue
 from oreline.reports import (
@@ -138,7 +139,7 @@ REPORTS: dict[str, Callable[[Sources], DataFrame]] = LANDING_REPORTS | {
     "customer-value": lambda s: customers.customer_value(s.silver),
     "cohort-retention": lambda s: customers.cohort_retention(s.silver),
     "heavy-customers": lambda s: customers.heavy_customers(s.silver),
-    "distinct-buyers": lambda s: customers.distinct_buyers(s.job.schema.table(customers.BUYER_SKETCHES).read()),
+    "distinct-buyers": lambda s: customers.distinct_buyers(s.job.schema.table(BUYER_SKETCHES).read()),
     "bought-together": lambda s: product_affinity.bought_together(s.silver),
     "gold-cardinality": lambda s: gold_reports.cardinality(s.gold),
     "top-regions": lambda s: gold_reports.revenue_ranking(s.gold, "region"),

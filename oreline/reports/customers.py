@@ -12,19 +12,6 @@ from oreline.operators.ranking import rank_all
 from oreline.operators.sketches import distinct_sketches, frequent_values, roll_up_sketches
 from oreline.sales.layers import completed, with_known
 from oreline.sales.rules import COMPLETED, RETURNED, has_status
-from oreline.sales.tables import SILVER
-from oreline.sources.layout import Field, TableSpec
-
-BUYER_SKETCHES = TableSpec(
-    "buyer_sketches",
-    "Per region and month, a summary of the buyers from which any coarser distinct count can be estimated.",
-    (
-        *SILVER.pick("region"),
-        Field("order_month", "date", "First day of the month of the orders"),
-        Field("row_count", "bigint", "Completed orders with a known customer"),
-        Field("sketch", "binary", "HyperLogLog sketch of their customers"),
-    ),
-)
 
 
 def customer_value(silver: DataFrame) -> DataFrame:
@@ -76,7 +63,7 @@ def heavy_customers(sales: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def buyer_sketches(silver: DataFrame) -> DataFrame:
-    """The rows of ``BUYER_SKETCHES``."""
+    """Per region and month, the completed orders with a known customer and a sketch of those customers."""
     sales = completed(silver).withColumn("order_month", month_start("order_date"))
     return distinct_sketches(sales, ["region", "order_month"], "customer_id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oreline.functions.money import total
 from oreline.functions.parsing import read_code
-from oreline.operators.sequences import Sequences
+from oreline.operators.gaps import missing_ranges
 from oreline.sales.layers import with_known
 from oreline.sales.rules import COMPLETED, has_status
 
@@ -19,18 +19,13 @@ def order_id_gaps(sales: DataFrame) -> DataFrame:
 
     Case and padding are ignored, and ids that are not a prefix and a number are left out.
     """
-    order_id, number, previous = read_code(F.col("order_id")), F.col("number"), F.col("previous")
+    order_id = read_code(F.col("order_id"))
     numbers = sales.where(order_id.rlike(NUMBERED_ID)).select(
         F.regexp_extract(order_id, NUMBERED_ID, 1).alias("id_prefix"),
         F.regexp_extract(order_id, NUMBERED_ID, 2).cast("bigint").alias("number"),
     )
-    walked = Sequences.of(numbers.distinct(), ["id_prefix"], ["number"]).with_previous("previous", number).rows
-    return walked.where(number - previous > 1).select(
-        "id_prefix",
-        (previous + 1).alias("first_missing"),
-        (number - 1).alias("last_missing"),
-        (number - previous - 1).alias("missing_orders"),
-    )
+    gaps = missing_ranges(numbers, ["id_prefix"], "number")
+    return gaps.withColumn("missing_orders", F.col("last_missing") - F.col("first_missing") + 1)
 
 
 def customer_id_variants(silver: DataFrame) -> DataFrame:

@@ -14,12 +14,16 @@ from oreline.sales.tables import RAW_COLUMNS
 
 def value_repairs(bronze: DataFrame) -> DataFrame:
     """Every raw value that would be repaired, with what it would become and the number of rows that hold it."""
-    proposals = {
-        name: F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), fix.alias("repaired_value"))
-        for name, fix in repairs().items()
-    }
-    found = with_known(bronze.withColumns(proposals).select(F.inline(F.array(*proposals))), "repaired_value")
-    return found.groupBy(found.columns).agg(F.count("*").alias("row_count"))
+    fixes = repairs()
+    proposals = F.array(
+        *(
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw"), F.col(f"fixed_{name}").alias("fixed"))
+            for name in fixes
+        )
+    )
+    found = _with_fixes(bronze, fixes).select(F.inline(F.when(F.col("is_fixed"), proposals)))
+    counted = with_known(found, "fixed").groupBy(found.columns).count()
+    return counted.toDF("column_name", "raw_value", "repaired_value", "row_count")
 
 
 def repairable_revenue(bronze: DataFrame) -> DataFrame:
@@ -27,16 +31,14 @@ def repairable_revenue(bronze: DataFrame) -> DataFrame:
 
     Bronze is read once. Only a row with a repair that bears on revenue is cleaned in both its versions.
     """
-    fixes = {f"fixed_{name}": repair for name, repair in repairs().items() if name in (*RESPELLINGS, "order_status")}
-    is_fixed = F.coalesce(*fixes).isNotNull()
+    fixes = {name: fix for name, fix in repairs().items() if name in (*RESPELLINGS, "order_status")}
     now, after = F.col("version") != "after", F.col("version") != "now"
 
     def in_version(name: str) -> Column:
-        fix = f"fixed_{name}"
-        return F.coalesce(F.when(after, F.col(fix)), name).alias(name) if fix in fixes else F.col(name)
+        return F.coalesce(F.when(after, F.col(f"fixed_{name}")), name).alias(name) if name in fixes else F.col(name)
 
-    versions = F.when(is_fixed, F.lit(["now", "after"])).otherwise(F.lit(["both"]))
-    rows = bronze.withColumns(fixes).withColumn("version", F.explode(versions))
+    versions = F.when(F.col("is_fixed"), F.lit(["now", "after"])).otherwise(F.lit(["both"]))
+    rows = _with_fixes(bronze, fixes).withColumn("version", F.explode(versions))
     return (
         completed(to_silver(rows.select("version", *map(in_version, RAW_COLUMNS))))
         .groupBy(month_start("order_date").alias("order_month"))
@@ -48,3 +50,9 @@ def repairable_revenue(bronze: DataFrame) -> DataFrame:
         )
         .withColumn("recovered", F.col("repaired_net_revenue") - F.col("net_revenue"))
     )
+
+
+def _with_fixes(bronze: DataFrame, fixes: dict[str, Column]) -> DataFrame:
+    """Add a column ``fixed_<name>`` for each fix, and ``is_fixed`` for the rows that have any."""
+    columns = {f"fixed_{name}": fix for name, fix in fixes.items()}
+    return bronze.withColumns(columns).withColumn("is_fixed", F.coalesce(*columns).isNotNull())

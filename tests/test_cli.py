@@ -11,7 +11,7 @@ import pytest
 
 from oreline.cli import main
 from oreline.plans.medallion import EXTRACT_NAME, MedallionJob
-from oreline.reports.menu import INSPECTIONS, REPORTS, Sources
+from oreline.report_menu import INSPECTIONS, REPORTS, Sources
 from oreline.sales.tables import DELIVERY_SCHEMA, RAW_COLUMNS
 from oreline.settings import Environment
 from oreline.sources.warehouse import Warehouse

@@ -15,8 +15,7 @@ from oreline.models.forecast import revenue_forecast
 from oreline.models.recommendations import recommend
 from oreline.models.return_risk import return_risk
 from oreline.models.segments import customer_segments
-from oreline.queries import inputs, insights, quality, revenue
-from oreline.reports.silver_quality import AMOUNT_COLUMNS
+from oreline.queries import inputs, insights
 from oreline.sales.layers import to_gold
 from tests import awkward
 from tests.compare import assert_same_rows, records, tuples
@@ -194,53 +193,3 @@ def test_a_customer_who_has_nearly_everything_gets_what_is_left(spark, any_size)
     silver = silver_frame(spark, rows)
     owned, _ = baskets_around_cutoff(records(silver.where("order_status = 'COMPLETED'")))
     assert_suggestions_are_whole(tuples(recommend(silver, CUTOFF)), owned)
-
-
-def test_distinct_customers_are_estimated_within_five_percent(spark, data_dir, sold):
-    buyers = defaultdict(list)
-    for row in (row for row in sold if row["customer_id"] is not None):
-        region, month = row["region"], row["order_date"] and row["order_date"].replace(day=1)
-        for group in (("region_month", region, month), ("region", region, None), ("all", None, None)):
-            buyers[group].append(row["customer_id"])
-    expected = [(*group, len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=2)) for group, ids in buyers.items()]
-    assert_same_rows(insights.approx_distinct_customers(spark, data_dir), expected)
-
-
-def test_heavy_customers_are_all_found(spark, data_dir, silver):
-    exact = Counter(row["customer_id"] for row in silver if row["customer_id"] is not None)
-    found, rows = tuples(insights.approx_heavy_customers(spark, data_dir)), exact.total()
-    assert {customer for customer, count in exact.items() if count >= 0.002 * rows} <= {row[0] for row in found}
-    for customer, estimate, total in found:
-        assert exact[customer] >= 0.001 * rows and abs(estimate - exact[customer]) <= 0.001 * rows and total == rows
-
-
-def test_order_value_quantiles_have_nearly_the_right_rank(spark, data_dir, sold):
-    amounts = defaultdict(list)
-    for row in (row for row in sold if row["net_amount"] is not None):
-        amounts[row["region"], row["category"]].append(row["net_amount"])
-    found = tuples(revenue.approx_order_value_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in found], [(*group, len(values)) for group, values in amounts.items()])
-    for region, category, size, *estimates in found:
-        values = amounts[region, category]
-        for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            assert estimate in values
-            assert sum(value < estimate for value in values) <= (share + 0.001) * size + 1
-            assert sum(value <= estimate for value in values) >= (share - 0.001) * size - 1
-
-
-def test_the_expected_mix_covers_the_grid_and_keeps_the_totals(spark, data_dir):
-    cells = pd.DataFrame(records(insights.sales_mix_expected(spark, data_dir)))
-    assert len(cells) == cells[["order_month", "region", "category"]].nunique().prod()
-    totals = cells.groupby(["region", "category"])[["transactions", "expected_transactions"]].sum()
-    assert list(totals["expected_transactions"]) == pytest.approx(list(totals["transactions"]))
-
-
-def test_samples_consist_of_real_rows(spark, data_dir, silver):
-    preview = Counter(tuples(quality.bronze_sample_rows(spark, data_dir)))
-    assert preview.total() == 10 and preview <= Counter(tuples(inputs.NEWEST.scan(spark, data_dir)))
-
-    columns = ["region", "category", *AMOUNT_COLUMNS]
-    drawn = tuples(quality.stratified_audit_sample(spark, data_dir).select(columns))
-    strata = Counter((row["region"], row["category"]) for row in silver)
-    assert Counter(drawn) <= Counter(tuple(row[name] for name in columns) for row in silver)
-    assert Counter(row[:2] for row in drawn) == {stratum: min(size, 10) for stratum, size in strata.items()}

@@ -7,7 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
-from itertools import accumulate, combinations, product
+from itertools import accumulate, combinations, pairwise, product
 from random import Random
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from oreline.operators.clustering import k_means, nearest
 from oreline.operators.cooccurrence import frequent_pairs
 from oreline.operators.duplicates import greatest_per_key, multiset_changes
+from oreline.operators.gaps import missing_ranges
 from oreline.operators.proportional_fit import full_grid, proportional_fit
 from oreline.operators.quantiles import estimated_quantiles, exact_quantiles
 from oreline.operators.ranking import rank_all, value_counts
@@ -99,6 +100,19 @@ def test_one_more_copy_of_a_row_is_a_change(spark):
     )
 
 
+def test_missing_ranges(spark, any_size):
+    random = Random(8)
+    numbers = {
+        "dense": [number for number in range(-70, 700) if random.random() < 0.97],
+        "edges": [0, 62, 63, 64, 127, 129, 191, 192, *range(256, 384), 10**17],
+        None: [5, 5, 7],
+        "single": [1],
+    }
+    rows = local_rows(spark, [(key, n) for key in numbers for n in [*numbers[key], None]], "key string, n bigint")
+    expected = [(key, a + 1, b - 1) for key in numbers for a, b in pairwise(numbers[key]) if b - a > 1]
+    assert_same_rows(missing_ranges(rows, ["key"], "n"), expected)
+
+
 def test_rows_are_repeated_across_runs(spark):
     rows = local_rows(spark, [(0,), (-1,), (None,), (3,), (7,)], "times int")
     expected = [(times, copy) for times in (3, 7) for copy in range(1, times + 1)]
