@@ -13,7 +13,7 @@ from oreline.sales.layers import to_silver
 from oreline.sales.rules import COMPLETED, has_status, key_rules
 from oreline.sales.tables import RAW_COLUMNS
 from oreline.scratch import materialize
-from oreline.sources.csv_folder import header_names, match_fields, records_of_texts
+from oreline.sources.csv_folder import header_names, match_fields, records_of_texts, spread_records
 from oreline.sources.lineage import RESCUED, SOURCE_FILE
 
 
@@ -71,7 +71,7 @@ def resent_files(files: DataFrame) -> DataFrame:
 
 def file_lineage(files: DataFrame) -> DataFrame:
     """Per file, also one without records: the silver rows, defects and completed revenue that it brought."""
-    bronze = match_fields(records_of_texts(files, RAW_COLUMNS), RAW_COLUMNS)
+    bronze = match_fields(spread_records(files, RAW_COLUMNS), RAW_COLUMNS)
     silver = to_silver(bronze.withColumn("rescued", F.col(RESCUED).isNotNull()))
     brought = silver.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(
         F.count("*").alias("row_count"),

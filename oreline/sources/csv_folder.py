@@ -61,6 +61,13 @@ def records_of_texts(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return headed.select("file_path", "header", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
 
 
+def spread_records(texts: DataFrame, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Like ``records_of_texts``, with the records of files beyond ``whole_file_bytes`` shared among tasks."""
+    is_small = F.octet_length("csv_text") <= whole_file_bytes
+    shared = records_of_texts(texts.where(~is_small), columns).hint("rebalance")
+    return records_of_texts(texts.where(is_small), columns).unionByName(shared)
+
+
 def located_lines(scan: DataFrame) -> DataFrame:
     """The non-blank lines of a batch or streaming text scan, each with its file and the split that held it."""
     lines = scan.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))

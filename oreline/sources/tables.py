@@ -114,13 +114,17 @@ class Table:
         return receipts[-1][1]["run_id"] if receipts else None
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the newest publication from which the table reads nothing any more."""
+        """The folders whose contents have all been replaced, so that the table reads nothing from them.
+
+        A folder without a receipt may have gone live just before a stop. It counts only after a full replacement.
+        """
         receipts = self._live_receipts()
         if not receipts:
             return []
-        owners = {value: folder for folder, receipt in receipts[1:] for value in receipt["partitions"]}
-        in_use = {receipts[0][0], *owners.values()}
-        return [folder for folder in self._folders() if folder < receipts[-1][0] and folder not in in_use]
+        (base, _), *later = receipts
+        owners = {value: folder for folder, receipt in later for value in receipt["partitions"]}
+        overwritten = {folder for folder, _ in later} - set(owners.values())
+        return [folder for folder in self._folders() if folder < base or folder in overwritten]
 
     def _folders(self) -> list[str]:
         return [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder)]

@@ -11,17 +11,18 @@ from random import Random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from oreline.errors import JobError
 from oreline.sales.tables import RAW_COLUMNS
 from oreline.session import configured, local_rows
 from oreline.sources.archive import archived_path, restore_files
 from oreline.sources.csv_extract import read_extract, write_extract
-from oreline.sources.csv_folder import read_folder, whole_files
+from oreline.sources.csv_folder import read_folder, spread_records, whole_files
 from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE, UNKNOWN_FIELDS
 from tests import awkward
 from tests.compare import assert_same_rows, records, tuples
-from tests.samples import write_file
+from tests.samples import AS_IF_LARGE, write_file
 
 AWKWARD_TEXT = st.none() | st.text(' \t",\\#\'\r\n\x00\ufeff\u2028aé\U0001f600', max_size=5)
 
@@ -88,6 +89,14 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, whole_
         assert_same_rows(rows, [row for text in texts for row in read_with_python(text)])
 
 
+def test_the_records_of_a_large_text_are_shared_among_tasks(spark):
+    texts = local_rows(spark, [("small", "a\n1\n2"), ("large", "a" + "\n1" * 900)], "file_path string, csv_text string")
+    with configured(spark, AS_IF_LARGE):
+        shares = spread_records(texts, ["a"], 100).withColumn("task", F.spark_partition_id())
+        sizes = tuples(shares.groupBy("file_path", "task").count().drop("task"))
+    assert_same_rows(sizes, [("small", 2)] + [("large", 300)] * 3)
+
+
 def test_fields_under_unknown_names_are_kept(spark, tmp_path):
     write_file(tmp_path / "wide.csv", "Note,a,A\nhello,1,2\n")
     write_file(tmp_path / "plain.csv", "a\n3\n")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oreline.session import configured, local_rows
+from oreline.sources import files
 from oreline.sources.keyed import MAX_REVISIONS_SETTING, KeyedTable, restore_views
 from oreline.sources.layout import Field, TableSpec, by_month
 from oreline.sources.tables import NotPublished, describe
@@ -108,6 +109,15 @@ def test_superseded_folders_are_those_that_nothing_reads(spark, schema):
     assert contents == [[("superseded",)]] * 2
 
 
+def test_a_folder_that_went_live_just_before_a_stop_is_not_superseded(spark, schema, monkeypatch):
+    table = schema.table(MONTHLY_NOTES).create_if_missing()
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "write_text", lambda *_: None)
+        table.replace_partitions(notes(spark, (JANUARY, "without receipt")), ["2024-01"])
+    table.replace_partitions(notes(spark, (MARCH, "later")), ["2024-03"])
+    assert table.read().count() == 2 and table.superseded_folders() == []
+
+
 def test_a_keyed_table_follows_its_changes_through_compactions(spark, schema):
     random, names = Random(5), ["a", "b", "c", "", None]
     table, expected = KeyedTable(schema, SCORES), [(name, 0) for name in names * 2]
