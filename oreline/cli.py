@@ -16,6 +16,8 @@ from oreline.plans.dashboard import refresh_buyer_sketches, refresh_dashboard
 from oreline.plans.environments import run_environments
 from oreline.plans.medallion import STAGES, BadRows, Landing, MedallionJob
 from oreline.plans.order_history import STATUS_HISTORY, StatusHistory
+from oreline.plans.run_log import run_and_log
+from oreline.plans.star_schema import refresh_star
 from oreline.report_menu import INSPECTIONS, LANDING_REPORTS, REPORTS, Sources
 from oreline.sales.layers import to_silver
 from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
@@ -87,10 +89,12 @@ def _run(spark: SparkSession, options: Namespace) -> None:
             print(f"{stage}: {name}")
             REPORTS[name](Sources(job)).show(options.show, truncate=False)
 
-    job.run(options.stages, options.run_id, inspect if options.inspect else None)
+    run_and_log(job, options.stages, options.run_id, inspect if options.inspect else None)
     if options.dashboard:
         refresh_dashboard(job)
         refresh_buyer_sketches(job.schema, job.silver.read())
+    if options.star:
+        refresh_star(job.schema, job.silver.read())
 
 
 def _run_all(spark: SparkSession, options: Namespace) -> None:
@@ -186,6 +190,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
     run.add_argument("--inspect", action="store_true", help="print counts, samples and profiles at each stage")
     run.add_argument("--dashboard", action="store_true", help="refresh the dashboard's tables afterwards")
+    run.add_argument("--star", action="store_true", help="refresh the fact and dimension tables afterwards")
     run_all = command("run-all", _run_all, "run the daily job in several environments at once")
     run_all.add_argument("settings_files", nargs="+", help="one JSON settings file per environment")
     report = command("report", _report, "read a report, or learn a model and give its results", result)

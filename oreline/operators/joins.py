@@ -21,9 +21,9 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 
 def sized(rows: DataFrame) -> DataFrame:
-    """Mark materialized ``rows`` for a broadcast if they measure at most ``spark.oreline.broadcastBytes``.
+    """Mark stored or materialized ``rows`` for a broadcast if they measure at most ``spark.oreline.broadcastBytes``.
 
-    Larger rows are marked for a sort-merge join. Being materialized, they enter it straight from a shuffle,
+    Larger rows are marked for a sort-merge join. Needing no computation, they enter it straight from a shuffle,
     which is the shape that adaptive execution needs to split a hot key of the other side among tasks.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_BYTES)))

@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from oreline.functions.money import total
 from oreline.operators.checks import CheckFailed
 from oreline.plans.medallion import MedallionJob
+from oreline.plans.run_log import run_and_log
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def run_environments(jobs: Mapping[str, MedallionJob], concurrent_runs: int = CO
 
 def _run(name: str, job: MedallionJob) -> Outcome:
     try:
-        verdict = job.run()
+        verdict = run_and_log(job)
     except CheckFailed as failure:
         log.error("Environment %s failed. %s", name, failure)
         verdict = failure.verdict

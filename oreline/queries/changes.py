@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oreline.plans.backfill import backfill_gold
 from oreline.plans.current_sales import CurrentSales
 from oreline.plans.order_history import StatusHistory
+from oreline.plans.star_schema import FACT_SALES, refresh_dimensions, refresh_star
 from oreline.queries import inputs
 from oreline.queries.inputs import (
     DELIVERIES,
@@ -16,6 +17,7 @@ from oreline.queries.inputs import (
     GOLD_SQL,
     PREVIOUS,
     PREVIOUS_GOLD_SQL,
+    PREVIOUS_SILVER_SQL,
     RECORDS_SQL,
     SILVER_SQL,
 )
@@ -200,3 +202,40 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def delivery_load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every six-hour slot, with the loads that are missing or of unusual size."""
+    return delivery_reports.load_calendar(inputs.records(spark, data_dir))
+
+
+DELIVERY_LOAD_CALENDAR_SQL = """
+WITH loaded AS (SELECT time_bucket(INTERVAL 6 HOURS, _ingested_at) AS slot_start, record_id FROM sales_deliveries)
+SELECT slot_start, count(DISTINCT record_id) AS record_count,
+       median(record_count) OVER (
+           PARTITION BY hour(slot_start) ORDER BY slot_start ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+       ) AS usual_records,
+       CASE WHEN record_count = 0 THEN 'missing' WHEN record_count < usual_records / 2 THEN 'thin'
+            WHEN record_count > usual_records * 2 THEN 'swollen' END AS finding
+FROM (SELECT unnest(generate_series(min(slot_start), max(slot_start), INTERVAL 6 HOURS)) AS slot_start FROM loaded)
+LEFT JOIN loaded USING (slot_start) GROUP BY slot_start
+"""
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the customers and products of the previous extract, refresh from the newest, and return its facts."""
+    schema = Sandbox.open(spark).schema
+    refresh_dimensions(schema, inputs.silver(spark, data_dir, PREVIOUS))
+    return refresh_star(schema, inputs.silver(spark, data_dir)).read()
+
+
+KEYS_OF_SQL = """
+SELECT {identifier}, row_number() OVER (ORDER BY min(load_no), {identifier}) AS {key}
+FROM loads WHERE {identifier} IS NOT NULL GROUP BY {identifier}
+"""
+SALES_STAR_SCHEMA_SQL = f"""
+WITH loads AS (SELECT 1 AS load_no, * FROM ({PREVIOUS_SILVER_SQL}) UNION ALL SELECT 2, * FROM ({SILVER_SQL}))
+SELECT {", ".join(FACT_SALES.columns)} FROM (FROM loads WHERE load_no = 2)
+LEFT JOIN ({KEYS_OF_SQL.format(identifier="customer_id", key="customer_key")}) USING (customer_id)
+LEFT JOIN ({KEYS_OF_SQL.format(identifier="product_name", key="product_key")}) USING (product_name)
+"""

@@ -12,6 +12,7 @@ from oreline.operators.checks import CheckFailed
 from oreline.operators.profiling import stack_labelled
 from oreline.plans.environments import run_environments
 from oreline.plans.medallion import Landing, MedallionJob
+from oreline.plans.run_log import run_and_log
 from oreline.queries.inputs import GOLD_OF_SQL, JOB_ENVIRONMENTS, LANDING_FILES, NEWEST, PREVIOUS, SILVER_OF_SQL
 from oreline.queries.landing import FOLDER_SILVER_SQL
 from oreline.queries.layers import CHECKS_OF_SQL, LANDED_OF_SQL
@@ -35,9 +36,9 @@ OLD_GOLD_SQL = GOLD_OF_SQL.format(silver=OLD_SILVER_SQL)
 
 def _run_and_report(job: MedallionJob, run_id: str | None = None) -> None:
     try:
-        job.run(run_id=run_id)
+        run_and_log(job, run_id=run_id)
     except CheckFailed as failure:
-        log.warning("The run failed, and its tables stay published. %s", failure)
+        log.error("The run failed, and its tables stay published. %s", failure)
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

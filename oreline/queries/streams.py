@@ -30,7 +30,7 @@ def _replayed(
     sandbox = Sandbox.open(spark)
     sandbox.deal_batches(source.spread(spark, data_dir), batches)
     job = stream(watch(spark).schema(source.schema).parquet(sandbox.inbox()), sandbox.schema)
-    return sandbox.replay(job, state_partitions=source.task_count(spark, data_dir))
+    return sandbox.replay(job, state_partitions=source.state_partitions(spark, data_dir))
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -16,6 +16,7 @@ from oreline.operators.duplicates import multiset_changes
 from oreline.operators.profiling import row_counts, rule_profile, text_profile
 from oreline.plans.dashboard import BUYER_SKETCHES
 from oreline.plans.medallion import MedallionJob
+from oreline.plans.run_log import run_history
 from oreline.plans.validation import reconcile_revenue
 from oreline.reports import (
     customers,
@@ -103,6 +104,7 @@ LANDING_REPORTS: dict[str, Callable[[Sources], DataFrame]] = {
 
 REPORTS: dict[str, Callable[[Sources], DataFrame]] = LANDING_REPORTS | {
     "checks": lambda s: s.job.checks(),
+    "run-history": lambda s: run_history(s.job.schema),
     "data-dictionary": lambda s: inventory.data_dictionary(s.job.layers),
     "row-counts": _row_counts,
     "reconciliation": lambda s: reconcile_revenue(s.silver, s.gold),
@@ -154,6 +156,7 @@ REPORTS: dict[str, Callable[[Sources], DataFrame]] = LANDING_REPORTS | {
     "field-corrections": lambda s: delivery_reports.field_corrections(s.records),
     "pending-backlog": lambda s: delivery_reports.pending_backlog(s.records),
     "late-arrivals": lambda s: delivery_reports.late_arrivals(s.records),
+    "load-calendar": lambda s: delivery_reports.load_calendar(s.records),
     "restatement": _restatement,
     "forecast": lambda s: revenue_forecast(s.gold, s.cutoff),
     "return-risk": lambda s: return_risk(s.silver, s.cutoff),

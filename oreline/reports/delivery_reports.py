@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oreline.functions.calendar import MICROS_PER_HOUR, month_start, utc_date
+from oreline.functions.calendar import MICROS_PER_HOUR, month_start, period_number, utc_date
 from oreline.functions.money import or_zero, total
 from oreline.operators.joins import sized
 from oreline.sales.deliveries import RECORD_ORDER, once_each, with_order, with_previous_record
@@ -93,6 +93,25 @@ def late_arrivals(records: DataFrame) -> DataFrame:
     )
 
 
+def load_calendar(records: DataFrame, hours: int = 6, lookback_days: int = 7) -> DataFrame:
+    """Every slot of ``hours`` from the first load to the last, with its records, and a finding if they are unusual.
+
+    ``usual_records`` is the median of the same slot on the days before. A slot is ``missing`` if nothing came,
+    ``thin`` with under half of the usual, and ``swollen`` with over twice as much.
+    """
+    slot, count, usual = F.col("slot"), F.col("record_count"), F.col("usual_records")
+    loads = materialize(once_each(records).groupBy(period_number(INGESTED_AT, hours).alias("slot")).count())
+    first, end = loads.agg(F.min(slot), F.max(slot) + 1).collect()[0]
+    slots = records.sparkSession.range(first or 0, end or 0).toDF("slot").join(loads, "slot", "left")
+    days_before = Window.partitionBy(F.pmod(slot * hours, F.lit(24))).orderBy(slot).rowsBetween(-lookback_days, -1)
+    finding = F.when(count == 0, "missing").when(2 * count < usual, "thin").when(count > 2 * usual, "swollen")
+    return (
+        slots.withColumn("record_count", F.coalesce("count", F.lit(0)))
+        .withColumn("usual_records", F.percentile(count, 0.5).over(days_before))
+        .select(F.timestamp_seconds(slot * hours * 3600).alias("slot_start"), count, usual, finding.alias("finding"))
+    )
+
+
 def revenue_restatement(silver: DataFrame, records: DataFrame, cutoff: datetime) -> DataFrame:
     """Completed revenue per month and region as known before ``cutoff``, beside what all ``records`` make of it.
 

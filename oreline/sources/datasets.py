@@ -12,6 +12,7 @@ from oreline.sources import files
 # Stored bytes that are worth a task of their own, and the most that one task should get.
 MIN_TASK_BYTES = 256 << 10
 MAX_TASK_BYTES = 1 << 30
+MIN_STATE_PARTITIONS = 4
 
 # Spark starts about one scan task per this many bytes, until every core has one.
 SPLIT_BYTES = 4 << 20
@@ -40,9 +41,9 @@ class Dataset:
             return rows
         return rows.repartition(tasks, F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN))
 
-    def task_count(self, spark: SparkSession, data_dir: str) -> int:
-        """The number of tasks, or of partitions of streaming state, that suits the size of the data set."""
-        return _task_count(spark, files.total_bytes(spark, self._path(data_dir)))
+    def state_partitions(self, spark: SparkSession, data_dir: str) -> int:
+        """The number of partitions that suits the state of a stream over the data set."""
+        return max(_task_count(spark, files.total_bytes(spark, self._path(data_dir))), MIN_STATE_PARTITIONS)
 
     def _path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"

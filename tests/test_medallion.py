@@ -12,6 +12,8 @@ from oreline.operators.checks import CheckFailed
 from oreline.plans.backfill import backfill_gold
 from oreline.plans.gates import UnreadableValues
 from oreline.plans.medallion import STAGES, BadRows
+from oreline.plans.run_log import run_and_log, run_history
+from oreline.plans.star_schema import DIMENSIONS, refresh_star
 from oreline.queries.layers import layer_data_dictionary
 from oreline.sales.layers import to_gold
 from oreline.sales.tables import BRONZE, GOLD, SILVER
@@ -50,6 +52,27 @@ def test_a_failed_check_leaves_the_tables_published(land):
     assert tuples(job.gold.read().select("order_date", "total_net_revenue")) == [(None, 18)]
 
 
+def test_the_run_log_keeps_passed_and_failed_runs(land, schema):
+    run_and_log(land(sale(), sale(), sale()), run_id="whole")
+    with pytest.raises(CheckFailed):
+        run_and_log(land(sale(order_status=None)), run_id="cut off")
+    history = run_history(schema).where("check_no IN (1, 4)").select("run_id", "observed", "passed", "change")
+    assert tuples(history) == [
+        ("cut off", 1, True, -2),
+        ("cut off", 0, False, -1),
+        ("whole", 3, True, None),
+        ("whole", 1, True, None),
+    ]
+
+
+def test_members_of_a_dimension_keep_their_keys(spark, schema):
+    for customers in (["m", "x"], ["x", "a", "x", None]):
+        facts = refresh_star(schema, silver_frame(spark, [sale(customer_id=name) for name in customers]))
+    members = schema.table(DIMENSIONS["customer_id"]).read().select("customer_key", "customer_id", "order_rows")
+    assert_same_rows(members, [(1, "m", 0), (2, "x", 2), (3, "a", 1)])
+    assert_same_rows(facts.read().select("customer_key", "product_key"), [(2, 1), (3, 1), (2, 1), (None, 1)])
+
+
 def test_an_error_stops_the_later_stages(sandbox):
     job = sandbox.job()
     with pytest.raises(JobError, match="No extract"):
