@@ -52,8 +52,10 @@ def train(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: rows.withColumn("return_probability", F.lit(rate))
 
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    # The penalty is weighed against the information in the data, which is about the count of the rarer outcome.
+    penalty = FEATURE_PRIOR / min(seen.values())
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=FEATURE_PRIOR / seen[1.0], tol=1e-3, linkPredictionCol="log_odds"
+        family="binomial", weightCol="count", regParam=penalty, tol=1e-3, linkPredictionCol="log_odds"
     )
     count = F.col("count")
     return_rate = F.sum(count * F.col("label")) / F.sum(count)

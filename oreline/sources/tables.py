@@ -187,8 +187,7 @@ class Table:
         """Point the table at ``folder``, declaring it anew only if its columns or comments have changed."""
         fields = self.spec.fields + ((self.spec.partitioning.field,) if self._partition else ())
         if self.spark.catalog.tableExists(self.name):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table; replacing it would delete its files")
+            self._require_external()
             if describe(self.spark, self.name) == (self.spec.comment, fields):
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted_text(folder)}")
                 return
@@ -219,8 +218,13 @@ class Table:
         if added := written - known:
             self.spark.sql(f"ALTER TABLE {self.name} ADD " + " ".join(f"{partition(v)} {location(v)}" for v in added))
         if emptied := [value for value in replaced if value in known and value not in written]:
+            self._require_external()
             self.spark.sql(f"ALTER TABLE {self.name} DROP " + ", ".join(map(partition, emptied)))
 
+    def _require_external(self) -> None:
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise JobError(f"{self.name} is not an external table; replacing its contents would delete files")
+
 
 def describe(spark: SparkSession, name: str) -> tuple[str | None, tuple[Field, ...]]:
     """A table's comment and its columns, as the catalog has them."""

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from oreline.errors import JobError
 from oreline.session import configured, local_rows
 from oreline.sources import files
 from oreline.sources.keyed import MAX_REVISIONS_SETTING, KeyedTable, restore_views
@@ -72,10 +73,14 @@ def test_a_changed_declaration_reaches_the_catalog(spark, schema):
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, schema):
-    table = schema.table(NOTES)
-    notes(spark, (JANUARY, "theirs")).write.saveAsTable(table.name)
-    with pytest.raises(ValueError, match="not an external table"):
+    table = schema.table(MONTHLY_NOTES)
+    notes(spark, (JANUARY, "theirs")).withColumn("month", F.lit("2024-01")).write.saveAsTable(
+        table.name, partitionBy="month"
+    )
+    with pytest.raises(JobError, match="not an external table"):
         table.replace(notes(spark))
+    with pytest.raises(JobError, match="not an external table"):
+        table.replace_partitions(notes(spark), ["2024-01"])
     assert tuples(table.read()) == [(JANUARY, "theirs")]
 
 
