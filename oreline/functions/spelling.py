@@ -42,6 +42,5 @@ def iso_date(text: Column) -> Column:
 def documented_label(text: Column, labels: Sequence[str]) -> Column:
     """The one of ``labels`` from which the text differs only in case, outer white space and at most one letter."""
     folded = F.lower(F.btrim(text, F.lit(" \t\N{NO-BREAK SPACE}")))
-    close = (F.when(F.levenshtein(folded, F.lit(label.lower()), 1) >= 0, label) for label in labels)
-    candidates = F.concat_ws("|", *close)
-    return F.when(~text.isin(*labels) & candidates.isin(*labels), candidates)
+    close = F.filter(F.lit(list(labels)), lambda label: F.levenshtein(folded, F.lower(label), 1) >= 0)
+    return F.when(text.isNotNull() & ~text.isin(*labels) & (F.size(close) == 1), F.get(close, 0))

@@ -13,19 +13,24 @@ from oreline.operators.sequences import Sequences
 def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Per key, each run from ``first_missing`` to ``last_missing`` between two numbers that occur.
 
-    Numbers are packed into bit sets of 64 before the shuffle, and only their unbroken runs are put in order.
+    Numbers are packed into bit sets of 64 before the shuffle, and only those sets are put in order.
     """
-    offset, bits = F.pmod(number, F.lit(64)).cast("int"), F.col("bits")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-    words = rows.groupBy(*keys, (F.col(number) - offset).alias("base")).agg(F.bit_or(own_bit).alias("bits"))
-
-    def without_neighbour(neighbours: Column) -> Column:
-        edges = bits.bitwiseAND(F.bitwise_not(neighbours))
-        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(edges, bit) == 1)
-
-    starts, ends = without_neighbour(F.shiftleft(bits, 1)), without_neighbour(F.shiftrightunsigned(bits, 1))
-    runs = words.select(*keys, "base", F.inline(F.arrays_zip(starts, ends)).alias("start", "end"))
-    first, before = F.col("base") + F.col("start"), F.col("before")
-    walked = Sequences.of(runs, keys, ["base", "start"]).with_previous("before", F.col("base") + F.col("end")).rows
-    gaps = walked.where(first > before + 1)
-    return gaps.select(*keys, (before + 1).alias("first_missing"), (first - 1).alias("last_missing"))
+    base, bits, bit = F.col("base"), F.col("bits"), F.col("bit")
+    offset = F.pmod(number, F.lit(64)).cast("int")
+    words = rows.groupBy(*keys, (F.col(number) - offset).alias("base")).agg(
+        F.bit_or(_shifted(1, offset)).alias("bits"), F.max(number).alias("highest")
+    )
+    walked = Sequences.of(words, keys, ["base"]).with_previous("before_word", F.col("highest")).rows
+
+    opens_a_run = F.getbit(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))), bit) == 1
+    lower_bits = bits.bitwiseAND(F.bitwise_not(_shifted(-1, bit)))
+    after_previous = F.when(lower_bits == 0, F.col("before_word") + 1).otherwise(base + F.length(F.bin(lower_bits)))
+    return (
+        walked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(opens_a_run & (after_previous < base + bit))
+        .select(*keys, after_previous.alias("first_missing"), (base + bit - 1).alias("last_missing"))
+    )
+
+
+def _shifted(word: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(word).cast("bigint"), places)

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from oreline.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side, rows_with_keys
+from oreline.plans.gates import screen
 from oreline.queries import inputs
 from oreline.queries.layers import job_with_bronze
 from oreline.reports.sales_reports import top_products
 from oreline.sales.layers import to_gold, to_silver
+from oreline.sales.repairs import repaired
 from oreline.session import configured
 from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
@@ -27,9 +29,9 @@ SMALL_SKEW = AS_IF_LARGE | {
 
 @pytest.fixture
 def plan(capsys):
-    def explained(rows):
+    def explained(rows, mode="simple"):
         with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-            rows.explain()
+            rows.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -51,6 +53,13 @@ def test_silver_needs_no_shuffle_and_no_python(job, plan):
     assert not re.search("Exchange|Python|Arrow", plan(to_silver(job.bronze.read())))
 
 
+def test_the_generated_code_of_every_way_to_silver_is_small_enough_to_be_compiled(job, plan):
+    # The JVM leaves methods of more than 8,000 bytes to its interpreter, which is many times slower.
+    for bronze in (job.bronze.read(), repaired(job.bronze.read())):
+        for rows in (to_silver(bronze), *screen(bronze)):
+            assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen")))) < 8000
+
+
 def test_gold_reads_only_what_it_needs_and_shuffles_partial_sums(job, plan):
     text = plan(to_gold(job.silver.read()))
     columns = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", text)[1])
