@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,7 +23,7 @@ from oreline.scratch import materialize
 from oreline.session import local_rows
 from oreline.settings import Environment, SettingsError, resolve_environment
 from oreline.sources import files
-from oreline.sources.archive import restore_files, restored_folder
+from oreline.sources.archive import restore_files
 
 log = logging.getLogger(__name__)
 
@@ -110,26 +111,33 @@ OUTCOME_SCHEMA = (
 def medallion_per_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job in every environment, each with its own settings, landing folder, tables and verdict."""
     sandbox = Sandbox.open(spark)
-    volumes = f"{sandbox.folder}/volumes"
-    restore_files(LANDING_FILES.scan(spark, data_dir), volumes)
     # One row per environment: configuration, which does not grow with the sales.
     deployments = JOB_ENVIRONMENTS.scan(spark, data_dir).collect()
     settings = {row.env_name: _settings(sandbox, number, row) for number, row in enumerate(deployments)}
+    environments = {name: env for name, env in settings.items() if env is not None}
+    volumes = _restore_volumes(sandbox, data_dir, sorted({env.volume_path for env in environments.values()}))
     jobs = {
-        name: MedallionJob(
-            sandbox.warehouse.schema(env), restored_folder(spark, volumes, env.volume_path), Landing.FOLDER
-        )
-        for name, env in settings.items()
-        if env is not None
+        name: MedallionJob(sandbox.warehouse.schema(env), volumes[env.volume_path], Landing.FOLDER)
+        for name, env in environments.items()
     }
     rows = [(name, *[None] * 8) for name in settings.keys() - jobs.keys()]
     for name, outcome in run_environments(jobs).items():
-        env = settings[name]
         stored = (outcome.bronze_rows, outcome.silver_rows, outcome.gold_rows, outcome.net_revenue)
-        rows.append((name, env.catalog, env.schema, env.volume_path, *stored, outcome.failed_check))
+        rows.append((name, *astuple(environments[name]), *stored, outcome.failed_check))
     return local_rows(spark, sorted(rows), OUTCOME_SCHEMA)
 
 
+def _restore_volumes(sandbox: Sandbox, data_dir: str, volume_paths: list[str]) -> dict[str, str]:
+    """Give each volume path a folder in the sandbox that holds the archived files under it."""
+    if not volume_paths:
+        return {}
+    root = f"{sandbox.folder}/volumes"
+    holders = F.array(*(F.when(F.col("file_path").startswith(f"{path}/"), n) for n, path in enumerate(volume_paths)))
+    archive = LANDING_FILES.scan(sandbox.spark, data_dir).withColumn("volume", F.explode(F.array_compact(holders)))
+    restore_files(archive, root, "volume")
+    return {path: f"{root}/volume={number}" for number, path in enumerate(volume_paths)}
+
+
 def _settings(sandbox: Sandbox, number: int, deployment: Row) -> Environment | None:
     settings_file = f"{sandbox.folder}/settings/{number}.json"
     files.write_text(sandbox.spark, settings_file, deployment.config_json)

@@ -40,6 +40,11 @@ class Sandbox:
         """The schema of the sandbox's own environment."""
         return self.job().schema
 
+    @property
+    def staging(self) -> str:
+        """Where batches wait to be delivered, each in a folder ``batch=<number>``."""
+        return f"{self.folder}/staged"
+
     def job(self, volume: str = "landing", **options: object) -> MedallionJob:
         """The daily job of the sandbox's own environment, reading from the named subfolder."""
         parameters = {"catalog": "main", "schema": "sales", "volume_path": f"{self.folder}/{volume}"}
@@ -55,16 +60,16 @@ class Sandbox:
     def deal_batches(self, rows: DataFrame, batches: int) -> list[str]:
         """Deal all rows of a Parquet scan out in turn into folders, so that every later batch brings late rows."""
         dealt = rows.withColumn("batch", F.pmod("_metadata.row_index", F.lit(batches)))
-        dealt.write.partitionBy("batch").parquet(f"{self.folder}/staged")
+        dealt.write.partitionBy("batch").parquet(self.staging)
         return self.staged_batches()
 
     def staged_batches(self) -> list[str]:
-        """The folders ``staged/batch=<number>`` that have been written, in order."""
-        names = [name for name in files.list_names(self.spark, f"{self.folder}/staged") if name.startswith("batch=")]
-        return [f"{self.folder}/staged/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
+        """The folders of the batches that are waiting, in order."""
+        names = [name for name in files.list_names(self.spark, self.staging) if name.startswith("batch=")]
+        return [f"{self.staging}/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
 
     def inbox(self) -> str:
-        """An empty folder for a stream to watch."""
+        """The folder for a stream to watch."""
         files.make_folder(self.spark, f"{self.folder}/inbox")
         return f"{self.folder}/inbox"
 

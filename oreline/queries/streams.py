@@ -40,7 +40,7 @@ def stream_bronze_files(spark: SparkSession, data_dir: str, batches: int = BATCH
     shares = [number / batches for number in range(1, batches + 1)]
     (ends,) = archive.agg(F.percentile_approx(landed, shares)).collect()[0]
     batch = sum(((landed > end).cast("int") for end in ends or []), F.lit(0))
-    restore_files(archive, f"{sandbox.folder}/staged", F.format_string("batch=%d", batch))
+    restore_files(archive.withColumn("batch", batch), sandbox.staging, "batch")
     return archived_records(sandbox.replay(bronze_stream(watch(spark).text(sandbox.inbox()), sandbox.schema)))
 
 

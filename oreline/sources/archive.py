@@ -1,75 +1,63 @@
-"""Restoring files that are archived as table rows (path and text) into a folder.
+"""Restoring files that are archived as table rows (``file_path`` and ``csv_text``) into a folder.
 
-An archived path is data and may be any text. It is therefore escaped into names that stay inside the target
-folder, that every file system accepts and that Spark does not take for hidden, compressed or wildcard names.
-``/volumes/a b.csv`` becomes ``n.d/nvolumes.d/na~20b.csv.txt``.
+An archived path is data and may be any text. A restored file is therefore named by the hexadecimal form of its
+path, cut into pieces that every file system accepts. Such a name stays inside the target folder, and Spark does
+not take it for a hidden, compressed or wildcard name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oreline.session import local_rows
 from oreline.sources import files
 
-ROOT = "/restored/"
-FOLDER_BREAK = ".d/n"
-LONG_NAME_BREAK = ".c/n"
-SUFFIX = ".txt"
+PIECE_LENGTH = 200
+FILES_PER_FOLDER = 50_000
 
 
-def _escaped(path: Column) -> Column:
-    name = F.url_encode(path)
-    for text, stand_in in (("+", "%20"), ("*", "%2A"), ("%2F", "/"), ("%", "~")):
-        name = F.replace(name, F.lit(text), F.lit(stand_in))
-    name = F.regexp_replace(name, "([^/]{200})", "$1|")
-    name = F.replace(F.replace(name, F.lit("/"), F.lit(FOLDER_BREAK)), F.lit("|"), F.lit(LONG_NAME_BREAK))
-    return F.concat(F.lit(ROOT + "n"), name)
+def restore_files(archive: DataFrame, target: str, *subfolders: str) -> None:
+    """Write each row as a UTF-8 file under the new folder ``target``, in ``<column>=<value>`` for ``subfolders``.
 
-
-def restored_folder(spark: SparkSession, target: str, archived_folder: str) -> str:
-    """The folder under ``target`` that holds the files whose archived path starts with ``archived_folder/``."""
-    folder = local_rows(spark, [(archived_folder,)], "path string")
-    (escaped,) = folder.select(_escaped(F.col("path"))).collect()[0]
-    return f"{target}{escaped}.d"
+    Executors write the files, and a task that is retried or run twice does no harm.
+    """
+    name = F.hex("file_path")
+    count, longest = archive.agg(F.count("*"), F.max(F.length(name))).collect()[0]
+    levels = {"shard": F.pmod(F.xxhash64("file_path"), F.lit(count // FILES_PER_FOLDER + 1))}
+    for number in range((longest or 0) // PIECE_LENGTH + 1):
+        levels[f"piece{number}"] = F.concat(F.lit("x"), name.substr(number * PIECE_LENGTH + 1, PIECE_LENGTH))
+    placed = archive.withColumns(levels).select(*subfolders, *levels, "csv_text")
+    scheme, _, mounted_path = files.qualified(archive.sparkSession, target).partition(":")
+    if scheme == "file":
+        _write_to_mount(placed, mounted_path)
+    else:
+        placed.write.partitionBy(*subfolders, *levels).text(target)
 
 
 def archived_path(restored_path: Column | str) -> Column:
     """The path under which a restored file was archived."""
-    name = F.substring_index(restored_path, ROOT, -1)
-    name = name.substr(F.lit(2), F.length(name) - 1 - len(SUFFIX))
-    for stand_in, text in ((LONG_NAME_BREAK, ""), (FOLDER_BREAK, "/"), ("~", "%")):
-        name = F.replace(name, F.lit(stand_in), F.lit(text))
-    return F.url_decode(name)
+    pieces = F.regexp_extract_all(restored_path, F.lit(r"/piece\d++=x([0-9A-F]*+)"))
+    return F.unhex(F.array_join(pieces, "")).cast("string")
 
 
-def restore_files(archive: DataFrame, target: str, subfolder: Column | None = None) -> None:
-    """Write each row's ``csv_text`` as a UTF-8 file under ``target``, or under its ``subfolder`` of ``target``.
-
-    Executors write the files. Each appears under its final name only when complete, so a task that is retried
-    or run twice does no harm.
-    """
-    scheme, _, rest = files.qualified(archive.sparkSession, target).partition(":")
-    root = rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+def _write_to_mount(placed: DataFrame, root: str) -> None:
+    """On a mounted file system, tasks spare each file the folder of its own that Spark's writer would give it."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = pyarrow.fs.FileSystem.from_uri(root)
-        unfinished = f".attempt-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for name, text in zip(batch["name"].to_pylist(), batch["csv_text"], strict=True):
-                folder = base + name.rpartition("/")[0]
-                storage.create_dir(folder)
-                with storage.open_output_stream(f"{folder}/{unfinished}", compression=None) as stream:
-                    stream.write(text.as_buffer())
-                storage.move(f"{folder}/{unfinished}", base + name)
+                path = Path(root, name)
+                path.parent.mkdir(parents=True, exist_ok=True)
+                unfinished = path.with_name(f".attempt-{TaskContext.get().taskAttemptId()}")
+                unfinished.write_bytes(text.as_buffer())
+                unfinished.replace(path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    start = F.lit("") if subfolder is None else F.concat(F.lit("/"), subfolder)
-    named = archive.select(F.concat(start, _escaped(F.col("file_path")), F.lit(SUFFIX)).alias("name"), "csv_text")
+    levels = (F.concat_ws("=", F.lit(level), level) for level in placed.columns[:-1])
+    named = placed.select(F.concat_ws("/", *levels).alias("name"), "csv_text")
     named.mapInArrow(write, "files long").write.format("noop").mode("append").save()

@@ -30,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.hadoop.fs.viewfs.mounttable.remote.link./shared": tmp_path_factory.mktemp("remote").as_uri(),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },

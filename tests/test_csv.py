@@ -116,7 +116,7 @@ def test_a_missing_folder_has_no_records(spark, tmp_path):
 
 
 def test_restored_files_stay_in_their_folder_and_remember_their_path(spark, tmp_path):
-    paths = ["/a", "/a/b", "../../up", "", "_x/.y", "a b+c%20~*?[{:=\\", "/restored/n.d/n", "é" * 300, "x.gz"]
+    paths = ["/a", "/a/b", "../../up", "", "_x/.y", "a b+c%20~*?[{:=\\", "/piece0=x41", "é" * 300, "x.gz"]
     archive = [(path, f"text of {path}") for path in paths]
     restore_files(local_rows(spark, archive, "file_path string, csv_text string"), str(tmp_path / "a" / "b"))
     written = [path for path in tmp_path.rglob("*") if path.is_file()]
