@@ -16,6 +16,7 @@ from oreline.errors import JobError
 class Check:
     """A value worked out from the measures, the condition that it has to meet, and both in words."""
 
+    number: int
     subject: str
     observed: Column
     expectation: Column | str
@@ -66,10 +67,10 @@ def side_by_side(*measures: DataFrame) -> DataFrame:
 def evaluate(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Turn one row of measures into one row per check. A condition that is null counts as broken."""
     results, unbroken = [], F.lit(True)
-    for number, check in enumerate(checks, start=1):
+    for check in checks:
         passed = check.condition.eqNullSafe(True)
         message = F.concat(
-            F.when(passed, f"Check {number} passed").otherwise(f"Check {number} failed"),
+            F.when(passed, f"Check {check.number} passed").otherwise(f"Check {check.number} failed"),
             F.lit(f": {check.subject} = "),
             F.coalesce(check.observed.cast("string"), F.lit("unknown")),
             F.lit(", expected "),
@@ -77,7 +78,7 @@ def evaluate(measures: DataFrame, checks: Sequence[Check]) -> DataFrame:
         )
         results.append(
             F.struct(
-                F.lit(number).alias("check_no"),
+                F.lit(check.number).alias("check_no"),
                 check.observed.cast("decimal(38,2)").alias("observed"),
                 passed.alias("passed"),
                 (unbroken & ~passed).alias("stops_run"),

@@ -11,10 +11,10 @@ from threading import Lock
 
 from pyspark import inheritable_thread_target
 
-from oreline.functions.money import total
 from oreline.operators.checks import CheckFailed
 from oreline.plans.medallion import MedallionJob
 from oreline.plans.run_log import run_and_log
+from oreline.plans.validation import layer_totals
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,11 @@ def run_environments(jobs: Mapping[str, MedallionJob], concurrent_runs: int = CO
 
 
 def _run(name: str, job: MedallionJob) -> Outcome:
+    failed_check = None
     try:
-        verdict = run_and_log(job)
+        run_and_log(job)
     except CheckFailed as failure:
         log.error("Environment %s failed. %s", name, failure)
-        verdict = failure.verdict
-    bronze_rows, silver_rows, _, gold_rows, _ = (result.observed for result in verdict.results)
-    (net_revenue,) = job.gold.read().agg(total("total_net_revenue")).collect()[0]
-    failed_check = None if verdict.failure is None else verdict.failure.check_no
-    return Outcome(int(bronze_rows), int(silver_rows), int(gold_rows), net_revenue, failed_check)
+        failed_check = failure.verdict.failure.check_no
+    stored = layer_totals(job.bronze.read(), job.silver.read(), job.gold.read()).collect()[0]
+    return Outcome(*stored, failed_check)

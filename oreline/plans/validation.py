@@ -28,10 +28,10 @@ def layer_checks(
     return evaluate(
         measures,
         [
-            Check("bronze rows", F.col("bronze_rows"), "some", F.col("bronze_rows") > 0),
+            Check(1, "bronze rows", F.col("bronze_rows"), "some", F.col("bronze_rows") > 0),
             _rows_are_kept(quarantined=quarantine is not None),
-            Check("nulls in silver key columns", F.col("key_nulls"), "none", F.col("key_nulls") == 0),
-            Check("gold rows", F.col("gold_rows"), "some", F.col("gold_rows") > 0),
+            Check(3, "nulls in silver key columns", F.col("key_nulls"), "none", F.col("key_nulls") == 0),
+            Check(4, "gold rows", F.col("gold_rows"), "some", F.col("gold_rows") > 0),
             _revenue_agrees(),
         ],
     )
@@ -50,6 +50,11 @@ def revenue_check(silver: DataFrame, gold: DataFrame) -> DataFrame:
     return evaluate(side_by_side(_silver_measures(silver), _gold_measures(gold)), [_revenue_agrees()])
 
 
+def layer_totals(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """One row with the three row counts and gold's net revenue."""
+    return side_by_side(_counted(bronze, "bronze_rows"), _counted(silver, "silver_rows"), _gold_measures(gold))
+
+
 def layer_row_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """The number of rows in each layer."""
     return row_counts({"bronze": bronze, "silver": silver, "gold": gold}, "layer")
@@ -89,9 +94,9 @@ def _gold_measures(gold: DataFrame) -> DataFrame:
 def _rows_are_kept(quarantined: bool) -> Check:
     rows = F.col("silver_rows") + F.col("quarantined_rows") if quarantined else F.col("silver_rows")
     subject = "silver and quarantined rows" if quarantined else "silver rows"
-    return Check(subject, rows, F.format_string("%d, as in bronze", "bronze_rows"), rows == F.col("bronze_rows"))
+    return Check(2, subject, rows, F.format_string("%d, as in bronze", "bronze_rows"), rows == F.col("bronze_rows"))
 
 
 def _revenue_agrees() -> Check:
     gap = F.abs(F.col("silver_net") - F.col("gold_net"))
-    return Check("net revenue gap between silver and gold", gap, "none", gap == 0)
+    return Check(5, "net revenue gap between silver and gold", gap, "none", gap == 0)

@@ -135,7 +135,10 @@ def _restore_volumes(sandbox: Sandbox, data_dir: str, volume_paths: list[str]) -
     holders = F.array(*(F.when(F.col("file_path").startswith(f"{path}/"), n) for n, path in enumerate(volume_paths)))
     archive = LANDING_FILES.scan(sandbox.spark, data_dir).withColumn("volume", F.explode(F.array_compact(holders)))
     restore_files(archive, root, "volume")
-    return {path: f"{root}/volume={number}" for number, path in enumerate(volume_paths)}
+    folders = {path: f"{root}/volume={number}" for number, path in enumerate(volume_paths)}
+    for folder in folders.values():
+        files.make_folder(sandbox.spark, folder)
+    return folders
 
 
 def _settings(sandbox: Sandbox, number: int, deployment: Row) -> Environment | None:

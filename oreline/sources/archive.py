@@ -34,6 +34,7 @@ def restore_files(archive: DataFrame, target: str, *subfolders: str) -> None:
     placed = archive.withColumns(levels).select(*subfolders, *levels, "csv_text")
     scheme, _, mounted_path = files.qualified(archive.sparkSession, target).partition(":")
     if scheme == "file":
+        files.make_folder(archive.sparkSession, target)
         _write_to_mount(placed, mounted_path)
     else:
         placed.write.partitionBy(*subfolders, *levels).text(target)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oreline.errors import JobError
 from oreline.functions.csv_text import has_content, split_fields, split_lines
 from oreline.operators.joins import lookup_side
 from oreline.operators.repeat import repeat_rows
@@ -31,16 +32,16 @@ def read_folder(
 
     Files up to ``whole_file_bytes`` are read in one piece, many to a task, which takes one pass and no shuffle.
     Larger and compressed ones are read line by line, split among tasks where their format allows. A folder that
-    does not exist has no records.
+    does not exist is an error, so that a mistyped path cannot pass for an empty load.
     """
-    paths = [folder] if files.exists(spark, folder) else []
-    size = sum(files.total_bytes(spark, path) for path in paths)
-    tasks = max(size // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    if not files.exists(spark, folder):
+        raise JobError(f"There is no landing folder at {folder}")
+    tasks = max(files.total_bytes(spark, folder) // TASK_BYTES, spark.sparkContext.defaultParallelism)
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
-    small = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where(is_small)
+    small = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(is_small)
     texts = small.select("_metadata.file_path", F.col("content").cast("string").alias("csv_text"))
     records = records_of_texts(texts.coalesce(tasks), columns)
-    large = located_lines(spark.read.text(paths, recursiveFileLookup=True).where(~is_small))
+    large = located_lines(spark.read.text(folder, recursiveFileLookup=True).where(~is_small))
     if not large.isEmpty():
         records = records.unionByName(records_of_lines(large, columns))
     return match_fields(records, columns)

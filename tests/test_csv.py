@@ -111,8 +111,10 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert tuples(read_folder(spark, str(tmp_path), ["a", "b"]).select("a", "b")) == [("2", "1")]
 
 
-def test_a_missing_folder_has_no_records(spark, tmp_path):
-    assert read_folder(spark, str(tmp_path / "nothing"), ["a"]).isEmpty()
+def test_an_empty_folder_has_no_records_but_a_missing_one_is_an_error(spark, tmp_path):
+    assert read_folder(spark, str(tmp_path), ["a"]).isEmpty()
+    with pytest.raises(JobError, match="no landing folder"):
+        read_folder(spark, str(tmp_path / "mistyped"), ["a"])
 
 
 def test_restored_files_stay_in_their_folder_and_remember_their_path(spark, tmp_path):
