@@ -32,7 +32,8 @@ def frequent_pairs(
 ) -> DataFrame:
     """Pairs ``item_a`` < ``item_b`` found in at least ``min_baskets`` and ``min_share`` of all baskets, with lift.
 
-    Items too rare to be part of such a pair are removed first. Pairs are then listed only for baskets of at most
+    Items too rare to be part of such a pair are removed first. However many rows a basket has, that leaves it at
+    most the mean basket size divided by ``min_share``. Pairs are then listed only for baskets of at most
     ``narrow_basket`` items, which is linear in the input. Wider baskets are counted by matrix products instead.
     """
     contents = materialize(rows.select(*basket, item).distinct())
