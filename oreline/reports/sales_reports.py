@@ -1,4 +1,7 @@
-"""Revenue reports that need more detail than gold keeps, read from silver."""
+"""Revenue reports that need more detail than gold keeps, read from silver.
+
+Wide decimal sums are costly, so a report with many of them first groups the rows by what tells those sums apart.
+"""
 
 from __future__ import annotations
 
@@ -15,11 +18,16 @@ from oreline.sales.rules import CANCELLED, COMPLETED, DISCOUNT_RANGE, PAYMENT_ME
 
 def revenue_bridge(silver: DataFrame) -> DataFrame:
     """Per month, the steps from all ordered gross value down to the net revenue in gold."""
-    gross, net, is_completed = F.col("gross_amount"), F.col("net_amount"), has_status(COMPLETED)
-    return silver.groupBy(month_start("order_date").alias("order_month")).agg(
+    gross, net, is_completed = F.col("gross"), F.col("net"), F.col("is_completed")
+    kinds = silver.groupBy(
+        month_start("order_date").alias("order_month"),
+        has_status(COMPLETED).alias("is_completed"),
+        F.isnull("net_amount"),
+    ).agg(F.sum("gross_amount").alias("gross"), F.sum("net_amount").alias("net"))
+    return kinds.groupBy("order_month").agg(
         total(gross).alias("gross_ordered"),
         total(gross, where=~is_completed).alias("gross_excluded"),
-        total(gross, where=F.isnull("order_status")).alias("gross_no_status"),
+        total(gross, where=is_completed.isNull()).alias("gross_no_status"),
         total(gross, where=is_completed & net.isNull()).alias("gross_without_net"),
         total(gross - net, where=is_completed).alias("discounts"),
         total(net, where=is_completed).alias("net_revenue"),
@@ -84,8 +92,10 @@ def payment_mix(silver: DataFrame) -> DataFrame:
     columns["other_methods"] = method.isNull() | ~method.isin(*PAYMENT_METHODS)
     return (
         completed(silver)
-        .groupBy(month_start("order_date").alias("order_month"), "region")
-        .agg(*(total("net_amount", where=paid).alias(name) for name, paid in columns.items()))
+        .groupBy(month_start("order_date").alias("order_month"), "region", method)
+        .agg(F.sum("net_amount").alias("net"))
+        .groupBy("order_month", "region")
+        .agg(*(total("net", where=paid).alias(name) for name, paid in columns.items()))
     )
 
 
