@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from statistics import median
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreline.sales.layers import with_known
@@ -59,22 +60,16 @@ def revenue_forecast(gold: DataFrame, cutoff: date, horizon: int = 28) -> DataFr
 
 
 def _series(gold: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """One row per series with enough history: its values on the days near the cutoff, and its orders by weekday.
-
-    History is used in whole weeks, from ``first_day`` on, so that no weekday counts more often than another.
-    """
+    """One row per series with enough history: its values near the cutoff, and its orders on each day of a year."""
     day = F.col("day")
-    cells = (
-        with_known(gold, *GOLD_KEYS)
-        .withColumn("day", F.datediff("order_date", F.lit(cutoff)))
-        .withColumn("first_day", (7 * F.ceil(F.min(day).over(Window.partitionBy(SERIES)) / 7)).cast("int"))
-    )
+    cells = with_known(gold, *GOLD_KEYS).withColumn("day", F.datediff("order_date", F.lit(cutoff)))
     nearby = F.when(day.between(-max(LEVEL_DAYS, 2 * horizon), horizon - 1), F.struct(day, "total_net_revenue"))
-    orders = F.when(day.between(F.greatest("first_day", F.lit(-YEAR_DAYS)), -1), F.col("total_transactions"))
-    series = cells.groupBy(*SERIES, "first_day").agg(
+    last_year = F.when(day.between(-YEAR_DAYS, -1), F.struct(day, "total_transactions"))
+    series = cells.groupBy(SERIES).agg(
         F.count_if(day < 0).alias("history_rows"),
+        F.min(day).alias("first_day"),
         F.map_from_entries(F.collect_list(nearby)).alias("net_by_day"),
-        *(F.sum(F.when(_weekday(day) == weekday, orders)).alias(f"orders_{weekday}") for weekday in range(7)),
+        F.collect_list(last_year).alias("last_year"),
     )
     return series.where(F.col("history_rows") >= MIN_HISTORY_ROWS)
 
@@ -88,7 +83,8 @@ def _weekday(day: Column) -> Column:
 
 
 def _weekday_factors(series: DataFrame) -> list[float]:
-    """How busy each weekday is against the average, over all series. Counts are used as amounts have outliers."""
-    counted = series.agg(*(F.sum(f"orders_{weekday}") for weekday in range(7))).collect()[0]
-    orders = [(count or 0) + 1 for count in counted]
-    return [7 * count / sum(orders) for count in orders]
+    """How busy each weekday is against the average, by the median of its orders over all series."""
+    orders = dict(series.select(F.inline("last_year")).groupBy("day").sum("total_transactions").collect())
+    days = range(min([-7, *orders]), 0)
+    typical = [median(orders.get(day, 0) for day in days if day % 7 == weekday) + 1 for weekday in range(7)]
+    return [7 * count / sum(typical) for count in typical]

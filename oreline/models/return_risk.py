@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ from oreline.sales.rules import COMPLETED, DISCOUNT_RANGE, RETURNED, has_status
 from oreline.scratch import materialize
 
 FEATURES = ["category", "payment_method", "discount_level"]
-HASHED_FEATURES = 512
+HASHED_FEATURES = 1024
+
+# Orders that agree in product and features are not independent evidence: often they are one buyer's, or copies.
+# With this correlation between their outcomes, no single group of them can outweigh all other orders.
+ALIKE_CORRELATION = 0.01
 
 # Precisions of the normal priors, on the log-odds, of a feature's weight and of a product's correction.
 FEATURE_PRIOR = 2.0
@@ -43,40 +48,48 @@ def return_risk(silver: DataFrame, cutoff: date) -> DataFrame:
 
 
 def train(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit the model on counts of alike orders, and return the step that adds ``return_probability``."""
-    outcomes = orders.groupBy("product_name", *FEATURES, F.col("was_returned").cast("double").alias("label")).count()
-    outcomes = materialize(outcomes)
-    seen = dict(outcomes.groupBy("label").agg(F.sum("count")).collect())
-    if len(seen) < 2:
-        rate = (seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)
-        return lambda rows: rows.withColumn("return_probability", F.lit(rate))
-
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
-    # The penalty is weighed against the information in the data, which is about the count of the rarer outcome.
-    penalty = FEATURE_PRIOR / min(seen.values())
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=penalty, tol=1e-3, linkPredictionCol="log_odds"
+    """Fit the model on the return rates of alike orders, and give the step that adds ``return_probability``."""
+    label, weight = F.col("label"), F.col("weight")
+    groups = materialize(
+        orders.groupBy("product_name", *FEATURES).agg(
+            F.avg(F.col("was_returned").cast("int")).alias("label"),
+            (F.count("*") / (1 + ALIKE_CORRELATION * (F.count("*") - 1))).alias("weight"),
+        )
     )
-    count = F.col("count")
-    return_rate = F.sum(count * F.col("label")) / F.sum(count)
-    rates = outcomes.groupBy(FEATURES).agg(return_rate.alias("label"), F.sum(count).alias("count"))
-    model = regression.fit(hasher.transform(rates))
-
-    def with_log_odds(rows: DataFrame) -> DataFrame:
-        return model.transform(hasher.transform(rows))
+    outcomes = groups.agg(F.sum(weight * label), F.sum(weight * (1 - label))).collect()[0]
+    returned, kept = (amount or 0 for amount in outcomes)
+    if not returned or not kept:
+        return lambda rows: rows.withColumn("return_probability", F.lit((returned + 1) / (returned + kept + 2)))
 
+    # The penalty is weighed against the information in the data, which is about the weight of the rarer outcome.
+    model = _regression(groups, penalty=FEATURE_PRIOR / min(returned, kept))
     chance = _probability(F.col("log_odds"))
-    newton_step = F.sum(count * (F.col("label") - chance)) / (F.sum(count * chance * (1 - chance)) + PRODUCT_PRIOR)
-    by_product = with_log_odds(with_known(outcomes, "product_name")).groupBy("product_name")
+    newton_step = F.sum(weight * (label - chance)) / (F.sum(weight * chance * (1 - chance)) + PRODUCT_PRIOR)
+    by_product = model.transform(with_known(groups, "product_name")).groupBy("product_name")
     corrections = lookup_side(by_product.agg(newton_step.alias("correction")))
 
     def score(rows: DataFrame) -> DataFrame:
         corrected = F.col("log_odds") + F.coalesce("correction", F.lit(0.0))
-        scored = with_log_odds(rows.join(corrections, "product_name", "left"))
+        scored = model.transform(rows.join(corrections, "product_name", "left"))
         return scored.withColumn("return_probability", F.round(_probability(corrected), 6))
 
     return score
 
 
+def _regression(groups: DataFrame, penalty: float) -> PipelineModel:
+    """A ridge logistic regression that adds ``log_odds``. Hashing bounds its size, however many labels there are."""
+    weight = F.sum("weight")
+    rate = F.sum(F.col("weight") * F.col("label")) / weight
+    steps = [
+        FeatureHasher(inputCols=FEATURES, outputCol="hashed", numFeatures=HASHED_FEATURES),
+        VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
+        GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=penalty, tol=1e-3, linkPredictionCol="log_odds"
+        ),
+    ]
+    rates = materialize(groups.groupBy(FEATURES).agg(rate.alias("label"), weight.alias("weight")))
+    return Pipeline(stages=steps).fit(rates)
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

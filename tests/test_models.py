@@ -63,7 +63,7 @@ def test_the_forecast_ignores_outliers_short_series_and_the_future(spark):
 
     rows = sold_on(set(range(-56, 0)) - {-28}) + sold_on([-28], unit_price="100000") + sold_on([1], quantity="50")
     rows += sold_on(range(-27, 9), region="Short") + sold_on(range(-56, 0), region=None) + [sale(order_date=None)]
-    rows += sold_on(range(-56, 0), region="Refunds", quantity="-2")
+    rows += sold_on(range(-56, 0), region="Refunds", quantity="-2") + sold_on([-14] * 200)
     forecast = revenue_forecast(to_gold(silver_frame(spark, rows)), CUTOFF)
     assert_same_rows(
         forecast.where(f"forecast_date < '{CUTOFF + timedelta(2)}'"),
@@ -98,6 +98,19 @@ def test_return_risk_ranks_orders_better_than_their_category_does(spark, data_di
     assert np.mean(probabilities) == pytest.approx(np.mean(outcomes), abs=0.03)
 
 
+def test_a_flood_of_copies_does_not_overturn_what_all_other_orders_say(spark):
+    def orders(method, returned, kept, **changes):
+        statuses = ["Returned"] * returned + ["Completed"] * kept
+        return [sale(payment_method=method, order_status=status, **changes) for status in statuses]
+
+    rows = orders("PayPal", 0, 5000, product_name="Copied")
+    for name in map(str, range(40)):
+        rows += orders("PayPal", 4, 6, product_name=name) + orders("Cash", 1, 9, product_name=name)
+    rows += [sale(order_id=method, payment_method=method, order_date=str(CUTOFF)) for method in ("PayPal", "Cash")]
+    risks = dict(tuples(return_risk(silver_frame(spark, rows), CUTOFF).select("order_id", "return_probability")))
+    assert risks["PayPal"] > 2 * risks["Cash"]
+
+
 def test_return_risk_scores_any_order_without_looking_at_its_outcome(spark):
     random = Random(1)
     past = [awkward.random_sale(random) | {"order_date": "2024-01-01"} for _ in range(300)]
@@ -118,9 +131,17 @@ def test_return_risk_scores_any_order_without_looking_at_its_outcome(spark):
     assert probabilities(later + later[1:2] * 50) == found
 
 
-@pytest.mark.parametrize("statuses", [[], ["Completed"] * 9, ["Returned", "Completed"] * 40])
-def test_return_risk_copes_with_a_past_that_is_empty_one_sided_or_clear_cut(spark, statuses):
-    past = [sale(order_status=status, category=status) for status in statuses]
+@pytest.mark.parametrize(
+    "past",
+    [
+        pytest.param([], id="empty"),
+        pytest.param([sale()] * 9, id="one_sided"),
+        pytest.param([sale(), sale(order_status="Returned")], id="all_alike"),
+        pytest.param([sale(), sale(order_status="Returned", category="Returned")] * 40, id="clear_cut"),
+        pytest.param([sale(order_status=s, category=c) for s in ("Completed", "Returned") for c in "ab"], id="even"),
+    ],
+)
+def test_return_risk_copes_with_a_past_that_teaches_nothing_or_too_much(spark, past):
     scored = return_risk(silver_frame(spark, [*past, sale(order_date=str(CUTOFF), category="Returned")]), CUTOFF)
     ((probability,),) = tuples(scored.select("return_probability"))
     assert 0 < probability < 1
