@@ -133,8 +133,8 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 def _load_current(spark: SparkSession, options: Namespace) -> None:
     job = _job(spark, options)
     sales = CurrentSales(job.schema)
-    sales.load_silver(job.silver.read())
-    sales.rebuild_gold()
+    sales.load_extract(job.silver.read())
+    sales.refresh_gold()
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:

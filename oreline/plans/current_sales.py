@@ -68,9 +68,11 @@ class CurrentSales:
         """The delivered records that name no order, each once."""
         return self.schema.table(RECORDS_WITHOUT_ORDER).create_if_missing()
 
-    def load_silver(self, silver: DataFrame) -> None:
-        """Start silver over from the cleaned rows of a full extract. Gold then has to be rebuilt."""
+    def load_extract(self, silver: DataFrame) -> None:
+        """Start over from the cleaned rows of a full extract. Gold is rebuilt too, if it has been built before."""
         self.silver.replace(silver.withColumn("record_id", F.lit(None)))
+        if self.gold.revisions():
+            self._rebuild_gold()
 
     def merge(self, deliveries: DataFrame) -> None:
         """Let each order's last raw record replace the order's stored rows, unless those are from a later record."""
@@ -84,16 +86,14 @@ class CurrentSales:
         beaten = (F.col("order_id") == F.col("rival_order")) & (record_place() <= F.col("rival_place"))
         self.silver.upsert(to_silver(latest.join(rivals, beaten, "left_anti")))
 
-    def rebuild_gold(self) -> None:
-        """Compute gold afresh from all of silver."""
-        counts = (F.count(source).alias(name) for name, source in COUNTED.items())
-        self.gold.replace(to_gold(self.silver.read(), *counts), self.silver.newest())
-
     def refresh_gold(self) -> None:
-        """Insert, update and delete the cells that the merges since the last refresh have affected."""
+        """Insert, update and delete the cells that the merges since the last refresh have affected.
+
+        Gold is computed in full the first time, and if those merges have already been compacted.
+        """
         reflected, newest = self.gold.newest(), self.silver.newest()
         if not self.gold.revisions() or not self.silver.remembers(reflected):
-            self.rebuild_gold()
+            self._rebuild_gold()
         elif reflected < newest:
             cells = _adjusted_cells(self.gold.read(), *self.silver.changes_after(reflected))
             self.gold.upsert(cells, delete_if=F.col("total_transactions") == 0, revision=newest)
@@ -102,6 +102,14 @@ class CurrentSales:
         """Raise ``CheckFailed`` unless gold's net revenue is that of silver."""
         return Verdict.of(revenue_check(self.silver.read(), self.gold.read())).enforce()
 
+    def _rebuild_gold(self) -> None:
+        counts = (F.count(source).alias(name) for name, source in COUNTED.items())
+        cells, newest = to_gold(self.silver.read(), *counts), self.silver.newest()
+        if newest > self.gold.newest():
+            self.gold.replace_keys(self.gold.read().select(tables.GOLD_KEYS), cells, newest)
+        else:
+            self.gold.replace(cells, newest)
+
 
 def _adjusted_cells(gold: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """The new values of the cells that lose the ``removed`` silver rows or gain the ``added`` ones."""

@@ -16,6 +16,9 @@ MIN_STATE_PARTITIONS = 4
 
 # Spark starts about one scan task per this many bytes, until every core has one.
 SPLIT_BYTES = 4 << 20
+
+# Dealing out pays only if it multiplies the tasks by more than this. Runs of neighbours keep files compressible.
+WORTHWHILE_GAIN = 4
 ROWS_PER_RUN = 2048
 
 
@@ -37,7 +40,7 @@ class Dataset:
         """
         size, rows = files.total_bytes(spark, self._path(data_dir)), self.scan(spark, data_dir)
         tasks = _task_count(spark, size)
-        if tasks <= 4 * (size // SPLIT_BYTES + 1):
+        if tasks <= WORTHWHILE_GAIN * (size // SPLIT_BYTES + 1):
             return rows
         return rows.repartition(tasks, F.floor(F.col("_metadata.row_index") / ROWS_PER_RUN))
 

@@ -61,7 +61,7 @@ class KeyedTable:
         return max(self.revisions(), default=0)
 
     def replace(self, rows: DataFrame, revision: int = 0) -> None:
-        """Start over with ``rows`` as the base."""
+        """Start over with ``rows`` as the base. Unlike a change this takes two steps, so repeat it after a stop."""
         self.stored.replace(_marked(rows, F.lit(INSERT)), into=revision)
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None, revision: int | None = None) -> None:
@@ -69,10 +69,10 @@ class KeyedTable:
         change = F.lit(UPSERT) if delete_if is None else F.when(delete_if, DELETE).otherwise(UPSERT)
         self._add_revision(_marked(rows, change), revision)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, revision: int | None = None) -> None:
         """Remove all rows of the distinct ``keys``, and add ``rows``, any number per key."""
         removals = _marked(keys, F.lit(DELETE))
-        self._add_revision(_marked(rows, F.lit(INSERT)).unionByName(removals, allowMissingColumns=True))
+        self._add_revision(_marked(rows, F.lit(INSERT)).unionByName(removals, allowMissingColumns=True), revision)
 
     def remembers(self, revision: int) -> bool:
         """Whether all the changes after ``revision`` are still stored apart from the base."""

@@ -18,8 +18,8 @@ from tests.samples import at, delivery, delivery_frame, sale, silver_frame
 
 def loaded(spark, schema, rows):
     sales = CurrentSales(schema)
-    sales.load_silver(silver_frame(spark, rows).coalesce(2))
-    sales.rebuild_gold()
+    sales.load_extract(silver_frame(spark, rows).coalesce(2))
+    sales.refresh_gold()
     return sales
 
 
@@ -70,6 +70,16 @@ def test_gold_catches_up_with_several_merges_even_after_a_compaction(spark, sche
         sales.merge(delivery_frame(spark, [delivery(number, at(number), order_id=order_id, region=f"R{number}")]))
     sales.refresh_gold()
     assert_same_rows(sales.gold.read().select("region", "total_transactions"), [("R1", 1), ("R2", 1)])
+    assert sales.gold.revisions() == [0, 3]
+
+
+def test_a_new_extract_leaves_nothing_of_earlier_merges(spark, schema):
+    sales = loaded(spark, schema, [sale()])
+    for day, region in enumerate(["Monday", "Tuesday"]):
+        sales.load_extract(silver_frame(spark, [sale(region=region)]))
+        sales.merge(delivery_frame(spark, [delivery(day, at(day), order_id=region, region=region)]))
+        sales.refresh_gold()
+        assert tuples(sales.gold.read().select("region", "total_transactions")) == [(region, 2)]
 
 
 @pytest.mark.parametrize("stopped_table", ["silver", "gold"])

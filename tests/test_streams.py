@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from random import Random
 
@@ -19,7 +21,7 @@ from oreline.streaming.returns import returns_stream
 from oreline.streaming.runtime import watch
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.samples import HEADER, at, csv_line, delivery, write_file, write_parquet
+from tests.samples import HEADER, at, csv_line, delivery, sale, write_file, write_parquet
 
 
 def crash_after_writing(job):
@@ -105,3 +107,24 @@ def test_each_landed_file_is_appended_to_bronze_once(spark, schema, tmp_path):
         job.table.read().select("order_id", "region", RESCUED),
         [("ORD-1", "North", None)] * 2 + [("ORD-2", "South", None), (None, "West", "West")],
     )
+
+
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, schema, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = gold_stream(watch(spark).schema(EXTRACT_SCHEMA).parquet(str(inbox)), schema)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, "100 milliseconds", state_partitions=2)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in (1, 2):
+                write_parquet(tmp_path / "unfinished", [sale()], EXTRACT_SCHEMA)
+                (tmp_path / "unfinished").rename(inbox / f"{number}.parquet")
+                while sum(progress.numInputRows for progress in query.recentProgress) < number:
+                    query.processAllAvailable()
+                assert tuples(job.table.read().select("total_transactions")) == [(number,)]
+        finally:
+            query.stop()
+    running.result()
