@@ -58,7 +58,7 @@ class ArticleReader:
                     yield from blocks(child)
 
         def is_inset(node: Node) -> bool:
-            is_box = node.label != node.tag or node.tag in ("ul", "ol")
+            is_box = node.label != node.tag or node.tag in ("ul", "ol", "li")
             return node.role in (SUSPECT, FURNITURE) or is_box and self.values[bound[node]].density < least_density
 
         return [text for part in self._article(path, bound) for text in blocks(part)]
