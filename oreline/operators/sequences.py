@@ -25,6 +25,17 @@ SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key with more than ``spark.oreline.hotKeyRows`` rows.
+
+    With P shuffle partitions only the P largest are needed: no further key can outweigh an average partition.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
+    return [key for key, _ in sizes.orderBy(F.desc("count")).limit(shuffle_partitions(spark)).collect()]
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by ``keys`` and ordered by ``order``, which must leave no ties within a key."""
@@ -36,16 +47,9 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Find the keys with more than ``spark.oreline.hotKeyRows`` rows and slice them.
-
-        With P shuffle partitions only the P largest keys need it: no further key can have more rows than an
-        average partition.
-        """
-        spark, rows = rows.sparkSession, materialize(rows)
-        slices, limit = shuffle_partitions(spark), int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-        fingerprint = F.xxhash64(*keys)
-        sizes = rows.groupBy(fingerprint).count().where(F.col("count") > limit)
-        hot = [key for key, _ in sizes.orderBy(F.desc("count")).limit(slices).collect()]
+        """Find the hot keys and slice them."""
+        slices, rows = shuffle_partitions(rows.sparkSession), materialize(rows)
+        fingerprint, hot = F.xxhash64(*keys), hot_fingerprints(rows, keys)
         if not hot:
             return cls(keys, order, rows, None)
         ranges = rows.where(fingerprint.isin(hot)).repartitionByRange(slices, *keys, *order)

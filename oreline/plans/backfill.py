@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreline.sales.layers import to_gold
+from oreline.sales.tables import BY_ORDER_MONTH
 from oreline.sources.layout import months_between
 from oreline.sources.tables import Table
 
 
+def ordered_between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows dated from ``first`` to ``last``. Of a monthly table's ``scan``, only those months are read."""
+    month = BY_ORDER_MONTH.field.name
+    if month in rows.columns:
+        rows = rows.where(F.col(month).isin(months_between(first, last)))
+    return rows.where(F.col("order_date").between(first, last))
+
+
 def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> None:
     """Replace the cells from ``first`` to ``last``, inclusive, with those of ``silver``; all others stay as they are.
 
@@ -19,8 +28,8 @@ def backfill_gold(gold: Table, silver: DataFrame, first: date, last: date) -> No
     """
     if last < first:
         raise ValueError(f"The range ends on {last}, before it starts on {first}")
-    in_range = F.col("order_date").between(first, last)
-    outside, fresh = F.isnull("order_date") | ~in_range, to_gold(silver.where(in_range))
+    outside = F.isnull("order_date") | ~F.col("order_date").between(first, last)
+    fresh = to_gold(ordered_between(silver, first, last))
     if gold.spec.partitioning is None:
         gold.replace(gold.read().where(outside).unionByName(fresh))
     else:

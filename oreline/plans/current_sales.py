@@ -1,4 +1,4 @@
-"""Keeping silver and gold current between full extracts, as deliveries add and change orders."""
+"""Keeping silver and gold current between full extracts, as deliveries add, change and delete orders."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from oreline.sales.deliveries import RECORD_ORDER, record_place, with_order
 from oreline.sales.layers import completed, to_gold, to_silver
 from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
+from oreline.sources.merged import MergedTable
 from oreline.sources.tables import Table
 from oreline.sources.warehouse import Schema
 
@@ -38,6 +39,10 @@ RECORDS_WITHOUT_ORDER = TableSpec(
 SUMMED = {"total_units_sold": "quantity", "total_gross_revenue": "gross_amount", "total_net_revenue": "net_amount"}
 COUNTED = {f"rows_with_{source}": source for source in SUMMED.values()}
 ADDITIVE = ["total_transactions", *SUMMED, *COUNTED]
+GOLD_INPUTS = ["order_status", *tables.GOLD_KEYS, *SUMMED.values()]
+
+# A deletion is merged as the last record of its load.
+DELETION_RECORD_ID = 2**63 - 1
 
 CURRENT_GOLD = dataclasses.replace(tables.GOLD, name="gold_sales_current").with_fields(
     *(Field(name, "bigint", f"Orders of the cell whose {source} is known") for name, source in COUNTED.items())
@@ -54,9 +59,9 @@ class CurrentSales:
         self.schema = schema
 
     @cached_property
-    def silver(self) -> KeyedTable:
+    def silver(self) -> MergedTable:
         """The current rows of all orders."""
-        return KeyedTable(self.schema, CURRENT_SILVER)
+        return MergedTable(self.schema, CURRENT_SILVER)
 
     @cached_property
     def gold(self) -> KeyedTable:
@@ -74,17 +79,19 @@ class CurrentSales:
         if self.gold.revisions():
             self._rebuild_gold()
 
-    def merge(self, deliveries: DataFrame) -> None:
-        """Let each order's last raw record replace the order's stored rows, unless those are from a later record."""
+    def merge(self, deliveries: DataFrame, deletions: DataFrame | None = None) -> None:
+        """Let each order's last raw record replace its stored rows, or its deletion remove them, unless they are newer.
+
+        A deletion also covers the records of its own load, and a later record brings the order back.
+        """
         anonymous = deliveries.where(F.isnull("order_id")).distinct()
         self.quarantine.append(anonymous.join(self.quarantine.read(), "record_id", "left_anti"))
 
-        latest = greatest_per_key(with_order(deliveries), "order_id", RECORD_ORDER)
-        # The extract's files hold no record ids, so Parquet statistics keep this scan out of them.
-        merged = self.silver.stored.read().where(F.col("record_id").isNotNull())
-        rivals = merged.select(F.col("order_id").alias("rival_order"), record_place().alias("rival_place"))
-        beaten = (F.col("order_id") == F.col("rival_order")) & (record_place() <= F.col("rival_place"))
-        self.silver.upsert(to_silver(latest.join(rivals, beaten, "left_anti")))
+        if deletions is not None:
+            notices = deletions.drop("deletion_id").withColumn("record_id", F.lit(DELETION_RECORD_ID))
+            deliveries = deliveries.unionByName(notices, allowMissingColumns=True)
+        latest = to_silver(greatest_per_key(with_order(deliveries), "order_id", RECORD_ORDER))
+        self.silver.merge(latest, RECORD_ORDER, F.col("record_id") == DELETION_RECORD_ID, GOLD_INPUTS)
 
     def refresh_gold(self) -> None:
         """Insert, update and delete the cells that the merges since the last refresh have affected.
@@ -95,8 +102,11 @@ class CurrentSales:
         if not self.gold.revisions() or not self.silver.remembers(reflected):
             self._rebuild_gold()
         elif reflected < newest:
-            cells = _adjusted_cells(self.gold.read(), *self.silver.changes_after(reflected))
-            self.gold.upsert(cells, delete_if=F.col("total_transactions") == 0, revision=newest)
+            self.gold.upsert(self.affected_cells(), delete_if=F.col("total_transactions") == 0, revision=newest)
+
+    def affected_cells(self) -> DataFrame:
+        """The new values of the cells that gold has yet to change. Of silver, only the new revisions are read."""
+        return _adjusted_cells(self.gold.read(), *self.silver.changes_after(self.gold.newest()))
 
     def reconcile(self) -> Verdict:
         """Raise ``CheckFailed`` unless gold's net revenue is that of silver."""
@@ -104,11 +114,7 @@ class CurrentSales:
 
     def _rebuild_gold(self) -> None:
         counts = (F.count(source).alias(name) for name, source in COUNTED.items())
-        cells, newest = to_gold(self.silver.read(), *counts), self.silver.newest()
-        if newest > self.gold.newest():
-            self.gold.replace_keys(self.gold.read().select(tables.GOLD_KEYS), cells, newest)
-        else:
-            self.gold.replace(cells, newest)
+        self.gold.replace(to_gold(self.silver.read(), *counts), self.silver.newest())
 
 
 def _adjusted_cells(gold: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:

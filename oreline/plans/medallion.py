@@ -19,7 +19,7 @@ from oreline.sales.repairs import repaired
 from oreline.settings import SettingsError
 from oreline.sources.csv_extract import read_extract
 from oreline.sources.csv_folder import read_folder
-from oreline.sources.layout import Field
+from oreline.sources.layout import Field, TableSpec
 from oreline.sources.tables import Table
 from oreline.sources.warehouse import Schema
 
@@ -49,7 +49,8 @@ class MedallionJob:
     """The four stages for one environment. They pass data only through stored tables, so each can run alone.
 
     With ``repair``, values like ``$9.50`` are respelled on their way to silver; bronze keeps them as they came.
-    With ``by_month``, silver and gold get one folder per order month, which date filters and backfills use.
+    With ``by_month``, silver and gold get one folder per ``order_month``, so that a month can be read or replaced
+    alone. Unless it is given, each table keeps the layout in which it is stored.
     """
 
     schema: Schema
@@ -57,7 +58,7 @@ class MedallionJob:
     landing: Landing = Landing.EXTRACT
     bad_rows: BadRows = BadRows.KEEP
     repair: bool = False
-    by_month: bool = False
+    by_month: bool | None = None
 
     @property
     def volume(self) -> str:
@@ -74,12 +75,12 @@ class MedallionJob:
     @property
     def silver(self) -> Table:
         """The cleaned layer."""
-        return self.schema.table(tables.SILVER_BY_MONTH if self.by_month else tables.SILVER)
+        return self._laid_out(tables.SILVER)
 
     @property
     def gold(self) -> Table:
         """The summary layer."""
-        return self.schema.table(tables.GOLD_BY_MONTH if self.by_month else tables.GOLD)
+        return self._laid_out(tables.GOLD)
 
     @property
     def layers(self) -> dict[str, Table]:
@@ -152,3 +153,9 @@ class MedallionJob:
         verdict = Verdict.of(self.checks()).enforce()
         log.info("%s is valid:\n%s", self.schema.namespace, verdict.summary())
         return verdict
+
+    def _laid_out(self, spec: TableSpec) -> Table:
+        plain, by_month = self.schema.table(spec), self.by_month
+        if by_month is None:
+            by_month = plain.exists() and tables.BY_ORDER_MONTH.field.name in plain.scan().columns
+        return self.schema.table(spec.partitioned(tables.BY_ORDER_MONTH)) if by_month else plain

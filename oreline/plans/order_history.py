@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oreline.operators.joins import sized
 from oreline.sales.deliveries import with_order, with_previous_record
 from oreline.sales.tables import RECORD_ID, SILVER
 from oreline.scratch import materialize
+from oreline.sources.buckets import KeyBuckets, bucketed
 from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
 from oreline.sources.lineage import INGESTED_AT
@@ -44,16 +44,20 @@ class StatusHistory:
     """
 
     def __init__(self, schema: Schema) -> None:
-        self.log = schema.table(STATUS_LOG).create_if_missing()
+        self.log = schema.table(bucketed(STATUS_LOG, "order_id")).create_if_missing()
+        self.buckets = KeyBuckets(schema, self.log.spec)
         self.history = KeyedTable(schema, STATUS_HISTORY)
 
     def add(self, records: DataFrame) -> None:
         """Work a batch of cleaned records into the history."""
         batch = with_order(records)
-        self.log.append(batch)
+        self.log.append(self.buckets.salted(batch))
         orders = materialize(batch.select("order_id").distinct())
-        their_records = self.log.read().join(sized(orders), "order_id", "left_semi")
-        self.history.replace_keys(orders, status_versions(their_records))
+        self.history.replace_keys(orders, status_versions(self.records_of(orders)))
+
+    def records_of(self, orders: DataFrame) -> DataFrame:
+        """The logged records of the distinct ``orders``. The log is bucketed by order, so it is not shuffled."""
+        return self.buckets.rows_of(self.log.read(), orders)
 
 
 def status_versions(records: DataFrame) -> DataFrame:

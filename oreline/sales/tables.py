@@ -20,9 +20,10 @@ RAW_FIELDS = (
 )
 RAW_COLUMNS = [field.name for field in RAW_FIELDS]
 
-# Raw rows as they arrive in Parquet: those of a full extract, and records delivered between extracts.
+# Raw rows as they arrive in Parquet: those of a full extract, and records and deletions delivered between extracts.
 EXTRACT_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 DELIVERY_SCHEMA = f"record_id bigint, {EXTRACT_SCHEMA}, {SOURCE_FILE} string, {INGESTED_AT} timestamp"
+DELETION_SCHEMA = f"deletion_id bigint, order_id string, {SOURCE_FILE} string, {INGESTED_AT} timestamp"
 
 LINEAGE_FIELDS = (
     Field(SOURCE_FILE, "string", "Lineage: the file that brought the row"),
@@ -88,5 +89,3 @@ QUARANTINE = TableSpec(
 )
 
 BY_ORDER_MONTH = by_month("order_date", "order_month")
-SILVER_BY_MONTH = SILVER.partitioned(BY_ORDER_MONTH)
-GOLD_BY_MONTH = GOLD.partitioned(BY_ORDER_MONTH)

@@ -31,6 +31,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files anywhere under ``folder``."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getFileCount()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     storage, location = _locate(spark, folder)

@@ -10,10 +10,9 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oreline.operators.joins import sized
 from oreline.sources.layout import Field, Partitioning, TableSpec, quoted_text
 from oreline.sources.warehouse import Schema
 
@@ -26,7 +25,7 @@ BY_REVISION = Partitioning(Field("revision", "bigint", "Partition: the batch of
 
 # A revision has at most one delete or upsert per key, so a key with very many rows meets only a few partners.
 CURRENT_ROWS = """
-SELECT {columns} FROM {rows} AS kept
+SELECT {columns} FROM {revisions} AS kept
 LEFT ANTI JOIN {revisions} AS later
     ON {same_key} AND later.revision > kept.revision AND later.revision > 0 AND later.change_type <> 'insert'
 WHERE kept.change_type <> 'delete'
@@ -43,11 +42,17 @@ class KeyedTable:
         self.spark = schema.spark
         self.spec = spec
         self.keys = list(spec.keys)
-        self.stored = schema.table(_revisions_of(spec)).create_if_missing()
+        self.stored = schema.table(self.stored_spec(spec)).create_if_missing()
         self.name, self.folder = schema.table(spec).name, self.stored.folder
-        definition = self._current_rows(self.stored.name, self.stored.name)
+        definition = self._current_rows(self.stored.name)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} COMMENT {quoted_text(spec.comment)} AS {definition}")
 
+    @staticmethod
+    def stored_spec(spec: TableSpec) -> TableSpec:
+        """The table under the view."""
+        revisions = dataclasses.replace(spec, name=f"{spec.name}_revisions", partitioning=BY_REVISION)
+        return revisions.with_fields(CHANGE_TYPE)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.spark.table(self.name)
@@ -61,7 +66,7 @@ class KeyedTable:
         return max(self.revisions(), default=0)
 
     def replace(self, rows: DataFrame, revision: int = 0) -> None:
-        """Start over with ``rows`` as the base. Unlike a change this takes two steps, so repeat it after a stop."""
+        """Start over with ``rows`` as the base."""
         self.stored.replace(_marked(rows, F.lit(INSERT)), into=revision)
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None, revision: int | None = None) -> None:
@@ -74,20 +79,6 @@ class KeyedTable:
         removals = _marked(keys, F.lit(DELETE))
         self._add_revision(_marked(rows, F.lit(INSERT)).unionByName(removals, allowMissingColumns=True), revision)
 
-    def remembers(self, revision: int) -> bool:
-        """Whether all the changes after ``revision`` are still stored apart from the base."""
-        stored = self.revisions()
-        return revision in stored[-1:] or revision + 1 in stored[1:]
-
-    def changes_after(self, revision: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that have left the table and those that have entered it. Changed keys must not be null."""
-        is_new = F.col("revision") > revision
-        old, new = self.stored.scan().where(~is_new), self.stored.scan().where(is_new)
-        changed = sized(new.where(F.col(CHANGE_TYPE.name) != INSERT).select(self.keys))
-        current = self._current_rows("{rows}", "{revisions}")
-        left = self.spark.sql(current, rows=old.join(changed, self.keys, "left_semi"), revisions=old)
-        return left, self.spark.sql(current, rows=new, revisions=new)
-
     def compact(self) -> None:
         """Work all revisions but the newest, which carries the numbering on, into the base.
 
@@ -97,30 +88,33 @@ class KeyedTable:
         folded = self.revisions()[:-1]
         if len(folded) > 1:
             old = self.stored.scan().where(F.col("revision") <= folded[-1])
-            rows = self.spark.sql(self._current_rows("{old}", "{old}"), old=old)
-            self.stored.replace_partitions(_marked(rows, F.lit(INSERT)), folded, into=folded[0])
+            self.stored.replace_partitions(self._new_base(old), folded, into=folded[0])
+
+    def _new_base(self, revisions: DataFrame) -> DataFrame:
+        return _marked(self.spark.sql(self._current_rows("{rows}"), rows=revisions), F.lit(INSERT))
 
     def _add_revision(self, changes: DataFrame, revision: int | None = None) -> None:
         stored = self.revisions()
         self.stored.put_partition(changes, max(stored, default=0) + 1 if revision is None else revision)
-        if len(stored) >= int(self.spark.conf.get(MAX_REVISIONS_SETTING, str(MAX_REVISIONS))):
+        if len(stored) >= max_revisions(self.spark):
             self.compact()
 
-    def _current_rows(self, rows: str, revisions: str) -> str:
+    def _current_rows(self, revisions: str) -> str:
         same_key = " AND ".join(f"later.{key} <=> kept.{key}" for key in self.keys)
         columns = ", ".join(self.spec.columns)
-        return CURRENT_ROWS.format(columns=columns, rows=rows, revisions=revisions, same_key=same_key)
+        return CURRENT_ROWS.format(columns=columns, revisions=revisions, same_key=same_key)
 
 
-def restore_views(schema: Schema, specs: Iterable[TableSpec]) -> None:
-    """Declare the views of those keyed tables that have been published, for a catalog that has forgotten them."""
-    for spec in specs:
-        if schema.table(_revisions_of(spec)).exists():
-            KeyedTable(schema, spec)
+def max_revisions(spark: SparkSession) -> int:
+    """How many batches of changes may pile up before they are compacted."""
+    return int(spark.conf.get(MAX_REVISIONS_SETTING, str(MAX_REVISIONS)))
 
 
-def _revisions_of(spec: TableSpec) -> TableSpec:
-    return dataclasses.replace(spec, name=f"{spec.name}_revisions", partitioning=BY_REVISION).with_fields(CHANGE_TYPE)
+def restore_views(schema: Schema, specs: Iterable[TableSpec], kind: type = KeyedTable) -> None:
+    """Declare the views of the published tables of one ``kind``, for a catalog that has forgotten them."""
+    for spec in specs:
+        if schema.table(kind.stored_spec(spec)).exists():
+            kind(schema, spec)
 
 
 def _marked(rows: DataFrame, change: Column) -> DataFrame:

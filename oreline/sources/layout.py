@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oreline.functions.calendar import week_number
+from oreline.functions.calendar import period_number, week_number
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,15 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, comments, columns and partitions, and the ``keys`` by which a keyed table is changed."""
+    """A table's name, comments and columns, how it is split up, and the ``keys`` by which a keyed table is changed."""
 
     name: str
     comment: str
     fields: tuple[Field, ...]
     partitioning: Partitioning | None = None
     keys: tuple[str, ...] = ()
+    bucket_columns: tuple[str, ...] = ()
+    max_file_rows: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -83,6 +85,14 @@ def by_week(instant: str, name: str) -> Partitioning:
     )
 
 
+def by_day(instant: str, name: str) -> Partitioning:
+    """One folder per UTC day of a timestamp column that is never null."""
+    return Partitioning(
+        Field(name, "int", f"Partition: whole days from 1970-01-01 UTC to {instant}"),
+        lambda: period_number(instant, 24),
+    )
+
+
 def quoted_name(name: str) -> str:
     """``name`` as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,15 +1,17 @@
-"""Parquet tables in the catalog that are replaced by switching their location.
+"""Parquet tables that are replaced by one switch in the catalog.
 
-New contents go to a new folder under the table's own, and the catalog is pointed there once Spark has committed
-the write. A job that dies therefore leaves the old contents readable, a running reader keeps its files, and a
-table can be rebuilt from itself. Nothing is deleted; ``superseded_folders`` tells housekeeping what may go.
+A table's name is a view of one of two external tables, its slots. New contents go to a new folder and are declared in
+the idle slot. Only then is the view pointed there, so rows, partitions, columns and comments change together. A job
+that dies leaves the old contents readable, a running reader keeps its files, and a table can be rebuilt from itself.
+No file is deleted; ``superseded_folders`` tells housekeeping what may go.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import astuple
 from datetime import UTC, datetime
 
@@ -17,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreline.errors import JobError
+from oreline.session import shuffle_partitions
 from oreline.sources import files
 from oreline.sources.layout import Field, Partitioning, TableSpec, quoted_name, quoted_text
 
 PartitionValue = int | str
 
+SLOTS = ("__a", "__b")
+
 # Written into a folder once it is live: its columns, the run that built it and the partitions that it replaces
 # (null for all). Sessions without a lasting catalog find their tables again by it.
 RECEIPT = "_published.json"
@@ -32,28 +37,31 @@ class NotPublished(JobError):
 
 
 class Table:
-    """One stored table: ``spec`` in the catalog schema ``namespace``, with its files under ``folder``.
+    """One stored table: ``spec`` in the catalog schema ``namespace``, or the current one, with files under ``folder``.
 
     A table has one writer at a time. Where its partitions are not derived from the rows, each write names the
-    partition that it goes ``into``.
+    partition that it goes ``into``. A bucketed table has as many buckets as a shuffle had tasks when it was replaced.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, folder: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, namespace: str | None, folder: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self.namespace = namespace
-        self.name = f"{namespace}.{quoted_name(spec.name)}"
+        self.name = self._named("")
         self.folder = folder
         self._partition = spec.partitioning.field.name if spec.partitioning else None
 
+    def declared_as(self, **changes: object) -> Table:
+        """The same table with a changed declaration, which takes effect when it is next replaced."""
+        return Table(self.spark, self.namespace, self.folder, dataclasses.replace(self.spec, **changes))
+
     def exists(self) -> bool:
         """Whether the table has been published. If the catalog has forgotten it, it is registered again."""
         if self.spark.catalog.tableExists(self.name):
             return True
         receipts = self._live_receipts()
         for folder, receipt in receipts:
-            as_published = Table(self.spark, self.namespace, self.folder, self._spec_of(receipt))
-            as_published._switch_to(folder, receipt["partitions"])
+            self._as_published(receipt)._switch_to(folder, receipt["partitions"], receipt.get("n_buckets"))
         return bool(receipts)
 
     def create_if_missing(self) -> Table:
@@ -61,13 +69,12 @@ class Table:
         if not self.exists():
             folder = self._next_folder()
             files.make_folder(self.spark, folder)
-            self._publish(folder)
+            self._publish(folder, n_buckets=shuffle_partitions(self.spark))
         return self
 
     def scan(self) -> DataFrame:
         """The stored rows with every column, the partition column included."""
-        if not self.exists():
-            raise NotPublished(f"Table {self.name} has not been published yet")
+        self._require_published()
         return self.spark.table(self.name)
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
@@ -77,9 +84,19 @@ class Table:
             rows = rows.where(F.col(self._partition).isin(list(partitions)))
         return rows.drop(self._partition) if self._partition else rows
 
-    def replace(self, rows: DataFrame, run_id: str | None = None, into: PartitionValue | None = None) -> None:
-        """Make ``rows`` the whole table, and note the run that built it."""
-        self._publish(self._write(rows, into), run_id=run_id)
+    def replace(
+        self,
+        rows: DataFrame,
+        run_id: str | None = None,
+        into: PartitionValue | None = None,
+        audit: Callable[[DataFrame], object] | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table, and note the run that built it.
+
+        ``audit`` sees the new rows once they are written. If it raises, readers never do.
+        """
+        n_buckets = shuffle_partitions(self.spark)
+        self._publish(self._write(rows, into, n_buckets), n_buckets=n_buckets, run_id=run_id, audit=audit)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[PartitionValue], into: PartitionValue | None = None
@@ -89,7 +106,7 @@ class Table:
         Partitions switch one at a time. After a stop each holds either its old or its new rows.
         """
         if partitions:
-            self._publish(self._write(rows, into), partitions=[str(value) for value in partitions])
+            self._publish(self._write(rows, into, self._live_buckets()), [str(value) for value in partitions])
 
     def put_partition(self, rows: DataFrame, partition: PartitionValue) -> None:
         """Add or replace one partition, in a single step."""
@@ -97,15 +114,16 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._grouped(self._declared(rows)).write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+        slot = self._live_slot()
+        self._arranged(rows, None, self._live_buckets()).write.insertInto(slot)
+        self.spark.catalog.refreshTable(slot)
 
     def partitions(self) -> list[str]:
         """The values of the partitions that the catalog lists."""
-        return [name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return self._partitions_in(self._live_slot())
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
-        """The partitions in which ``rows`` belong: months or weeks, so the calendar bounds their number."""
+        """The partitions in which ``rows`` belong: months, weeks or days, so the calendar bounds their number."""
         return [value for (value,) in rows.select(self.spec.partitioning.value()).distinct().collect()]
 
     def built_by(self) -> str | None:
@@ -126,6 +144,30 @@ class Table:
         overwritten = {folder for folder, _ in later} - set(owners.values())
         return [folder for folder in self._folders() if folder < base or folder in overwritten]
 
+    def _named(self, suffix: str) -> str:
+        return ".".join(filter(None, (self.namespace, quoted_name(self.spec.name + suffix))))
+
+    def _require_published(self) -> None:
+        if not self.exists():
+            raise NotPublished(f"Table {self.name} has not been published yet")
+
+    def _details(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+    def _live_slot(self) -> str:
+        self._require_published()
+        definition = self._details(self.name).get("view_text", "")
+        for slot in SLOTS:
+            if definition.endswith(quoted_name(self.spec.name + slot)):
+                return self._named(slot)
+        raise JobError(f"{self.name} belongs to someone else and is left alone")
+
+    def _live_buckets(self) -> int | None:
+        return self._details(self._live_slot())["num_buckets"] if self.spec.bucket_columns else None
+
+    def _partitions_in(self, slot: str) -> list[str]:
+        return [name.partition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {slot}").collect()]
+
     def _folders(self) -> list[str]:
         return [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder)]
 
@@ -143,67 +185,97 @@ class Table:
                     break
         return receipts
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, into: PartitionValue | None, n_buckets: int | None) -> DataFrame:
+        """The declared columns, dealt out for few, even files. Rebalancing shares a large partition among tasks."""
         names = [(quoted_name(field.name), field.type) for field in self.spec.fields]
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in names))
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in names))
+        if self._partition and into is None:
+            rows = rows.withColumn(self._partition, self.spec.partitioning.value()).hint("rebalance", self._partition)
+        return rows.repartition(n_buckets, *self.spec.bucket_columns) if self.spec.bucket_columns else rows
 
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few, even files. Rebalancing shares a large one among tasks."""
-        if not self._partition:
-            return rows
-        return rows.withColumn(self._partition, self.spec.partitioning.value()).hint("rebalance", self._partition)
-
-    def _write(self, rows: DataFrame, into: PartitionValue | None) -> str:
+    def _write(self, rows: DataFrame, into: PartitionValue | None, n_buckets: int | None) -> str:
         folder = self._next_folder()
-        if into is None:
-            self._grouped(self._declared(rows)).write.parquet(folder, partitionBy=self._partition)
+        path, split = (folder, self._partition) if into is None else (f"{folder}/{self._partition}={into}", None)
+        writer = self._arranged(rows, into, n_buckets).write.format("parquet")
+        if self.spec.max_file_rows:
+            writer = writer.option("maxRecordsPerFile", self.spec.max_file_rows)
+        if self.spec.bucket_columns:
+            # Spark writes buckets only for a catalog table.
+            passing = self._named(f"__{uuid.uuid4().hex[:8]}")
+            writer.bucketBy(n_buckets, *self.spec.bucket_columns).saveAsTable(passing, partitionBy=split, path=path)
+            self._forget(passing)
         else:
-            self._declared(rows).write.parquet(f"{folder}/{self._partition}={into}")
+            writer.save(path, partitionBy=split)
         return folder
 
-    def _publish(self, folder: str, partitions: list[str] | None = None, run_id: str | None = None) -> None:
-        self._switch_to(folder, partitions)
+    def _publish(
+        self,
+        folder: str,
+        partitions: list[str] | None = None,
+        n_buckets: int | None = None,
+        run_id: str | None = None,
+        audit: Callable[[DataFrame], object] | None = None,
+    ) -> None:
+        self._switch_to(folder, partitions, n_buckets, audit)
         receipt = {
             "comment": self.spec.comment,
             "fields": [astuple(field) for field in self.spec.fields],
             "partition_field": astuple(self.spec.partitioning.field) if self._partition else None,
+            "bucket_columns": self.spec.bucket_columns,
+            "n_buckets": n_buckets if self.spec.bucket_columns else None,
             "run_id": run_id,
             "partitions": partitions,
         }
         files.write_text(self.spark, f"{folder}/{RECEIPT}", json.dumps(receipt))
 
-    def _spec_of(self, receipt: dict) -> TableSpec:
-        fields = tuple(Field(*field) for field in receipt["fields"])
-        partitioning = Partitioning(Field(*receipt["partition_field"])) if receipt["partition_field"] else None
-        return TableSpec(self.spec.name, receipt["comment"], fields, partitioning)
+    def _as_published(self, receipt: dict) -> Table:
+        return self.declared_as(
+            comment=receipt["comment"],
+            fields=tuple(Field(*field) for field in receipt["fields"]),
+            partitioning=Partitioning(Field(*receipt["partition_field"])) if receipt["partition_field"] else None,
+            bucket_columns=tuple(receipt.get("bucket_columns", ())),
+        )
 
-    def _switch_to(self, folder: str, partitions: list[str] | None) -> None:
-        if partitions is None:
-            self._register(folder)
-        if self._partition:
-            self._switch_partitions(folder, partitions)
+    def _switch_to(
+        self,
+        folder: str,
+        partitions: list[str] | None,
+        n_buckets: int | None,
+        audit: Callable[[DataFrame], object] | None = None,
+    ) -> None:
+        live = self._live_slot() if partitions is not None or self.spark.catalog.tableExists(self.name) else None
+        if partitions is not None:
+            self._switch_partitions(live, folder, partitions)
+            return
+        idle = next(slot for slot in map(self._named, SLOTS) if slot != live)
+        self._declare(idle, folder, n_buckets)
+        if audit:
+            audit(self.spark.table(idle))
+        if live and self.spark.catalog.getTable(self.name).description == self.spec.comment:
+            self.spark.sql(f"ALTER VIEW {self.name} AS SELECT * FROM {idle}")
+        else:
+            comment = quoted_text(self.spec.comment)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT {comment} AS SELECT * FROM {idle}")
 
-    def _register(self, folder: str) -> None:
-        """Point the table at ``folder``, declaring it anew only if its columns or comments have changed."""
-        fields = self.spec.fields + ((self.spec.partitioning.field,) if self._partition else ())
-        if self.spark.catalog.tableExists(self.name):
-            self._require_external()
-            if describe(self.spark, self.name) == (self.spec.comment, fields):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted_text(folder)}")
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        split = f"PARTITIONED BY ({self._partition})" if self._partition else ""
+    def _declare(self, slot: str, folder: str, n_buckets: int | None) -> None:
+        fields, layout = self.spec.fields, ""
+        if self._partition:
+            fields, layout = (*fields, self.spec.partitioning.field), f"PARTITIONED BY ({self._partition})"
+        if self.spec.bucket_columns:
+            layout += f" CLUSTERED BY ({', '.join(self.spec.bucket_columns)}) INTO {n_buckets} BUCKETS"
+        self._forget(slot)
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({', '.join(map(_declaration, fields))}) USING parquet {split} "
-            f"COMMENT {quoted_text(self.spec.comment)} LOCATION {quoted_text(folder)}"
+            f"CREATE TABLE {slot} ({', '.join(map(_declaration, fields))}) USING parquet {layout} "
+            f"COMMENT {quoted_text(f'Storage of {self.spec.name}; read that instead.')} LOCATION {quoted_text(folder)}"
         )
+        if self._partition:
+            self._switch_partitions(slot, folder, None)
 
-    def _switch_partitions(self, folder: str, partitions: list[str] | None) -> None:
+    def _switch_partitions(self, slot: str, folder: str, partitions: list[str] | None) -> None:
         prefix = f"{self._partition}="
-        known = set(self.partitions())
         names = files.list_names(self.spark, folder)
         written = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        replaced = sorted(known | written) if partitions is None else partitions
+        known, replaced = (set(), written) if partitions is None else (set(self._partitions_in(slot)), partitions)
         if strays := written.difference(replaced):
             raise ValueError(f"Rows for {self.name} lie outside the replaced partitions: {sorted(strays)}")
 
@@ -214,16 +286,22 @@ class Table:
             return "LOCATION " + quoted_text(f"{folder}/{prefix}{value}")
 
         for value in sorted(written & known):
-            self.spark.sql(f"ALTER TABLE {self.name} {partition(value)} SET {location(value)}")
+            self.spark.sql(f"ALTER TABLE {slot} {partition(value)} SET {location(value)}")
         if added := written - known:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD " + " ".join(f"{partition(v)} {location(v)}" for v in added))
+            self.spark.sql(f"ALTER TABLE {slot} ADD " + " ".join(f"{partition(v)} {location(v)}" for v in added))
         if emptied := [value for value in replaced if value in known and value not in written]:
-            self._require_external()
-            self.spark.sql(f"ALTER TABLE {self.name} DROP " + ", ".join(map(partition, emptied)))
-
-    def _require_external(self) -> None:
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise JobError(f"{self.name} is not an external table; replacing its contents would delete files")
+            self._require_external(slot)
+            self.spark.sql(f"ALTER TABLE {slot} DROP " + ", ".join(map(partition, emptied)))
+
+    def _forget(self, name: str) -> None:
+        """Take an external table out of the catalog. Its files stay."""
+        if self.spark.catalog.tableExists(name):
+            self._require_external(name)
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _require_external(self, name: str) -> None:
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise JobError(f"{name} is not an external table; replacing its contents would delete files")
 
 
 def describe(spark: SparkSession, name: str) -> tuple[str | None, tuple[Field, ...]]:

@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
+import logging
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from oreline.errors import JobError
 from oreline.settings import Environment
 from oreline.sources import files
 from oreline.sources.layout import TableSpec, quoted_name, quoted_text
 from oreline.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 SESSION_CATALOG = "spark_catalog"
 
 
+class MissingTarget(JobError):
+    """A job names a catalog or schema that has not been set up."""
+
+
 @dataclass(frozen=True)
 class Schema:
-    """The tables of one environment."""
+    """The tables of one environment. While the schema ``is_current``, they go by their unqualified names."""
 
     spark: SparkSession
     catalog: str
     name: str
     folder: str
+    is_current: bool = False
 
     @property
     def namespace(self) -> str:
@@ -32,18 +44,26 @@ class Schema:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` declares, whether or not it has been published."""
-        return Table(self.spark, self.namespace, f"{self.folder}/{spec.name}", spec)
+        return Table(self.spark, None if self.is_current else self.namespace, f"{self.folder}/{spec.name}", spec)
 
     def published_tables(self) -> list[Table]:
         """All tables that have been published here, for reading and housekeeping."""
         names = (name for name in files.list_names(self.spark, self.folder) if name.isidentifier())
         return [table for name in names if (table := self.table(TableSpec(name, "", ()))).exists()]
 
-    def use(self) -> None:
-        """Make this the session's current catalog and schema, so that SQL can name its tables unqualified."""
-        self.published_tables()
-        self.spark.catalog.setCurrentCatalog(self.catalog)
-        self.spark.catalog.setCurrentDatabase(quoted_name(self.name))
+    @contextmanager
+    def use(self) -> Iterator[Schema]:
+        """Make this the session's current catalog and schema inside the block, and put the earlier ones back after."""
+        session = self.spark.catalog
+        earlier_catalog, earlier_schema = session.currentCatalog(), session.currentDatabase()
+        try:
+            session.setCurrentCatalog(self.catalog)
+            session.setCurrentDatabase(quoted_name(self.name))
+            yield dataclasses.replace(self, is_current=True)
+        finally:
+            session.setCurrentCatalog(earlier_catalog)
+            if earlier_schema:
+                session.setCurrentDatabase(earlier_schema)
 
 
 @dataclass(frozen=True)
@@ -59,19 +79,35 @@ class Warehouse:
     prefix: str = ""
 
     def schema(self, environment: Environment) -> Schema:
-        """Open the environment's schema, creating it if needed.
+        """Open the environment's schema, setting it up if needed.
 
-        A catalog that the session does not know is stood in for by the schema ``<catalog>__<schema>`` of the
-        session catalog, so environments stay apart on a cluster with a single catalog.
+        A catalog that the session does not know is stood in for, with a warning, by the schema ``<catalog>__<schema>``
+        of the session catalog, so environments stay apart on a cluster with a single catalog.
         """
+        schema = self._place_of(environment)
+        if not self.prefix and not self._knows(environment.catalog):
+            log.warning("The session has no catalog %s; %s stands in for it", environment.catalog, schema.namespace)
+        files.make_folder(self.spark, schema.folder)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema.namespace} LOCATION {quoted_text(schema.folder)}")
+        return schema
+
+    def existing_schema(self, environment: Environment) -> Schema:
+        """Like ``schema``, but a catalog or schema that was never set up, as after a typing error, stops the job."""
+        schema = self._place_of(environment)
+        if files.exists(self.spark, schema.folder) or self.spark.catalog.databaseExists(schema.namespace):
+            return self.schema(environment)
+        stand_in = f"{self.prefix}{environment.catalog.lower()}__"
+        folders = files.list_names(self.spark, self.root)
+        has_catalog = self._knows(environment.catalog) or any(name.startswith(stand_in) for name in folders)
+        missing = f"schema {environment.schema}" if has_catalog else f"catalog {environment.catalog}"
+        raise MissingTarget(f"There is no {missing}: {environment.catalog}.{environment.schema} has not been set up")
+
+    def _place_of(self, environment: Environment) -> Schema:
         flat = self.prefix + flat_name(environment)
         folder = files.qualified(self.spark, f"{self.root}/{flat}")
         if not self.prefix and self._knows(environment.catalog):
-            schema = Schema(self.spark, environment.catalog, environment.schema, folder)
-        else:
-            schema = Schema(self.spark, SESSION_CATALOG, flat, folder)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema.namespace} LOCATION {quoted_text(folder)}")
-        return schema
+            return Schema(self.spark, environment.catalog, environment.schema, folder)
+        return Schema(self.spark, SESSION_CATALOG, flat, folder)
 
     def _knows(self, catalog: str) -> bool:
         return catalog == SESSION_CATALOG or self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) is not None

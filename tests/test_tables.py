@@ -15,6 +15,7 @@ from oreline.session import configured, local_rows
 from oreline.sources import files
 from oreline.sources.keyed import MAX_REVISIONS_SETTING, KeyedTable, restore_views
 from oreline.sources.layout import Field, TableSpec, by_month
+from oreline.sources.merged import MergedTable
 from oreline.sources.tables import NotPublished, describe
 from tests.compare import assert_same_rows, tuples
 
@@ -77,13 +78,44 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, schema):
     notes(spark, (JANUARY, "theirs")).withColumn("month", F.lit("2024-01")).write.saveAsTable(
         table.name, partitionBy="month"
     )
-    with pytest.raises(JobError, match="not an external table"):
+    with pytest.raises(JobError, match="left alone"):
         table.replace(notes(spark))
-    with pytest.raises(JobError, match="not an external table"):
+    with pytest.raises(JobError, match="left alone"):
         table.replace_partitions(notes(spark), ["2024-01"])
     assert tuples(table.read()) == [(JANUARY, "theirs")]
 
 
+def test_a_table_is_wholly_old_until_the_last_statement_of_its_replacement(spark, schema, monkeypatch):
+    def seen():
+        comment, fields = describe(spark, table.name)
+        return comment, len(fields), sorted(tuples(table.read().select("day", "text")))
+
+    def watched(statement, **frames):
+        if not statement.startswith(("DESCRIBE", "SHOW")):
+            moments.append(seen())
+        return run(statement, **frames)
+
+    old, new = [(JANUARY, "old"), (FEBRUARY, "old")], [(FEBRUARY, "new"), (MARCH, "new")]
+    table, moments, run = schema.table(MONTHLY_NOTES), [], spark.sql
+    table.replace(notes(spark, *old))
+    monkeypatch.setattr(spark, "sql", watched)
+    wider = table.declared_as(comment="Wider", fields=(*NOTES.fields, Field("extra", "int")))
+    wider.replace(notes(spark, *new).withColumn("extra", F.lit(1)))
+    assert moments == [(NOTES.comment, 3, old)] * 3
+    assert seen() == ("Wider", 4, new)
+
+
+def test_rows_that_fail_their_audit_are_never_seen(spark, schema):
+    def audit(written):
+        raise JobError(f"Only {written.count()} rows")
+
+    table = schema.table(MONTHLY_NOTES)
+    table.replace(notes(spark, (JANUARY, "old")))
+    with pytest.raises(JobError, match="Only 2 rows"):
+        table.replace(notes(spark, (JANUARY, "new"), (MARCH, "new")), audit=audit)
+    assert tuples(table.read()) == [(JANUARY, "old")]
+
+
 def test_only_the_named_partitions_are_replaced(spark, schema):
     table = schema.table(MONTHLY_NOTES)
     table.replace(notes(spark, (JANUARY, "kept"), (FEBRUARY, "emptied"), (None, "replaced")))
@@ -100,7 +132,7 @@ def test_a_table_is_found_again_after_the_catalog_forgot_it(spark, schema):
     table.replace(notes(spark, (JANUARY, "a"), (FEBRUARY, "b")))
     table.replace_partitions(notes(spark, (MARCH, "c")), ["2024-02", "2024-03"])
     table.append(notes(spark, (MARCH, "d"), (None, "e")))
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
     assert_same_rows(schema.table(MONTHLY_NOTES).read(), [(JANUARY, "a"), (MARCH, "c"), (MARCH, "d"), (None, "e")])
 
 
@@ -152,18 +184,22 @@ def test_a_change_writes_only_its_own_rows(spark, schema):
 
 
 def test_changes_after_a_revision_lead_from_its_rows_to_the_current_ones(spark, schema, any_size):
-    table = KeyedTable(schema, SCORES)
+    def merge(*rows):
+        table.merge(scores(spark, *rows), ["score"], F.col("score") == 9, ["score"])
+
+    table = MergedTable(schema, SCORES)
     with configured(spark, {MAX_REVISIONS_SETTING: "10"}):
-        table.replace(scores(spark, ("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0)))
-        table.upsert(scores(spark, ("b", 1)))
-        table.upsert(scores(spark, ("a", 2), ("b", 2)))
-        table.upsert(scores(spark, ("a", 3), ("b", -1), ("d", 3)), delete_if=F.col("score") < 0)
+        table.replace(scores(spark, *[("a", 0)] * 12, ("b", 0), ("c", 0), (None, 0)).repartition(3))
+        merge(("b", 1))
+        merge(("a", 2), ("b", 2))
+        merge(("a", 1), ("b", 9), ("d", 3))
     left, entered = table.changes_after(1)
-    assert_same_rows(left, [("a", 0), ("a", 0), ("b", 1)])
-    assert_same_rows(entered, [("a", 3), ("d", 3)])
+    assert_same_rows(left, [("a", 0)] * 12 + [("b", 1), ("b", 2)])
+    assert_same_rows(entered, [("a", 2), ("b", 2), ("d", 3)])
     assert [table.remembers(revision) for revision in range(5)] == [True, True, True, True, False]
     table.compact()
     assert [table.remembers(revision) for revision in range(5)] == [False, False, True, True, False]
+    assert_same_rows(table.read(), [("a", 2), ("c", 0), ("d", 3), (None, 0)])
 
 
 def test_a_compaction_that_stops_before_dropping_revisions_changes_nothing(spark, schema, monkeypatch):
@@ -188,8 +224,9 @@ def test_the_view_of_a_keyed_table_has_its_comments_and_can_be_restored(spark, s
     table = KeyedTable(schema, SCORES)
     table.upsert(scores(spark, ("a", 1)))
     spark.sql(f"DROP VIEW {table.name}")
-    spark.sql(f"DROP TABLE {table.stored.name}")
+    spark.sql(f"DROP VIEW {table.stored.name}")
     restore_views(schema, [SCORES, dataclasses.replace(SCORES, name="never_written")])
     assert tuples(spark.table(table.name)) == [("a", 1)]
     assert describe(spark, table.name) == (SCORES.comment, SCORES.fields)
-    assert {found.name for found in spark.catalog.listTables(schema.name)} == {"scores", "scores_revisions"}
+    declared = {found.name for found in spark.catalog.listTables(schema.name)}
+    assert declared == {"scores", "scores_revisions", "scores_revisions__a"}
