@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oreline.operators.ranking import rank_all
 from oreline.queries.inputs import DELIVERIES, GOLD_SQL, LANDING_FILES, NEWEST, RECORDS_SQL
 from oreline.queries.landing import BRONZE_INGEST_FOLDER_SQL, archived_records
 from oreline.queries.sandbox import BATCHES, Sandbox
@@ -36,10 +37,13 @@ def _replayed(
 def stream_bronze_files(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Let the archived files land in a watched folder in their original order, and append each to bronze once."""
     sandbox, archive = Sandbox.open(spark), LANDING_FILES.scan(spark, data_dir)
-    landed = F.unix_micros("landed_at")
-    shares = [number / batches for number in range(1, batches + 1)]
-    (ends,) = archive.agg(F.percentile_approx(landed, shares)).collect()[0]
-    batch = sum(((landed > end).cast("int") for end in ends or []), F.lit(0))
+    arrivals = archive.select(F.struct(F.unix_micros("landed_at").alias("micros"), "file_path").alias("arrival"))
+    queue = rank_all(arrivals, [F.col("arrival")])
+    n_files = queue.count()
+    ends = queue.where(F.col("rank_no").isin([n_files * number // batches for number in range(1, batches)])).collect()
+    landed, path = F.unix_micros("landed_at"), F.col("file_path")
+    later = ((landed > end.micros) | (landed == end.micros) & (path > end.file_path) for end, _ in ends)
+    batch = sum((is_later.cast("int") for is_later in later), F.lit(0))
     restore_files(archive.withColumn("batch", batch), sandbox.staging, "batch")
     return archived_records(sandbox.replay(bronze_stream(watch(spark).text(sandbox.inbox()), sandbox.schema)))
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreline.functions.calendar import utc_date
-from oreline.operators.duplicates import first_copies
 from oreline.operators.profiling import breaks_any, number_broken
 from oreline.sales import tables
 from oreline.sales.deliveries import RECORD_ORDER
@@ -17,9 +16,11 @@ from oreline.sales.rules import key_rules, value_rules
 from oreline.sources.csv_folder import located_lines, match_fields, records_of_lines
 from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
-from oreline.sources.lineage import INGESTED_AT, SOURCE_FILE
+from oreline.sources.lineage import INGESTED_AT
 from oreline.sources.warehouse import Schema
-from oreline.streaming.runtime import BY_BATCH, StreamJob
+from oreline.streaming.folded import BY_BATCH, FoldedSpec, FoldedTable
+from oreline.streaming.redeliveries import SeenRecords
+from oreline.streaming.runtime import StreamJob
 
 STREAMED_BRONZE = dataclasses.replace(tables.BRONZE_FROM_FOLDER, name="bronze_sales_stream", partitioning=BY_BATCH)
 
@@ -29,10 +30,11 @@ STREAMED_SILVER = TableSpec(
     (tables.RECORD_ID, *tables.SILVER.fields),
     BY_BATCH,
 )
+STREAMED_SILVER_ORDER = ("order_date", "record_id")
 
 STREAMED_GOLD = dataclasses.replace(tables.GOLD, name="gold_sales_stream")
 
-DAILY_QUALITY = TableSpec(
+DAILY_QUALITY = FoldedSpec(
     "delivery_quality_by_day",
     "The key and value checks on delivered records, for each day of arrival.",
     (
@@ -42,14 +44,11 @@ DAILY_QUALITY = TableSpec(
         Field("invalid_records", "bigint", "Records with an impossible quantity, price, discount or net amount"),
         Field("passed", "boolean", "Whether the day has no key nulls"),
     ),
+    keys=("load_date",),
+    folds=("sum(record_count)", "sum(key_nulls)", "sum(invalid_records)", "sum(key_nulls) = 0"),
 )
 
 
-def first_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
-    """Id, load time and ``columns`` of the cleaned records in a stream, without redeliveries."""
-    return first_copies(to_silver(deliveries).select(*RECORD_ORDER, *columns), "record_id")
-
-
 def bronze_stream(lines: DataFrame, schema: Schema) -> StreamJob:
     """Append each landed CSV file to bronze once. ``lines`` is a text stream over the landing folder."""
     bronze = schema.table(STREAMED_BRONZE).create_if_missing()
@@ -69,7 +68,13 @@ def bronze_stream(lines: DataFrame, schema: Schema) -> StreamJob:
 def silver_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
     """Clean delivered records and append each to a silver table once."""
     silver = schema.table(STREAMED_SILVER).create_if_missing()
-    return StreamJob(silver, first_deliveries(deliveries, *tables.CLEAN_COLUMNS, SOURCE_FILE), silver.put_partition)
+
+    def append(records: DataFrame, batch_no: int) -> None:
+        # A partition that is there is whole, and after a compaction it holds the earlier ones too.
+        if str(batch_no) not in silver.partitions():
+            silver.put_partition(records, batch_no)
+
+    return StreamJob(silver, to_silver(deliveries), SeenRecords(schema, STREAMED_SILVER).once_each(append))
 
 
 def gold_stream(bronze: DataFrame, schema: Schema) -> StreamJob:
@@ -80,16 +85,12 @@ def gold_stream(bronze: DataFrame, schema: Schema) -> StreamJob:
 
 def quality_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
     """Keep the key and value checks per day of arrival. A failed day is recorded and stops nothing."""
-    monitor = schema.table(DAILY_QUALITY).create_if_missing()
-    findings = (number_broken(key_rules()).alias("key_nulls"), breaks_any(value_rules()).alias("is_invalid"))
-    days = (
-        first_deliveries(deliveries, *findings)
-        .groupBy(utc_date(INGESTED_AT).alias("load_date"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.sum("key_nulls").alias("key_nulls"),
-            F.count_if("is_invalid").alias("invalid_records"),
-        )
-        .withColumn("passed", F.col("key_nulls") == 0)
+    monitor = FoldedTable(schema, DAILY_QUALITY)
+    findings = to_silver(deliveries).select(
+        *RECORD_ORDER,
+        utc_date(INGESTED_AT).alias("load_date"),
+        F.lit(1).alias("record_count"),
+        number_broken(key_rules()).alias("key_nulls"),
+        F.when(breaks_any(value_rules()), 1).otherwise(0).alias("invalid_records"),
     )
-    return StreamJob(monitor, days, lambda all_days, _: monitor.replace(all_days), "complete")
+    return StreamJob(monitor, findings, SeenRecords(schema, DAILY_QUALITY).once_each(monitor.add))

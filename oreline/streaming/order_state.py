@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreline.sales.deliveries import RECORD_ORDER, with_order
+from oreline.sales.layers import to_silver
 from oreline.sales.rules import COMPLETED, has_status
 from oreline.sales.tables import SILVER
-from oreline.sources.keyed import KeyedTable
-from oreline.sources.layout import Field, TableSpec
+from oreline.sources.layout import Field
 from oreline.sources.lineage import INGESTED_AT
 from oreline.sources.warehouse import Schema
-from oreline.streaming.layers import first_deliveries
+from oreline.streaming.folded import FoldedSpec, FoldedTable
+from oreline.streaming.redeliveries import SeenRecords
 from oreline.streaming.runtime import StreamJob
 
-ORDER_STATE = TableSpec(
+ORDER_STATE = FoldedSpec(
     "order_state",
     "One row per delivered order, with the values of its last record.",
     (
@@ -27,25 +28,30 @@ ORDER_STATE = TableSpec(
         Field("ever_completed", "boolean", "Whether any of them had the status COMPLETED"),
     ),
     keys=("order_id",),
+    folds=(
+        "max_by(order_status, (last_seen, last_record_id))",
+        "max_by(net_amount, (last_seen, last_record_id))",
+        "max_by(last_record_id, (last_seen, last_record_id))",
+        "min(first_seen)",
+        "max(last_seen)",
+        "sum(record_count)",
+        "bool_or(ever_completed)",
+    ),
 )
 
 
-def order_states(records: DataFrame) -> DataFrame:
-    """Fold records without redeliveries into one fixed-size row per order. Their arrival order does not matter."""
-    last = F.max(F.struct(*RECORD_ORDER, "order_status", "net_amount"))
-    return records.groupBy("order_id").agg(
-        last["order_status"].alias("order_status"),
-        last["net_amount"].alias("net_amount"),
-        last["record_id"].alias("last_record_id"),
-        F.min(INGESTED_AT).alias("first_seen"),
-        last[INGESTED_AT].alias("last_seen"),
-        F.count("*").alias("record_count"),
-        F.bool_or(has_status(COMPLETED).eqNullSafe(True)).alias("ever_completed"),
-    )
-
-
 def order_state_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
-    """Keep the state table current as records arrive. Only the orders of each micro-batch are written."""
-    state = KeyedTable(schema, ORDER_STATE)
-    changed = order_states(first_deliveries(with_order(deliveries), "order_id", "order_status", "net_amount"))
-    return StreamJob(state, changed, lambda orders, _: state.upsert(orders), "update")
+    """Keep the state table current as records arrive, in any order. A micro-batch writes one row per order in it."""
+    state = FoldedTable(schema, ORDER_STATE)
+    as_states = to_silver(with_order(deliveries)).select(
+        *RECORD_ORDER,
+        "order_id",
+        "order_status",
+        "net_amount",
+        F.col("record_id").alias("last_record_id"),
+        F.col(INGESTED_AT).alias("first_seen"),
+        F.col(INGESTED_AT).alias("last_seen"),
+        F.lit(1).alias("record_count"),
+        has_status(COMPLETED).eqNullSafe(True).alias("ever_completed"),
+    )
+    return StreamJob(state, as_states, SeenRecords(schema, ORDER_STATE).once_each(state.add))

@@ -11,18 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oreline.functions.calendar import HOURS_PER_WEEK, hours_after, week_number
-from oreline.operators.joins import lookup_side, rows_with_keys
+from oreline.functions.calendar import HOURS_PER_WEEK, MICROS_PER_HOUR, hours_after, week_number
 from oreline.sales.deliveries import record_place, with_order
 from oreline.sales.layers import to_silver
 from oreline.sales.rules import CANCELLED, COMPLETED, PENDING, RETURNED, has_status
 from oreline.sales.tables import SILVER
+from oreline.scratch import materialize
+from oreline.session import local_rows
+from oreline.sources.buckets import SALT, KeyBuckets, bucketed
 from oreline.sources.keyed import KeyedTable
-from oreline.sources.layout import Field, TableSpec
+from oreline.sources.layout import Field, TableSpec, by_week
 from oreline.sources.lineage import INGESTED_AT
 from oreline.sources.warehouse import Schema
-from oreline.streaming.runtime import BY_BATCH, StreamJob
+from oreline.streaming.runtime import StreamJob
 
+MICROS_PER_WEEK = HOURS_PER_WEEK * MICROS_PER_HOUR
 PLACE = f"struct<{INGESTED_AT}:timestamp,record_id:bigint>"
 
 ORDER_WEEKS = TableSpec(
@@ -39,7 +42,23 @@ ORDER_WEEKS = TableSpec(
         Field("last_settled", PLACE, "The week's last settling record"),
         Field("last_seen", "timestamp", "When the week's last record was loaded"),
     ),
-    BY_BATCH,
+    by_week("last_seen", "load_week"),
+)
+
+PENDING_WEEKS = TableSpec(
+    "pending_weeks",
+    "The weeks of loading in which each order had a PENDING record, once per micro-batch that brought one.",
+    (*SILVER.pick("order_id"), Field("week", "int", "Whole weeks from 1970-01-01 UTC")),
+)
+
+CLOCK = TableSpec(
+    "overdue_clock",
+    "The latest load time that the alert stream had seen before and after its last micro-batch.",
+    (
+        Field("batch_no", "bigint", "That micro-batch"),
+        Field("before", "bigint", "Microseconds from 1970-01-01 UTC; null before the first record"),
+        Field("now", "bigint", "The same, after it"),
+    ),
 )
 
 OVERDUE_ORDERS = TableSpec(
@@ -55,24 +74,63 @@ OVERDUE_ORDERS = TableSpec(
 
 
 def overdue_stream(deliveries: DataFrame, schema: Schema) -> StreamJob:
-    """Keep the alerts current. The stream's clock is the latest load time that it has seen.
+    """Keep the alerts current. The stream's clock is the latest load time that it has seen."""
+    watch = OverdueWatch(schema)
+    return StreamJob(watch.alerts, _evidence(to_silver(deliveries)), watch.update)
 
-    A micro-batch judges its own orders, and those whose week of grace it has brought to an end. Minima and maxima
-    ignore repeats, so redeliveries need no state.
-    """
-    log = schema.table(ORDER_WEEKS).create_if_missing()
-    alerts = KeyedTable(schema, OVERDUE_ORDERS)
 
-    def update(evidence: DataFrame, batch_no: int) -> None:
-        log.put_partition(_per_week(evidence), batch_no)
-        weeks, is_new = log.scan(), F.col(BY_BATCH.field.name) == batch_no
-        seen, due = F.unix_micros("last_seen"), F.unix_micros(_due_at())
-        before, now = weeks.agg(F.max(F.when(~is_new, seen)), F.max(seen)).collect()[0]
-        orders = with_order(weeks).where(is_new | due.between(before, now)).select("order_id").distinct()
-        judged = _first_pendings(_per_week(rows_with_keys(weeks, lookup_side(orders))))
-        alerts.upsert(judged.where(F.unix_micros("due_at") < now), delete_if=F.col("settled"))
+class OverdueWatch:
+    """The alerts and the evidence behind them. Minima and maxima ignore repeats, so replays and copies do no harm.
+
+    Evidence is stored by week, and a micro-batch reads only the weeks around its own and those that it brings to an
+    end. Whether an order was pending still earlier is looked up in a narrow table that is bucketed by order.
+    """
 
-    return StreamJob(alerts, _evidence(to_silver(deliveries)), update)
+    def __init__(self, schema: Schema) -> None:
+        self.log = schema.table(ORDER_WEEKS).create_if_missing()
+        self.pending = schema.table(bucketed(PENDING_WEEKS, "order_id")).create_if_missing()
+        self.buckets = KeyBuckets(schema, self.pending.spec)
+        self.clock = schema.table(CLOCK)
+        self.alerts = KeyedTable(schema, OVERDUE_ORDERS)
+
+    def update(self, evidence: DataFrame, batch_no: int) -> None:
+        """Judge the orders of a micro-batch, and those whose week of grace it has brought to an end."""
+        news = materialize(_per_week(evidence))
+        latest = dict(news.groupBy("week").agg(F.max(F.unix_micros("last_seen"))).collect())
+        if not latest:
+            return
+        self.log.append(news)
+        self.pending.append(with_order(news).where("first_pending IS NOT NULL").withColumn(SALT.name, F.lit(0)))
+        before, now = self._advance_clock(batch_no, max(latest.values()))
+
+        ending = self._weeks_falling_due(before, now)
+        falling_due = self.log.read(ending).where(F.unix_micros(_due_at()).between(before, now))
+        orders = materialize(with_order(news.select("order_id").union(falling_due.select("order_id"))).distinct())
+        judged = self.verdicts(orders, {*ending, *latest, *(week - 1 for week in latest)})
+        self.alerts.upsert(judged.where(F.unix_micros("due_at") < now), delete_if=F.col("settled"))
+
+    def verdicts(self, orders: DataFrame, weeks: set[int]) -> DataFrame:
+        """Which of the distinct ``orders`` were first pending in one of ``weeks``, and whether they were settled."""
+        theirs = self.buckets.rows_of(self.pending.read(), orders)
+        starts = theirs.groupBy("order_id").agg(F.min("week").alias("first")).where(F.col("first").isin(list(weeks)))
+        evidence = self.log.read(sorted(weeks | {week + 1 for week in weeks})).join(starts, "order_id")
+        return _first_pendings(_per_week(evidence.where((week_number("last_seen") - F.col("first")).between(0, 1))))
+
+    def _advance_clock(self, batch_no: int, latest: int) -> tuple[int | None, int]:
+        before = None
+        if self.clock.exists():
+            (last,) = self.clock.read().collect()
+            before = last.before if last.batch_no == batch_no else last.now
+        now = latest if before is None else max(before, latest)
+        reading = local_rows(self.clock.spark, [(batch_no, before, now)], "batch_no long, before long, now long")
+        self.clock.replace(reading)
+        return before, now
+
+    def _weeks_falling_due(self, before: int | None, now: int) -> list[int]:
+        if before is None:
+            return []
+        passed = range(before // MICROS_PER_WEEK, now // MICROS_PER_WEEK + 1)
+        return [week for week in map(int, self.log.partitions()) if week + 1 in passed]
 
 
 def _evidence(records: DataFrame) -> DataFrame:
@@ -89,7 +147,7 @@ def _evidence(records: DataFrame) -> DataFrame:
 
 
 def _per_week(evidence: DataFrame) -> DataFrame:
-    return evidence.groupBy("order_id", week_number("last_seen")).agg(
+    return evidence.groupBy("order_id", week_number("last_seen").alias("week")).agg(
         F.min("first_pending").alias("first_pending"),
         F.min("first_settled").alias("first_settled"),
         F.max("last_settled").alias("last_settled"),

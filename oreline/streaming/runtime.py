@@ -10,15 +10,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from oreline.session import configured, shuffle_partitions
 from oreline.sources.keyed import KeyedTable
-from oreline.sources.layout import Field, Partitioning
 from oreline.sources.tables import Table
+from oreline.streaming.folded import FoldedTable
 
 # A backlog is worked off in micro-batches of about this many input bytes.
 BYTES_PER_BATCH = 256 << 30
 
-# Makes appends exactly-once: a replayed micro-batch replaces its own partition.
-BY_BATCH = Partitioning(Field("batch_no", "bigint", "Partition: the micro-batch that appended the row"))
-
 # Nothing is dropped as late, so state is never evicted. RocksDB keeps it on disk instead of the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +39,7 @@ class StreamJob:
     saved beside the table, and a new start resumes from them.
     """
 
-    table: Table | KeyedTable
+    table: Table | KeyedTable | FoldedTable
     rows: DataFrame
     apply: Callable[[DataFrame, int], None]
     output_mode: str = "append"

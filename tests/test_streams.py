@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
@@ -11,10 +12,14 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from oreline.plans.compaction import compact_batches
 from oreline.queries import streams as queries
+from oreline.queries.inputs import LANDING_FILES
 from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
+from oreline.session import configured
+from oreline.sources.keyed import MAX_REVISIONS_SETTING
 from oreline.sources.lineage import RESCUED
-from oreline.streaming.layers import bronze_stream, gold_stream, quality_stream, silver_stream
+from oreline.streaming.layers import STREAMED_SILVER_ORDER, bronze_stream, gold_stream, quality_stream, silver_stream
 from oreline.streaming.order_state import order_state_stream
 from oreline.streaming.overdue import overdue_stream
 from oreline.streaming.returns import returns_stream
@@ -62,11 +67,12 @@ def feed(spark, schema, tmp_path):
         pytest.param(returns_stream, queries.STREAM_RETURNS_MATCHED_SQL, id="returns"),
     ],
 )
-def test_late_batches_and_a_crash_do_not_change_the_result(feed, tmp_path, stream, statement):
+def test_late_batches_and_a_crash_do_not_change_the_result(spark, feed, tmp_path, stream, statement):
     records = sorted(awkward.deliveries(Random(2), 300), key=lambda record: record["_ingested_at"])
     middle, newest, oldest = records[160:320], records[300:], records[:180]
     feed(stream, middle)
-    feed(stream, newest, crash=True)
+    with configured(spark, {MAX_REVISIONS_SETTING: "1"}):
+        feed(stream, newest, crash=True)
     table = feed(stream, oldest)
     write_parquet(tmp_path / "all" / "sales_deliveries.parquet", middle + newest + oldest, DELIVERY_SCHEMA)
     write_parquet(tmp_path / "all" / "sales_transactions.parquet", middle + newest + oldest, EXTRACT_SCHEMA)
@@ -109,6 +115,24 @@ def test_each_landed_file_is_appended_to_bronze_once(spark, schema, tmp_path):
     )
 
 
+def test_files_with_one_landing_time_still_arrive_in_several_batches(spark, tmp_path):
+    landed = [{"file_path": f"/{n}.csv", "landed_at": at(0), "csv_text": f"{HEADER}\n{csv_line()}"} for n in range(16)]
+    write_parquet(tmp_path / "landing_files.parquet", landed, LANDING_FILES.schema)
+    bronze = queries.stream_bronze_files(spark, str(tmp_path))
+    batches = [re.search(r"batch_no=(\d)", path)[1] for (path,) in tuples(bronze.selectExpr("input_file_name()"))]
+    assert sorted(batches) == ["0"] * 8 + ["1"] * 8
+
+
+def test_a_compaction_between_a_crash_and_its_replay_loses_and_doubles_nothing(spark, schema, feed, tmp_path):
+    feed(silver_stream, [delivery(1, at(0))])
+    write_parquet(tmp_path / "inbox" / "next.parquet", [delivery(1, at(0)), delivery(2, at(0))], DELIVERY_SCHEMA)
+    job = silver_stream(watch(spark).schema(DELIVERY_SCHEMA).parquet(str(tmp_path / "inbox")), schema)
+    crash_after_writing(job)
+    compact_batches(job.table, STREAMED_SILVER_ORDER)
+    silver = feed(silver_stream, [delivery(2, at(0)), delivery(3, at(0))])
+    assert_same_rows(silver.select("record_id"), [(1,), (2,), (3,)])
+
+
 def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, schema, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
