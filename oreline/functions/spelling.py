@@ -5,7 +5,7 @@ Each function gives the corrected text, or null if the value needs no correction
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,8 +39,16 @@ def iso_date(text: Column) -> Column:
     return F.when(F.least(*readings) == F.greatest(*readings), F.least(*readings).cast("string"))
 
 
-def documented_label(text: Column, labels: Sequence[str]) -> Column:
-    """The one of ``labels`` from which the text differs only in case, outer white space and at most one letter."""
-    folded = F.lower(F.btrim(text, F.lit(" \t\N{NO-BREAK SPACE}")))
-    close = F.filter(F.lit(list(labels)), lambda label: F.levenshtein(folded, F.lower(label), 1) >= 0)
-    return F.when(text.isNotNull() & ~text.isin(*labels) & (F.size(close) == 1), F.get(close, 0))
+def documented_label(text: Column, labels: Sequence[str], aliases: Mapping[str, str] | None = None) -> Column:
+    """The one of ``labels`` from which the text differs only in case and white space, or for which it is an alias.
+
+    Similar spelling is no reason: ``Boots`` may well not be ``Books``.
+    """
+    return F.when(~text.isin(*labels), meant_label(text, labels, aliases))
+
+
+def meant_label(text: Column, labels: Sequence[str], aliases: Mapping[str, str] | None = None) -> Column:
+    """Like ``documented_label``, but also for text that is already right."""
+    spellings = {label: label for label in labels} | dict(aliases or {})
+    known = F.create_map(*(F.lit(part) for spelling, label in spellings.items() for part in (spelling.lower(), label)))
+    return known[F.lower(F.trim(F.regexp_replace(text, r"[\s\xA0]++", " ")))]

@@ -11,6 +11,7 @@ from oreline.queries.sandbox import Sandbox
 from oreline.reports import landing_audit
 from oreline.sales.tables import RAW_COLUMNS
 from oreline.sources.archive import archived_path, restore_files
+from oreline.sources.csv_folder import ArchivedFiles
 from oreline.sources.lineage import RESCUED, SOURCE_FILE
 
 FIELDS_OF_SQL = """
@@ -56,7 +57,7 @@ FOLDER_SILVER_SQL = SILVER_OF_SQL.format(bronze=f"({BRONZE_INGEST_FOLDER_SQL})",
 
 def bronze_rescued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that do not fit the header of their file, with their raw text."""
-    return landing_audit.rescued_rows(LANDING_FILES.scan(spark, data_dir))
+    return landing_audit.rescued_rows(ArchivedFiles(LANDING_FILES.scan(spark, data_dir)))
 
 
 BRONZE_RESCUED_ROWS_SQL = f"""
@@ -67,7 +68,7 @@ FROM ({FILE_RECORDS_SQL}) WHERE header_fields <> record_fields
 
 def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose header departs from the eleven expected columns."""
-    return landing_audit.header_drift(LANDING_FILES.scan(spark, data_dir))
+    return landing_audit.header_drift(ArchivedFiles(LANDING_FILES.scan(spark, data_dir)))
 
 
 BRONZE_HEADER_DRIFT_SQL = f"""
@@ -85,7 +86,7 @@ FROM headers WHERE names <> expected
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that landed again under a new name and would be counted twice."""
-    return landing_audit.resent_files(LANDING_FILES.scan(spark, data_dir))
+    return landing_audit.resent_files(ArchivedFiles(LANDING_FILES.scan(spark, data_dir)))
 
 
 RESENT_FILES_SQL = f"""
@@ -100,7 +101,7 @@ FROM ({FILE_LINES_SQL}) QUALIFY file_path <> original_path
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows, defects and completed revenue, traced back to the file that brought them."""
-    return landing_audit.file_lineage(LANDING_FILES.scan(spark, data_dir))
+    return landing_audit.file_lineage(ArchivedFiles(LANDING_FILES.scan(spark, data_dir)))
 
 
 SOURCE_FILE_LINEAGE_SQL = f"""

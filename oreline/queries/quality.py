@@ -140,12 +140,11 @@ def bronze_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_preview.value_repairs(NEWEST.scan(spark, data_dir))
 
 
-LABEL_REPAIR_OF_SQL = r"""
-[if(len(near) = 1 AND {text} NOT IN {labels}, near[1], NULL) FOR near IN [[
-    label FOR label IN {labels}
-    IF levenshtein(regexp_replace(lower(trim({text}, ' ' || chr(9) || chr(160))), '[^\x00-\x7F]', '?', 'g'),
-                   lower(label)) <= 1
-]]][1]"""
+LABEL_REPAIR_OF_SQL = r"""[
+    label FOR label IN {labels} IF label <> {text} AND lower(label) = regexp_replace(
+        lower(trim(regexp_replace({text}, '[\s\v\xA0]+', ' ', 'g'), ' ')), '^canceled$', 'cancelled'
+    )
+][1]"""
 REPAIRS_SQL = rf"""
 SELECT raw, struct_pack(
     order_date := if(least(day_first, month_first) = greatest(day_first, month_first),
@@ -230,14 +229,16 @@ def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_ID_GAPS_SQL = r"""
-SELECT id.prefix AS id_prefix, id.digits::BIGINT + 1 AS first_missing,
-       lead(id.digits::BIGINT) OVER (PARTITION BY id.prefix ORDER BY id.digits::BIGINT) - 1 AS last_missing,
-       last_missing - first_missing + 1 AS missing_orders
-FROM (
-    SELECT regexp_extract(upper(trim(order_id, ' ')), '^(\D*)(\d{1,18})$', ['prefix', 'digits']) AS id
-    FROM sales_transactions
+WITH numbered AS (
+    SELECT upper(trim(order_id, ' ')) AS code, regexp_extract(code, '^\D*') AS id_prefix,
+           try_cast(code[len(id_prefix) + 1:] AS BIGINT) AS number
+    FROM sales_transactions WHERE regexp_full_match(code, '\D*\d+')
 )
-WHERE id.digits <> '' QUALIFY missing_orders > 0
+SELECT id_prefix, try(number + 1) AS first_missing,
+       lead(number) OVER (PARTITION BY id_prefix ORDER BY number) - 1 AS last_missing,
+       last_missing - number AS missing_orders, NULL AS oversized_id
+FROM numbered QUALIFY missing_orders > 0
+UNION SELECT id_prefix, NULL, NULL, NULL, code FROM numbered WHERE number IS NULL
 """
 
 

@@ -168,21 +168,24 @@ def revenue_price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVENUE_PRICE_VOLUME_MIX_SQL = f"""
 WITH yearly AS (
-    SELECT (category, product_name) AS product, year(order_date)::INT AS order_year,
-           sum(quantity)::BIGINT AS units, sum(net_amount) AS net
-    FROM ({SILVER_SQL})
-    WHERE order_status = 'COMPLETED' AND quantity > 0 AND net_amount IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
+    SELECT (category, product_name) AS product, year(order_date)::INT AS order_year, true AS in_gold,
+           sum(quantity) FILTER (quantity > 0 AND net_amount IS NOT NULL)::BIGINT AS units,
+           sum(net_amount) FILTER (quantity > 0) AS net, sum(net_amount) AS revenue
+    FROM ({SILVER_SQL}) WHERE order_status = 'COMPLETED' GROUP BY 1, 2
 ), earlier AS (
-    SELECT product, order_year + 1 AS order_year, units AS old_units, net AS old_net,
+    SELECT product, order_year + 1 AS order_year, units AS old_units, net AS old_net, revenue AS old_revenue,
            {MEAN_OF_SQL.format(total="net", count="units")} AS old_price
-    FROM yearly
+    FROM yearly WHERE order_year IS NOT NULL
 )
-SELECT product[1] AS category, order_year, sum(old_net) AS previous_net,
+SELECT product[1] AS category, order_year, coalesce(sum(old_revenue), 0) AS previous_net,
        coalesce(sum((units - old_units) * old_price), 0) AS volume_effect,
        coalesce(sum(net - old_net), 0) - volume_effect AS price_effect,
        coalesce(sum(net) FILTER (old_net IS NULL), 0) AS new_products,
-       coalesce(sum(-old_net) FILTER (net IS NULL), 0) AS lost_products, sum(net) AS net_revenue
-FROM yearly FULL JOIN earlier USING (product, order_year) GROUP BY 1, 2 HAVING count(net) > 0 AND count(old_net) > 0
+       coalesce(sum(-old_net) FILTER (net IS NULL), 0) AS lost_products,
+       coalesce(sum(revenue), 0) - previous_net - volume_effect - price_effect - new_products - lost_products
+           AS credit_effect,
+       sum(revenue) AS net_revenue
+FROM yearly FULL JOIN earlier USING (product, order_year) GROUP BY 1, 2 HAVING bool_or(in_gold)
 """
 
 

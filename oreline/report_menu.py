@@ -34,7 +34,7 @@ from oreline.sales.layers import to_gold, to_silver
 from oreline.sales.rules import key_rules
 from oreline.sales.tables import DELIVERY_SCHEMA, RAW_COLUMNS
 from oreline.settings import SettingsError
-from oreline.sources.csv_folder import whole_files
+from oreline.sources.csv_folder import FolderFiles
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,9 @@ class Sources:
         return self.job.gold.read()
 
     @property
-    def files(self) -> DataFrame:
-        """The files in the landing folder, one per row."""
-        return whole_files(self.job.schema.spark, self.job.volume)
+    def files(self) -> FolderFiles:
+        """The files in the landing folder."""
+        return FolderFiles.under(self.job.schema.spark, self.job.volume)
 
     @property
     def records(self) -> DataFrame:
@@ -153,7 +153,7 @@ REPORTS: dict[str, Callable[[Sources], DataFrame]] = LANDING_REPORTS | {
     "anomalies": lambda s: gold_reports.revenue_anomalies(s.gold),
     "expected-mix": lambda s: product_affinity.expected_mix(s.gold),
     "status-transitions": lambda s: delivery_reports.status_transitions(s.records),
-    "field-corrections": lambda s: delivery_reports.field_corrections(s.records),
+    "field-corrections": lambda s: delivery_reports.field_corrections(s.silver, s.records),
     "pending-backlog": lambda s: delivery_reports.pending_backlog(s.records),
     "late-arrivals": lambda s: delivery_reports.late_arrivals(s.records),
     "load-calendar": lambda s: delivery_reports.load_calendar(s.records),

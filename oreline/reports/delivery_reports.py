@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oreline.functions.calendar import MICROS_PER_HOUR, month_start, period_number, utc_date
-from oreline.functions.money import or_zero, total
+from oreline.functions.money import MONEY, discounted, or_zero, total
+from oreline.operators.duplicates import greatest_per_key
 from oreline.operators.joins import sized
 from oreline.sales.deliveries import RECORD_ORDER, once_each, with_order, with_previous_record
 from oreline.sales.layers import completed, with_known
@@ -17,6 +18,8 @@ from oreline.sales.tables import RAW_COLUMNS
 from oreline.scratch import materialize
 from oreline.sources.lineage import INGESTED_AT
 
+NET_FACTORS = ("quantity", "unit_price", "discount_pct")
+
 
 def status_transitions(records: DataFrame) -> DataFrame:
     """How often, and after how many hours, one status follows another in the records of an order."""
@@ -36,16 +39,35 @@ def status_transitions(records: DataFrame) -> DataFrame:
     )
 
 
-def field_corrections(records: DataFrame) -> DataFrame:
-    """Per column, how often a record changes what its order's last record said, and what that does to net amounts."""
+def field_corrections(silver: DataFrame, records: DataFrame) -> DataFrame:
+    """Per column, how often a record changes what was last known of its order, and what that does to net amounts.
+
+    An order starts from its row in ``silver``: of several, the one that de-duplication keeps. Quantity, price and
+    discount are put in one after the other and each is booked with the step that it makes, so the effects add up to
+    the whole change. A missing net amount counts as 0.
+    """
     fields = [name for name in RAW_COLUMNS if name != "order_id"]
-    successors = with_known(with_previous_record(records, *fields, "net_amount").rows, "previous")
-    changed = F.array(*(F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name) for name in fields))
-    net_change = or_zero("net_amount") - or_zero("previous.net_amount")
+    delivered = silver.select(RAW_COLUMNS).join(records.select("order_id"), "order_id", "left_semi")
+    states = records.unionByName(greatest_per_key(materialize(delivered), "order_id"), allowMissingColumns=True)
+    successors = with_known(with_previous_record(states, *fields).rows, "previous")
+
+    def net_with_new(count: int) -> Column:
+        names = [*NET_FACTORS[:count], *(f"previous.{name}" for name in NET_FACTORS[count:])]
+        quantity, price, discount = map(F.col, names)
+        return or_zero(discounted(quantity * price, discount))
+
+    effects = {name: net_with_new(place + 1) - net_with_new(place) for place, name in enumerate(NET_FACTORS)}
+    changes = (
+        F.when(
+            ~F.col(name).eqNullSafe(F.col("previous")[name]),
+            F.struct(F.lit(name).alias("column_name"), effects.get(name, F.lit(0)).cast(MONEY).alias("net_change")),
+        )
+        for name in fields
+    )
     per_order = (
-        with_known(successors.withColumn("column_name", F.explode(changed)), "column_name")
+        with_known(successors.select("order_id", F.inline(F.array(*changes))), "column_name")
         .groupBy("order_id", "column_name")
-        .agg(F.count("*").alias("changes"), F.sum(net_change).alias("net_change"))
+        .agg(F.count("*").alias("changes"), F.sum("net_change").alias("net_change"))
     )
     return per_order.groupBy("column_name").agg(
         F.sum("changes").alias("changes"), F.count("*").alias("order_count"), total("net_change").alias("net_change")
@@ -53,7 +75,10 @@ def field_corrections(records: DataFrame) -> DataFrame:
 
 
 def pending_backlog(records: DataFrame) -> DataFrame:
-    """Per region, the number and value of the pending orders at the end of each UTC day with news about any."""
+    """Per region, the number and value of the pending orders at the end of each UTC day.
+
+    A region has a row for every day from its first pending order to the last day of loading, quiet days included.
+    """
     is_pending, was_pending = has_status(PENDING), F.col("previous.order_status") == PENDING
 
     def movement(orders: int, region: str, net: Column) -> Column:
@@ -65,13 +90,18 @@ def pending_backlog(records: DataFrame) -> DataFrame:
     movements = walked.select(utc_date(INGESTED_AT).alias("load_date"), F.inline(F.array(entering, leaving)))
     days = with_known(movements, "orders").groupBy("region", "load_date")
     so_far = Window.partitionBy("region").orderBy("load_date")
-    return days.agg(F.sum("orders").alias("change"), total("net").alias("net")).select(
+    last_day = records.agg(F.max(utc_date(INGESTED_AT))).scalar()
+    balances = days.agg(F.sum("orders").alias("change"), total("net").alias("net")).select(
         "region",
-        "load_date",
+        F.col("load_date").alias("moved_on"),
         "change",
         F.sum("change").over(so_far).alias("pending_orders"),
         F.sum("net").over(so_far).alias("pending_net"),
+        F.coalesce(F.lead("load_date").over(so_far) - 1, last_day).alias("holds_until"),
     )
+    every_day = balances.withColumn("load_date", F.explode(F.sequence("moved_on", "holds_until")))
+    change = F.when(F.col("load_date") == F.col("moved_on"), F.col("change")).otherwise(0)
+    return every_day.select("region", "load_date", change.alias("change"), "pending_orders", "pending_net")
 
 
 def late_arrivals(records: DataFrame) -> DataFrame:

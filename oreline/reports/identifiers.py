@@ -11,21 +11,24 @@ from oreline.operators.gaps import missing_ranges
 from oreline.sales.layers import with_known
 from oreline.sales.rules import COMPLETED, has_status
 
-NUMBERED_ID = r"\A(\D*+)(\d{1,18})\z"
+NUMBERED_ID = r"\A(\D*+)(\d++)\z"
 
 
 def order_id_gaps(sales: DataFrame) -> DataFrame:
     """Runs of numbers that are skipped among the ids with one prefix, a sign of orders lost on the way.
 
-    Case and padding are ignored, and ids that are not a prefix and a number are left out.
+    Case, padding and leading zeros are ignored, and ids that are not a prefix and a number are left out. An id whose
+    number is beyond 64 bits takes no part in the sequence; it gets a row of its own, as ``oversized_id``.
     """
     order_id = read_code(F.col("order_id"))
     numbers = sales.where(order_id.rlike(NUMBERED_ID)).select(
         F.regexp_extract(order_id, NUMBERED_ID, 1).alias("id_prefix"),
-        F.regexp_extract(order_id, NUMBERED_ID, 2).cast("bigint").alias("number"),
+        F.regexp_extract(order_id, NUMBERED_ID, 2).try_cast("bigint").alias("number"),
+        order_id.alias("oversized_id"),
     )
-    gaps = missing_ranges(numbers, ["id_prefix"], "number")
-    return gaps.withColumn("missing_orders", F.col("last_missing") - F.col("first_missing") + 1)
+    gaps = missing_ranges(with_known(numbers, "number"), ["id_prefix"], "number")
+    counted = gaps.withColumn("missing_orders", F.col("last_missing") - F.col("first_missing") + 1)
+    return counted.unionByName(numbers.where(F.isnull("number")).drop("number").distinct(), allowMissingColumns=True)
 
 
 def customer_id_variants(silver: DataFrame) -> DataFrame:

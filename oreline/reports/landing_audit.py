@@ -1,11 +1,11 @@
-"""Reports on landed CSV files, given as rows of ``file_path``, ``landed_at`` and ``csv_text``."""
+"""Reports on landed CSV files, in a folder or in an archive table. Files may be of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oreline.functions.csv_text import field_count, first_line, split_lines
+from oreline.functions.csv_text import field_count
 from oreline.functions.money import or_zero
 from oreline.operators.joins import lookup_side
 from oreline.operators.profiling import breaks_any
@@ -13,13 +13,13 @@ from oreline.sales.layers import to_silver
 from oreline.sales.rules import COMPLETED, has_status, key_rules
 from oreline.sales.tables import RAW_COLUMNS
 from oreline.scratch import materialize
-from oreline.sources.csv_folder import header_names, match_fields, records_of_texts, spread_records
+from oreline.sources.csv_folder import LandedFiles, header_names, match_fields
 from oreline.sources.lineage import RESCUED, SOURCE_FILE
 
 
-def rescued_rows(files: DataFrame) -> DataFrame:
+def rescued_rows(files: LandedFiles) -> DataFrame:
     """The records with more or fewer fields than the header of their file, as they were written."""
-    measured = records_of_texts(files, RAW_COLUMNS).select(
+    measured = files.records(RAW_COLUMNS).select(
         "file_path",
         F.col("line").alias("raw_line"),
         F.size("header.names").alias("header_fields"),
@@ -28,15 +28,16 @@ def rescued_rows(files: DataFrame) -> DataFrame:
     return measured.where(F.col("header_fields") != F.col("record_fields"))
 
 
-def header_drift(files: DataFrame) -> DataFrame:
+def header_drift(files: LandedFiles) -> DataFrame:
     """The files whose header is not the expected one, with what it lacks, adds and reorders."""
     names, expected = F.col("names"), F.lit(RAW_COLUMNS)
-    header = F.coalesce(header_names(first_line("csv_text")), F.array())
+    header = F.coalesce(header_names(F.col("first_line")), F.array())
     surplus = F.filter(
         names, lambda name, place: ~F.array_contains(expected, name) | (F.array_position(names, name) <= place)
     )
     return (
-        files.select("file_path", header.alias("names"))
+        files.summaries()
+        .select("file_path", header.alias("names"))
         .where(names != expected)
         .select(
             "file_path",
@@ -48,30 +49,23 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(files: DataFrame) -> DataFrame:
-    """Files with the same text as an earlier file of their folder. Only SHA-256 digests are shuffled, not texts."""
+def resent_files(files: LandedFiles) -> DataFrame:
+    """Files with the same text as an earlier file of their folder. Only digests are shuffled, not texts."""
     content = ["folder", "digest"]
-    digests = materialize(
-        files.select(
-            "file_path",
-            "landed_at",
-            F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"),
-            F.unhex(F.sha2("csv_text", 256)).alias("digest"),
-            F.greatest(F.size(split_lines("csv_text")) - 1, F.lit(0)).cast("bigint").alias("repeated_records"),
-        )
-    )
+    folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
+    digests = materialize(files.summaries().drop("first_line").withColumn("folder", folder))
     earliest = F.min(F.struct("landed_at", "file_path"))["file_path"]
     sets = digests.groupBy(content).agg(earliest.alias("original_path"), F.count("*").alias("files"))
     return (
         digests.join(lookup_side(sets.where(F.col("files") > 1)), content)
         .where(F.col("file_path") != F.col("original_path"))
-        .select("file_path", "original_path", "repeated_records")
+        .select("file_path", "original_path", F.col("n_records").alias("repeated_records"))
     )
 
 
-def file_lineage(files: DataFrame) -> DataFrame:
+def file_lineage(files: LandedFiles) -> DataFrame:
     """Per file, also one without records: the silver rows, defects and completed revenue that it brought."""
-    bronze = match_fields(spread_records(files, RAW_COLUMNS), RAW_COLUMNS)
+    bronze = match_fields(files.records(RAW_COLUMNS), RAW_COLUMNS)
     silver = to_silver(bronze.withColumn("rescued", F.col(RESCUED).isNotNull()))
     brought = silver.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(
         F.count("*").alias("row_count"),
@@ -81,6 +75,6 @@ def file_lineage(files: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
         F.sum(F.when(has_status(COMPLETED), F.col("net_amount"))).alias("completed_net"),
     )
-    every_file = files.select("file_path").join(brought.hint("merge"), "file_path", "left")
+    every_file = files.summaries().select("file_path").join(brought.hint("merge"), "file_path", "left")
     counts = ["row_count", "rescued_rows", "null_key_rows"]
     return every_file.fillna(0, counts).withColumn("completed_net", or_zero("completed_net"))

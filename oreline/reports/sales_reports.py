@@ -35,37 +35,47 @@ def revenue_bridge(silver: DataFrame) -> DataFrame:
 
 
 def price_volume_mix(silver: DataFrame) -> DataFrame:
-    """Per category, the steps from one year's completed net revenue to the next, which add up to the cent.
+    """For each category and year of gold, the steps from the year before to its net revenue, which add up to the cent.
 
     For a product sold in both years, the change in units at the earlier year's mean net price is the volume effect,
-    and the rest of its change is the price effect. Other products are new or lost.
+    and the rest of its change is the price effect. Other products are new or lost. Rows with no units or fewer have no
+    price to speak of; the change in their revenue is ``credit_effect``. Undated rows are a year without a year before.
     """
+    is_sale = (F.col("quantity") > 0) & F.col("net_amount").isNotNull()
+    measures = {
+        "units": F.when(is_sale, F.col("quantity")),
+        "net": F.when(is_sale, F.col("net_amount")),
+        "credits": F.when(~is_sale, F.col("net_amount")),
+        "revenue": F.col("net_amount"),
+    }
     yearly = (
         completed(silver)
-        .where((F.col("quantity") > 0) & F.col("net_amount").isNotNull())
         .groupBy("category", "product_name", F.year("order_date").alias("order_year"))
-        .agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("net"))
+        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     )
     years_on = F.col("years_on")
     products = (
-        yearly.withColumn("years_on", F.explode(F.lit([0, 1])))
+        yearly.withColumn("years_on", F.explode(F.when(F.isnull("order_year"), F.lit([0])).otherwise(F.lit([0, 1]))))
         .groupBy("category", "product_name", (F.col("order_year") + years_on).alias("order_year"))
         .agg(
-            *(F.max(F.when(years_on == 0, F.col(name))).alias(name) for name in ("units", "net")),
-            *(F.max(F.when(years_on == 1, F.col(name))).alias(f"old_{name}") for name in ("units", "net")),
+            F.bool_or(years_on == 0).alias("in_gold"),
+            *(F.max(F.when(years_on == 0, F.col(name))).alias(name) for name in measures),
+            *(F.max(F.when(years_on == 1, F.col(name))).alias(f"old_{name}") for name in measures),
         )
     )
     net, old_net = F.col("net"), F.col("old_net")
     volume = (F.col("units") - F.col("old_units")) * mean_amount(old_net, F.col("old_units")).cast("decimal(13,2)")
     steps = products.groupBy("category", "order_year").agg(
-        F.sum(old_net).alias("previous_net"),
+        F.bool_or("in_gold").alias("in_gold"),
+        total("old_revenue").alias("previous_net"),
         total(volume).alias("volume_effect"),
         total(net - old_net - volume).alias("price_effect"),
         total(net, where=old_net.isNull()).alias("new_products"),
         total(-old_net, where=net.isNull()).alias("lost_products"),
-        F.sum(net).alias("net_revenue"),
+        (total("credits") - total("old_credits")).alias("credit_effect"),
+        F.sum("revenue").alias("net_revenue"),
     )
-    return with_known(steps, "order_year", "previous_net", "net_revenue")
+    return steps.where("in_gold").drop("in_gold")
 
 
 def top_products(silver: DataFrame, limit: int = 5) -> DataFrame:

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oreline.functions.spelling import documented_label, iso_date, plain_count, plain_percent, plain_price
+from oreline.functions.spelling import (
+    documented_label,
+    iso_date,
+    meant_label,
+    plain_count,
+    plain_percent,
+    plain_price,
+)
 from oreline.sales.layers import LABEL_COLUMNS
-from oreline.sales.rules import DOMAINS
+from oreline.sales.rules import CANCELLED, DOMAINS
 
 RESPELLINGS = {
     "order_date": iso_date,
@@ -16,14 +23,21 @@ RESPELLINGS = {
     "discount_pct": plain_percent,
 }
 
+# Other spellings that are known to mean a documented label.
+ALIASES = {"order_status": {"CANCELED": CANCELLED}}
+
 
 def repairs() -> dict[str, Column]:
     """Per raw column, the text that should stand in it; null where there is nothing to repair, or no safe way."""
     values = {name: respell(F.col(name)) for name, respell in RESPELLINGS.items()}
-    labels = {name: documented_label(LABEL_COLUMNS[name](F.col(name)), known) for name, known in DOMAINS.items()}
+    labels = {
+        name: documented_label(LABEL_COLUMNS[name](F.col(name)), known, ALIASES.get(name))
+        for name, known in DOMAINS.items()
+    }
     return values | labels
 
 
 def repaired(bronze: DataFrame) -> DataFrame:
     """The raw rows with all repairs made."""
-    return bronze.withColumns({name: F.coalesce(repair, name) for name, repair in repairs().items()})
+    labels = {name: meant_label(F.col(name), known, ALIASES.get(name)) for name, known in DOMAINS.items()}
+    return bronze.withColumns({name: F.coalesce(repair, name) for name, repair in (repairs() | labels).items()})

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreline.errors import JobError
 from oreline.sources import files
 
 PIECE_LENGTH = 200
@@ -36,6 +37,8 @@ def restore_files(archive: DataFrame, target: str, *subfolders: str) -> None:
     if scheme == "file":
         files.make_folder(archive.sparkSession, target)
         _write_to_mount(placed, mounted_path)
+        if (seen := files.count_files(archive.sparkSession, target)) < count:
+            raise JobError(f"Only {seen} of {count} restored files can be seen; is {target} mounted on all executors?")
     else:
         placed.write.partitionBy(*subfolders, *levels).text(target)
 

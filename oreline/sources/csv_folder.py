@@ -9,12 +9,13 @@ A record is a row of ``file_path``, ``line`` and ``header``, a struct that is wo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreline.errors import JobError
-from oreline.functions.csv_text import has_content, split_fields, split_lines
+from oreline.functions.csv_text import first_line, has_content, split_fields, split_lines
 from oreline.operators.joins import lookup_side
 from oreline.operators.repeat import repeat_rows
 from oreline.sources import files
@@ -25,34 +26,80 @@ TASK_BYTES = 128 << 20
 COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
+@dataclass(frozen=True)
+class ArchivedFiles:
+    """CSV files that are kept as rows of ``file_path``, ``landed_at`` and ``csv_text``."""
+
+    texts: DataFrame
+    whole_file_bytes: int = WHOLE_FILE_BYTES
+
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        """All records. Those of a file beyond ``whole_file_bytes`` are shared among tasks."""
+        return spread_records(self.texts, columns, self.whole_file_bytes)
+
+    def summaries(self) -> DataFrame:
+        """Per file: ``file_path``, ``landed_at``, its ``first_line``, ``n_records`` and a ``digest`` of its text."""
+        return self.texts.select(
+            "file_path",
+            "landed_at",
+            first_line("csv_text").alias("first_line"),
+            F.greatest(F.size(split_lines("csv_text")) - 1, F.lit(0)).cast("bigint").alias("n_records"),
+            F.unhex(F.sha2("csv_text", 256)).alias("digest"),
+        )
+
+
+@dataclass(frozen=True)
+class FolderFiles:
+    """The CSV files of a folder: the small ones as whole ``texts``, and the ``lines`` of any others."""
+
+    texts: DataFrame
+    lines: DataFrame | None
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FolderFiles:
+        """All files under ``folder``, which has to exist, so that a mistyped path cannot pass for an empty load.
+
+        Files up to ``whole_file_bytes`` are read in one piece, many to a task, which takes one pass and no shuffle.
+        Larger and compressed ones are read line by line, split among tasks where their format allows.
+        """
+        if not files.exists(spark, folder):
+            raise JobError(f"There is no landing folder at {folder}")
+        tasks = max(files.total_bytes(spark, folder) // TASK_BYTES, spark.sparkContext.defaultParallelism)
+        is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
+        small = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(is_small)
+        texts = small.select("_metadata.file_path", _landed_at(), F.col("content").cast("string").alias("csv_text"))
+        lines = located_lines(spark.read.text(folder, recursiveFileLookup=True).where(~is_small))
+        return cls(texts.coalesce(tasks), None if lines.isEmpty() else lines)
+
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        """All records."""
+        records = records_of_texts(self.texts, columns)
+        return records if self.lines is None else records.unionByName(records_of_lines(self.lines, columns))
+
+    def summaries(self) -> DataFrame:
+        """As for ``ArchivedFiles``. The digest of a file that is read line by line ignores the order of its lines."""
+        small = ArchivedFiles(self.texts).summaries()
+        if self.lines is None:
+            return small
+        halves = (F.sum(F.xxhash64(F.lit(half), "line").cast("decimal(19,0)")) for half in (1, 2))
+        large = _placed(self.lines).groupBy("file_path", "landed_at")
+        return small.unionByName(
+            large.agg(
+                F.min_by("line", "place").alias("first_line"),
+                (F.count("*") - 1).alias("n_records"),
+                F.concat_ws(" ", *halves).cast("binary").alias("digest"),
+            )
+        )
+
+
+LandedFiles = ArchivedFiles | FolderFiles
+
+
 def read_folder(
     spark: SparkSession, folder: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Read all files under ``folder`` into ``columns``, as described in ``match_fields``.
-
-    Files up to ``whole_file_bytes`` are read in one piece, many to a task, which takes one pass and no shuffle.
-    Larger and compressed ones are read line by line, split among tasks where their format allows. A folder that
-    does not exist is an error, so that a mistyped path cannot pass for an empty load.
-    """
-    if not files.exists(spark, folder):
-        raise JobError(f"There is no landing folder at {folder}")
-    tasks = max(files.total_bytes(spark, folder) // TASK_BYTES, spark.sparkContext.defaultParallelism)
-    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
-    small = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(is_small)
-    texts = small.select("_metadata.file_path", F.col("content").cast("string").alias("csv_text"))
-    records = records_of_texts(texts.coalesce(tasks), columns)
-    large = located_lines(spark.read.text(folder, recursiveFileLookup=True).where(~is_small))
-    if not large.isEmpty():
-        records = records.unionByName(records_of_lines(large, columns))
-    return match_fields(records, columns)
-
-
-def whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder``: ``file_path``, ``landed_at`` and ``csv_text``. For files that fit in a row."""
-    scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return scan.select("_metadata.file_path", "_metadata.file_modification_time", "value").toDF(
-        "file_path", "landed_at", "csv_text"
-    )
+    """Read all files under ``folder`` into ``columns``, as described in ``match_fields``."""
+    return match_fields(FolderFiles.under(spark, folder, whole_file_bytes).records(columns), columns)
 
 
 def records_of_texts(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,18 +118,25 @@ def spread_records(texts: DataFrame, columns: Sequence[str], whole_file_bytes: i
 
 def located_lines(scan: DataFrame) -> DataFrame:
     """The non-blank lines of a batch or streaming text scan, each with its file and the split that held it."""
-    lines = scan.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line"))
+    lines = scan.select("_metadata.file_path", _landed_at(), "_metadata.file_block_start", F.col("value").alias("line"))
     return lines.where(has_content(F.col("line")))
 
 
+def _landed_at() -> Column:
+    return F.col("_metadata.file_modification_time").alias("landed_at")
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+
+
 def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records among ``located_lines``, for files of any size.
 
     A later line that equals the header is a record. Such lines are told from the header by counting them, not
     by position, because two scans need not split a file alike.
     """
-    numbered = lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
-    first_lines = numbered.groupBy("file_path").agg(F.min_by("line", "place").alias("first_line"))
+    first_lines = _placed(lines).groupBy("file_path").agg(F.min_by("line", "place").alias("first_line"))
     headed = lines.join(lookup_side(_with_header(first_lines, F.col("first_line"), columns)), "file_path")
     like_header = F.col("line") == F.col("first_line")
     record = ["file_path", "header", "line"]

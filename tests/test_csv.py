@@ -18,7 +18,7 @@ from oreline.sales.tables import RAW_COLUMNS
 from oreline.session import configured, local_rows
 from oreline.sources.archive import archived_path, restore_files
 from oreline.sources.csv_extract import read_extract, write_extract
-from oreline.sources.csv_folder import read_folder, spread_records, whole_files
+from oreline.sources.csv_folder import FolderFiles, read_folder, spread_records
 from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE, UNKNOWN_FIELDS
 from tests import awkward
 from tests.compare import assert_same_rows, records, tuples
@@ -124,4 +124,11 @@ def test_restored_files_stay_in_their_folder_and_remember_their_path(spark, tmp_
     written = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert len(written) == len(paths)
     assert all(path.is_relative_to(Path(tmp_path, "a", "b")) for path in written)
-    assert_same_rows(whole_files(spark, str(tmp_path)).select(archived_path("file_path"), "csv_text"), archive)
+    restored = FolderFiles.under(spark, str(tmp_path)).texts
+    assert_same_rows(restored.select(archived_path("file_path"), "csv_text"), archive)
+
+
+def test_restoring_fails_if_the_files_written_cannot_be_seen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("oreline.sources.archive._write_to_mount", lambda *_: None)
+    with pytest.raises(JobError, match="Only 0 of 1 restored files"):
+        restore_files(local_rows(spark, [("/a", "x")], "file_path string, csv_text string"), str(tmp_path / "unshared"))

@@ -89,9 +89,9 @@ def test_values_are_respelled_only_if_they_have_one_meaning(spark, respell, expe
     assert outcomes(spark, respell, expected) == expected
 
 
-def test_labels_are_respelled_only_if_one_is_close(spark):
-    expected = {"NORTH": "North", "\tEast": "East", "Sout": "South", "West\N{NO-BREAK SPACE}": "West"}
-    expected |= dict.fromkeys(["North", "Wast", "Overseas", "", None])
+def test_labels_are_respelled_only_for_case_and_white_space(spark):
+    expected = {"NORTH": "North", "\tEast": "East", "West\N{NO-BREAK SPACE}": "West"}
+    expected |= dict.fromkeys(["North", "Wast", "Sout", "Overseas", "", None])
     assert outcomes(spark, lambda text: spelling.documented_label(text, REGIONS), expected) == expected
 
 

@@ -4,15 +4,38 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from decimal import Decimal
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from oreline.queries.inputs import LANDING_FILES
-from oreline.reports import delivery_reports, gold_reports, landing_audit, repair_preview, sales_reports, silver_quality
+from oreline.reports import (
+    delivery_reports,
+    gold_reports,
+    identifiers,
+    landing_audit,
+    repair_preview,
+    sales_reports,
+    silver_quality,
+)
 from oreline.sales.layers import to_gold, to_silver
-from oreline.session import local_rows
+from oreline.session import configured, local_rows
+from oreline.sources.csv_folder import ArchivedFiles, FolderFiles
+from tests import awkward
 from tests.compare import assert_same_rows, tuples
-from tests.samples import HEADER, at, csv_line, delivery, delivery_frame, raw_frame, sale, silver_frame
+from tests.samples import (
+    AS_IF_LARGE,
+    HEADER,
+    at,
+    csv_line,
+    delivery,
+    delivery_frame,
+    raw_frame,
+    sale,
+    silver_frame,
+    write_file,
+)
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -70,9 +93,45 @@ def test_the_revenue_bridge_accounts_for_all_gross_value(spark):
 
 def test_a_change_in_revenue_is_split_into_volume_price_and_range(spark):
     before = [sold("2023", 10, quantity="4"), sold("2023", 7, product_name="Lost")]
-    after = [sold("2024", 11, quantity="6"), sold("2024", 9, product_name="New")]
+    after = [sold("2024", 11, quantity="6"), sold("2024", 9, product_name="New"), sold("2024", 5, quantity="-1")]
     mix = sales_reports.price_volume_mix(silver_frame(spark, before + after))
-    assert tuples(mix) == [("Books", 2024, 47, 20, 6, 9, -7, 75)]
+    assert_same_rows(mix, [("Books", 2023, 0, 0, 0, 47, 0, 0, 47), ("Books", 2024, 47, 20, 6, 9, -7, -5, 70)])
+
+
+def test_the_steps_in_revenue_tie_to_gold_for_every_category_and_year(spark):
+    silver = silver_frame(spark, awkward.extract(Random(1)))
+    mix = sales_reports.price_volume_mix(silver)
+    gold = to_gold(silver).groupBy("category", F.year("order_date")).sum("total_net_revenue")
+    assert_same_rows(mix.select("category", "order_year", "net_revenue"), gold)
+    assert all(sum(steps) == (net or 0) for _, _, *steps, net in tuples(mix))
+
+
+def test_corrections_start_from_the_extract_and_their_effects_add_up(spark, records_of):
+    extract = silver_frame(spark, [sale(), sale(), sale(order_id="ORD-2")])
+    corrected = delivery(1, at(0), quantity="3", unit_price="20", discount_pct="50", order_status="Pending")
+    records = records_of([corrected, corrected, corrected | {"record_id": 2, "order_status": "Completed"}])
+    assert_same_rows(
+        delivery_reports.field_corrections(extract, records),
+        [("quantity", 1, 1, 9), ("unit_price", 1, 1, 27), ("discount_pct", 1, 1, -24), ("order_status", 2, 1, 0)],
+    )
+
+
+def test_padded_ids_are_read_and_oversized_ones_reported(spark):
+    ids = ["ORD-1", "ord-" + "2".zfill(20), "ORD-5", "ORD-" + "9" * 19, "ORD-" + "9" * 19, "UNKNOWN", None]
+    assert_same_rows(
+        identifiers.order_id_gaps(raw_frame(spark, [sale(order_id=order_id) for order_id in ids])),
+        [("ORD-", 3, 4, 2, None), ("ORD-", None, None, None, "ORD-" + "9" * 19)],
+    )
+
+
+def test_labels_are_never_guessed(spark):
+    rows = [sale(category="Boots", region="Test", payment_method="Dash", order_status="Sending")]
+    rows += [sale(category="Shorts")]
+    rows += [sale(order_status="Canceled", region="\tnorth", payment_method="Credit  card")]
+    assert_same_rows(
+        repair_preview.value_repairs(raw_frame(spark, rows)).select("raw_value", "repaired_value"),
+        [("Canceled", "CANCELLED"), ("\tnorth", "North"), ("Credit  card", "Credit Card")],
+    )
 
 
 def test_a_new_spelling_at_the_source_shows_as_drift(spark):
@@ -96,7 +155,10 @@ def test_a_pending_order_takes_its_backlog_along_to_its_corrected_region(records
         [
             ("North", date(2025, 1, 1), 1, 1, 18),
             ("North", date(2025, 1, 2), -1, 0, 0),
+            ("North", date(2025, 1, 3), 0, 0, 0),
+            ("North", date(2025, 1, 4), 0, 0, 0),
             ("South", date(2025, 1, 2), 1, 1, 9),
+            ("South", date(2025, 1, 3), 0, 1, 9),
             ("South", date(2025, 1, 4), -1, 0, 0),
         ],
     )
@@ -121,4 +183,25 @@ def test_only_copies_in_the_same_folder_count_as_resent(spark):
     text = f"{HEADER}\n{csv_line()}\n"
     files = [("/a/z.csv", at(0), text), ("/a/b.csv", at(1), text), ("/b/z.csv", at(2), text)]
     landed = local_rows(spark, [*files, ("/a/crlf.csv", at(3), text.replace("\n", "\r\n"))], LANDING_FILES.schema)
-    assert tuples(landing_audit.resent_files(landed)) == [("/a/b.csv", "/a/z.csv", 1)]
+    assert tuples(landing_audit.resent_files(ArchivedFiles(landed))) == [("/a/b.csv", "/a/z.csv", 1)]
+
+
+def test_audits_share_a_large_file_among_tasks_and_find_the_same(spark, tmp_path):
+    text = "region,order_id\n" + "".join(f"North,{number},surplus\n" for number in range(300))
+    for name, content in {"a.csv": text, "b.csv": text, "c.csv": text + "West,1\n", "small.csv": HEADER}.items():
+        write_file(tmp_path / name, content)
+    whole = FolderFiles.under(spark, str(tmp_path))
+    reports = (landing_audit.header_drift, landing_audit.resent_files, landing_audit.file_lineage)
+
+    def tasks_of_one_file(files):
+        rescued = landing_audit.rescued_rows(files).where("file_path LIKE '%a.csv'")
+        return len(set(tuples(rescued.select(F.spark_partition_id()))))
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        split = FolderFiles.under(spark, str(tmp_path), whole_file_bytes=1000)
+        for audit in (landing_audit.rescued_rows, *reports):
+            assert (findings := tuples(audit(whole)))
+            assert_same_rows(audit(split), findings)
+        assert tasks_of_one_file(split) == 3
+    with configured(spark, AS_IF_LARGE):
+        assert tasks_of_one_file(ArchivedFiles(whole.texts, whole_file_bytes=1000)) == 3
