@@ -2,6 +2,9 @@
 
 A logistic regression weighs category, payment method and discount. Each product then gets a correction on the
 log-odds, shrunk towards none while it has few orders. The corrections are a table, so any number of products fit.
+
+The category is by far the surest evidence, so the rest only refines it: scores are drawn into a band around their
+category's return rate, and categories keep the order of their rates.
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from oreline.operators.joins import lookup_side
+from oreline.operators.joins import lookup_side, sized
+from oreline.operators.ranking import rank_all
 from oreline.sales.layers import with_known
 from oreline.sales.rules import COMPLETED, DISCOUNT_RANGE, RETURNED, has_status
 from oreline.scratch import materialize
@@ -53,6 +57,8 @@ def train(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
     groups = materialize(
         orders.groupBy("product_name", *FEATURES).agg(
             F.avg(F.col("was_returned").cast("int")).alias("label"),
+            F.count("*").alias("orders"),
+            F.count_if("was_returned").alias("returns"),
             (F.count("*") / (1 + ALIKE_CORRELATION * (F.count("*") - 1))).alias("weight"),
         )
     )
@@ -67,15 +73,36 @@ def train(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
     newton_step = F.sum(weight * (label - chance)) / (F.sum(weight * chance * (1 - chance)) + PRODUCT_PRIOR)
     by_product = model.transform(with_known(groups, "product_name")).groupBy("product_name")
     corrections = lookup_side(by_product.agg(newton_step.alias("correction")))
+    bands, default = _category_bands(groups)
 
     def score(rows: DataFrame) -> DataFrame:
-        corrected = F.col("log_odds") + F.coalesce("correction", F.lit(0.0))
-        scored = model.transform(rows.join(corrections, "product_name", "left"))
-        return scored.withColumn("return_probability", F.round(_probability(corrected), 6))
+        scored = model.transform(rows.join(corrections, "product_name", "left").join(bands, "category", "left"))
+        refined = F.round(_probability(F.col("log_odds") + F.coalesce("correction", F.lit(0.0))), 6)
+        low, rate, high = (F.coalesce(name, F.lit(default[name])) for name in ("low", "rate", "high"))
+        room = F.when(refined > rate, (high - rate) / (1 - rate)).when(refined < rate, (rate - low) / rate).otherwise(0)
+        return scored.withColumn("return_probability", rate + (refined - rate) * room)
 
     return score
 
 
+def _category_bands(groups: DataFrame) -> tuple[DataFrame, Row]:
+    """Each category's ``rate``, with a band from ``low`` to ``high`` that reaches halfway to the next rates.
+
+    The null category stands for all orders. Its band is also returned alone, for null and unseen categories.
+    """
+    parts = groups.withColumn("category", F.explode(F.array_distinct(F.array("category", F.lit(None)))))
+    rates = materialize(parts.groupBy("category").agg((F.sum("returns") / F.sum("orders")).alias("rate")))
+    ranked = rank_all(rates.select("rate").distinct(), [F.col("rate")]).withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    below, own, above = (F.max(F.when(F.col("step") == step, F.col("rate"))) for step in (1, 0, -1))
+    edges = ranked.groupBy(F.col("rank_no") + F.col("step")).agg(
+        F.coalesce((below + own) / 2, F.lit(0.0)).alias("low"),
+        own.alias("rate"),
+        F.coalesce((own + above) / 2, F.lit(1.0)).alias("high"),
+    )
+    bands = materialize(rates.join(edges, "rate").select("category", "low", "rate", "high"))
+    return sized(bands), bands.where(F.isnull("category")).first()
+
+
 def _regression(groups: DataFrame, penalty: float) -> PipelineModel:
     """A ridge logistic regression that adds ``log_odds``. Hashing bounds its size, however many labels there are."""
     weight = F.sum("weight")

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oreline.operators.joins import sized
-from oreline.operators.ranking import rank_all
 from oreline.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 10
@@ -19,19 +16,15 @@ STEPS_PER_CHECKPOINT = 10
 def full_grid(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """A row for every combination of the non-null dimension values in ``cells``, with null measures where new.
 
-    The grid is a range of numbers, each read as one position per dimension, so it is evenly spread from the start.
+    The dimensions are labels, like months and regions, so the values of each fit into a row.
     """
     cells = materialize(cells)
-    lengths = cells.agg(*map(F.count_distinct, dimensions)).collect()[0]
-    if not all(lengths):
-        return cells
-    grid, stride = cells.sparkSession.range(math.prod(lengths)).toDF("_cell"), 1
-    for name, length in zip(dimensions, lengths, strict=True):
-        axis = rank_all(cells.select(name).distinct(), [F.col(name)])
-        position = F.call_function("div", F.col("_cell"), F.lit(stride)) % length + 1
-        grid = grid.withColumn("rank_no", position).join(sized(axis), "rank_no")
-        stride *= length
-    return grid.select(*dimensions).join(cells, list(dimensions), "left")
+    grid = cells.agg(*(F.collect_set(name).alias(name) for name in dimensions))
+    for name in dimensions:
+        grid = grid.withColumn(name, F.explode(name))
+        if name == dimensions[0]:
+            grid = grid.repartition(name)
+    return grid.join(cells, list(dimensions), "left")
 
 
 def proportional_fit(

@@ -50,9 +50,12 @@ def _by_range(values: Mapping[int, int | Decimal], kind: str) -> Column:
 
 
 def league_table(totals: DataFrame, measure: str, label: str) -> DataFrame:
-    """One row per label, sorted and ranked by ``measure`` descending; ties go by label, and nulls come last."""
-    ranked = rank_all(totals, [F.desc_nulls_last(measure), F.asc_nulls_last(label)])
-    return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
+    """One row per label, sorted and ranked by ``measure`` descending; ties go by label, and nulls come last.
+
+    For columns of labels, like regions, whose totals one task can sort. Ids are ranked with ``rank_all``.
+    """
+    order = [F.desc_nulls_last(measure), F.asc_nulls_last(label)]
+    return totals.withColumn("rank_no", F.row_number().over(Window.orderBy(*order))).orderBy(*order)
 
 
 def value_counts(rows: DataFrame, column: str, name: str = "row_count") -> DataFrame:

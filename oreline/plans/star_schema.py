@@ -13,7 +13,6 @@ from oreline.operators.joins import sized
 from oreline.operators.ranking import rank_all
 from oreline.sales.layers import with_known
 from oreline.sales.tables import CLEAN_FIELDS, SILVER
-from oreline.scratch import materialize
 from oreline.sources.layout import Field, TableSpec
 from oreline.sources.tables import Table
 from oreline.sources.warehouse import Schema
@@ -59,11 +58,10 @@ def refresh_dimensions(schema: Schema, silver: DataFrame) -> None:
                 F.max("order_date").alias("last_order_date"),
             )
         )
-        members = materialize(table.read().select(key, identifier).join(figures, identifier, "full"))
-        (last_key,) = members.agg(F.max(key)).collect()[0]
-        newcomers = rank_all(members.where(F.isnull(key)), [F.col(identifier)])
-        numbered = newcomers.withColumn(key, F.col("rank_no") + (last_key or 0)).drop("rank_no")
-        table.replace(with_known(members, key).unionByName(numbered).fillna(0, ["order_rows"]))
+        members = table.read().select(key, identifier).join(figures, identifier, "full")
+        # The keys so far run from 1 without gaps, so ranking by them gives each back, and the next ones to newcomers.
+        numbered = rank_all(members, [F.asc_nulls_last(key), F.col(identifier)])
+        table.replace(numbered.withColumn(key, F.col("rank_no")).fillna(0, ["order_rows"]))
 
 
 def refresh_star(schema: Schema, silver: DataFrame) -> Table:

@@ -111,6 +111,18 @@ def test_a_flood_of_copies_does_not_overturn_what_all_other_orders_say(spark):
     assert risks["PayPal"] > 2 * risks["Cash"]
 
 
+def test_a_flood_of_held_out_copies_cannot_fall_behind_a_safer_category(spark):
+    def orders(category, method, returned, **changes):
+        statuses = ["Returned"] * returned + ["Completed"] * (100 - returned)
+        return [sale(category=category, payment_method=method, order_status=status, **changes) for status in statuses]
+
+    kinds = [("Clothing", "Cash", 4), ("Clothing", "PayPal", 40), ("Books", "Cash", 2), ("Books", "PayPal", 30)]
+    rows = [row for kind in kinds for day in ("2024-01-01", str(CUTOFF)) for row in orders(*kind, order_date=day)]
+    rows += orders("Clothing", "Cash", 100, order_date=str(CUTOFF)) * 30
+    scored = return_risk(silver_frame(spark, rows), CUTOFF).select("return_probability", "category").distinct()
+    assert [category for _, category in sorted(tuples(scored))] == ["Books", "Books", "Clothing", "Clothing"]
+
+
 def test_return_risk_scores_any_order_without_looking_at_its_outcome(spark):
     random = Random(1)
     past = [awkward.random_sale(random) | {"order_date": "2024-01-01"} for _ in range(300)]
