@@ -42,7 +42,8 @@ def unescape(text: Column) -> Column:
 def text_parts(text: Column) -> Column:
     """A plain text as an array of one typed part."""
     given = {"type": F.lit("text"), "text": text}
-    return F.array(F.struct(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())))
+    fields = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
+    return F.array(F.struct(*fields))
 
 
 def _fragment(text: Column, trained: Column | None = None, attachment: Column | None = None) -> Column:

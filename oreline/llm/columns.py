@@ -121,7 +121,7 @@ def excerpts(text: Column, spans: Column) -> Column:
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` in place of each of the sorted spans. Overlapping ones go as one, under the first kind."""
+    """The text with ``[KIND]`` in place of each of the sorted spans. Overlapping ones share the first one's mark."""
 
     def rewrite(found: Column, covered: Column) -> Column:
         stops = F.array_append(found["start"], F.length(text))

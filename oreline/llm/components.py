@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     to null are ignored.
     """
     one, other = (links[column] for column in links.columns)
-    edges = materialize(links.where(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("node", "root").distinct())
+    downwards = links.where(one != other).select(F.greatest(one, other), F.least(one, other))
+    edges = materialize(downwards.toDF("node", "root").distinct())
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges

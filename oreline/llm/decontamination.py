@@ -158,11 +158,8 @@ def _verified(hits: DataFrame, design: SeedDesign) -> DataFrame:
         agreeing = agreeing.bitwiseOR(F.when(whole & close, equal.bitwiseAND(window)).otherwise(0))
 
     flags, first = F.reverse(F.bin("agreeing")), F.col("at") - design.margin
-    return (
-        compared.withColumn("agreeing", agreeing)
-        .where("agreeing != 0")
-        .select("doc_id", "item_id", (first + F.instr(flags, "1") - 1).alias("start"), (first + F.length(flags)).alias("end"))
-    )
+    start, end = (first + F.instr(flags, "1") - 1).alias("start"), (first + F.length(flags)).alias("end")
+    return compared.withColumn("agreeing", agreeing).where("agreeing != 0").select("doc_id", "item_id", start, end)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign = SeedDesign()) -> DataFrame:

@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None, separ
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = lru_cache(REMEMBERED_READERS)(lambda data: ArticleReader(decode(data) if data else Term("body", False, 1)))
+        reader = lru_cache(REMEMBERED_READERS)(_reader)
         for block in blocks(batches, "html"):
             given = zip(block["wrapper"].to_pylist(), block["html"].to_pylist(), strict=True)
             texts = [separator.join(reader(wrapper).read(parse_page(markup))) for wrapper, markup in given]
@@ -69,6 +69,10 @@ def _markup() -> Column:
     return F.make_valid_utf8(or_empty("html"))
 
 
+def _reader(wrapper: bytes | None) -> ArticleReader:
+    return ArticleReader(decode(wrapper) if wrapper else Term.of(parse_page("")))
+
+
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Wrapper] = defaultdict(Wrapper)
     for block in blocks(batches, "html"):

@@ -19,7 +19,8 @@ INLINE_TAGS = frozenset(
 EMPTY_TAGS = frozenset("area base body col embed head hr html input link meta param track".split())
 PROSE_TAGS = frozenset(f"{TEXT} blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer header iframe label menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer header iframe label menu nav noscript object select svg template "
+    "video".split()
 )
 
 # Start tags, and the open elements that they end. Any block ends an open paragraph.
@@ -69,7 +70,7 @@ class Node:
 
 
 def parse_page(markup: str) -> Node:
-    """The page as a tree. Inline tags, comments, scripts and styles leave no trace, and texts are decoded and tidied."""
+    """The page as a tree. Inline tags, comments, scripts and styles leave no trace; texts are decoded and tidied."""
     builder = _TreeBuilder()
     parts = MARKUP.split(markup)
     builder.add_text(parts[0])

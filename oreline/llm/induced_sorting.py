@@ -291,7 +291,9 @@ class _RunningMinima:
         self.n_swept += len(common)
 
 
-def common_prefix(text: np.ndarray, ones: np.ndarray, others: np.ndarray, limits: np.ndarray | None = None) -> np.ndarray:
+def common_prefix(
+    text: np.ndarray, ones: np.ndarray, others: np.ndarray, limits: np.ndarray | None = None
+) -> np.ndarray:
     """How many symbols each two different suffixes share. Counting may stop once it has reached a pair's limit."""
     common = np.zeros(len(ones), ones.dtype)
     open_pairs, done = np.flatnonzero(ones != others), 0

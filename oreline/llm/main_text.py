@@ -1,33 +1,38 @@
 """Reading a page's article out of the slots of its site's wrapper.
 
 A slot is worth the characters that it has held, less links and less wording that recurs from page to page. The article
-is built around the element whose own paragraphs are worth most across the site.
+is built around the element whose own paragraphs are worth most across the site, its core.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from oreline.llm.html_tokens import ARTICLE, FURNITURE, PROSE_TAGS, SUSPECT, TEXT, Node
 from oreline.llm.wrappers import Term, Wrapper, match
 
-SUSPECT_DISCOUNT = 0.2
-ARTICLE_BONUS = 10
+# What the markup says of an element multiplies the worth of all inside it, up to that of one declared article.
+ROLE_WEIGHTS = {SUSPECT: 0.2, ARTICLE: 10}
+HEADLINE_WEIGHT = 3
 HEADLINE_LEVELS = 2
 
-# A box inside the article is left out if its characters are worth less than this share of the article's.
+# A box inside the article is left out if its characters are worth less than this share of the core's.
 MIN_RELATIVE_DENSITY = 0.35
 
+Path = tuple[Node, ...]
+
 
 @dataclass(frozen=True, slots=True)
 class _Value:
-    """Over all pages: a term's characters, their worth, the worth of its own paragraphs, and whether it recurs."""
+    """Over all pages: a term's characters, their worth, and the mean worth of its own paragraphs."""
 
     chars: int
     worth: float
-    own_worth: float
+    mean_own_worth: float
     repeated: bool
+    has_records: bool
 
     @property
     def density(self) -> float:
@@ -40,73 +45,102 @@ class ArticleReader:
     def __init__(self, wrapper: Term) -> None:
         self.wrapper = wrapper
         self.values: dict[Term, _Value] = {}
-        self._appraise(wrapper, repeated=False)
+        self._appraise(wrapper, wrapper, repeated=False)
 
     def read(self, page: Node) -> list[str]:
         """The blocks of the article in page order. A page that the wrapper does not match is read by its own."""
         bound: dict[Node, Term] = {}
         if not match(self.wrapper, page, bound):
             return ArticleReader(Wrapper.of_page(page).root).read(page)
-        _, path = max(self._candidates((page,), bound, 1.0), key=lambda candidate: candidate[0])
-        least_density = MIN_RELATIVE_DENSITY * self.values[bound[path[-1]]].density
-
-        def blocks(node: Node) -> Iterator[str]:
-            if node.tag == TEXT:
-                yield node.text
-            elif node in path or not is_inset(node):
-                for child in node.children:
-                    yield from blocks(child)
+        return _Article(page, {node: self.values[term] for node, term in bound.items()}).blocks()
 
-        def is_inset(node: Node) -> bool:
-            is_box = node.label != node.tag or node.tag in ("ul", "ol", "li")
-            return node.role in (SUSPECT, FURNITURE) or is_box and self.values[bound[node]].density < least_density
+    def _appraise(self, term: Term, parent: Term, repeated: bool) -> float:
+        """Note the values of a term and all inside it, and return the worth of its own paragraphs.
 
-        return [text for part in self._article(path, bound) for text in blocks(part)]
-
-    def _appraise(self, term: Term, repeated: bool) -> _Value:
-        chars = term.chars
+        Repeated boxes of bare text are paragraphs in all but name and count together. Repeated boxes of several parts
+        are records, like reader comments and teasers.
+        """
+        chars, members = term.chars, term.members
         worth = own_worth = (chars - term.link_chars) * term.novelty
+        has_records = repeated and len(members) > 1 and term.label.lstrip(ARTICLE).startswith(("div", "article"))
         for group in term.groups:
             for member in group.terms.values():
-                value = self._appraise(member, group.repeated)
+                own_worth += self._appraise(member, term, group.repeated) * member.is_prose
                 if not member.label.startswith((SUSPECT, FURNITURE)):
+                    value = self.values[member]
                     chars, worth = chars + value.chars, worth + value.worth
-                    own_worth += value.own_worth * member.is_prose
-        self.values[term] = _Value(chars, worth, own_worth, repeated)
-        return self.values[term]
-
-    def _candidates(
-        self, path: tuple[Node, ...], bound: dict[Node, Term], weight: float
-    ) -> Iterator[tuple[float, tuple[Node, ...]]]:
-        """Each container by its path, with the mean worth of its paragraphs. Suspects count only around a headline."""
-        term = bound[path[-1]]
-        yield weight * (1 + self.values[term].own_worth / term.count), path
-        for child in path[-1].children:
-            if child.tag in PROSE_TAGS or child.role == FURNITURE:
+                    has_records |= value.has_records
+        is_paragraph = repeated and [member.label for member in members] == [TEXT]
+        mean = own_worth / (parent if is_paragraph else term).count
+        self.values[term] = _Value(chars, worth, mean, repeated, has_records)
+        return own_worth
+
+
+class _Article:
+    """The article of one page whose nodes have been given the values of their terms."""
+
+    def __init__(self, page: Node, values: dict[Node, _Value]) -> None:
+        self.values = values
+        _, self.path = max(self._candidates((page,), 1.0, False), key=lambda candidate: candidate[0])
+        self.core = self.path[-1]
+        self.tail = {*takewhile(lambda node: node.tag not in PROSE_TAGS, reversed(self.core.children))}
+        for parent in self.path[:-1]:
+            self.tail.update(takewhile(lambda node: not self._is_like_path(node), reversed(parent.children)))
+
+    def blocks(self) -> list[str]:
+        return [text for part in self._parts() for text in self._texts(part)]
+
+    def _candidates(self, path: Path, weight: float, follows_headline: bool) -> Iterator[tuple[float, Path]]:
+        """Each container by its path, with its claim to be the core. Suspects count only around a headline."""
+        children = path[-1].children
+        is_headed = follows_headline or any(child.tag == "h1" for child in children)
+        yield weight * (1 + self.values[path[-1]].mean_own_worth) * (HEADLINE_WEIGHT if is_headed else 1), path
+        for child in children:
+            if child.role == FURNITURE or child.role == SUSPECT and not _holds(child, ("h1", "main")):
                 continue
-            if child.role != SUSPECT or _holds(child, ("h1", "main")):
-                factor = {SUSPECT: SUSPECT_DISCOUNT, ARTICLE: ARTICLE_BONUS}.get(child.role, 1)
-                yield from self._candidates((*path, child), bound, min(weight * factor, ARTICLE_BONUS))
+            if child.tag not in PROSE_TAGS:
+                inner_weight = min(weight * ROLE_WEIGHTS.get(child.role, 1), ROLE_WEIGHTS[ARTICLE])
+                yield from self._candidates((*path, child), inner_weight, follows_headline)
+            follows_headline = child.tag == "h1"
+
+    def _is_like_path(self, node: Node) -> bool:
+        return any(self.values[node] is self.values[step] for step in self.path)
 
-    def _article(self, path: tuple[Node, ...], bound: dict[Node, Term]) -> list[Node]:
-        """The declared article around the best container; else that container, its repetitions and a headline before."""
-        for node in reversed(path):
+    def _parts(self) -> list[Node]:
+        """The declared article around the core; else the core, its repetitions and what leads to it from a headline."""
+        for node in reversed(self.path):
             if node.role == ARTICLE:
                 return [node]
-        parts = [path[-1]]
-        if self.values[bound[path[-1]]].repeated:
-            places = [place for place, child in enumerate(path[-2].children) if bound[child] is bound[path[-1]]]
-            parts = path[-2].children[places[0] : places[-1] + 1]
-        if any(_holds(part, ("h1",)) for part in parts):
-            return parts
-        lead, first = [], parts[0]
-        for parent in path[-2::-1][:HEADLINE_LEVELS]:
+        parts = [self.core]
+        if self.values[self.core].repeated:
+            places = [place for place, child in enumerate(self.path[-2].children) if self._is_like_path(child)]
+            parts = self.path[-2].children[places[0] : places[-1] + 1]
+        return parts if any(_holds(part, ("h1",)) for part in parts) else self._lead(parts[0]) + parts
+
+    def _lead(self, first: Node) -> list[Node]:
+        lead = []
+        for parent in self.path[-2::-1][:HEADLINE_LEVELS]:
             for sibling in reversed(parent.children[: parent.children.index(first)]):
                 lead.append(sibling)
-                if sibling.tag == "h1" or parent is not path[0] and not sibling.role and _holds(sibling, ("h1",)):
-                    return lead[::-1] + parts
+                if sibling.tag == "h1" or parent is not self.path[0] and not sibling.role and _holds(sibling, ("h1",)):
+                    return lead[::-1]
             first = parent
-        return parts
+        return []
+
+    def _texts(self, node: Node) -> Iterator[str]:
+        if node.tag == TEXT:
+            yield node.text
+        elif node.tag == "header":
+            yield from (text for child in node.children if child.tag == "h1" for text in self._texts(child))
+        elif node in self.path or not self._is_inset(node):
+            yield from (text for child in node.children for text in self._texts(child))
+
+    def _is_inset(self, node: Node) -> bool:
+        """Whether an element inside the article is marked as furniture, holds little of worth, or lists comments."""
+        value = self.values[node]
+        is_box = node.label != node.tag or node.tag in ("ul", "ol", "li")
+        is_thin = is_box and value.density < MIN_RELATIVE_DENSITY * self.values[self.core].density
+        return node.role in (SUSPECT, FURNITURE) or is_thin or value.has_records and node in self.tail
 
 
 def _holds(node: Node, tags: tuple[str, ...]) -> bool:

@@ -52,11 +52,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_b
 
     grouped = members.join(roots.toDF("representative", "root"), "representative", "left")
     component = F.coalesce("root", "representative", "doc_id")
-    return (
-        sketches.select("doc_id", "n_shingles")
-        .join(grouped, "doc_id", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
-    )
+    kept = component.eqNullSafe(F.col("doc_id"))
+    every_row = sketches.select("doc_id", "n_shingles").join(grouped, "doc_id", "left")
+    return every_row.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -129,7 +127,7 @@ def _links_to_leaders(shared: DataFrame, sets: DataFrame, minhash: MinHash) -> D
 def _links_within_buckets(
     shared: DataFrame, roots: DataFrame, sets: DataFrame, minhash: MinHash, block_bytes: int
 ) -> DataFrame:
-    """Links between the components that still meet in a bucket. Its leader has been compared with all and is left out."""
+    """Links between the components that still meet in a bucket. Its leader has met all members and is left out."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

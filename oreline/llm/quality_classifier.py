@@ -50,7 +50,8 @@ class QualityClassifier:
         spread = np.sqrt(((features - centre) ** 2).sum(axis=0) / max(len(features), 1)) + MIN_SPREAD
         chains = Chains(np.add.reduceat(n_lines, np.arange(0, len(n_lines), 2)))
         line_labels = np.repeat(examples["quality"].to_numpy(), n_lines)
-        return cls(ChainField.fit(chains.with_neighbours((features - centre) / spread), line_labels, chains), centre, spread)
+        field = ChainField.fit(chains.with_neighbours((features - centre) / spread), line_labels, chains)
+        return cls(field, centre, spread)
 
     def score(self, text: Column) -> Column:
         """The quality of a whole text, from 0 to 1. A null or wordless text scores 0."""

@@ -34,6 +34,7 @@ KEY = ["id", "check"]
 CUT_SCHEMA = "id long, check long, copies long, start long, end long, anchor long, uses long, digest long"
 SEGMENT_SCHEMA = "id long, check long, copies long, data binary"
 SPAN_SCHEMA = "id long, check long, start long, end long"
+RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 SPANS_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 PLACE_BITS = 24
@@ -72,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, search: RepeatSearch = RepeatSearc
     spans = _repeats(texts, search, search.min_bytes - search.min_bytes // ANCHOR_NARROWING)
     per_text = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     marked = join_null_safe(texts, per_text, KEY, "left").select("id", "data", "spans")
-    return marked.mapInArrow(_remove, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return marked.mapInArrow(_remove, RESULT_SCHEMA)
 
 
 def _repeats(texts: DataFrame, search: RepeatSearch, choices: int) -> DataFrame:
@@ -121,7 +122,8 @@ def _segments(data: bytes, min_bytes: int, choices: int) -> np.ndarray:
 
     moves = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     anchors, stretches = hashes[least[moves] & (1 << PLACE_BITS) - 1], moves // MAX_SEGMENT_WINDOWS
-    edges = np.flatnonzero(np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (stretches[1:] != stretches[:-1]), [True])))
+    is_new = (anchors[1:] != anchors[:-1]) | (stretches[1:] != stretches[:-1])
+    edges = np.flatnonzero(np.concatenate(([True], is_new, [True])))
     bounds = np.append(moves, len(least))[edges]
     starts, ends = bounds[:-1], bounds[1:] + min_bytes - 1
     digests = [xxhash.xxh3_64_intdigest(data[a:b]) - 2**63 for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]

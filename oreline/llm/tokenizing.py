@@ -106,7 +106,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
         for block in blocks(batches, "text", BLOCK_BYTES):
             encoder = encoder or (WordEncoder if vocabulary.drops_white_space else TextEncoder)(definition.value)
             ids, ends = encoder.encode(block["text"])
-            yield _cut(block["doc_id"], np.insert(ids, ends, vocabulary.end_id), np.diff(ends, prepend=0) + 1, max_tokens)
+            ended = np.insert(ids, ends, vocabulary.end_id)
+            yield _cut(block["doc_id"], ended, np.diff(ends, prepend=0) + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(encode, PIECE_SCHEMA)

@@ -86,7 +86,7 @@ def hash_words(data: bytes, table: bytes = AT_WHITE_SPACE) -> tuple[np.ndarray,
 
 
 def words_of(texts: pa.Array, table: bytes = AT_WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of ``terminated`` texts, and the places among them at which each text begins and the last ends."""
+    """The word hashes of ``terminated`` texts, and the places among them where each text begins and the last ends."""
     data, bounds = joined_bytes(texts)
     hashes, starts = hash_words(data, table)
     return hashes, np.searchsorted(starts, bounds)

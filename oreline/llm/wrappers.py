@@ -142,7 +142,7 @@ class Wrapper:
 
 
 def match(term: Term, node: Node, bound: dict[Node, Term]) -> bool:
-    """Bind a node and all inside it to terms, in order. A page that lacks parts, as a truncated one does, still matches."""
+    """Bind a node and all inside it to terms, in order. A page that lacks parts, like a cut-off one, still matches."""
     bound[node], passed = term, 0
     for child in node.children:
         for place in range(passed, len(term.groups)):
@@ -159,7 +159,7 @@ def encode(root: Term) -> bytes:
     """An expression as compressed JSON."""
 
     def plain(term: Term) -> list:
-        groups = [[[plain(each) for each in group.terms.values()], group.optional, group.repeated] for group in term.groups]
+        groups = [[list(map(plain, group.terms.values())), group.optional, group.repeated] for group in term.groups]
         return [term.label, term.is_prose, term.count, term.chars, term.link_chars, term.sketch, groups]
 
     return zlib.compress(json.dumps(plain(root), separators=(",", ":")).encode())

@@ -25,7 +25,7 @@ def prose(random: Random, n_lines: int = 6) -> str:
 
 def junk(random: Random, kind: int, n_lines: int = 6) -> str:
     """Prose corrupted on purpose, in one of four ways."""
-    damage = [lambda w: w.upper() + "!!", lambda w: w + "###", lambda w: w + " |", lambda w: " ".join([w] * 12)][kind % 4]
+    damage = [lambda word: word.upper() + "!!", "{}###".format, "{} |".format, " ".join(["{0}"] * 12).format][kind % 4]
     return "\n".join(" ".join(map(damage, line.split())) for line in prose(random, n_lines).split("\n"))
 
 

@@ -41,7 +41,8 @@ def test_overlaps_are_those_of_brute_force(spark, any_size):
     items = [words(random, random.randint(13, 30)) for _ in range(4)]
     docs = []
     for _ in range(80):
-        passages = [item[random.randrange(8) :] + words(random, random.randrange(5)) for item in random.sample(items, 2)]
+        chosen = random.sample(items, 2)
+        passages = [item[random.randrange(8) :] + words(random, random.randrange(5)) for item in chosen]
         docs.append([word + "x" * (random.random() < 0.2) for passage in passages for word in passage])
     flagged = flag_contamination(documents(spark, map(" ".join, docs)), benchmark(spark, map(" ".join, items)))
     assert [(row["n_items"], row["n_overlap_words"]) for row in by_id(flagged)] == [brute_force(d, items) for d in docs]

@@ -37,6 +37,9 @@ TEMPLATES = {
     "anonymous": "<div>{menu}</div><div>{other}</div><div><h1>{title}</h1>{body}</div><div>{fixed}</div>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}<tr><td>{fixed}</table></form>",
     "sections": "<div>{menu}</div><div id=story><h1>{title}</h1>{sections}</div><div>{fixed}</div>",
+    "bare": "<div>{menu}</div><div><h1>{title}</h1>{bare}</div><div><h3>More</h3>{boxes}</div><p>{fixed}</p>",
+    "inner": "<article><header><h1>{title}</h1>{other}</header>{body}<div class=z>{boxes}</div></article>",
+    "nested": "<article><h1>{title}</h1><div class=y>{body}</div><div class=z><h3>Said</h3>{boxes}</div></article>",
     "flat": "{menu}<h1>{title}</h1>{body}<div>{fixed}</div>",
 }
 
@@ -49,6 +52,7 @@ def page_of(template, random, number):
         title=title,
         body="".join(f"<p>{paragraph}" + random.choice(["</p>", ""]) for paragraph in paragraphs),
         sections="".join(f"<section><p>{paragraph}</section>" for paragraph in paragraphs),
+        bare="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
         menu="".join(f"<li><a href='/{n}'>{prose(random, 1)}</a>" for n in range(random.randint(1, 9))) + "</li>",
         articles="".join(f"<article><p>{remark}</p></article>" for remark in remarks),
         boxes="".join(f"<div class=r><b>Reader</b><p>{remark}</p></div>" for remark in remarks),
@@ -71,12 +75,15 @@ def read_alone(markup):
 
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = learned("<h1>A</h1><dl><dt>a<dd>b</dl>", "<h1>B</h1><h2>C</h2><dl><dt>c<dd>d<dt>e<dd>f</dl><p>g<p>h")
-    assert str(wrapper.root) == "<body><h1>#text</>(<h2>#text</>)?<dl>((<dt>#text</>)?(<dd>#text</>)?)+</>(<p>#text</>)*</>"
+    assert str(wrapper.root) == (
+        "<body><h1>#text</>(<h2>#text</>)?<dl>((<dt>#text</>)?(<dd>#text</>)?)+</>(<p>#text</>)*</>"
+    )
     assert match(wrapper.root, parse_page("<h1>C</h1><dl><dt>a<dd>b<dd>c</dl><p>d<p>e<p>f"), {})
     assert not match(wrapper.root, parse_page("<p>d<h1>C</h1>"), {})
 
 
-SOUP = st.lists(st.sampled_from("<div>|</div>|<p>|</p>|<li>|<ul>|<h1>|<td>|<a>|</a>|<div class=x>|<nav>|x|<|&".split("|")), max_size=40)
+TOKENS = "<div>|</div>|<p>|</p>|<li>|<ul>|<h1>|<td>|<a>|</a>|<div class=x>|<nav>|<article>|<header>|x|<|&".split("|")
+SOUP = st.lists(st.sampled_from(TOKENS), max_size=40)
 
 
 @settings(max_examples=300)
@@ -114,12 +121,14 @@ def test_a_page_beyond_a_full_wrapper_is_still_read_whole():
 
 def test_articles_are_found_on_every_kind_of_site(spark, any_size):
     random = Random(16)
-    cases = [(f"https://{host}.example/{n}", *page_of(t, random, n)) for host, t in TEMPLATES.items() for n in range(20)]
+    sites = [(f"https://{host}.example/", template) for host, template in TEMPLATES.items()]
+    cases = [(url, *page_of(template, random, number)) for url, template in sites for number in range(20)]
     cases += [("http://copies.example/", *page_of(TEMPLATES["named"], random, 1))] * 70
     cases += [(None, None, ""), ("", "", ""), ("not a url", "<p>alone", "alone")]
     rows = [(number, url, markup) for number, (url, markup, _) in enumerate(cases)]
     pages = local_rows(spark, rows, "page_id long, url string, html string").repartition(3)
-    extracted = by_id(extract_main_text(pages.withColumns(dict.fromkeys(["host", "wrapper", "text"], F.lit(1)))), "page_id")
+    clashing = dict.fromkeys(["host", "wrapper", "text"], F.lit(1))
+    extracted = by_id(extract_main_text(pages.withColumns(clashing)), "page_id")
     assert {row["url"] for row, case in zip(extracted, cases, strict=True) if row["text"] != case[2]} == set()
 
 

@@ -28,10 +28,9 @@ def least_reachable(nodes, links):
 def brute_force(texts, size):
     split = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(some[at : at + size]) for at in range(max(len(some) - size + 1, bool(some)))} for some in split]
-    links = [
-        (a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0
-    ]
-    return [(node, len(sets[node]), root, node == root) for node, root in least_reachable(range(len(sets)), links).items()]
+    nodes = range(len(sets))
+    links = [(a, b) for a, b in combinations(nodes, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
+    return [(node, len(sets[node]), root, node == root) for node, root in least_reachable(nodes, links).items()]
 
 
 def test_components_of_chains_hubs_and_random_links(spark):
@@ -43,7 +42,7 @@ def test_components_of_chains_hubs_and_random_links(spark):
     assert_same_rows(roots, [(node, root) for node, root in expected.items() if node != root])
 
 
-@pytest.mark.parametrize(("settings", "block_bytes"), [({}, 1 << 20), (AS_IF_LARGE, 20_000)], ids=["small", "as_if_large"])
+@pytest.mark.parametrize(("settings", "block_bytes"), [({}, 1 << 20), (AS_IF_LARGE, 20_000)], ids=["small", "large"])
 def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, settings, block_bytes):
     random = Random(5)
     base = words(random, 100)

@@ -65,7 +65,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, monkeypatch, name,
         found[piece["doc_id"]] += ids[piece["offset"] :][: piece["length"]].tolist()
 
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    assert found == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for n, text in enumerate(texts)}
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert found == dict(enumerate(expected))
     assert max(filled(pieces)) == 100
     for row in sequences.values():
         padding = np.frombuffer(row["ids"], ID_TYPE)[row["n_tokens"] :].tolist()
@@ -89,6 +90,7 @@ def test_the_query_wastes_little_on_the_sample_data(spark, data_root):
     pieces = records(queries.packed_pieces(spark, folder))
     for piece in pieces:
         own = ids[piece["doc_id"]]
-        assert (piece["doc_tokens"], piece["ids_crc32"]) == (len(own), zlib.crc32(own[piece["start"] :][: piece["length"]]))
+        assert piece["doc_tokens"] == len(own)
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
     used = filled(pieces)
     assert max(used) <= 4096 and sum(used) == sum(map(len, ids)) > 0.99 * 4096 * len(used)

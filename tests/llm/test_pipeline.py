@@ -65,7 +65,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 @pytest.mark.parametrize("n_copies", [0, 2], ids=["empty", "odd"])
 def test_every_row_gets_a_result(spark, tmp_path, n_copies):
     text = prose(Random(18))
-    rows = [*enumerate(ODD_TEXTS), (None, text), (None, None), (-(2**63), text), (2**63 - 1, text), (0, text)] * n_copies
+    rows = [*enumerate(ODD_TEXTS), (None, None), *((n, text) for n in (None, -(2**63), 2**63 - 1, 0))] * n_copies
     labels, items = [(None, 1), (0, None), (1, 7), (0, 1), (5, 0)] * n_copies, [(None, None), (1, "")] * n_copies
     folder = write_folder(tmp_path, documents_with_ids(spark, rows), labels, items)
     with ThreadPoolExecutor(4) as pool:

@@ -35,7 +35,7 @@ def counted(text):
 def test_signals_are_those_of_plain_counting(spark):
     random = Random(9)
     bits = ["a ", "b ", "A ", "#\U0001f600", "\n", "\r", "\x0b", "\x85", " "]
-    texts = ODD_TEXTS + ["".join(random.choices(bits, k=size)) for size in range(120)] + ["a a a a", prose(random, 5000)]
+    texts = [*ODD_TEXTS, *("".join(random.choices(bits, k=n)) for n in range(120)), "a a a a", prose(random, 5000)]
     for text, row in zip(texts, by_id(text_signals(documents(spark, texts))), strict=True):
         assert counted(text).items() <= row.items(), text
 
@@ -57,7 +57,7 @@ def test_accuracies_are_recovered_without_labels():
 def test_junk_goes_but_one_broken_rule_does_not_reject(spark, n_junk):
     random = Random(11)
     chorus = prose(random, 4) + "\nOh." * 8
-    texts = [chorus, *(prose(random) for _ in range(300)), "Too short.", *(junk(random, kind) for kind in range(n_junk))]
+    texts = [chorus, *(prose(random) for _ in range(300)), "Too short.", *(junk(random, n) for n in range(n_junk))]
     judged = by_id(judge_by_rules(documents(spark, texts)))
     assert BAD in judged[0]["votes"]
     assert [row["kept"] for row in judged] == [True] * 301 + [False] * (1 + n_junk)
@@ -74,7 +74,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
         log_normalizer += np.log(weights.sum())
         for labels, weight in zip(labellings, weights / weights.sum(), strict=True):
             np.add.at(pairs, (labels[:-1], labels[1:]), weight)
-    for found, expected in zip(field.expectations(features, Chains(lengths)), (marginals, pairs, log_normalizer), strict=True):
+    inferred = field.expectations(features, Chains(lengths))
+    for found, expected in zip(inferred, (marginals, pairs, log_normalizer), strict=True):
         assert found == pytest.approx(expected)
 
 

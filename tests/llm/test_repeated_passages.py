@@ -70,7 +70,7 @@ def test_the_queue_keeps_its_order_across_memory_and_disk():
     assert [batch[0].tolist() for batch in popped] == [[1, 2, 4, 5], [7, 8], [0, 3, 6], []]
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(40), RepeatSearch(40, 2500, Workspace(64 << 10))], ids=["plain", "hot"])
+@pytest.mark.parametrize("search", [RepeatSearch(40), RepeatSearch(40, 2500, Workspace(1 << 16))], ids=["plain", "hot"])
 def test_removal_is_that_of_counting_every_window(spark, search):
     random = Random(3)
     passage, long_text = prose(random, 1), prose(random, 400)
