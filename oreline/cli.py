@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oreline.errors import JobError
 from oreline.plans.backfill import backfill_gold
+from oreline.plans.compaction import MAX_FILE_ROWS, compact_batches
 from oreline.plans.current_sales import CURRENT_GOLD, CURRENT_SILVER, CurrentSales
 from oreline.plans.dashboard import refresh_buyer_sketches, refresh_dashboard
 from oreline.plans.environments import run_environments
@@ -20,12 +23,23 @@ from oreline.plans.run_log import run_and_log
 from oreline.plans.star_schema import refresh_star
 from oreline.report_menu import INSPECTIONS, LANDING_REPORTS, REPORTS, Sources
 from oreline.sales.layers import to_silver
-from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
-from oreline.session import build_session
+from oreline.sales.tables import DELETION_SCHEMA, DELIVERY_SCHEMA, EXTRACT_SCHEMA
+from oreline.session import build_session, local_rows
 from oreline.settings import Environment, resolve_environment
-from oreline.sources.keyed import restore_views
+from oreline.sources.keyed import KeyedTable, restore_views
+from oreline.sources.merged import MergedTable
 from oreline.sources.warehouse import Warehouse
-from oreline.streaming.layers import STREAMED_GOLD, bronze_stream, gold_stream, quality_stream, silver_stream
+from oreline.streaming.folded import FoldedTable
+from oreline.streaming.layers import (
+    DAILY_QUALITY,
+    STREAMED_GOLD,
+    STREAMED_SILVER,
+    STREAMED_SILVER_ORDER,
+    bronze_stream,
+    gold_stream,
+    quality_stream,
+    silver_stream,
+)
 from oreline.streaming.order_state import ORDER_STATE, order_state_stream
 from oreline.streaming.overdue import OVERDUE_ORDERS, overdue_stream
 from oreline.streaming.returns import MATCHED_RETURNS, returns_stream
@@ -44,15 +58,12 @@ STREAMS = {
     "returns": (returns_stream, DELIVERY_SCHEMA),
 }
 
-KEYED_TABLES = (
-    CURRENT_SILVER,
-    CURRENT_GOLD,
-    STATUS_HISTORY,
-    STREAMED_GOLD,
-    ORDER_STATE,
-    OVERDUE_ORDERS,
-    MATCHED_RETURNS,
-)
+# The views over tables that change batch by batch.
+VIEWS = {
+    MergedTable: (CURRENT_SILVER,),
+    KeyedTable: (CURRENT_GOLD, STATUS_HISTORY, STREAMED_GOLD, OVERDUE_ORDERS, MATCHED_RETURNS),
+    FoldedTable: (ORDER_STATE, DAILY_QUALITY),
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -68,6 +79,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse or spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def _setup(spark: SparkSession, options: Namespace) -> None:
+    environment = resolve_environment(spark, vars(options), options.settings, needs_volume=False)
+    log.info("%s is set up", _warehouse(spark, options).schema(environment).namespace)
+
+
 def _job(spark: SparkSession, options: Namespace, needs_volume: bool = False) -> MedallionJob:
     environment = resolve_environment(spark, vars(options), options.settings, needs_volume=needs_volume)
     return _job_in(spark, options, environment)
@@ -75,7 +95,7 @@ def _job(spark: SparkSession, options: Namespace, needs_volume: bool = False) ->
 
 def _job_in(spark: SparkSession, options: Namespace, environment: Environment) -> MedallionJob:
     log.info("Working in %s", environment)
-    schema = Warehouse(spark, options.warehouse or spark.conf.get("spark.sql.warehouse.dir")).schema(environment)
+    schema = _warehouse(spark, options).existing_schema(environment)
     return MedallionJob(
         schema, environment.volume_path, options.landing, options.bad_rows, options.repair, options.by_month
     )
@@ -89,7 +109,9 @@ def _run(spark: SparkSession, options: Namespace) -> None:
             print(f"{stage}: {name}")
             REPORTS[name](Sources(job)).show(options.show, truncate=False)
 
-    run_and_log(job, options.stages, options.run_id, inspect if options.inspect else None)
+    with job.schema.use() as current:
+        in_current = dataclasses.replace(job, schema=current)
+        run_and_log(in_current, options.stages, options.run_id, inspect if options.inspect else None)
     if options.dashboard:
         refresh_dashboard(job)
         refresh_buyer_sketches(job.schema, job.silver.read())
@@ -98,8 +120,10 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run_all(spark: SparkSession, options: Namespace) -> None:
-    jobs = {path: _job_in(spark, options, resolve_environment(spark, {}, path)) for path in options.settings_files}
-    outcomes = run_environments(jobs)
+    def open_job(path: str) -> MedallionJob:
+        return _job_in(spark, options, resolve_environment(spark, {}, path))
+
+    outcomes = run_environments(spark, {path: partial(open_job, path) for path in options.settings_files})
     for path, outcome in outcomes.items():
         log.info("%s: %s", path, outcome)
     if failed := [path for path, outcome in outcomes.items() if not outcome.succeeded]:
@@ -113,9 +137,11 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     schema = _job(spark, options).schema
-    schema.use()
-    restore_views(schema, KEYED_TABLES)
-    _deliver(spark.sql(options.statement), options)
+    schema.published_tables()
+    for kind, specs in VIEWS.items():
+        restore_views(schema, specs, kind)
+    with schema.use():
+        _deliver(spark.sql(options.statement), options)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -127,7 +153,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     job = _job(spark, options)
-    backfill_gold(job.gold, job.silver.read(), options.first, options.last)
+    backfill_gold(job.gold, job.silver.scan(), options.first, options.last)
 
 
 def _load_current(spark: SparkSession, options: Namespace) -> None:
@@ -143,8 +169,11 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     for path in options.deliveries:
         batch = spark.read.schema(DELIVERY_SCHEMA).parquet(path)
         sales.merge(batch)
+        sales.refresh_gold()
         history.add(to_silver(batch))
-    sales.refresh_gold()
+    for path in options.deletions:
+        sales.merge(local_rows(spark, [], DELIVERY_SCHEMA), spark.read.schema(DELETION_SCHEMA).parquet(path))
+        sales.refresh_gold()
     log.info("%s", sales.reconcile().summary())
 
 
@@ -154,6 +183,10 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     stream(source, _job(spark, options).schema).run(options.interval)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    compact_batches(_job(spark, options).schema.table(STREAMED_SILVER), STREAMED_SILVER_ORDER, options.max_rows)
+
+
 def _superseded(spark: SparkSession, options: Namespace) -> None:
     for table in _job(spark, options).schema.published_tables():
         for folder in table.superseded_folders():
@@ -171,7 +204,9 @@ def _parser() -> ArgumentParser:
     layers.add_argument("--landing", type=Landing, choices=list(Landing), default="extract", help=Landing.__doc__)
     layers.add_argument("--bad-rows", type=BadRows, choices=list(BadRows), default="keep", help=BadRows.__doc__)
     layers.add_argument("--repair", action="store_true", help="respell values like $9.50 on their way to silver")
-    layers.add_argument("--by-month", action="store_true", help="silver and gold have a folder per order month")
+    layers.add_argument(
+        "--by-month", action=BooleanOptionalAction, help="store silver and gold by order month (default: as they are)"
+    )
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--show", type=int, default=50, help="rows to print of a result")
     result = ArgumentParser(add_help=False, parents=[environment, shown])
@@ -185,6 +220,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    command("setup", _setup, "create the environment's schema; all other commands need it to exist", environment)
     run = command("run", _run, "run the daily job, or some of its stages", environment, shown)
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
@@ -203,10 +239,13 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
     command("load-current", _load_current, "start the mergeable silver and gold over from stored silver", environment)
     merge = command("merge", _merge, "merge deliveries into them and into the status history", environment)
-    merge.add_argument("deliveries", nargs="+", help="Parquet files or folders, each merged as one batch")
+    merge.add_argument("deliveries", nargs="*", help="Parquet files or folders, each merged as one batch")
+    merge.add_argument("--deletions", nargs="+", default=(), help="the same for notices of deleted orders")
     stream = command("stream", _stream, "keep a table current from the files that arrive in a folder", environment)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the watched folder: CSV for bronze, else Parquet")
     stream.add_argument("--interval", help="like '5 minutes'; without it the stream catches up and stops")
+    compact = command("compact", _compact, "rewrite the files of the stopped silver stream into few", environment)
+    compact.add_argument("--max-rows", type=int, default=MAX_FILE_ROWS, help="the most rows in one file")
     command("superseded", _superseded, "list the table folders that are no longer read", environment)
     return parser

@@ -39,6 +39,11 @@ class Verdict:
         """The first broken check, if there is one."""
         return next((result for result in self.results if result.stops_run), None)
 
+    @property
+    def failed_check(self) -> int | None:
+        """Its number."""
+        return self.failure and self.failure.check_no
+
     def summary(self) -> str:
         """One line per check."""
         return "\n".join(result.message for result in self.results)

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import Decimal
 from threading import Lock
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
-from oreline.operators.checks import CheckFailed
+from oreline.operators.checks import CheckFailed, Verdict
 from oreline.plans.medallion import MedallionJob
 from oreline.plans.run_log import run_and_log
-from oreline.plans.validation import layer_totals
+from oreline.plans.validation import layer_checks, layer_totals
+from oreline.session import local_rows
+from oreline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +27,12 @@ CONCURRENT_RUNS = 4
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run stored and which check it broke first. A run that ended in an ``error`` has no figures."""
+    """What a run stored and which check it broke first. After an ``error``, layers not built count as empty."""
 
-    bronze_rows: int | None = None
-    silver_rows: int | None = None
-    gold_rows: int | None = None
-    net_revenue: Decimal | None = None
+    bronze_rows: int
+    silver_rows: int
+    gold_rows: int
+    net_revenue: Decimal
     failed_check: int | None = None
     error: str | None = None
 
@@ -38,32 +42,46 @@ class Outcome:
         return self.error is None and self.failed_check is None
 
 
-def run_environments(jobs: Mapping[str, MedallionJob], concurrent_runs: int = CONCURRENT_RUNS) -> dict[str, Outcome]:
-    """Run every job to its end, whatever becomes of the others. Jobs that share a schema take turns."""
-    turns = {job.schema.folder: Lock() for job in jobs.values()}
+def run_environments(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], MedallionJob]], concurrent_runs: int = CONCURRENT_RUNS
+) -> dict[str, Outcome]:
+    """Open and run every job, whatever becomes of the others. Jobs that share a schema take turns."""
+    opening, turns = Lock(), defaultdict(Lock)
 
-    def attempt(name: str, job: MedallionJob) -> Outcome:
-        with turns[job.schema.folder]:
-            try:
+    def attempt(name: str) -> Outcome:
+        try:
+            with opening:
+                job = jobs[name]()
+                turn = turns[job.schema.folder]
+            with turn:
                 return _run(name, job)
-            except Exception as error:
-                log.exception("Environment %s could not be run", name)
-                return Outcome(error=str(error))
+        except Exception as error:
+            log.exception("Environment %s could not be run", name)
+            return Outcome(0, 0, 0, Decimal(0), failed_check=1, error=str(error))
 
     with ThreadPoolExecutor(concurrent_runs) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(job.schema.spark)(attempt), name, job)
-            for name, job in jobs.items()
-        }
+        running = {name: pool.submit(inheritable_thread_target(spark)(attempt), name) for name in jobs}
     return {name: future.result() for name, future in running.items()}
 
 
 def _run(name: str, job: MedallionJob) -> Outcome:
-    failed_check = None
+    built, error = [], None
     try:
-        run_and_log(job)
+        verdict = run_and_log(job, inspect=built.append)
     except CheckFailed as failure:
         log.error("Environment %s failed. %s", name, failure)
-        failed_check = failure.verdict.failure.check_no
-    stored = layer_totals(job.bronze.read(), job.silver.read(), job.gold.read()).collect()[0]
-    return Outcome(*stored, failed_check)
+        verdict = failure.verdict
+    except Exception as crash:
+        log.exception("Environment %s stopped", name)
+        verdict, error = Verdict.of(layer_checks(*_own_layers(job, built))), str(crash)
+    stored = layer_totals(*_own_layers(job, built)).collect()[0]
+    return Outcome(*stored, verdict.failed_check, error)
+
+
+def _own_layers(job: MedallionJob, built: Collection[str]) -> list[DataFrame]:
+    """The three layers, without the rows that an earlier run left in those that this one has not built."""
+    return [table.read() if stage in built else _no_rows(table) for stage, table in job.layers.items()]
+
+
+def _no_rows(table: Table) -> DataFrame:
+    return local_rows(table.spark, [], ", ".join(f"{field.name} {field.type}" for field in table.spec.fields))

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oreline.plans.backfill import backfill_gold
+from oreline.plans.compaction import MAX_FILE_ROWS, compact_batches
 from oreline.plans.current_sales import CurrentSales
 from oreline.plans.order_history import StatusHistory
 from oreline.plans.star_schema import FACT_SALES, refresh_dimensions, refresh_star
 from oreline.queries import inputs
 from oreline.queries.inputs import (
+    DELETIONS,
     DELIVERIES,
     GOLD_OF_SQL,
     GOLD_SQL,
@@ -21,10 +24,14 @@ from oreline.queries.inputs import (
     RECORDS_SQL,
     SILVER_SQL,
 )
+from oreline.queries.layers import job_with_silver
 from oreline.queries.sandbox import BATCHES, Sandbox
 from oreline.reports import delivery_reports
 from oreline.sales.layers import to_silver
 from oreline.sales.tables import CLEAN_COLUMNS, GOLD, RAW_COLUMNS
+from oreline.sources.layout import Partitioning
+from oreline.sources.lineage import SOURCE_FILE
+from oreline.streaming.layers import STREAMED_SILVER, STREAMED_SILVER_ORDER
 
 
 def _delivery_batches(sandbox: Sandbox, data_dir: str, batches: int) -> list[DataFrame]:
@@ -69,14 +76,50 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, batches: int =
 GOLD_INCREMENTAL_REFRESH_SQL = GOLD_OF_SQL.format(silver=SILVER_UPSERT_ORDERS_SQL)
 
 
+def silver_apply_deletes(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Merge deliveries and deletions into stored silver and gold batch by batch, reconcile them, and return silver.
+
+    A deletion removes an order's rows up to and including its own load, whichever batch brings them.
+    """
+    sandbox = Sandbox.open(spark)
+    sales, deletions = CurrentSales(sandbox.schema), DELETIONS.scan(spark, data_dir)
+    sales.load_extract(to_silver(inputs.bronze(spark, data_dir)))
+    sales.refresh_gold()
+    for number in range(batches):
+        in_batch = F.pmod("_metadata.row_index", F.lit(batches)) == number
+        sales.merge(DELIVERIES.scan(spark, data_dir).where(in_batch), deletions.where(in_batch))
+        sales.refresh_gold()
+    sales.reconcile()
+    return sales.silver.read().select(*CLEAN_COLUMNS, "record_id")
+
+
+SILVER_APPLY_DELETES_SQL = f"""
+SELECT merged.* FROM ({SILVER_UPSERT_ORDERS_SQL}) merged
+LEFT JOIN (SELECT DISTINCT record_id, _ingested_at FROM sales_deliveries) loaded USING (record_id)
+WHERE NOT EXISTS (
+    FROM sales_deletions deleted
+    WHERE deleted.order_id = merged.order_id AND (loaded._ingested_at <= deleted._ingested_at) IS NOT FALSE
+)
+"""
+
+
+def silver_compact_files(spark: SparkSession, data_dir: str, max_rows: int = MAX_FILE_ROWS) -> DataFrame:
+    """Store each delivered file's records as a batch, compact the table by order date, and return it with its files."""
+    per_file = Partitioning(STREAMED_SILVER.partitioning.field, lambda: F.xxhash64(SOURCE_FILE))
+    silver = Sandbox.open(spark).schema.table(STREAMED_SILVER.partitioned(per_file))
+    silver.replace(to_silver(DELIVERIES.scan(spark, data_dir).distinct()))
+    compact_batches(silver, STREAMED_SILVER_ORDER, max_rows)
+    return silver.read().withColumn("data_file", F.input_file_name())
+
+
 def gold_backfill_range(
     spark: SparkSession, data_dir: str, first: date = date(2024, 12, 1), last: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Publish gold from the previous extract, rebuild one range of days from the newest, and return the table."""
-    gold = Sandbox.open(spark).job(by_month=True).gold
-    gold.replace(inputs.gold(spark, data_dir, PREVIOUS))
-    backfill_gold(gold, inputs.silver(spark, data_dir), first, last)
-    return gold.read()
+    """Publish gold from the previous extract, rebuild one range of days from the newest silver, and return it."""
+    job = job_with_silver(spark, data_dir, by_month=True)
+    job.gold.replace(inputs.gold(spark, data_dir, PREVIOUS))
+    backfill_gold(job.gold, job.silver.scan(), first, last)
+    return job.gold.read()
 
 
 GOLD_BACKFILL_RANGE_SQL = f"""
@@ -149,24 +192,38 @@ WHERE from_status IS NOT NULL GROUP BY ALL
 
 
 def delivery_field_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of an order later records change, how often, and with what effect on its net amount."""
-    return delivery_reports.field_corrections(inputs.records(spark, data_dir))
+    """Which columns of extracted and delivered orders later records change, how often, and with what effect."""
+    return delivery_reports.field_corrections(inputs.silver(spark, data_dir), inputs.records(spark, data_dir))
 
 
+NET_OF_SQL = """coalesce(round(
+    (quantity::DECIMAL(19,0) * {price})::DECIMAL(21,2) * (100 - previous.discount_pct)::DECIMAL(6,2) * 0.01, 2
+), 0)"""
 CHANGES_OF_SQL = "SELECT '{name}' AS column_name, * FROM successors WHERE {name} IS DISTINCT FROM previous.{name}"
 DELIVERY_FIELD_CORRECTIONS_SQL = f"""
-WITH successors AS (
-    SELECT *, lag(record) OVER (PARTITION BY order_id ORDER BY _ingested_at, record_id) AS previous
-    FROM ({RECORDS_SQL}) record WHERE order_id IS NOT NULL QUALIFY previous IS NOT NULL
+WITH states AS (
+    FROM ({RECORDS_SQL}) UNION ALL BY NAME
+    FROM ({SILVER_SQL}) QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in RAW_COLUMNS)}
+    ) = 1
+), successors AS (
+    SELECT *, lag(states) OVER (PARTITION BY order_id ORDER BY _ingested_at NULLS FIRST, record_id) AS previous
+    FROM states WHERE order_id IS NOT NULL QUALIFY previous IS NOT NULL
+), changes AS (
+    SELECT *, {NET_OF_SQL.format(price="previous.unit_price")} AS with_quantity,
+           {NET_OF_SQL.format(price="unit_price")} AS with_price
+    FROM ({" UNION ALL ".join(CHANGES_OF_SQL.format(name=name) for name in RAW_COLUMNS)})
 )
 SELECT column_name, count(*) AS changes, count(DISTINCT order_id) AS order_count,
-       sum(coalesce(net_amount, 0) - coalesce(previous.net_amount, 0)) AS net_change
-FROM ({" UNION ALL ".join(CHANGES_OF_SQL.format(name=name) for name in RAW_COLUMNS)}) GROUP BY ALL
+       sum(CASE column_name WHEN 'quantity' THEN with_quantity - coalesce(previous.net_amount, 0)
+                            WHEN 'unit_price' THEN with_price - with_quantity
+                            WHEN 'discount_pct' THEN coalesce(net_amount, 0) - with_price ELSE 0 END) AS net_change
+FROM changes GROUP BY ALL
 """
 
 
 def pending_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and value of each region's delivered orders that are pending at the end of a day."""
+    """The number and value of each region's delivered orders that are pending at the end of every day."""
     return delivery_reports.pending_backlog(inputs.records(spark, data_dir))
 
 
@@ -176,7 +233,10 @@ WITH spells AS (
            lead(since) OVER (PARTITION BY order_id ORDER BY _ingested_at, record_id) AS ended
     FROM ({RECORDS_SQL}) WHERE order_id IS NOT NULL QUALIFY order_status = 'PENDING'
 ), days(region, load_date) AS (
-    SELECT region, since FROM spells UNION SELECT region, ended FROM spells WHERE ended IS NOT NULL
+    SELECT region, unnest(generate_series(
+        min(since), (SELECT make_timestamp(epoch_us(max(_ingested_at))) FROM sales_deliveries), INTERVAL 1 DAY
+    ))::DATE
+    FROM spells GROUP BY region
 )
 SELECT days.*, count(*) FILTER (since = load_date) - count(*) FILTER (ended = load_date) AS change,
        count(*) FILTER (ended IS NULL OR ended > load_date) AS pending_orders,
@@ -224,9 +284,9 @@ LEFT JOIN loaded USING (slot_start) GROUP BY slot_start
 
 def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the customers and products of the previous extract, refresh from the newest, and return its facts."""
-    schema = Sandbox.open(spark).schema
-    refresh_dimensions(schema, inputs.silver(spark, data_dir, PREVIOUS))
-    return refresh_star(schema, inputs.silver(spark, data_dir)).read()
+    job = job_with_silver(spark, data_dir)
+    refresh_dimensions(job.schema, inputs.silver(spark, data_dir, PREVIOUS))
+    return refresh_star(job.schema, job.silver.read()).read()
 
 
 KEYS_OF_SQL = """

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreline.sales.layers import to_gold, to_silver
-from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
+from oreline.sales.tables import DELETION_SCHEMA, DELIVERY_SCHEMA, EXTRACT_SCHEMA
 from oreline.sources.datasets import Dataset
 from oreline.sources.lineage import RESCUED, with_lineage
 
 NEWEST = Dataset("sales_transactions", EXTRACT_SCHEMA)
 PREVIOUS = Dataset("sales_previous_extract", EXTRACT_SCHEMA)
 DELIVERIES = Dataset("sales_deliveries", DELIVERY_SCHEMA)
+DELETIONS = Dataset("sales_deletions", DELETION_SCHEMA)
 LANDING_FILES = Dataset("landing_files", "file_path string, landed_at timestamp, csv_text string")
 JOB_ENVIRONMENTS = Dataset(
     "job_environments",

@@ -3,27 +3,45 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from dataclasses import astuple
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from oreline.functions.calendar import month_start
+from oreline.functions.money import MONEY
 from oreline.operators.checks import CheckFailed
 from oreline.operators.profiling import stack_labelled
 from oreline.plans.environments import run_environments
 from oreline.plans.medallion import Landing, MedallionJob
 from oreline.plans.run_log import run_and_log
-from oreline.queries.inputs import GOLD_OF_SQL, JOB_ENVIRONMENTS, LANDING_FILES, NEWEST, PREVIOUS, SILVER_OF_SQL
+from oreline.queries import inputs
+from oreline.queries.inputs import (
+    GOLD_OF_SQL,
+    GOLD_SQL,
+    JOB_ENVIRONMENTS,
+    LANDING_FILES,
+    NEWEST,
+    PREVIOUS,
+    PREVIOUS_GOLD_SQL,
+    PREVIOUS_SILVER_SQL,
+    SILVER_OF_SQL,
+    SILVER_SQL,
+)
 from oreline.queries.landing import FOLDER_SILVER_SQL
 from oreline.queries.layers import CHECKS_OF_SQL, LANDED_OF_SQL
 from oreline.queries.sandbox import Sandbox
 from oreline.reports.inventory import layer_figures
+from oreline.sales.layers import to_gold, to_silver
 from oreline.scratch import materialize
 from oreline.session import local_rows
 from oreline.settings import Environment, SettingsError, resolve_environment
 from oreline.sources import files
 from oreline.sources.archive import restore_files
+from oreline.sources.tables import Table, describe
+from oreline.sources.warehouse import MissingTarget
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +120,110 @@ UNION ALL SELECT 'gold', check_no, observed, passed
 FROM ({CHECKS_OF_SQL.format(bronze=NEW_BRONZE_SQL, silver=NEW_SILVER_SQL, gold=NEW_GOLD_SQL)})
 """
 
+
+def medallion_atomic_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace monthly silver and gold, stopping each replacement once, and show what readers see at both moments.
+
+    The stop comes after the new rows are written. Readers then still see all of the old rows and the old comment.
+    """
+
+    def stop(written: DataFrame) -> None:
+        raise InterruptedError
+
+    job = Sandbox.open(spark).job(by_month=True)
+    job.silver.declared_as(comment="previous extract").replace(to_silver(inputs.bronze(spark, data_dir, PREVIOUS)))
+    job.gold.declared_as(comment="previous extract").replace(to_gold(job.silver.read()))
+    builds = {
+        "silver": (lambda: to_silver(inputs.bronze(spark, data_dir)), "net_amount"),
+        "gold": (lambda: to_gold(job.silver.read()), "total_net_revenue"),
+    }
+    seen = {}
+    for layer, (build, revenue) in builds.items():
+        table, moments = job.layers[layer].declared_as(comment="newest extract"), {}
+        for moment, audit in (("stopped", stop), ("finished", None)):
+            with suppress(InterruptedError):
+                table.replace(build(), audit=audit)
+            moments[moment] = _months_as_published(table, revenue)
+        seen[layer] = stack_labelled(moments, "moment")
+    return stack_labelled(seen, "layer")
+
+
+def _months_as_published(table: Table, revenue: str) -> DataFrame:
+    comment, _ = describe(table.spark, table.name)
+    months = table.read().groupBy(month_start("order_date").alias("order_month"))
+    figures = months.agg(F.count("*").alias("row_count"), F.sum(revenue).cast(MONEY).alias("net_revenue"))
+    return materialize(figures.withColumn("table_comment", F.lit(comment)))
+
+
+MONTHS_OF_SQL = """
+SELECT layer, '{moment}' AS moment, date_trunc('month', order_date)::DATE AS order_month, count(*) AS row_count,
+       sum(net_amount) AS net_revenue, '{comment}' AS table_comment
+FROM (
+    SELECT 'silver' AS layer, order_date, net_amount FROM ({silver})
+    UNION ALL SELECT 'gold', order_date, total_net_revenue FROM ({gold})
+)
+GROUP BY ALL
+"""
+MEDALLION_ATOMIC_REPLACE_SQL = f"""
+{MONTHS_OF_SQL.format(moment="stopped", comment="previous extract", silver=PREVIOUS_SILVER_SQL, gold=PREVIOUS_GOLD_SQL)}
+UNION ALL
+{MONTHS_OF_SQL.format(moment="finished", comment="newest extract", silver=SILVER_SQL, gold=GOLD_SQL)}
+"""
+
+# Two targets that are set up, with the extract in each one's bronze, and two mistyped ones.
+TARGETS = {Environment("staging", "retail"): PREVIOUS, Environment("live", "retail"): NEWEST}
+RUN_TARGETS = (*TARGETS, Environment("lvie", "retail"), Environment("live", "retial"))
+
+CURRENT_TOTALS = """
+SELECT (SELECT count(*) FROM bronze_sales_transactions), (SELECT count(*) FROM silver_sales_transactions),
+       count(*), coalesce(sum(total_net_revenue), 0)
+FROM gold_sales_summary
+"""
+TARGET_SCHEMA = (
+    "run_no int, target_found boolean, bronze_rows bigint, silver_rows bigint, gold_rows bigint, "
+    "net_revenue decimal(38,2), failed_check int"
+)
+
+
+def medallion_use_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stages after bronze in several targets, each made current in turn, and read their tables back.
+
+    Tables go by their unqualified names throughout. A target that was not set up stops its run and is not created.
+    """
+    warehouse, failed_checks = Sandbox.open(spark).warehouse, {}
+    for target, extract in TARGETS.items():
+        MedallionJob(warehouse.schema(target)).bronze.replace(inputs.bronze(spark, data_dir, extract))
+    for target in RUN_TARGETS:
+        try:
+            with warehouse.existing_schema(target).use() as schema:
+                failed_checks[target] = MedallionJob(schema).run(["silver", "gold", "validate"]).failed_check
+        except CheckFailed as failure:
+            failed_checks[target] = failure.verdict.failed_check
+        except MissingTarget as error:
+            log.error("%s", error)
+
+    def report(target: Environment) -> tuple:
+        if target not in failed_checks:
+            return False, *[None] * 5
+        with warehouse.existing_schema(target).use():
+            return True, *spark.sql(CURRENT_TOTALS).first(), failed_checks[target]
+
+    return local_rows(spark, [(no, *report(target)) for no, target in enumerate(RUN_TARGETS, start=1)], TARGET_SCHEMA)
+
+
+TARGET_OF_SQL = f"""
+SELECT {{run_no}} AS run_no, true AS target_found, (SELECT count(*) FROM {{bronze}}) AS bronze_rows,
+       (SELECT count(*) FROM ({{silver}})) AS silver_rows, count(*) AS gold_rows,
+       coalesce(sum(total_net_revenue), 0) AS net_revenue,
+       (SELECT min(check_no) FROM ({CHECKS_OF_SQL}) WHERE NOT passed) AS failed_check
+FROM ({{gold}})
+"""
+MEDALLION_USE_CATALOG_SQL = f"""
+{TARGET_OF_SQL.format(run_no=1, bronze=PREVIOUS.name, silver=PREVIOUS_SILVER_SQL, gold=PREVIOUS_GOLD_SQL)}
+UNION ALL {TARGET_OF_SQL.format(run_no=2, bronze=NEWEST.name, silver=SILVER_SQL, gold=GOLD_SQL)}
+UNION ALL SELECT unnest([3, 4]), false, NULL, NULL, NULL, NULL, NULL
+"""
+
 OUTCOME_SCHEMA = (
     "env_name string, catalog_name string, schema_name string, volume_path string, bronze_rows bigint, "
     "silver_rows bigint, gold_rows bigint, net_revenue decimal(38,2), failed_check int"
@@ -116,12 +238,13 @@ def medallion_per_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = {row.env_name: _settings(sandbox, number, row) for number, row in enumerate(deployments)}
     environments = {name: env for name, env in settings.items() if env is not None}
     volumes = _restore_volumes(sandbox, data_dir, sorted({env.volume_path for env in environments.values()}))
-    jobs = {
-        name: MedallionJob(sandbox.warehouse.schema(env), volumes[env.volume_path], Landing.FOLDER)
-        for name, env in environments.items()
-    }
+
+    def open_job(environment: Environment) -> MedallionJob:
+        return MedallionJob(sandbox.warehouse.schema(environment), volumes[environment.volume_path], Landing.FOLDER)
+
+    jobs = {name: partial(open_job, environment) for name, environment in environments.items()}
     rows = [(name, *[None] * 8) for name in settings.keys() - jobs.keys()]
-    for name, outcome in run_environments(jobs).items():
+    for name, outcome in run_environments(spark, jobs).items():
         stored = (outcome.bronze_rows, outcome.silver_rows, outcome.gold_rows, outcome.net_revenue)
         rows.append((name, *astuple(environments[name]), *stored, outcome.failed_check))
     return local_rows(spark, sorted(rows), OUTCOME_SCHEMA)

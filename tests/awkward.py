@@ -12,12 +12,12 @@ from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
-from oreline.queries.inputs import DELIVERIES, JOB_ENVIRONMENTS, LANDING_FILES, NEWEST, PREVIOUS
+from oreline.queries.inputs import DELETIONS, DELIVERIES, JOB_ENVIRONMENTS, LANDING_FILES, NEWEST, PREVIOUS
 from oreline.sales.rules import PAYMENT_METHODS
 from oreline.sales.tables import RAW_COLUMNS
-from tests.samples import HEADER, at, csv_line, delivery, sale, write_parquet
+from tests.samples import HEADER, at, csv_line, deletion, delivery, sale, write_parquet
 
-DATASETS = (NEWEST, PREVIOUS, DELIVERIES, LANDING_FILES, JOB_ENVIRONMENTS)
+DATASETS = (NEWEST, PREVIOUS, DELIVERIES, LANDING_FILES, JOB_ENVIRONMENTS, DELETIONS)
 
 DIRT = {
     "order_id": ["ord-7", " ORD-7", "UNKNOWN", "#9", "ORD-" + "9" * 18, "ORD-" + "9" * 19],
@@ -75,6 +75,14 @@ def deliveries(random: Random, count: int = 500) -> list[dict]:
     return records
 
 
+def deletions(random: Random, count: int = 150) -> list[dict]:
+    notices = [
+        deletion(number, at(24 * random.randrange(60), random.randrange(2)), random_sale(random)["order_id"])
+        for number in range(count)
+    ]
+    return notices + notices[:20]
+
+
 def csv_text(random: Random, names: list[str], rows: int, dirt: float = 0.06, **dialect: object) -> str:
     text = io.StringIO()
     writer = csv.writer(text, **dialect)
@@ -133,7 +141,8 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         {"file_path": path, "landed_at": at(random.randrange(3)), "csv_text": text}
         for path, text in landed_texts(random).items()
     ]
-    for dataset, rows in zip(DATASETS, (newest, previous, deliveries(random), files, environments()), strict=True):
+    tables = (newest, previous, deliveries(random), files, environments(), deletions(random))
+    for dataset, rows in zip(DATASETS, tables, strict=True):
         write_parquet(folder / f"{dataset.name}.parquet", rows, dataset.schema)
     return str(folder)
 

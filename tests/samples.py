@@ -53,6 +53,12 @@ def delivery(record_id: int, loaded: datetime, **changes: str | None) -> dict[st
     return {"record_id": record_id, **sale(**changes), "_source_file_path": "/in/load.csv", "_ingested_at": loaded}
 
 
+def deletion(deletion_id: int, loaded: datetime, order_id: str | None = "ORD-1") -> dict[str, object]:
+    """A notice that an order was deleted at the source."""
+    lineage = {"_source_file_path": "/in/gone.csv", "_ingested_at": loaded}
+    return {"deletion_id": deletion_id, "order_id": order_id, **lineage}
+
+
 def arrow_table(rows: Sequence[Mapping], schema: str) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 

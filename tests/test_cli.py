@@ -12,12 +12,12 @@ import pytest
 from oreline.cli import main
 from oreline.plans.medallion import EXTRACT_NAME, MedallionJob
 from oreline.report_menu import INSPECTIONS, REPORTS, Sources
-from oreline.sales.tables import DELIVERY_SCHEMA, RAW_COLUMNS
+from oreline.sales.tables import DELETION_SCHEMA, DELIVERY_SCHEMA, RAW_COLUMNS
 from oreline.settings import Environment
 from oreline.sources.warehouse import Warehouse
 from tests import awkward
 from tests.compare import tuples
-from tests.samples import HEADER, at, csv_line, delivery, write_file, write_parquet
+from tests.samples import HEADER, at, csv_line, deletion, delivery, write_file, write_parquet
 
 
 @pytest.fixture
@@ -29,8 +29,12 @@ def environment(tmp_path):
 def oreline(spark, tmp_path, environment):
     """Run a command in an environment of the test's own, which is named by a settings file."""
     settings = write_file(tmp_path / "settings.json", json.dumps(environment))
-    yield lambda *words: main([*words, "--settings", settings, "--warehouse", str(tmp_path / "tables")], spark)
-    spark.catalog.setCurrentDatabase("default")
+
+    def run(*words):
+        return main([*words, "--settings", settings, "--warehouse", str(tmp_path / "tables")], spark)
+
+    assert run("setup") == 0
+    return run
 
 
 @pytest.fixture
@@ -93,6 +97,9 @@ def test_deliveries_are_merged_and_streamed(oreline, select, tmp_path):
     assert select("SELECT net_amount, is_current FROM order_state JOIN order_status_history USING (order_id)") == [
         (45, True)
     ]
+    gone = write_parquet(tmp_path / "gone.parquet", [deletion(1, at(0))], DELETION_SCHEMA)
+    assert oreline("merge", "--deletions", gone) == 0
+    assert select("SELECT order_id FROM silver_sales_current") == []
 
 
 def test_a_backfill_supersedes_the_earlier_gold(oreline, select, tmp_path, capsys):
@@ -106,9 +113,27 @@ def test_a_backfill_supersedes_the_earlier_gold(oreline, select, tmp_path, capsy
     assert len(capsys.readouterr().out.splitlines()) == 3
 
 
-def test_run_all_names_the_environments_that_failed(spark, environment, tmp_path, caplog):
+def test_later_commands_find_the_monthly_layout_by_themselves(oreline, select, tmp_path):
+    land(tmp_path, csv_line(), csv_line(order_date="2024-04-06"))
+    assert oreline("run", "--by-month") == 0
+    land(tmp_path, csv_line(quantity="9"))
+    assert oreline("run", "--stages", "bronze", "silver") == 0
+    assert oreline("backfill", "--first", "2024-03-01", "--last", "2024-03-31") == 0
+    assert select("SELECT order_month FROM silver_sales_transactions") == [("2024-03",)]
+    assert select("SELECT order_month, total_units_sold FROM gold_sales_summary") == [("2024-03", 9), ("2024-04", 2)]
+
+
+def test_a_mistyped_catalog_stops_the_run(oreline, environment, tmp_path, caplog):
+    land(tmp_path, csv_line())
+    assert oreline("run", "--catalog", "cil", "--schema", environment["schema"], "--volume-path", "/") == 1
+    assert "There is no catalog cil" in caplog.text and len(list((tmp_path / "tables").iterdir())) == 1
+
+
+def test_run_all_names_the_environments_that_failed(spark, select, environment, tmp_path, caplog):
     land(tmp_path, csv_line())
-    sound = write_file(tmp_path / "sound.json", json.dumps(environment))
-    empty = write_file(tmp_path / "empty.json", json.dumps(environment | {"catalog": "empty", "volume_path": "/none"}))
-    assert main(["run-all", sound, empty, "--landing", "folder", "--warehouse", str(tmp_path / "tables")], spark) == 1
-    assert caplog.messages[-1] == f"The job failed for {empty}"
+    sound, broken = write_file(tmp_path / "sound.json", json.dumps(environment)), write_file(tmp_path / "bad.json", "{")
+    empty = write_file(tmp_path / "empty.json", json.dumps(environment | {"volume_path": "/none"}))
+    options = ["--landing", "folder", "--warehouse", str(tmp_path / "tables")]
+    assert main(["run-all", broken, sound, empty, *options], spark) == 1
+    assert caplog.messages[-1] == f"The job failed for {broken}, {empty}"
+    assert select("SELECT total_transactions FROM gold_sales_summary") == [(1,)]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 
 from oreline.plans.environments import Outcome, run_environments
 from oreline.plans.medallion import EXTRACT_NAME, MedallionJob
 from oreline.settings import Environment, SettingsError, resolve_environment
-from oreline.sources.warehouse import Warehouse, flat_name
+from oreline.sources.warehouse import MissingTarget, Warehouse, flat_name
 from tests.samples import HEADER, csv_line, write_file
 
 PARAMETERS = {"catalog": "prd", "schema": "retail", "volume_path": "/prd"}
@@ -52,21 +53,43 @@ def test_different_environments_never_share_a_schema():
     assert len(names) == len(pairs) and all(name.isidentifier() for name in names)
 
 
-def test_a_catalog_that_the_session_has_is_used_as_it_is(spark, tmp_path):
+def test_a_catalog_that_the_session_has_is_used_as_it_is(spark, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.schema(Environment("spark_catalog", "shop")).namespace == "`spark_catalog`.`shop`"
     assert warehouse.schema(Environment("elsewhere", "shop")).namespace == "`spark_catalog`.`elsewhere__shop`"
+    (warning,) = caplog.messages
+    assert warning == "The session has no catalog elsewhere; `spark_catalog`.`elsewhere__shop` stands in for it"
+
+
+def test_a_target_that_was_not_set_up_is_named_and_not_created(spark, sandbox):
+    sandbox.warehouse.schema(Environment("live", "retail"))
+    for target, missing in [(("lvie", "retail"), "no catalog lvie"), (("live", "retial"), "no schema retial")]:
+        with pytest.raises(MissingTarget, match=missing):
+            sandbox.warehouse.existing_schema(Environment(*target))
+    assert spark.sql(f"SHOW SCHEMAS LIKE '{sandbox.warehouse.prefix}*'").count() == 1
+
+
+def test_the_earlier_schema_is_current_again_after_a_failure(spark, schema):
+    with pytest.raises(InterruptedError), schema.use() as current:
+        assert spark.catalog.currentDatabase() == schema.name
+        assert MedallionJob(current).gold.name == "`gold_sales_summary`"
+        raise InterruptedError
+    assert spark.catalog.currentDatabase() == "default"
 
 
 def test_a_failing_environment_does_not_affect_the_others(sandbox, tmp_path):
     write_file(tmp_path / "sound" / EXTRACT_NAME, f"{HEADER}\n{csv_line()}\n{csv_line()}")
     write_file(tmp_path / "undated" / EXTRACT_NAME, f"{HEADER}\n{csv_line(order_date='')}")
     jobs = {
-        name: MedallionJob(sandbox.warehouse.schema(Environment(name, "retail")), str(tmp_path / name))
+        name: partial(MedallionJob, sandbox.warehouse.schema(Environment(name, "retail")), str(tmp_path / name))
         for name in ("missing", "sound", "undated")
     }
-    outcomes = run_environments(jobs)
+    outcomes = run_environments(sandbox.spark, jobs)
     assert outcomes["sound"] == Outcome(2, 2, 1, 36)
     assert outcomes["undated"] == Outcome(1, 1, 1, 18, failed_check=3)
     assert "No extract" in outcomes["missing"].error
     assert [name for name, outcome in outcomes.items() if outcome.succeeded] == ["sound"]
+
+    crashed = partial(MedallionJob, jobs["sound"]().schema, str(tmp_path / "missing"))
+    (outcome,) = run_environments(sandbox.spark, {"sound": crashed}).values()
+    assert outcome == Outcome(0, 0, 0, 0, failed_check=1, error=outcomes["missing"].error)

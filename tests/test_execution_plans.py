@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from oreline.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side, rows_with_keys
+from oreline.plans.backfill import ordered_between
+from oreline.plans.current_sales import GOLD_INPUTS, CurrentSales
 from oreline.plans.gates import screen
+from oreline.plans.order_history import StatusHistory
 from oreline.queries import inputs
 from oreline.queries.layers import job_with_bronze
 from oreline.reports.sales_reports import top_products
@@ -16,7 +20,10 @@ from oreline.sales.repairs import repaired
 from oreline.session import configured
 from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
-from tests.samples import AS_IF_LARGE
+from oreline.streaming.layers import STREAMED_SILVER
+from oreline.streaming.overdue import OverdueWatch
+from oreline.streaming.redeliveries import SeenRecords
+from tests.samples import AS_IF_LARGE, at, delivery, delivery_frame, sale, silver_frame
 
 # Adaptive execution's limits for a skewed partition, scaled down to kilobytes.
 SMALL_SKEW = AS_IF_LARGE | {
@@ -100,3 +107,50 @@ def test_a_hot_key_is_split_when_a_keyed_table_is_read(spark, schema, skewed, pl
         rows = table.read()
         assert len(rows.collect()) == 60_000
         assert "skew=true" in plan(rows)
+
+
+def shuffled_scans(text, table):
+    """For each scan of a table in a plan, whether its rows reach a shuffle or a sort before they reach a join."""
+    nodes = [(re.search(r"[\w*]", line).start(), line) for line in text.splitlines() if re.search(r"\w", line)]
+    found = []
+    for place, (depth, line) in enumerate(nodes):
+        if re.search(rf"FileScan parquet \S*\.{table}__", line):
+            for above, ancestor in reversed(nodes[:place]):
+                if above < depth:
+                    depth = above
+                    if step := re.search(r"Join |Exchange |Sort ", ancestor):
+                        found.append(step[0] != "Join ")
+                        break
+    return found
+
+
+def test_merges_and_reads_do_not_shuffle_silver_and_gold_reads_only_the_new_revision(spark, schema, plan):
+    batch = delivery_frame(spark, [delivery(1, at(0))])
+    with configured(spark, AS_IF_LARGE):
+        sales = CurrentSales(schema)
+        sales.load_extract(silver_frame(spark, [sale()] * 60).coalesce(1).checkpoint().repartition(3))
+        sales.refresh_gold()
+        sales.merge(batch)
+        lookup = plan(sales.silver.history_of(batch, GOLD_INPUTS))
+        assert shuffled_scans(lookup, "silver_sales_current_revisions") == [False]
+        assert not re.search("Exchange|Sort", plan(sales.silver.read()))
+        scans = [line for line in plan(sales.affected_cells()).splitlines() if ".silver_sales_current" in line]
+        assert scans and all(re.search(r"PartitionFilters: \[[^]]*revision#\d+L > 0", line) for line in scans)
+        assert [count for _, count in sales.silver.stored.read([0]).groupBy("salt").count().collect()] == [20] * 3
+
+
+def test_a_batch_neither_shuffles_the_logs_nor_reads_other_days_and_weeks(spark, schema, plan):
+    batch = delivery_frame(spark, [delivery(1, at(0))])
+    with configured(spark, AS_IF_LARGE):
+        assert shuffled_scans(plan(StatusHistory(schema).records_of(batch)), "order_status_log") == [False]
+        unseen = plan(SeenRecords(schema, STREAMED_SILVER).unseen(batch, 1))
+        assert re.search(r"PartitionFilters: \[[^]]*load_day#\d+ = 20089", unseen) and "Arrow" not in unseen
+        verdicts = plan(OverdueWatch(schema).verdicts(batch, {2870}))
+        assert re.search(r"PartitionFilters: \[load_week#\d+ IN \(2870,2871\)", verdicts)
+        assert shuffled_scans(verdicts, "pending_weeks") == [False]
+
+
+def test_a_backfill_reads_only_its_months_of_silver(spark, sandbox, plan):
+    sandbox.job(by_month=True).silver.replace(silver_frame(spark, [sale()]))
+    rows = ordered_between(sandbox.job().silver.scan(), date(2024, 2, 20), date(2024, 3, 5))
+    assert re.search(r"PartitionFilters: \[order_month#\d+ IN \(2024-02,2024-03\)", plan(rows))

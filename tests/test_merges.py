@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from oreline.plans.current_sales import CurrentSales
 from oreline.plans.order_history import StatusHistory
+from oreline.queries.changes import silver_compact_files
+from oreline.queries.streams import STREAM_SILVER_RECORDS_SQL
 from oreline.sales.layers import to_gold, to_silver
-from oreline.sales.tables import GOLD
+from oreline.sales.tables import DELETION_SCHEMA, GOLD
 from oreline.sources.tables import Table
 from tests import awkward
-from tests.compare import assert_same_rows, tuples
-from tests.samples import at, delivery, delivery_frame, sale, silver_frame
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.samples import at, deletion, delivery, delivery_frame, frame, sale, silver_frame
 
 
 def loaded(spark, schema, rows):
@@ -73,6 +77,32 @@ def test_gold_catches_up_with_several_merges_even_after_a_compaction(spark, sche
     assert sales.gold.revisions() == [0, 3]
 
 
+def test_a_deletion_keeps_older_records_out_for_good_but_not_later_ones(spark, schema, any_size):
+    def merged(records=(), deletions=()):
+        sales.merge(delivery_frame(spark, records), frame(spark, deletions, DELETION_SCHEMA))
+        sales.refresh_gold()
+        return sorted(tuples(sales.silver.read().selectExpr("ifnull(order_id, '')", "record_id")))
+
+    sales = loaded(spark, schema, [sale()] * 9 + [sale(order_id=None, region="South")])
+    gone = [deletion(1, at(5)), deletion(2, at(5), None), deletion(3, at(9), "ord-1")]
+    assert merged(deletions=gone * 2) == [("", None)]
+    assert tuples(sales.gold.read().select("region")) == [("South",)]
+    assert merged([delivery(1, at(4))], [deletion(4, at(1))]) == [("", None)]
+    assert merged([delivery(2, at(5))]) == [("", None)]
+    assert merged([delivery(3, at(5, 1))], gone) == [("", None), ("ORD-1", 3)]
+    assert_gold_is_current(sales)
+
+
+def test_compaction_keeps_every_record_in_few_files_that_follow_each_other_by_date(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    compacted = silver_compact_files(spark, folder, max_rows=100)
+    assert_matches_sql(compacted.drop("data_file"), STREAM_SILVER_RECORDS_SQL, folder)
+    day = F.expr("ifnull(string(order_date), '')")
+    spans = sorted(tuples(compacted.groupBy("data_file").agg(F.min(day), F.max(day), F.count("*")).drop("data_file")))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert max(rows for *_, rows in spans) <= 100 and len(spans) <= 2 * -(-compacted.count() // 100)
+
+
 def test_a_new_extract_leaves_nothing_of_earlier_merges(spark, schema):
     sales = loaded(spark, schema, [sale()])
     for day, region in enumerate(["Monday", "Tuesday"]):

@@ -29,6 +29,7 @@ WITHOUT_SQL = {
     "return_risk_model",
     "revenue_forecast",
     "sales_mix_expected",
+    "silver_compact_files",
     "stratified_audit_sample",
 }
 
