@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oreline.llm.columns import or_empty
 from oreline.llm.decontamination import drop_contaminated
 from oreline.llm.near_duplicates import drop_near_duplicates
 from oreline.llm.pii import redact_personal_data
@@ -33,11 +34,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put marks like ``[EMAIL]`` in place of personal data, and bring ``n_chars`` up to date. Null texts stay null."""
-    redacted = redact_personal_data(docs)
+    """Put marks like ``[EMAIL]`` in place of personal data; ``n_chars`` follows the change. Nulls stay null."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+        return redact_personal_data(docs)
+    n_chars, length = F.col("n_chars"), F.length(or_empty("text"))
+    return redact_personal_data(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
