@@ -39,12 +39,20 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
-    """A result has the columns and rows that DuckDB gives for the statement."""
+    """A result has the columns, kinds of values and rows that DuckDB gives for the statement."""
     actual, expected = _collected(result), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """The engines give sums different widths, but must agree on what is exact."""
+    if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type):
+        return "exact number"
+    return str(data_type).partition("[")[0]
+
+
 def _collected(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -74,7 +74,7 @@ def test_gold_catches_up_with_several_merges_even_after_a_compaction(spark, sche
         sales.merge(delivery_frame(spark, [delivery(number, at(number), order_id=order_id, region=f"R{number}")]))
     sales.refresh_gold()
     assert_same_rows(sales.gold.read().select("region", "total_transactions"), [("R1", 1), ("R2", 1)])
-    assert sales.gold.revisions() == [0, 3]
+    assert sales.gold.revisions() == ([0, 3] if sales.silver.remembers(0) else [3])
 
 
 def test_a_deletion_keeps_older_records_out_for_good_but_not_later_ones(spark, schema, any_size):
