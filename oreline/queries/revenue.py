@@ -162,7 +162,7 @@ FROM (SELECT *, order_status = 'COMPLETED' AS sold FROM ({SILVER_SQL})) GROUP BY
 
 
 def revenue_price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, how much of a year's change in net revenue comes from units, prices, and new or lost products."""
+    """Per category, how much of a year's change in net revenue comes from units, prices, the range and credits."""
     return sales_reports.price_volume_mix(inputs.silver(spark, data_dir))
 
 
