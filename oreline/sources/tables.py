@@ -60,8 +60,10 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             return True
         receipts = self._live_receipts()
-        for folder, receipt in receipts:
-            self._as_published(receipt)._switch_to(folder, receipt["partitions"], receipt.get("n_buckets"))
+        # Asked again, since a writer may just have been replacing the view.
+        if receipts and not self.spark.catalog.tableExists(self.name):
+            for folder, receipt in receipts:
+                self._as_published(receipt)._switch_to(folder, receipt["partitions"], receipt.get("n_buckets"))
         return bool(receipts)
 
     def create_if_missing(self) -> Table:
