@@ -53,6 +53,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+LAYOUT_FLAG = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 ENDLESS_REFERENCE = re.compile("&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
@@ -156,7 +157,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     name, suspect = "", tag == "form"
     if classes or identifier or "role" in given:
         name = "".join(f".{word}" for word in NAME_WORD.findall(" ".join(classes.split()[:2]) or identifier))
-        words = NAME_WORD.findall(f"{classes} {identifier} {given.get('role', '')}")
+        words = NAME_WORD.findall(LAYOUT_FLAG.sub("", f"{classes} {identifier} {given.get('role', '')}"))
         suspect |= not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
     if suspect:
         return name, SUSPECT

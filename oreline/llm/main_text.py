@@ -13,22 +13,26 @@ from itertools import takewhile
 from oreline.llm.html_tokens import ARTICLE, FURNITURE, PROSE_TAGS, SUSPECT, TEXT, Node
 from oreline.llm.wrappers import Term, Wrapper, match
 
-# What the markup says of an element multiplies the worth of all inside it, up to that of one declared article.
+# What the markup says of an element weighs the worth of all inside it. Nothing inside a suspect clears it.
 ROLE_WEIGHTS = {SUSPECT: 0.2, ARTICLE: 10}
 HEADLINE_WEIGHT = 3
 HEADLINE_LEVELS = 2
 
-# A box inside the article is left out if its characters are worth less than this share of the core's.
+# A box inside the article is left out if it is mostly links, or its characters are worth much less than the core's.
+# Headings and tables are spared the second test, since their wording recurs in any case.
+MAX_LINK_SHARE = 0.65
 MIN_RELATIVE_DENSITY = 0.35
+TERSE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 table tbody td th thead tr".split())
 
 Path = tuple[Node, ...]
 
 
 @dataclass(frozen=True, slots=True)
 class _Value:
-    """Over all pages: a term's characters, their worth, and the mean worth of its own paragraphs."""
+    """Over all pages: a term's characters, those in links, their worth, and the mean worth of its own paragraphs."""
 
     chars: int
+    link_chars: int
     worth: float
     mean_own_worth: float
     repeated: bool
@@ -60,19 +64,19 @@ class ArticleReader:
         Repeated boxes of bare text are paragraphs in all but name and count together. Repeated boxes of several parts
         are records, like reader comments and teasers.
         """
-        chars, members = term.chars, term.members
-        worth = own_worth = (chars - term.link_chars) * term.novelty
+        chars, link_chars, members = term.chars, term.link_chars, term.members
+        worth = own_worth = (chars - link_chars) * term.novelty
         has_records = repeated and len(members) > 1 and term.label.lstrip(ARTICLE).startswith(("div", "article"))
         for group in term.groups:
             for member in group.terms.values():
                 own_worth += self._appraise(member, term, group.repeated) * member.is_prose
                 if not member.label.startswith((SUSPECT, FURNITURE)):
                     value = self.values[member]
-                    chars, worth = chars + value.chars, worth + value.worth
+                    chars, link_chars, worth = chars + value.chars, link_chars + value.link_chars, worth + value.worth
                     has_records |= value.has_records
         is_paragraph = repeated and [member.label for member in members] == [TEXT]
         mean = own_worth / (parent if is_paragraph else term).count
-        self.values[term] = _Value(chars, worth, mean, repeated, has_records)
+        self.values[term] = _Value(chars, link_chars, worth, mean, repeated, has_records)
         return own_worth
 
 
@@ -91,15 +95,15 @@ class _Article:
         return [text for part in self._parts() for text in self._texts(part)]
 
     def _candidates(self, path: Path, weight: float, follows_headline: bool) -> Iterator[tuple[float, Path]]:
-        """Each container by its path, with its claim to be the core. Suspects count only around a headline."""
+        """Each container by its path, with its claim to be the core. Suspects count only around an article."""
         children = path[-1].children
         is_headed = follows_headline or any(child.tag == "h1" for child in children)
         yield weight * (1 + self.values[path[-1]].mean_own_worth) * (HEADLINE_WEIGHT if is_headed else 1), path
         for child in children:
-            if child.role == FURNITURE or child.role == SUSPECT and not _holds(child, ("h1", "main")):
+            if child.role == FURNITURE or child.role == SUSPECT and not _holds(child, ("h1", "main", "article")):
                 continue
             if child.tag not in PROSE_TAGS:
-                inner_weight = min(weight * ROLE_WEIGHTS.get(child.role, 1), ROLE_WEIGHTS[ARTICLE])
+                inner_weight = weight if weight < 1 else ROLE_WEIGHTS.get(child.role, weight)
                 yield from self._candidates((*path, child), inner_weight, follows_headline)
             follows_headline = child.tag == "h1"
 
@@ -130,16 +134,17 @@ class _Article:
     def _texts(self, node: Node) -> Iterator[str]:
         if node.tag == TEXT:
             yield node.text
-        elif node.tag == "header":
-            yield from (text for child in node.children if child.tag == "h1" for text in self._texts(child))
-        elif node in self.path or not self._is_inset(node):
+        elif node in self.path or node.tag == "h1" or not self._is_inset(node):
             yield from (text for child in node.children for text in self._texts(child))
+        elif "header" in node.label and node not in self.path[0].children:
+            yield from (text for child in node.children if child.tag == "h1" for text in self._texts(child))
 
     def _is_inset(self, node: Node) -> bool:
         """Whether an element inside the article is marked as furniture, holds little of worth, or lists comments."""
         value = self.values[node]
         is_box = node.label != node.tag or node.tag in ("ul", "ol", "li")
-        is_thin = is_box and value.density < MIN_RELATIVE_DENSITY * self.values[self.core].density
+        is_stock = node.tag not in TERSE_TAGS and value.density < MIN_RELATIVE_DENSITY * self.values[self.core].density
+        is_thin = is_box and (is_stock or value.link_chars > MAX_LINK_SHARE * value.chars)
         return node.role in (SUSPECT, FURNITURE) or is_thin or value.has_records and node in self.tail
 
 
