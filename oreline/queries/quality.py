@@ -141,8 +141,9 @@ def bronze_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_REPAIR_OF_SQL = r"""[
-    label FOR label IN {labels} IF label <> {text} AND lower(label) = regexp_replace(
-        lower(trim(regexp_replace({text}, '[\s\v\xA0]+', ' ', 'g'), ' ')), '^canceled$', 'cancelled'
+    label FOR label IN {labels}
+    IF label <> {text} AND lower(trim(regexp_replace({text}, '[\s\v\xA0]+', ' ', 'g'), ' ')) IN (
+        lower(label), CASE label WHEN 'CANCELLED' THEN 'canceled' WHEN 'COMPLETED' THEN 'complete' END
     )
 ][1]"""
 REPAIRS_SQL = rf"""

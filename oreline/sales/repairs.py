@@ -14,7 +14,7 @@ from oreline.functions.spelling import (
     plain_price,
 )
 from oreline.sales.layers import LABEL_COLUMNS
-from oreline.sales.rules import CANCELLED, DOMAINS
+from oreline.sales.rules import CANCELLED, COMPLETED, DOMAINS
 
 RESPELLINGS = {
     "order_date": iso_date,
@@ -24,7 +24,7 @@ RESPELLINGS = {
 }
 
 # Other spellings that are known to mean a documented label.
-ALIASES = {"order_status": {"CANCELED": CANCELLED}}
+ALIASES = {"order_status": {"CANCELED": CANCELLED, "COMPLETE": COMPLETED}}
 
 
 def repairs() -> dict[str, Column]:
