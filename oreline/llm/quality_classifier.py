@@ -82,14 +82,20 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table
             yield runs.append_column("line", pa.array(numbers[firsts])).append_column("features", features)
 
     known = labels.where("quality IN (0, 1)").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
-    drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "quality")
+    drawn = _least_hashes(known.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
     texts = docs.select(F.col("doc_id").cast("long"), terminated("text").alias("text"))
-    runs = texts.join(F.broadcast(drawn.limit(max_examples)), "doc_id").mapInArrow(
+    runs = texts.join(F.broadcast(drawn), "doc_id").mapInArrow(
         cut, "doc_id long, quality int, line long, features array<double>"
     )
     return runs.orderBy(F.xxhash64("doc_id", "line"), "quality").limit(max_examples).toArrow()
 
 
+def _least_hashes(labels: DataFrame, count: int) -> DataFrame:
+    """The labels whose ids hash lowest. A loose filter comes first, or every task would send in ``count`` of them."""
+    lot, share = F.xxhash64("doc_id"), min(2 * count / max(labels.count(), 1), 1)
+    return labels.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot, "quality").limit(count)
+
+
 def classify_quality(docs: DataFrame, classifier: QualityClassifier, min_score: float = MIN_SCORE) -> DataFrame:
     """For each row: ``doc_id``, the ``score`` of its ``text``, and ``predicted``, which is 1 from ``min_score`` on.
 
