@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Jobs this short end before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.hadoop.fs.viewfs.mounttable.remote.link./shared": tmp_path_factory.mktemp("remote").as_uri(),
             "spark.ui.showConsoleProgress": "false",
