@@ -114,11 +114,11 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{32,}+", 32),
 )
 
-# Each limit lies about two standard deviations below the entropy of one window of random characters.
+# Narrowest first. Each limit lies about two standard deviations below the entropy of one window of random characters.
 CHARACTER_CLASSES = (
-    CharacterClass("random_base64", "[a-zA-Z0-9+/_-]", 24, 4.0),
-    CharacterClass("random_base36", "[A-Z0-9]", 20, 3.55),
     CharacterClass("random_hex", "[0-9a-fA-F]", 24, 3.1),
+    CharacterClass("random_base36", "[A-Z0-9]", 20, 3.55),
+    CharacterClass("random_base64", "[a-zA-Z0-9+/_-]", 24, 4.0),
 )
 
 ALLOW_LIST = AllowList(
