@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from oreline.llm.columns import or_empty
-from oreline.llm.words import blocks, ranges
+from oreline.llm.words import blocks, ranges, releasing_memory
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 BLOCK_BYTES = 2 << 20
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 256
 
 
@@ -52,42 +52,43 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes distinct words, and remembers a bounded number of them."""
+    """Encodes distinct words, and remembers as many as fit into a few flat arrays."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._forget()
+        self.words, self.ids, self.bounds = pa.array([], pa.string()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
+        words = split.flatten().cast(pa.string()).dictionary_encode()
         entries = self._look_up(words.dictionary)[words.indices.to_numpy()]
         firsts = self.bounds[entries]
         counts = self.bounds[entries + 1] - firsts
         word_ends = np.concatenate(([0], np.cumsum(counts)))
         return self.ids[ranges(firsts, counts)], word_ends[split.offsets.to_numpy()[1:]]
 
-    def _forget(self) -> None:
-        self.entries: dict[str, int] = {}
-        self.ids = np.empty(0, ID_TYPE)
-        self.bounds = np.zeros(1, np.int64)
-
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        if len(self.entries) > MAX_REMEMBERED_WORDS:
-            self._forget()
-        words, entries = distinct.to_numpy(zero_copy_only=False), self.entries
-        known = len(entries)
-        found = np.array([entries.setdefault(word, len(entries)) for word in words], np.int64)
-        self._learn(words[found >= known].tolist())
-        return found
-
-    def _learn(self, words: list[str]) -> None:
+        """The entry of each word. Frequent words turn up early, so the newest entries are those that make room."""
+        if self.words.nbytes + self.ids.nbytes + self.bounds.nbytes > MAX_REMEMBERED_BYTES:
+            n_kept = len(self.words) * 3 // 4
+            self.words, self.bounds = self.words[:n_kept], self.bounds[: n_kept + 1]
+            self.ids = self.ids[: self.bounds[-1]]
+        places = pc.index_in(self.words, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self.words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return entries
+
+    def _learn(self, words: pa.Array) -> None:
         ids, bounds = [self.ids], [self.bounds]
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
+            some = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, ID_TYPE))
             bounds.append(bounds[-1][-1] + np.searchsorted(encoded.word_ids, np.arange(len(some)), side="right"))
+        self.words = pa.concat_arrays([self.words, words])
         self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
 
 
@@ -110,7 +111,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
             yield _cut(block["doc_id"], ended, np.diff(ends, prepend=0) + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(encode, PIECE_SCHEMA)
+    return texts.mapInArrow(releasing_memory(encode), PIECE_SCHEMA)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_tokens: int) -> pa.RecordBatch:

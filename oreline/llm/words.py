@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +23,8 @@ SPACE = ord(" ")
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def folding(separators: str) -> bytes:
     """A table for ``bytes.translate`` that lower-cases A to Z and turns the separators into spaces."""
@@ -47,6 +51,18 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYT
             yield batch.slice(first, stop - first)
 
 
+def releasing_memory(task: Task) -> Task:
+    """The same task, giving its freed memory back at the end. An idle worker would keep it from the executor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
+
+
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, and the offsets at which each begins and the last ends."""
     texts = texts.cast(pa.large_binary())

@@ -53,7 +53,7 @@ def test_the_shortest_pack_is_served_first():
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_documents_can_be_read_back_from_the_sequences(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "BLOCK_BYTES", 3000)
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 15_000)
     random = Random(15)
     texts = ODD_TEXTS + ["It's 12 <|endoftext|>x é ́a ΟΔΟΣ İ \x1c\x85 'll", *["same"] * 600]
     texts += [prose(random, lines) for lines in range(1, 30)]
