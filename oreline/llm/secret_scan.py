@@ -123,7 +123,7 @@ CHARACTER_CLASSES = (
 
 ALLOW_LIST = AllowList(
     values=(
-        r"^(?:[A-Z]?+[a-z]{2,}+|[A-Z]{2,}+|[0-9]++(?![A-Za-z])|[+/_-])++$",  # words, identifiers and paths
+        r"^(?:[A-Z]?+[a-z]{2,}+|[A-Z]{2,}+|v?+[0-9]++(?![A-Za-z])|[+/_-])++$",  # words, identifiers and paths
         r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
         r"(?i)example|sample|placeholder|dummy|xxxxxx",
         r"(?i)abcdefgh|01234567|12345678",
