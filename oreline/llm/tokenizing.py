@@ -19,8 +19,8 @@ from oreline.llm.words import blocks, ranges, releasing_memory
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
-BLOCK_BYTES = 2 << 20
-MAX_REMEMBERED_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 256
 
 
@@ -29,7 +29,7 @@ class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends each document.
 
     Set ``drops_white_space`` if the tokenizer gives a text the ids of its words one after the other, whatever white
-    space lies between them. Each task then encodes a word only once, which is several times faster.
+    space lies between them. Each worker then encodes a word only once, which is several times faster.
     """
 
     path: str
@@ -85,9 +85,10 @@ class WordEncoder(TextEncoder):
         ids, bounds = [self.ids], [self.bounds]
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            token_ends, word_ends = [end for _, end in encoded.offsets], np.cumsum([len(word) + 1 for word in some])
             ids.append(np.array(encoded.ids, ID_TYPE))
-            bounds.append(bounds[-1][-1] + np.searchsorted(encoded.word_ids, np.arange(len(some)), side="right"))
+            bounds.append(bounds[-1][-1] + np.searchsorted(token_ends, word_ends))
         self.words = pa.concat_arrays([self.words, words])
         self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
 
@@ -98,15 +99,16 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens`` and its ``ids`` as
     little-endian 32-bit numbers. A null or empty text is the end id alone. Each row is a document, also if it is
     repeated or has a null id. Other columns are ignored, and no rows give no rows. The vocabulary file is read once
-    and sent to the executors.
+    and broadcast, and a worker keeps its encoder with it from task to task.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
+    kind = WordEncoder if vocabulary.drops_white_space else TextEncoder
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for block in blocks(batches, "text", BLOCK_BYTES):
-            encoder = encoder or (WordEncoder if vocabulary.drops_white_space else TextEncoder)(definition.value)
-            ids, ends = encoder.encode(block["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = kind(shared.value["definition"])
+            ids, ends = shared.value["encoder"].encode(block["text"])
             ended = np.insert(ids, ends, vocabulary.end_id)
             yield _cut(block["doc_id"], ended, np.diff(ends, prepend=0) + 1, max_tokens)
 
