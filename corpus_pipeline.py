@@ -43,7 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of token ids, and give each its place in a sequence. A null text is one end id."""
-    return pack_documents(docs, with_ids=True)
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -2,6 +2,9 @@
 
 The plan has at most two patterns per distinct length, whatever the number of pieces. A piece finds its place in the
 plan by its rank among the pieces of its length. After Krell et al., "Efficient sequence packing" (2021).
+
+Whole pieces cannot always fill sequences, as when all are just over half as long. ``pack_tightly`` then empties the
+shortest packs into the gaps of the others, which is planned on counts as well.
 """
 
 from __future__ import annotations
@@ -10,20 +13,27 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oreline.scratch import stored
 from oreline.session import local_rows
 
 MAX_TOKENS = 4096
+ID_BYTES = 4
+
+# No piece is cut to fill a gap of fewer tokens than this.
+MIN_GAP = 32
 
 # The pieces of one length are ranked in slices. There are at most MAX_SLICES of them, plus one per length.
 MIN_SLICE_ROWS = 256
 MAX_SLICES = 1 << 16
 
-SLOT_SCHEMA = "length long, first_rank long, end_rank long, per_pack long, first_sequence long, first_offset long"
+SLOT_SCHEMA = (
+    "length long, first_rank long, end_rank long, per_pack long, first_sequence long, first_offset long, fill long"
+)
 
 
 @dataclass(order=True)
@@ -48,8 +58,26 @@ class Pattern:
         return self.count * copies
 
 
+class Refill(NamedTuple):
+    """Tokens that move from emptied sequences of one fill into the gaps of sequences of another.
+
+    The sequences that hold ``source_fill`` tokens, from ``first_source`` on, are laid end to end from place ``shift``.
+    What lies between 0 and ``room`` goes to the sequences from ``first_target`` on, ``gap`` tokens to each.
+    """
+
+    source_fill: int
+    first_source: int
+    shift: int
+    first_target: int
+    gap: int
+    room: int
+
+
 def plan_patterns(histogram: Mapping[int, int], max_tokens: int) -> list[Pattern]:
-    """Place the lengths longest first, each into the shortest packs that have room, or else into new ones."""
+    """Place the lengths longest first, each into the shortest packs that have room, or else into new ones.
+
+    The patterns and their sequences are numbered fullest first.
+    """
     shortest_first: list[Pattern] = []
     n_sequences = 0
     for length, waiting in sorted(histogram.items(), reverse=True):
@@ -64,7 +92,40 @@ def plan_patterns(histogram: Mapping[int, int], max_tokens: int) -> list[Pattern
                 n_sequences += pattern.count
             waiting -= pattern.add(length, copies)
             heapq.heappush(shortest_first, pattern)
-    return sorted(shortest_first, key=lambda pattern: pattern.first)
+    fullest_first, first = sorted(shortest_first, key=lambda pattern: (-pattern.used, pattern.first)), 0
+    for pattern in fullest_first:
+        pattern.first, first = first, first + pattern.count
+    return fullest_first
+
+
+def plan_refills(patterns: Sequence[Pattern], max_tokens: int, min_gap: int) -> list[Refill]:
+    """Empty as many of the shortest packs as the others' gaps of ``min_gap`` or more can take, widest gaps first."""
+    per_fill: Counter[int] = Counter()
+    for pattern in patterns:
+        per_fill[pattern.used] += pattern.count
+
+    sources, targets, first = [], [], 0
+    homeless = sum(fill * count for fill, count in per_fill.items())
+    for fill, count in per_fill.items():
+        gap = max_tokens - fill if max_tokens - fill >= min_gap else 0
+        n_kept = min(count, -(-homeless // (fill + gap)))
+        homeless = max(homeless - n_kept * (fill + gap), 0)
+        if gap and n_kept:
+            targets.append((first, gap, n_kept * gap))
+        if n_kept < count:
+            sources.append((fill, first + n_kept, (count - n_kept) * fill))
+        first += count
+
+    refills, shift = [], 0
+    for fill, first_source, n_tokens in sources:
+        while shift + n_tokens > 0:
+            refills.append(Refill(fill, first_source, shift, *targets[-1]))
+            if shift + n_tokens < refills[-1].room:
+                break
+            shift -= refills[-1].room
+            targets.pop()
+        shift += n_tokens
+    return refills
 
 
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
@@ -73,8 +134,9 @@ def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     for pattern in patterns:
         offset = 0
         for length, copies in pattern.pieces.items():
-            yield length, taken[length], taken[length] + pattern.count * copies, copies, pattern.first, offset
+            first_rank = taken[length]
             taken[length] += pattern.count * copies
+            yield length, first_rank, taken[length], copies, pattern.first, offset, pattern.used
             offset += length * copies
 
 
@@ -86,19 +148,62 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     carried along, those with the two new names replaced. No rows give no rows. A length that is null or not between 1
     and ``max_tokens`` raises ``ValueError``.
     """
+    placed, _ = _placed(pieces, max_tokens)
+    return placed.select("piece.*", "sequence_id", "offset")
+
+
+def pack_tightly(pieces: DataFrame, max_tokens: int = MAX_TOKENS, min_gap: int = MIN_GAP) -> DataFrame:
+    """Like ``pack_pieces`` for pieces with ``ids``, but cut some of them further where that saves whole sequences.
+
+    Each part has its own ``start``, ``length`` and ``ids``, and the other columns of its piece. Whatever the lengths,
+    the padding stays below ``min_gap`` tokens a sequence on average, plus one sequence.
+    """
+    placed, patterns = _placed(pieces, max_tokens)
+    schema = ", ".join(f"{name} long" for name in Refill._fields)
+    refills = local_rows(pieces.sparkSession, plan_refills(patterns, max_tokens, min_gap), schema)
+
+    piece, gap, room = F.col("piece"), F.col("gap"), F.col("room")
+    begin = F.expr("shift + (sequence_id - first_source) * fill + offset")
+    end = begin + F.col("length")
+
+    def part(target: Column) -> Column:
+        first = F.greatest(begin, target * gap)
+        skipped, length = first - begin, F.least(end, (target + 1) * gap) - first
+        return (
+            piece.withField("start", piece["start"] + skipped)
+            .withField("length", length)
+            .withField("ids", F.substring(piece["ids"], skipped * ID_BYTES + 1, length * ID_BYTES))
+            .withField("sequence_id", F.col("first_target") + target)
+            .withField("offset", max_tokens - gap + first % gap)
+        )
+
+    moves = F.expr("fill = source_fill AND sequence_id >= first_source") & (end > 0) & (begin < room)
+    outermost = F.greatest(begin, F.lit(0)), F.least(end, room) - 1
+    targets = F.sequence(*(F.call_function("div", place, gap) for place in outermost))
+    whole = piece.withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    parts = F.when(room.isNull(), F.array(whole)).otherwise(F.transform(targets, part))
+    return placed.join(F.broadcast(refills), moves, "left").select(F.inline(parts))
+
+
+def _placed(pieces: DataFrame, max_tokens: int) -> tuple[DataFrame, list[Pattern]]:
+    """Each whole ``piece`` with its ``length``, ``sequence_id``, ``offset`` and that sequence's ``fill``; the plan."""
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.when(F.col("length").between(1, max_tokens), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have 1 to {max_tokens} tokens")
-    slots = local_rows(pieces.sparkSession, list(_slots(plan_patterns(histogram, max_tokens))), SLOT_SCHEMA)
+    patterns = plan_patterns(histogram, max_tokens)
+    slots = local_rows(pieces.sparkSession, list(_slots(patterns)), SLOT_SCHEMA)
 
     matched = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
-    return matched.where("rank >= first_rank AND rank < end_rank").select(
-        "piece.*",
+    placed = matched.where("rank >= first_rank AND rank < end_rank").select(
+        "piece",
+        "length",
+        "fill",
         F.expr("first_sequence + (rank - first_rank) div per_pack").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) % per_pack * length").alias("offset"),
     )
+    return placed, patterns
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
@@ -127,7 +232,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, max_tokens: int = MAX_TOK
     gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
     n_tokens = F.col("n_tokens")
     n_pads = F.when(F.bit_count(n_tokens) == 1, 0).otherwise(max_tokens - n_tokens).cast("int")
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), n_pads))
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), n_pads))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return gathered.select(
         "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), F.concat(ids, padding).alias("ids")

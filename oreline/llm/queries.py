@@ -16,7 +16,7 @@ from oreline.llm.decontamination import flag_contamination
 from oreline.llm.html_extraction import extract_main_text
 from oreline.llm.minhash import MinHash
 from oreline.llm.near_duplicates import near_duplicate_groups
-from oreline.llm.packing import MAX_TOKENS, pack_pieces
+from oreline.llm.packing import MAX_TOKENS, pack_tightly
 from oreline.llm.pii import find_personal_data
 from oreline.llm.quality_classifier import QualityClassifier, classify_quality
 from oreline.llm.quality_rules import judge_by_rules
@@ -43,16 +43,15 @@ def train_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     return QualityClassifier.train(docs, read(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
-    """Each piece of each document, with a checksum of its ids and its place in a sequence of 4096 tokens.
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document, with its ``ids``, their checksum and its place in a sequence of 4096 tokens.
 
     The vocabulary lies in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     pieces = token_pieces(docs, Vocabulary(path, END_ID, drops_white_space=True), MAX_TOKENS)
-    described, ids = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] * with_ids
-    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *ids))
-    return packed.select(*described, "sequence_id", "offset", *ids)
+    packed = pack_tightly(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +121,4 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of each document, its place in a training sequence."""
-    return pack_documents(read(spark, data_dir, "documents"))
+    return pack_documents(read(spark, data_dir, "documents")).drop("ids")

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from oreline.llm import queries, tokenizing
-from oreline.llm.packing import assemble_sequences, pack_pieces, plan_patterns
+from oreline.llm.packing import assemble_sequences, pack_pieces, pack_tightly, plan_patterns, plan_refills
 from oreline.llm.tokenizing import ID_TYPE, Vocabulary, token_pieces
 from oreline.session import local_rows
 from tests.compare import assert_same_rows, records
@@ -83,6 +83,46 @@ def test_places_do_not_depend_on_partitioning_and_other_columns_are_carried(spar
         pack_pieces(pieces, 2)
 
 
+@settings(max_examples=300)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 10**12) | st.integers(1, 5)), st.integers(1, 8))
+def test_refills_move_all_emptied_tokens_and_bound_the_padding(histogram, min_gap):
+    patterns = plan_patterns(histogram, 30)
+    refills = plan_refills(patterns, 30, min_gap)
+    n_kept = min((refill.first_source for refill in refills), default=sum(pattern.count for pattern in patterns))
+    emptied, moved = Counter(), Counter()
+    for pattern in patterns:
+        emptied[pattern.used] += pattern.used * max(min(pattern.first + pattern.count - n_kept, pattern.count), 0)
+    for fill, _, shift, first_target, gap, room in refills:
+        assert gap >= min_gap and first_target + room // gap <= n_kept
+        moved[fill] += min(shift + emptied[fill], room) - max(shift, 0)
+    assert moved == emptied and len(refills) <= 30
+    assert 30 * n_kept - sum(length * count for length, count in histogram.items()) < (min_gap - 1) * n_kept + 30
+
+
+@pytest.mark.parametrize(
+    "lengths",
+    [[], [7], [51] * 300, [34] * 99, [90] * 50, [100, 99, 1] * 9, Random(16).choices(range(40, 101), k=400)],
+    ids=["none", "one", "over_half", "over_a_third", "narrow_gaps", "fitting", "mixed"],
+)
+def test_tight_packing_keeps_every_id_and_fills_sequences_whatever_the_lengths(spark, lengths):
+    ids = {doc: np.arange(length, dtype=ID_TYPE) + 1000 * doc for doc, length in enumerate(lengths)}
+    rows = [(doc, 200, len(own), own.tobytes(), "mine") for doc, own in ids.items()]
+    given_pieces = local_rows(spark, rows, "doc_id long, start long, length long, ids binary, gap string")
+    pieces, found = records(pack_tightly(given_pieces, 100, min_gap=1)), defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert piece["start"] == 200 + len(found[piece["doc_id"]]) // 4
+        assert len(piece["ids"]) == 4 * piece["length"] > 0 and piece["gap"] == "mine"
+        found[piece["doc_id"]] += piece["ids"]
+    assert found == {doc: own.tobytes() for doc, own in ids.items()}
+    used = filled(pieces)
+    assert max(used, default=0) <= 100 and len(used) == -(-sum(lengths) // 100)
+
+
+def test_no_piece_is_cut_for_a_narrow_gap_or_where_no_sequence_is_saved():
+    assert plan_refills(plan_patterns({97: 1000}, 100), 100, min_gap=4) == []
+    assert plan_refills(plan_patterns({60: 2}, 100), 100, min_gap=4) == []
+
+
 def test_the_query_wastes_little_on_the_sample_data(spark, data_root):
     folder, tokenizer = str(data_root / "sf0.01"), Tokenizer.from_file(vocabulary_path(queries.VOCABULARY_FILE))
     texts = [row["text"] for row in by_id(queries.read(spark, folder, "documents"))]
