@@ -125,17 +125,31 @@ def format_conversations(
     header = F.concat(F.lit(TURN_START), F.replace(escape(role), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     content = F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part, role == trained_role))
     fragments = F.concat(F.array(_fragment(header)), content, F.array(_fragment(F.lit(f"{TURN_END}\n"))))
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rendered = turns.select(
         "conv_id",
-        F.floor(place / turns_per_segment).alias("segment"),
-        F.struct(place.alias("place"), fragments.alias("fragments")).alias("turn"),
+        _segment(turns_per_segment).alias("segment"),
+        F.struct(_place().alias("place"), fragments.alias("fragments")).alias("turn"),
     )
     gathered = rendered.groupBy("conv_id", "segment").agg(F.collect_list("turn").alias("turns"))
     laid_out = let(F.flatten(F.sort_array("turns")["fragments"]), _lay_out)
     return gathered.select("conv_id", "segment", F.inline(F.array(laid_out)))
 
 
+def segmented_conversations(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """Each ``conv_id``, null included, for which ``format_conversations`` gives several rows. No text is read."""
+    segment = _segment(turns_per_segment)
+    spread = turns.groupBy("conv_id").agg((F.min(segment) < F.max(segment)).alias("several"))
+    return spread.where("several").select("conv_id")
+
+
+def _place() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+
+
+def _segment(turns_per_segment: int) -> Column:
+    return F.floor(_place() / turns_per_segment)
+
+
 def _lay_out(fragments: Column) -> Column:
     def describe(starts: Column) -> Column:
         def span(at: Column) -> list[Column]:

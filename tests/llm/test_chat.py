@@ -6,7 +6,14 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from oreline.llm.chat import PART_TYPE, format_conversations, read_trained_text, read_turns, text_parts
+from oreline.llm.chat import (
+    PART_TYPE,
+    format_conversations,
+    read_trained_text,
+    read_turns,
+    segmented_conversations,
+    text_parts,
+)
 from oreline.session import local_rows
 from tests.llm.corpus import by_id
 
@@ -72,3 +79,10 @@ def test_ties_nulls_and_repeats_have_one_order_across_segments(spark):
         f"<|im_start|>{role or ''}\n{text or ''}<|im_end|>\n" for _, _, role, text in rows
     )
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_the_conversations_of_several_rows_are_known_without_formatting(spark):
+    numbers = {1: [0, 3], 2: [3, 4], 3: [8, 11], 4: [None, None], 5: [-1, 0], None: [0, None]}
+    turns = text_turns(spark, [(conv, turn, "user", "hi") for conv, own in numbers.items() for turn in own])
+    found = by_id(segmented_conversations(turns, turns_per_segment=4), "conv_id")
+    assert [row["conv_id"] for row in found] == [2, 5, None]
