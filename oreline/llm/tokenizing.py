@@ -22,6 +22,7 @@ PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binar
 BLOCK_BYTES = 4 << 20
 MAX_REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 256
+WORDS_PER_COPY = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,18 @@ class WordEncoder(TextEncoder):
         self.words, self.ids, self.bounds = pa.array([], pa.string()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().cast(pa.string()).dictionary_encode()
-        entries = self._look_up(words.dictionary)[words.indices.to_numpy()]
+        words, text_ends = _coded_words(texts)
+        pa.default_memory_pool().release_unused()
+        entries, codes = self._look_up(words.dictionary), words.indices.to_numpy()
         firsts = self.bounds[entries]
         counts = self.bounds[entries + 1] - firsts
-        word_ends = np.concatenate(([0], np.cumsum(counts)))
-        return self.ids[ranges(firsts, counts)], word_ends[split.offsets.to_numpy()[1:]]
+        word_ends = np.zeros(len(codes) + 1, np.int64)
+        np.cumsum(counts[codes], out=word_ends[1:])
+        ids = np.empty(word_ends[-1], ID_TYPE)
+        for at in range(0, len(codes), WORDS_PER_COPY):
+            some = codes[at : at + WORDS_PER_COPY]
+            ids[word_ends[at] : word_ends[at + len(some)]] = self.ids[ranges(firsts[some], counts[some])]
+        return ids, word_ends[text_ends]
 
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
         """The entry of each word. Frequent words turn up early, so the newest entries are those that make room."""
@@ -93,6 +99,12 @@ class WordEncoder(TextEncoder):
         self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
 
 
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and the place among them at which each text ends."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().cast(pa.string()).dictionary_encode(), split.offsets.to_numpy()[1:]
+
+
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> DataFrame:
     """Encode each whole ``text``, add the end id, and cut the ids after every ``max_tokens``.
 
@@ -104,13 +116,15 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     kind = WordEncoder if vocabulary.drops_white_space else TextEncoder
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text(encoding="utf-8")})
 
+    def pieces_of(block: pa.RecordBatch) -> pa.RecordBatch:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = kind(shared.value["definition"])
+        ids, ends = shared.value["encoder"].encode(block["text"])
+        ids = np.insert(ids, ends, vocabulary.end_id)
+        return _cut(block["doc_id"], ids, np.diff(ends, prepend=0) + 1, max_tokens)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", BLOCK_BYTES):
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = kind(shared.value["definition"])
-            ids, ends = shared.value["encoder"].encode(block["text"])
-            ended = np.insert(ids, ends, vocabulary.end_id)
-            yield _cut(block["doc_id"], ended, np.diff(ends, prepend=0) + 1, max_tokens)
+        return map(pieces_of, blocks(batches, "text", BLOCK_BYTES))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(releasing_memory(encode), PIECE_SCHEMA)
@@ -121,12 +135,14 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_tokens:
     rows = np.repeat(np.arange(len(doc_tokens)), n_pieces)
     starts = ranges(np.zeros_like(n_pieces), n_pieces) * max_tokens
     lengths = np.minimum(doc_tokens[rows] - starts, max_tokens)
+    offsets = np.concatenate(([0], np.cumsum(lengths))) * ID_TYPE.itemsize
+    cut = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(rows),
             "start": starts,
             "length": lengths,
             "doc_tokens": doc_tokens[rows],
-            "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
+            "ids": cut.cast(pa.binary()),
         }
     )
