@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreline.llm.batches import map_batches
 from oreline.llm.columns import let, reach, total
 from oreline.llm.words import AT_PUNCTUATION_TOO, ODD_MULTIPLIER, blocks, mix, terminated, words_of
 from oreline.operators.joins import join_null_safe, lookup_side
@@ -116,7 +117,7 @@ def _seeds(rows: DataFrame, id_column: str, design: SeedDesign, bloom: Broadcast
                 )
 
     texts = rows.select(F.col(id_column).cast("long").alias("id"), terminated("text").alias("text"))
-    return texts.mapInArrow(find, SEED_SCHEMA)
+    return map_batches(texts, find, SEED_SCHEMA)
 
 
 def _masked_hashes(words: np.ndarray, mask: str, salt: int) -> np.ndarray:

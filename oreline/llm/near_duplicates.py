@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oreline.llm.batches import map_batches
 from oreline.llm.components import connected_components
 from oreline.llm.minhash import MinHash
 from oreline.llm.words import blocks, terminated
@@ -89,7 +90,7 @@ def _sketches(texts: DataFrame, minhash: MinHash, with_sets: bool) -> DataFrame:
             yield pa.record_batch(columns)
 
     details = "signature binary, shingles binary" if with_sets else "buckets array<long>"
-    return texts.mapInArrow(sketch, f"doc_id long, n_shingles long, fingerprint binary, {details}")
+    return map_batches(texts, sketch, f"doc_id long, n_shingles long, fingerprint binary, {details}")
 
 
 def _with_representatives(sketches: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def _links_to_leaders(shared: DataFrame, sets: DataFrame, minhash: MinHash) -> D
     packed = sets.select("doc_id", F.struct("signature", "shingles"))
     pairs = shared.where("doc_id != leader").select("doc_id", "leader").distinct()
     compared = pairs.join(packed.toDF("doc_id", "one"), "doc_id").join(packed.toDF("leader", "other"), "leader")
-    return compared.mapInArrow(verify, LINK_SCHEMA)
+    return map_batches(compared, verify, LINK_SCHEMA)
 
 
 def _links_within_buckets(
@@ -151,7 +152,7 @@ def _links_within_buckets(
             F.collect_list(F.when(F.col("block") != F.col("low"), member)).alias("second"),
         )
     )
-    return tiles.selectExpr("band", "low = high AS alone", "first", "second").mapInArrow(compare, LINK_SCHEMA)
+    return map_batches(tiles.selectExpr("band", "low = high AS alone", "first", "second"), compare, LINK_SCHEMA)
 
 
 def _deal_into_tiles(followers: DataFrame, block_bytes: int) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreline.llm.batches import limit_batches, map_batches
 from oreline.llm.crf import ChainField, Chains
 from oreline.llm.line_features import N_FEATURES, describe_lines
 from oreline.llm.words import blocks, ranges, terminated
@@ -84,9 +85,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table
     known = labels.where("quality IN (0, 1)").select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
     drawn = _least_hashes(known.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
     texts = docs.select(F.col("doc_id").cast("long"), terminated("text").alias("text"))
-    runs = texts.join(F.broadcast(drawn), "doc_id").mapInArrow(
-        cut, "doc_id long, quality int, line long, features array<double>"
-    )
+    labelled = texts.join(F.broadcast(drawn), "doc_id")
+    runs = map_batches(labelled, cut, "doc_id long, quality int, line long, features array<double>")
     return runs.orderBy(F.xxhash64("doc_id", "line"), "quality").limit(max_examples).toArrow()
 
 
@@ -102,10 +102,12 @@ def classify_quality(docs: DataFrame, classifier: QualityClassifier, min_score:
     A score depends on the text alone, so repeated rows and null ids need no care. A null or wordless text scores 0.
     Other columns are ignored, and no rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     scored = docs.select("doc_id", classifier.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, classifier: QualityClassifier, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that ``classify_quality`` accepts, with all their columns. Nothing is shuffled."""
+    limit_batches(docs.sparkSession)
     return docs.where(classifier.score(F.col("text")) >= min_score)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from oreline.llm.batches import map_batches
 from oreline.llm.columns import or_empty
-from oreline.llm.words import blocks, ranges, releasing_memory
+from oreline.llm.words import blocks, ranges
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -127,7 +128,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
         return map(pieces_of, blocks(batches, "text", BLOCK_BYTES))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return texts.mapInArrow(releasing_memory(encode), PIECE_SCHEMA)
+    return map_batches(texts, encode, PIECE_SCHEMA)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, max_tokens: int) -> pa.RecordBatch:
