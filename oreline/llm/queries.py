@@ -49,7 +49,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     The vocabulary lies in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    pieces = token_pieces(docs, Vocabulary(path, END_ID, drops_white_space=True), MAX_TOKENS)
+    pieces = token_pieces(docs, Vocabulary(path, END_ID, drops_white_space=True, folds_words=True), MAX_TOKENS)
     packed = pack_tightly(pieces).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 

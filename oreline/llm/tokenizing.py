@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +28,11 @@ MAX_REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 256
 WORDS_PER_COPY = 1 << 15
 
+# Latin-1 letters, which Unicode composition leaves alone and which have one lower case each, and perhaps a stop.
+STOPS = ".,;:!?"
+PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{STOPS}]?$"
+STEM = re.compile("[a-zß-öø-ÿ]+")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -32,11 +40,22 @@ class Vocabulary:
 
     Set ``drops_white_space`` if the tokenizer gives a text the ids of its words one after the other, whatever white
     space lies between them. Each worker then encodes a word only once, which is several times faster.
+
+    Set ``folds_words`` if, beyond that, it lower-cases, and gives its model each run of letters whole and alone.
+    "Rain", "rain," and "rain" are then encoded once. Neither setting changes the ids of a tokenizer that it suits.
     """
 
     path: str
     end_id: int
     drops_white_space: bool = False
+    folds_words: bool = False
+
+    @property
+    def encoder(self) -> type[TextEncoder]:
+        """The fastest kind of encoder that suits the tokenizer."""
+        if not self.drops_white_space:
+            return TextEncoder
+        return FoldingEncoder if self.folds_words else WordEncoder
 
 
 class TextEncoder:
@@ -63,15 +82,8 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, text_ends = _coded_words(texts)
         pa.default_memory_pool().release_unused()
-        entries, codes = self._look_up(words.dictionary), words.indices.to_numpy()
-        firsts = self.bounds[entries]
-        counts = self.bounds[entries + 1] - firsts
-        word_ends = np.zeros(len(codes) + 1, np.int64)
-        np.cumsum(counts[codes], out=word_ends[1:])
-        ids = np.empty(word_ends[-1], ID_TYPE)
-        for at in range(0, len(codes), WORDS_PER_COPY):
-            some = codes[at : at + WORDS_PER_COPY]
-            ids[word_ends[at] : word_ends[at + len(some)]] = self.ids[ranges(firsts[some], counts[some])]
+        entries = self._look_up(words.dictionary)
+        ids, word_ends = _gathered(self.ids, self.bounds[entries], self.bounds[entries + 1], words.indices.to_numpy())
         return ids, word_ends[text_ends]
 
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
@@ -91,14 +103,64 @@ class WordEncoder(TextEncoder):
     def _learn(self, words: pa.Array) -> None:
         ids, bounds = [self.ids], [self.bounds]
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            token_ends, word_ends = [end for _, end in encoded.offsets], np.cumsum([len(word) + 1 for word in some])
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            bounds.append(bounds[-1][-1] + np.searchsorted(token_ends, word_ends))
+            each = self._encode_words(words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
+            ids.append(np.fromiter(chain.from_iterable(each), ID_TYPE))
+            bounds.append(bounds[-1][-1] + np.fromiter(accumulate(map(len, each)), np.int64))
         self.words = pa.concat_arrays([self.words, words])
         self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word, from one call of the tokenizer for all."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, token_ends = encoded.ids, [end for _, end in encoded.offsets]
+        cuts = [bisect_left(token_ends, end) for end in accumulate(len(word) + 1 for word in words)]
+        return [ids[first:stop] for first, stop in pairwise([0, *cuts])]
+
+
+class FoldingEncoder(WordEncoder):
+    """Remembers plain words in lower case and apart from their stops. All other words are remembered as they are."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        letters, split = filter(STEM.fullmatch, map(chr, range(256))), self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.symbols = {ord(letter): split(letter)[0][0] for letter in letters}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, text_ends = _coded_words(texts)
+        distinct_ids, ends = super().encode(_folded(words.dictionary))
+        ids, word_ends = _gathered(distinct_ids, np.append(0, ends[:-1]), ends, words.indices.to_numpy())
+        return ids, word_ends[text_ends]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Stems need no normalising or splitting, and go straight to the tokenizer's model in its own symbols."""
+        others, tokenize = [word for word in words if not STEM.fullmatch(word)], self.tokenizer.model.tokenize
+        known = dict(zip(others, super()._encode_words(others), strict=True))
+        return [
+            known[word] if word in known else [token.id for token in tokenize(word.translate(self.symbols))]
+            for word in words
+        ]
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Each plain word in lower case, with a space before its stop."""
+    stems = pc.ascii_rtrim(words, STOPS)
+    parted = pc.binary_join_element_wise(stems, pc.utf8_slice_codeunits(words, -1), " ")
+    folded = pc.utf8_lower(pc.if_else(pc.equal(stems, words), words, parted))
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), folded, words)
+
+
+def _gathered(
+    ids: np.ndarray, firsts: np.ndarray, ends: np.ndarray, codes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ids that the codes name, one after the other, and the places where each begins and the last ends."""
+    counts, bounds = ends - firsts, np.zeros(len(codes) + 1, np.int64)
+    np.cumsum(counts[codes], out=bounds[1:])
+    gathered = np.empty(bounds[-1], ID_TYPE)
+    for at in range(0, len(codes), WORDS_PER_COPY):
+        some = codes[at : at + WORDS_PER_COPY]
+        gathered[bounds[at] : bounds[at + len(some)]] = ids[ranges(firsts[some], counts[some])]
+    return gathered, bounds
+
 
 def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, and the place among them at which each text ends."""
@@ -114,12 +176,11 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     repeated or has a null id. Other columns are ignored, and no rows give no rows. The vocabulary file is read once
     and broadcast, and a worker keeps its encoder with it from task to task.
     """
-    kind = WordEncoder if vocabulary.drops_white_space else TextEncoder
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text(encoding="utf-8")})
 
     def pieces_of(block: pa.RecordBatch) -> pa.RecordBatch:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = kind(shared.value["definition"])
+            shared.value["encoder"] = vocabulary.encoder(shared.value["definition"])
         ids, ends = shared.value["encoder"].encode(block["text"])
         ids = np.insert(ids, ends, vocabulary.end_id)
         return _cut(block["doc_id"], ids, np.diff(ends, prepend=0) + 1, max_tokens)

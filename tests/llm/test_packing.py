@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 
 from oreline.llm import queries, tokenizing
 from oreline.llm.packing import assemble_sequences, pack_pieces, pack_tightly, plan_patterns, plan_refills
-from oreline.llm.tokenizing import ID_TYPE, Vocabulary, token_pieces
+from oreline.llm.tokenizing import ID_TYPE, FoldingEncoder, TextEncoder, Vocabulary, WordEncoder, token_pieces
 from oreline.session import local_rows
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -50,6 +52,21 @@ def test_the_shortest_pack_is_served_first():
     assert [(pattern.count, pattern.pieces) for pattern in patterns] == [(1, {8: 1}), (1, {6: 1, 2: 1}), (1, {6: 1})]
 
 
+@pytest.mark.parametrize("kind", [WordEncoder, FoldingEncoder])
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, kind):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 20_000)
+    definition = Path(vocabulary_path(queries.VOCABULARY_FILE)).read_text(encoding="utf-8")
+    by_word, whole, random = kind(definition), TextEncoder(definition), Random(17)
+    # Gibberish made up for the test: marks that compose with one case only, odd cases, stops and odd white space.
+    parts = [*"aJjISsÉéßÿµİΣ×7.,!?'\u030c\u0301\u0307\xa0\x85\x1c\t    ", "Rain", "'S"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    batches = [[""], ["", " "], [f"{char} a{char} {char}B. a{char}," for char in map(chr, range(0x250))]]
+    batches += [["".join(random.choices(parts, k=random.randrange(40))) for _ in range(300)] for _ in range(10)]
+    for texts in map(pa.array, batches):
+        for found, expected in zip(by_word.encode(texts), whole.encode(texts), strict=True):
+            assert found.tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_documents_can_be_read_back_from_the_sequences(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "BLOCK_BYTES", 3000)
