@@ -1,7 +1,7 @@
 """The main text of web pages, read with a wrapper that is inferred from all pages of the same host.
 
-No host is gathered in one task. Each task learns wrappers from the pages that it scans, and only those, whose size is
-bounded, are shuffled and aligned with each other.
+No host is gathered in one task. Each task learns wrappers from its own pages, and those are shuffled and aligned with
+each other. A census first takes out the names that single pages bring, so a wrapper grows only with a site's layouts.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreline.llm.batches import map_batches
 from oreline.llm.columns import or_empty
 from oreline.llm.html_tokens import parse_page
 from oreline.llm.main_text import ArticleReader
+from oreline.llm.page_census import Census, take_census
 from oreline.llm.words import blocks
 from oreline.llm.wrappers import Term, Wrapper, decode, encode
 from oreline.operators.joins import sized
@@ -32,9 +34,7 @@ REMEMBERED_READERS = 128
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One encoded ``wrapper`` per ``host`` of the pages (``url``, ``html``). Pages without a host share one."""
-    partial = pages.select(_host().alias("host"), _markup().alias("html")).mapInArrow(_learn, WRAPPER_SCHEMA)
-    salted = partial.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_TASKS_PER_HOST)))
-    return _merged(_merged(salted).repartition("host"))
+    return _wrappers(_counted(pages))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None, separator: str = " ") -> DataFrame:
@@ -42,7 +42,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None, separ
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. White space
     in a block becomes one space, and blocks are joined by ``separator``. ``wrappers`` may come from an earlier crawl;
-    a page that its host's wrapper does not match is read with one inferred from that page alone.
+    the parts of a page that its host's wrapper knows are read with it, and only the others are taken as new.
 
     Null or empty markup gives an empty text. Each row gives one row, also if it is repeated or has a null id or URL.
     Other columns are ignored, and no rows give no rows.
@@ -51,13 +51,31 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None, separ
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = lru_cache(REMEMBERED_READERS)(_reader)
         for block in blocks(batches, "html"):
-            given = zip(block["wrapper"].to_pylist(), block["html"].to_pylist(), strict=True)
-            texts = [separator.join(reader(wrapper).read(parse_page(markup))) for wrapper, markup in given]
+            given = zip(map(reader, block["wrapper"].to_pylist()), _pages(block), strict=True)
+            texts = [separator.join(site.read(census.parse(markup, site.labels))) for site, (census, markup) in given]
             yield block.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    known = sized(stored(infer_wrappers(pages) if wrappers is None else wrappers, "wrappers"))
-    hosted = pages.select(F.col("page_id").cast("long"), "url", _host().alias("host"), _markup().alias("html"))
-    return hosted.join(known, "host", "left").mapInArrow(extract, "page_id long, url string, text string")
+    counted = _counted(pages, F.col("page_id").cast("long"), F.col("url"))
+    known = sized(stored(_wrappers(counted) if wrappers is None else wrappers, "wrappers"))
+    return map_batches(counted.join(known, "host", "left"), extract, "page_id long, url string, text string")
+
+
+def _counted(pages: DataFrame, *kept: Column) -> DataFrame:
+    """The ``kept`` columns, ``host``, ``html`` and the page's part of the census."""
+    hosted = pages.select(*kept, _host().alias("host"), _markup().alias("html"))
+    keyed = hosted.withColumn("page", F.unhex(F.md5(F.concat_ws("/", "host", "html"))))
+    return keyed.join(sized(take_census(keyed.select("page", "host", "html"))), "page", "left").drop("page")
+
+
+def _pages(block: pa.RecordBatch) -> Iterator[tuple[Census, str]]:
+    for row in block.select(["host", "counts", "html"]).to_pylist():
+        yield Census(row["host"], dict(row["counts"] or ())), row["html"]
+
+
+def _wrappers(counted: DataFrame) -> DataFrame:
+    partial = map_batches(counted.drop("page_id", "url"), _learn, WRAPPER_SCHEMA)
+    salted = partial.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_TASKS_PER_HOST)))
+    return _merged(_merged(salted).repartition("host"))
 
 
 def _host() -> Column:
@@ -76,8 +94,8 @@ def _reader(wrapper: bytes | None) -> ArticleReader:
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Wrapper] = defaultdict(Wrapper)
     for block in blocks(batches, "html"):
-        for host, markup in zip(block["host"].to_pylist(), block["html"].to_pylist(), strict=True):
-            wrappers[host].learn(Term.of(parse_page(markup)))
+        for census, markup in _pages(block):
+            wrappers[census.host].learn(Term.of(census.parse(markup)))
         if sum(wrapper.n_terms + 1 for wrapper in wrappers.values()) > MAX_TERMS_PER_TASK:
             yield _encoded(wrappers)
             wrappers.clear()

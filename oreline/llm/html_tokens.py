@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
@@ -18,6 +19,7 @@ INLINE_TAGS = frozenset(
 )
 EMPTY_TAGS = frozenset("area base body col embed head hr html input link meta param track".split())
 PROSE_TAGS = frozenset(f"{TEXT} blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+ARTICLE_TAGS = frozenset("article h1 main".split())
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer header iframe label menu nav noscript object select svg template "
     "video".split()
@@ -60,7 +62,10 @@ ENDLESS_REFERENCE = re.compile("&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block element or a block of text. Nodes of different pages can be aligned if their labels are equal."""
+    """A block element or a block of text. Nodes of different pages can be aligned if their labels are equal.
+
+    A census of the host gives each text its hash, ``mark``, and the number of pages that hold it, ``n_pages``.
+    """
 
     tag: str
     label: str
@@ -68,10 +73,24 @@ class Node:
     children: list[Node] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    name: str = ""
+    may_hold_article: bool = False
+    mark: int = 0
+    n_pages: int = 1
+
+    def walk(self) -> Iterator[Node]:
+        """This node and all inside it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            waiting += node.children[::-1]
 
 
 def parse_page(markup: str) -> Node:
-    """The page as a tree. Inline tags, comments, scripts and styles leave no trace; texts are decoded and tidied."""
+    """The page as a tree. Inline tags, comments, scripts and styles leave no trace; texts are decoded and tidied.
+
+    Furniture, and suspects that cannot hold the article, keep nothing inside them but a headline.
+    """
     builder = _TreeBuilder()
     parts = MARKUP.split(markup)
     builder.add_text(parts[0])
@@ -113,7 +132,7 @@ class _TreeBuilder:
             while self.open[-1].tag in IMPLIED_ENDS.get(tag, ("p",)):
                 self._close()
         if len(self.open) < MAX_DEPTH:
-            node = Node(tag, role + tag + name, role)
+            node = Node(tag, role + tag + name, role, name=name, may_hold_article=tag in ARTICLE_TAGS)
             self.open[-1].children.append(node)
             self.open.append(node)
 
@@ -142,6 +161,10 @@ class _TreeBuilder:
     def _close(self) -> Node:
         """A container without a name is told from its like by how it begins."""
         node = self.open.pop()
+        if node.may_hold_article and node.role != FURNITURE:
+            self.open[-1].may_hold_article = True
+        elif node.role in (SUSPECT, FURNITURE) and node.tag != "h1":
+            node.children = [child for child in node.children if child.tag == "h1"]
         if node.label == node.tag and node.tag not in PROSE_TAGS and node.children:
             first = node.children[0]
             node.label += ">a" if 2 * first.link_chars > len(first.text) else f">{first.tag}"

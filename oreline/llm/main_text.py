@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import takewhile
 
 from oreline.llm.html_tokens import ARTICLE, FURNITURE, PROSE_TAGS, SUSPECT, TEXT, Node
-from oreline.llm.wrappers import Term, Wrapper, match
+from oreline.llm.wrappers import Term, Wrapper, bind
 
 # What the markup says of an element weighs the worth of all inside it. Nothing inside a suspect clears it.
 ROLE_WEIGHTS = {SUSPECT: 0.2, ARTICLE: 10}
@@ -50,13 +50,22 @@ class ArticleReader:
         self.wrapper = wrapper
         self.values: dict[Term, _Value] = {}
         self._appraise(wrapper, wrapper, repeated=False)
+        self.labels = {term.label for term in self.values}
+        self.wording = {mark: n_pages for term in self.values for n_pages, mark in term.wording}
 
     def read(self, page: Node) -> list[str]:
-        """The blocks of the article in page order. A page that the wrapper does not match is read by its own."""
-        bound: dict[Node, Term] = {}
-        if not match(self.wrapper, page, bound):
-            return ArticleReader(Wrapper.of_page(page).root).read(page)
-        return _Article(page, {node: self.values[term] for node, term in bound.items()}).blocks()
+        """The blocks of the article in page order. Only elements that are new to the wrapper are valued by the page."""
+        nodes = list(page.walk())
+        for node in nodes:
+            node.n_pages = max(node.n_pages, self.wording.get(node.mark, 1))
+        values = self._bound_values(page)
+        if len(values) < len(nodes):
+            known = {node: value for node, value in values.items() if value.chars}
+            values = ArticleReader(Wrapper.of_page(page).root)._bound_values(page) | known
+        return _Article(page, values).blocks()
+
+    def _bound_values(self, page: Node) -> dict[Node, _Value]:
+        return {node: self.values[term] for node, term in bind(self.wrapper, page).items()}
 
     def _appraise(self, term: Term, parent: Term, repeated: bool) -> float:
         """Note the values of a term and all inside it, and return the worth of its own paragraphs.
@@ -65,7 +74,7 @@ class ArticleReader:
         are records, like reader comments and teasers.
         """
         chars, link_chars, members = term.chars, term.link_chars, term.members
-        worth = own_worth = (chars - link_chars) * term.novelty
+        worth = own_worth = term.worth
         has_records = repeated and len(members) > 1 and term.label.lstrip(ARTICLE).startswith(("div", "article"))
         for group in term.groups:
             for member in group.terms.values():
@@ -100,7 +109,7 @@ class _Article:
         is_headed = follows_headline or any(child.tag == "h1" for child in children)
         yield weight * (1 + self.values[path[-1]].mean_own_worth) * (HEADLINE_WEIGHT if is_headed else 1), path
         for child in children:
-            if child.role == FURNITURE or child.role == SUSPECT and not _holds(child, ("h1", "main", "article")):
+            if child.role == FURNITURE or child.role == SUSPECT and not child.may_hold_article:
                 continue
             if child.tag not in PROSE_TAGS:
                 inner_weight = weight if weight < 1 else ROLE_WEIGHTS.get(child.role, weight)

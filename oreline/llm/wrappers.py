@@ -14,16 +14,16 @@ from dataclasses import dataclass, field
 
 from oreline.llm.html_tokens import PROSE_TAGS, TEXT, Node
 
-MAX_TERMS = 2000
 MAX_PLACES_PER_LABEL = 3
-SKETCH_SIZE = 16
+REMEMBERED_TEXTS = 16
 
 
 @dataclass(slots=True, eq=False)
 class Term:
     """An element with the groups inside it, or a text slot with what has filled it so far.
 
-    ``sketch`` holds the least hashes of the slot's texts, from which the number of distinct ones is estimated.
+    ``worth`` counts the characters outside links, each text's divided by the number of pages that hold it. ``wording``
+    has that number and the mark of the slot's commonest texts, by which a later, smaller crawl recognises them.
     """
 
     label: str
@@ -31,14 +31,17 @@ class Term:
     count: int = 0
     chars: int = 0
     link_chars: int = 0
-    sketch: list[int] = field(default_factory=list)
+    worth: float = 0
+    wording: list[tuple[int, int]] = field(default_factory=list)
     groups: list[Group] = field(default_factory=list)
 
     @classmethod
     def of(cls, node: Node) -> Term:
         """The expression that matches just this node."""
         if node.tag == TEXT:
-            return cls(TEXT, True, 1, len(node.text), node.link_chars, [zlib.crc32(node.text.encode())])
+            worth = (len(node.text) - node.link_chars) / node.n_pages
+            wording = [(node.n_pages, node.mark)] if node.n_pages > 1 else []
+            return cls(TEXT, True, 1, len(node.text), node.link_chars, worth, wording)
         groups = [Group({child.label: cls.of(child)}) for child in node.children]
         return cls(node.label, node.tag in PROSE_TAGS and not node.role, 1, groups=groups)
 
@@ -47,12 +50,6 @@ class Term:
         """The terms directly inside this one."""
         return [term for group in self.groups for term in group.terms.values()]
 
-    @property
-    def novelty(self) -> float:
-        """The share of a slot's texts that are distinct: near 1 for content, near 0 for the site's fixed wording."""
-        full = len(self.sketch) == SKETCH_SIZE
-        return min(((SKETCH_SIZE - 1) * 2**32 / self.sketch[-1] if full else len(self.sketch)) / self.count, 1.0)
-
     def __str__(self) -> str:
         return TEXT if self.label == TEXT else f"<{self.label}>{''.join(map(str, self.groups))}</>"
 
@@ -72,15 +69,15 @@ class Group:
 
 
 class Wrapper:
-    """The expression for a site. It stops growing at ``max_terms``; pages beyond it then simply do not match."""
+    """The expression for a site. It takes in every element of every page, unless a caller sets ``max_terms``."""
 
-    def __init__(self, max_terms: float = MAX_TERMS) -> None:
+    def __init__(self, max_terms: float = math.inf) -> None:
         self.root, self.n_terms, self.max_terms = Term("body", False), 0, max_terms
 
     @classmethod
     def of_page(cls, page: Node) -> Wrapper:
         """The wrapper of a site with only this page."""
-        wrapper = cls(math.inf)
+        wrapper = cls()
         wrapper.learn(Term.of(page))
         return wrapper
 
@@ -91,11 +88,12 @@ class Wrapper:
     def _align(self, term: Term, other: Term) -> None:
         groups, passed, is_new = term.groups, 0, term.count == 0
         term.count += other.count
-        if other.sketch:
+        if other.chars:
             term.chars += other.chars
             term.link_chars += other.link_chars
-            if len(term.sketch) < SKETCH_SIZE or other.sketch[0] < term.sketch[-1]:
-                term.sketch = sorted({*term.sketch, *other.sketch})[:SKETCH_SIZE]
+            term.worth += other.worth
+            if other.wording:
+                term.wording = sorted({*term.wording, *other.wording})[-REMEMBERED_TEXTS:]
 
         for number, arriving in enumerate(other.groups):
             first = math.inf
@@ -155,12 +153,25 @@ def match(term: Term, node: Node, bound: dict[Node, Term]) -> bool:
     return True
 
 
+def bind(term: Term, node: Node) -> dict[Node, Term]:
+    """The terms for a node and all inside it, leaving out only the elements that the expression has no label for."""
+    if match(term, node, bound := {}):
+        return bound
+    bound, passed = {node: term}, 0
+    for child in node.children:
+        if places := [place for place, group in enumerate(term.groups) if child.label in group.terms]:
+            place = next((place for place in places if place >= passed), places[-1])
+            bound |= bind(term.groups[place].terms[child.label], child)
+            passed = place if term.groups[place].repeated else place + 1
+    return bound
+
+
 def encode(root: Term) -> bytes:
     """An expression as compressed JSON."""
 
     def plain(term: Term) -> list:
         groups = [[list(map(plain, group.terms.values())), group.optional, group.repeated] for group in term.groups]
-        return [term.label, term.is_prose, term.count, term.chars, term.link_chars, term.sketch, groups]
+        return [term.label, term.is_prose, term.count, term.chars, term.link_chars, term.worth, term.wording, groups]
 
     return zlib.compress(json.dumps(plain(root), separators=(",", ":")).encode())
 
@@ -170,6 +181,6 @@ def decode(data: bytes) -> Term:
 
     def build(fields: list) -> Term:
         groups = [Group({each[0]: build(each) for each in terms}, *marks) for terms, *marks in fields[-1]]
-        return Term(*fields[:-1], groups)
+        return Term(*fields[:-2], list(map(tuple, fields[-2])), groups)
 
     return build(json.loads(zlib.decompress(data)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oreline.llm import queries
-from oreline.llm.html_extraction import extract_main_text
+from oreline.llm.html_extraction import extract_main_text, infer_wrappers
 from oreline.llm.html_tokens import parse_page
 from oreline.llm.main_text import ArticleReader
 from oreline.llm.wrappers import Term, Wrapper, decode, encode, match
@@ -73,6 +74,18 @@ def read_alone(markup):
     return " ".join(ArticleReader(learned(markup).root).read(parse_page(markup)))
 
 
+def crawl(spark, **sites):
+    cases = [(f"https://{host}.example/", markup) for host, pages in sites.items() for markup, _ in pages]
+    rows = [(number, *case) for number, case in enumerate(cases)]
+    return local_rows(spark, rows, "page_id long, url string, html string").coalesce(2)
+
+
+def count_misread(spark, wrappers=None, **sites):
+    texts = [text for pages in sites.values() for _, text in pages]
+    extracted = by_id(extract_main_text(crawl(spark, **sites), wrappers), "page_id")
+    return sum(row["text"] != text for row, text in zip(extracted, texts, strict=True))
+
+
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = learned("<h1>A</h1><dl><dt>a<dd>b</dl>", "<h1>B</h1><h2>C</h2><dl><dt>c<dd>d<dt>e<dd>f</dl><p>g<p>h")
     assert str(wrapper.root) == (
@@ -132,6 +145,36 @@ def test_articles_are_found_on_every_kind_of_site(spark, any_size):
     assert {row["url"] for row, case in zip(extracted, cases, strict=True) if row["text"] != case[2]} == set()
 
 
+@pytest.mark.parametrize(
+    ("template", "pages_per_name"),
+    [
+        (TEMPLATES["opaque"] + "<div id=box-SLUG><a href=/>top</a></div>", 1),
+        (f"<div id=SLUG>{TEMPLATES['opaque']}</div>", 2),
+    ],
+    ids=["beside", "around"],
+)
+def test_pages_with_names_of_their_own_read_alike_on_small_and_large_hosts(spark, template, pages_per_name):
+    random = Random(17)
+    slugs = ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(5000)]
+    pages = [page_of(template.replace("SLUG", slugs[n // pages_per_name]), random, n) for n in range(5000)]
+    assert count_misread(spark, small=pages[:20], large=pages) == 0
+
+
+def test_every_layout_of_a_host_is_learned(spark):
+    random = Random(18)
+    names = ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(200)]
+    pages = [page_of(f"<div class={name}>{TEMPLATES['opaque']}</div>", random, n) for name in names for n in range(8)]
+    assert count_misread(spark, site=pages) == 0
+
+
+def test_an_unknown_element_leaves_the_rest_of_a_page_with_its_hosts_wrapper(spark):
+    random = Random(19)
+    wrappers = infer_wrappers(crawl(spark, site=[page_of(TEMPLATES["opaque"], random, n) for n in range(20)]))
+    later = page_of(TEMPLATES["opaque"] + "<figure>new</figure>", random, 20)
+    unknown = [page_of(TEMPLATES["named"], random, 0), ("<p>one<p>two<div>x</div>", "one two x")]
+    assert count_misread(spark, wrappers, site=[later], other=unknown) == 0
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(local_rows(spark, [], "page_id long, url string, html string")).count() == 0
 
