@@ -95,7 +95,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Wrapper] = defaultdict(Wrapper)
     for block in blocks(batches, "html"):
         for census, markup in _pages(block):
-            wrappers[census.host].learn(Term.of(census.parse(markup)))
+            page = census.parse(markup)
+            wrappers[census.host].learn(Term.of(page, census.weight(page)))
         if sum(wrapper.n_terms + 1 for wrapper in wrappers.values()) > MAX_TERMS_PER_TASK:
             yield _encoded(wrappers)
             wrappers.clear()

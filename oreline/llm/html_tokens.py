@@ -85,6 +85,10 @@ class Node:
             yield (node := waiting.pop())
             waiting += node.children[::-1]
 
+    def texts(self) -> list[Node]:
+        """The blocks of text among ``walk``."""
+        return [node for node in self.walk() if node.tag == TEXT]
+
 
 def parse_page(markup: str) -> Node:
     """The page as a tree. Inline tags, comments, scripts and styles leave no trace; texts are decoded and tidied.

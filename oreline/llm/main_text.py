@@ -6,9 +6,11 @@ is built around the element whose own paragraphs are worth most across the site,
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import cached_property
+from itertools import accumulate, takewhile
 
 from oreline.llm.html_tokens import ARTICLE, FURNITURE, PROSE_TAGS, SUSPECT, TEXT, Node
 from oreline.llm.wrappers import Term, Wrapper, bind
@@ -18,8 +20,9 @@ ROLE_WEIGHTS = {SUSPECT: 0.2, ARTICLE: 10}
 HEADLINE_WEIGHT = 3
 HEADLINE_LEVELS = 2
 
-# A box inside the article is left out if it is mostly links, or its characters are worth much less than the core's.
-# Headings and tables are spared the second test, since their wording recurs in any case.
+# A slot is thin if, across the site, it is mostly links or its characters are worth much less than the core's.
+# Headings and tables are spared the second test, since their wording recurs in any case. A box in a thin slot loses
+# text only if on this page, too, it is mostly links or wording that recurs across different articles.
 MAX_LINK_SHARE = 0.65
 MIN_RELATIVE_DENSITY = 0.35
 TERSE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 table tbody td th thead tr".split())
@@ -31,8 +34,8 @@ Path = tuple[Node, ...]
 class _Value:
     """Over all pages: a term's characters, those in links, their worth, and the mean worth of its own paragraphs."""
 
-    chars: int
-    link_chars: int
+    chars: float
+    link_chars: float
     worth: float
     mean_own_worth: float
     repeated: bool
@@ -140,21 +143,63 @@ class _Article:
             first = parent
         return []
 
-    def _texts(self, node: Node) -> Iterator[str]:
+    def _texts(self, node: Node, in_stock: bool = False) -> Iterator[str]:
         if node.tag == TEXT:
-            yield node.text
-        elif node in self.path or node.tag == "h1" or not self._is_inset(node):
-            yield from (text for child in node.children for text in self._texts(child))
+            if not (in_stock and self._is_stock(node)):
+                yield node.text
+        elif node in self.path or node.tag == "h1":
+            yield from (text for child in node.children for text in self._texts(child, in_stock))
+        elif not self._is_inset(node):
+            in_stock = in_stock or _is_box(node) and self._has_thin_slot(node) and self._is_stock(node)
+            yield from (text for child in node.children for text in self._texts(child, in_stock))
         elif "header" in node.label and node not in self.path[0].children:
-            yield from (text for child in node.children if child.tag == "h1" for text in self._texts(child))
+            yield from (text for child in node.children if child.tag == "h1" for text in self._texts(child, in_stock))
 
     def _is_inset(self, node: Node) -> bool:
-        """Whether an element inside the article is marked as furniture, holds little of worth, or lists comments."""
+        """Whether an element inside the article is marked as furniture, is a menu, or lists comments."""
+        is_menu = _is_box(node) and self._has_thin_slot(node) and _is_mostly_links(node)
+        return node.role in (SUSPECT, FURNITURE) or is_menu or self.values[node].has_records and node in self.tail
+
+    def _has_thin_slot(self, node: Node) -> bool:
         value = self.values[node]
-        is_box = node.label != node.tag or node.tag in ("ul", "ol", "li")
-        is_stock = node.tag not in TERSE_TAGS and value.density < MIN_RELATIVE_DENSITY * self.values[self.core].density
-        is_thin = is_box and (is_stock or value.link_chars > MAX_LINK_SHARE * value.chars)
-        return node.role in (SUSPECT, FURNITURE) or is_thin or value.has_records and node in self.tail
+        is_poor = node.tag not in TERSE_TAGS and value.density < MIN_RELATIVE_DENSITY * self.values[self.core].density
+        return is_poor or value.link_chars > MAX_LINK_SHARE * value.chars
+
+    def _is_stock(self, node: Node) -> bool:
+        """Whether the node's own text is mostly links, or wording that recurs across different articles."""
+        texts = node.texts()
+        worth = sum((len(text.text) - text.link_chars) * self._share(text) for text in texts)
+        return worth < MIN_RELATIVE_DENSITY * sum(len(text.text) for text in texts)
+
+    def _share(self, text: Node) -> float:
+        """How far a text belongs to this article: little if far more pages hold it, or most of the site's others."""
+        usual, most = self.n_versions
+        elsewhere = max(text.n_pages - most, 0)
+        if 2 * elsewhere > self.path[0].n_pages - most:
+            return 1 / (1 + elsewhere)
+        return min(usual / text.n_pages, 1)
+
+    @cached_property
+    def n_versions(self) -> tuple[int, int]:
+        """How many pages hold this article, perhaps edited: the median and the maximum over its running text."""
+        texts = sorted((text.n_pages, len(text.text)) for part in self._parts() for text in self._running_text(part))
+        ends = list(accumulate(chars for _, chars in texts))
+        return (texts[bisect(ends, ends[-1] / 2)][0], texts[-1][0]) if texts else (1, 1)
+
+    def _running_text(self, node: Node) -> Iterator[Node]:
+        if node in self.path or node.role not in (SUSPECT, FURNITURE) and not self._has_thin_slot(node):
+            if node.tag == TEXT:
+                yield node
+            for child in node.children:
+                yield from self._running_text(child)
+
+
+def _is_box(node: Node) -> bool:
+    return node.label != node.tag or node.tag in ("ul", "ol", "li")
+
+
+def _is_mostly_links(node: Node) -> bool:
+    return sum(text.link_chars - MAX_LINK_SHARE * len(text.text) for text in node.texts()) > 0
 
 
 def _holds(node: Node, tags: tuple[str, ...]) -> bool:

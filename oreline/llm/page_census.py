@@ -2,6 +2,7 @@
 
 The counts are exact and are made by Spark, on 64-bit hashes called marks. They tell a site's fixed wording from its
 content, and the names of its layout from those that single pages bring, like ``id="post-<slug>"``.
+Pages with the same texts outside their furniture are copies, and count as one.
 """
 
 from __future__ import annotations
@@ -26,11 +27,14 @@ MIN_LAYOUT_SHARE = 0.001
 
 def take_census(pages: DataFrame) -> DataFrame:
     """For rows of ``host``, ``html`` and their digest ``page``: per page, the ``counts`` of the marks that it shares."""
-    surveyed = stored(map_batches(pages, _survey, "page binary, marks array<long>").dropDuplicates(["page"]), "marks")
-    held = surveyed.select("page", F.explode("marks").alias("mark"))
-    shared = sized(stored(held.groupBy("mark").count().where(F.col("count") > 1), "shared-marks"))
+    rows = map_batches(pages, _survey, "page binary, content long, marks array<long>")
+    surveyed = stored(rows.groupBy(rows.columns).count(), "marks")
+    held = surveyed.select("content", F.explode("marks").alias("mark")).distinct().groupBy("mark").count()
+    copies = surveyed.groupBy(F.col("content").alias("mark")).agg(F.sum("count").alias("count"))
+    shared = sized(stored(held.unionByName(copies).where(F.col("count") > 1), "shared-marks"))
+    asked = surveyed.select("page", F.explode(F.array_append("marks", F.col("content"))).alias("mark"))
     counts = F.map_from_entries(F.collect_list(F.struct("mark", "count")))
-    return stored(held.join(shared, "mark").groupBy("page").agg(counts.alias("counts")), "census")
+    return stored(asked.join(shared, "mark").groupBy("page").agg(counts.alias("counts")), "census")
 
 
 @dataclass(frozen=True, slots=True)
@@ -43,6 +47,7 @@ class Census:
     def parse(self, markup: str, known_labels: Container[str] = ()) -> Node:
         """The page with its texts counted, and general labels for its own names, unless they are known ones."""
         page = parse_page(markup)
+        page.n_pages = self.counts.get(_mark(self.host), 1)
         for node in page.walk():
             if node.tag == TEXT:
                 node.mark = _mark(self.host, TEXT, node.text)
@@ -53,6 +58,10 @@ class Census:
                     child.label = self._label(child, numbers)
         return page
 
+    def weight(self, page: Node) -> float:
+        """The page's share in the statistics of its host, such that all its copies together count once."""
+        return 1 / self.counts.get(_content_mark(self.host, page), 1)
+
     def _label(self, node: Node, numbers: dict[str, int]) -> str:
         """A page's own name gives way to its first word, or else to its place among such siblings."""
         on_host, with_stem, with_name = (self.counts.get(mark, 1) for mark in _name_marks(self.host, node))
@@ -77,16 +86,22 @@ def _mark(*parts: str) -> int:
     return xxh3_64_intdigest("/".join(parts).encode()) - 2**63
 
 
+def _content_mark(host: str, page: Node) -> int:
+    return _mark(host, "#content", "\n".join(node.text for node in page.texts()))
+
+
 def _name_marks(host: str, node: Node) -> tuple[int, int, int]:
     return _mark(host), _mark(host, node.tag, _stem(node)), _mark(host, node.tag, node.name)
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "html"):
-        marks = []
+        contents, marks = [], []
         for host, markup in zip(block["host"].to_pylist(), block["html"].to_pylist(), strict=True):
-            nodes = list(parse_page(markup).walk())
-            texts = [_mark(host, TEXT, node.text) for node in nodes if node.tag == TEXT]
-            names = (mark for node in nodes if node.name for mark in _name_marks(host, node))
+            page = parse_page(markup)
+            texts = (_mark(host, TEXT, node.text) for node in page.texts())
+            names = (mark for node in page.walk() if node.name for mark in _name_marks(host, node))
+            contents.append(_content_mark(host, page))
             marks.append(list({_mark(host), *texts, *names}))
-        yield block.select(["page"]).append_column("marks", pa.array(marks, pa.list_(pa.int64())))
+        found = {"content": pa.array(contents, pa.int64()), "marks": pa.array(marks, pa.list_(pa.int64()))}
+        yield pa.record_batch({"page": block["page"], **found})

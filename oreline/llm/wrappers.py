@@ -28,22 +28,22 @@ class Term:
 
     label: str
     is_prose: bool
-    count: int = 0
-    chars: int = 0
-    link_chars: int = 0
+    count: float = 0
+    chars: float = 0
+    link_chars: float = 0
     worth: float = 0
     wording: list[tuple[int, int]] = field(default_factory=list)
     groups: list[Group] = field(default_factory=list)
 
     @classmethod
-    def of(cls, node: Node) -> Term:
-        """The expression that matches just this node."""
+    def of(cls, node: Node, weight: float = 1) -> Term:
+        """The expression that matches just this node, counted ``weight`` times."""
         if node.tag == TEXT:
-            worth = (len(node.text) - node.link_chars) / node.n_pages
+            worth = weight * (len(node.text) - node.link_chars) / node.n_pages
             wording = [(node.n_pages, node.mark)] if node.n_pages > 1 else []
-            return cls(TEXT, True, 1, len(node.text), node.link_chars, worth, wording)
-        groups = [Group({child.label: cls.of(child)}) for child in node.children]
-        return cls(node.label, node.tag in PROSE_TAGS and not node.role, 1, groups=groups)
+            return cls(TEXT, True, weight, weight * len(node.text), weight * node.link_chars, worth, wording)
+        groups = [Group({child.label: cls.of(child, weight)}) for child in node.children]
+        return cls(node.label, node.tag in PROSE_TAGS and not node.role, weight, groups=groups)
 
     @property
     def members(self) -> list[Term]:

@@ -175,6 +175,38 @@ def test_an_unknown_element_leaves_the_rest_of_a_page_with_its_hosts_wrapper(spa
     assert count_misread(spark, wrappers, site=[later], other=unknown) == 0
 
 
+def test_copies_of_an_article_keep_its_lists_and_classed_blocks(spark):
+    random, sites = Random(20), {}
+    template = "<article><h1>{title}</h1>{body}BLOCK<div class=c>Like us</div></article><div class=d>Seen STAMP</div>"
+    for kind, block in {"ul": "<ul><li>{}</ul>", "ol": "<ol><li>{}</ol>", "p": "<p class=tip>{}</p>"}.items():
+        plain = [page_of(template.replace("BLOCK", ""), random, n) for n in range(40)]
+        listed = []
+        for item in ("Stir well", "Serve cold", "Add salt"):
+            markup, text = page_of(template.replace("BLOCK", block.format(item)), random, 0)
+            listed.append((markup, f"{text} {item}"))
+        sites[f"few-{kind}"] = plain + [(markup, f"{text} {item}")] * 10
+        sites[f"many-{kind}"] = plain + listed + listed[:1] * 60
+        sites[f"stamped-{kind}"] = plain + [(markup.replace("STAMP", str(n)), f"{text} {item}") for n in range(10)]
+    assert count_misread(spark, **sites) == 0
+
+
+def test_fixed_wording_goes_even_if_most_pages_are_versions_of_one_article(spark):
+    random = Random(22)
+    pages = [page_of(TEMPLATES["opaque"], random, n) for n in range(30)]
+    markup, text = pages[0]
+    assert count_misread(spark, site=pages + [(f"{markup}<figure>{n}</figure>", text) for n in range(200)]) == 0
+
+
+def test_a_list_stays_where_other_pages_have_links_or_fixed_wording(spark):
+    random, sites = Random(21), {}
+    template = "<article><h1>{title}</h1>{body}<ul>ITEMS</ul></article>"
+    markup, text = page_of(template.replace("ITEMS", "<li>Stir well<li>Serve cold"), random, 0)
+    for host, items in {"links": "{menu}", "wording": "<li>{fixed}"}.items():
+        sites[host] = [page_of(template.replace("ITEMS", items), random, n) for n in range(20)]
+        sites[host].append((markup, f"{text} Stir well Serve cold"))
+    assert count_misread(spark, **sites) == 0
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(local_rows(spark, [], "page_id long, url string, html string")).count() == 0
 
