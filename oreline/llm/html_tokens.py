@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -93,7 +94,8 @@ class Node:
 def parse_page(markup: str) -> Node:
     """The page as a tree. Inline tags, comments, scripts and styles leave no trace; texts are decoded and tidied.
 
-    Furniture, and suspects that cannot hold the article, keep nothing inside them but a headline.
+    Furniture, and suspects that cannot hold the article, keep nothing inside them but a headline. Tags are paired
+    and given their roles at any depth; below ``MAX_DEPTH`` the finished tree is made shallower, and keeps its texts.
     """
     builder = _TreeBuilder()
     parts = MARKUP.split(markup)
@@ -111,6 +113,7 @@ def parse_page(markup: str) -> Node:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.open = [Node("body", "body")]
+        self.open_tags: dict[str, int] = defaultdict(int)
         self.pieces: list[str] = []
         self.link_chars, self.in_link = 0, False
 
@@ -135,10 +138,10 @@ class _TreeBuilder:
         if tag not in INLINE_TAGS:
             while self.open[-1].tag in IMPLIED_ENDS.get(tag, ("p",)):
                 self._close()
-        if len(self.open) < MAX_DEPTH:
-            node = Node(tag, role + tag + name, role, name=name, may_hold_article=tag in ARTICLE_TAGS)
-            self.open[-1].children.append(node)
-            self.open.append(node)
+        node = Node(tag, role + tag + name, role, name=name, may_hold_article=tag in ARTICLE_TAGS)
+        self.open[-1].children.append(node)
+        self.open.append(node)
+        self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in INLINE_TAGS and self.open[-1].tag != tag:
@@ -146,7 +149,7 @@ class _TreeBuilder:
             return
         self._end_text()
         self.in_link = False
-        if any(node.tag == tag for node in reversed(self.open[1:])):
+        if self.open_tags[tag]:
             while self._close().tag != tag:
                 pass
 
@@ -165,6 +168,7 @@ class _TreeBuilder:
     def _close(self) -> Node:
         """A container without a name is told from its like by how it begins."""
         node = self.open.pop()
+        self.open_tags[node.tag] -= 1
         if node.may_hold_article and node.role != FURNITURE:
             self.open[-1].may_hold_article = True
         elif node.role in (SUSPECT, FURNITURE) and node.tag != "h1":
@@ -172,9 +176,32 @@ class _TreeBuilder:
         if node.label == node.tag and node.tag not in PROSE_TAGS and node.children:
             first = node.children[0]
             node.label += ">a" if 2 * first.link_chars > len(first.text) else f">{first.tag}"
+        if len(self.open) == MAX_DEPTH:
+            _flatten(node)
         return node
 
 
+def _flatten(top: Node) -> None:
+    """Replace the boxes that have very many levels inside by their children, so that recursion can follow the rest.
+
+    The innermost levels stay as they are, and so do as many levels again of elements with a role.
+    """
+    heights, dissolved = {}, set()
+    for node in reversed(list(top.walk())):
+        heights[node] = max((heights[child] for child in node.children), default=0)
+        if heights[node] < (MAX_DEPTH if node.role else MAX_DEPTH // 2):
+            heights[node] += 1
+        else:
+            dissolved.add(node)
+    for node in top.walk():
+        waiting, node.children = node.children[::-1], []
+        while waiting:
+            if (child := waiting.pop()) in dissolved:
+                waiting += child.children[::-1]
+            else:
+                node.children.append(child)
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """An element's name, from the words of its first two classes or of its id, and its role."""
     given = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)} if attributes else {}

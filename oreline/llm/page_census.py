@@ -26,7 +26,7 @@ MIN_LAYOUT_SHARE = 0.001
 
 
 def take_census(pages: DataFrame) -> DataFrame:
-    """For rows of ``host``, ``html`` and their digest ``page``: per page, the ``counts`` of the marks that it shares."""
+    """For rows of ``host``, ``html`` and their digest ``page``: per page, the ``counts`` of its shared marks."""
     rows = map_batches(pages, _survey, "page binary, content long, marks array<long>")
     surveyed = stored(rows.groupBy(rows.columns).count(), "marks")
     held = surveyed.select("content", F.explode("marks").alias("mark")).distinct().groupBy("mark").count()

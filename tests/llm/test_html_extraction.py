@@ -127,6 +127,16 @@ def test_markup_is_read_like_a_browser_reads_it(markup, text):
     assert read_alone(markup) == text
 
 
+@pytest.mark.parametrize("depth", [3, 78, 79, 80, 200, 5000])
+def test_roles_and_end_tags_hold_at_any_depth(depth):
+    inner = "<p>two</p><div class=ad><div>advert</div>more</div><nav>menu</nav><form>sign up</form><p>three</p>"
+    article = f"<article><p>one</p>{'<div>' * depth}{inner}{'</div>' * depth}<p>four</p></article>"
+    assert read_alone(f"<div>{article}<p>outside</p></div>") == "one two three four"
+    assert read_alone(f"{'<div>' * depth}{article}<p>outside</p>") == "one two three four"
+    assert read_alone("<article>" + "<div>word" * depth) == " ".join(["word"] * depth)
+    assert read_alone("<form><article>" * depth + inner) == "two three"
+
+
 def test_a_page_beyond_a_full_wrapper_is_still_read_whole():
     markup = "<nav>menu</nav><article><p>one<ul><li>two</ul></article>"
     assert ArticleReader(learned(markup, max_terms=2).root).read(parse_page(markup)) == ["one", "two"]
