@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreline.llm.columns import excerpts, let, or_empty, running, total
+from oreline.operators.joins import join_null_safe, lookup_side, sized
+from oreline.operators.ranking import rank_all
+from oreline.scratch import stored
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
@@ -116,7 +119,8 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, the formatted ``text``, the ``loss_spans`` that hold the texts of
     ``trained_role``, the ``attachments`` in order (kind, uri, tokens and the placeholder's span), and the sum of their
     ``attachment_tokens``. Spans count code points. So that no task has to hold an endless conversation, each stretch
-    of ``turns_per_segment`` turn numbers is a row of its own; the segments' texts in order make up the whole.
+    of ``turns_per_segment`` turn numbers is a row of its own; the segments' texts in order make up the whole. If shared
+    or null numbers put more rows than that into a stretch, the conversation is cut by the rank of its rows instead.
 
     Rows go by turn, null last, then by role and content; repeated rows all stay. A null role, text or list of parts
     is empty. Null ids form one conversation. Other columns are ignored, and no rows give no rows.
@@ -130,6 +134,12 @@ def format_conversations(
         _segment(turns_per_segment).alias("segment"),
         F.struct(_place().alias("place"), fragments.alias("fragments")).alias("turn"),
     )
+    sizes = rendered.groupBy("conv_id", "segment").count()
+    crowded = stored(sizes.where(F.col("count") > turns_per_segment).select("conv_id").distinct(), "crowded")
+    if not crowded.isEmpty():
+        crowded = sized(crowded)
+        by_number, by_rank = (join_null_safe(rendered, crowded, ["conv_id"], how) for how in ("anti", "semi"))
+        rendered = by_number.unionByName(_cut_by_rank(by_rank, turns_per_segment))
     gathered = rendered.groupBy("conv_id", "segment").agg(F.collect_list("turn").alias("turns"))
     laid_out = let(F.flatten(F.sort_array("turns")["fragments"]), _lay_out)
     return gathered.select("conv_id", "segment", F.inline(F.array(laid_out)))
@@ -138,8 +148,17 @@ def format_conversations(
 def segmented_conversations(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
     """Each ``conv_id``, null included, for which ``format_conversations`` gives several rows. No text is read."""
     segment = _segment(turns_per_segment)
-    spread = turns.groupBy("conv_id").agg((F.min(segment) < F.max(segment)).alias("several"))
-    return spread.where("several").select("conv_id")
+    several = (F.min(segment) < F.max(segment)) | (F.count("*") > turns_per_segment)
+    return turns.groupBy("conv_id").agg(several.alias("several")).where("several").select("conv_id")
+
+
+def _cut_by_rank(rendered: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Number the segments anew. A serial number lets the sort share even wholly equal rows among tasks."""
+    numbered = stored(rendered.withColumn("serial", F.monotonically_increasing_id()), "crowded-turns")
+    ranked = rank_all(numbered, [F.col("conv_id"), F.col("turn"), F.col("serial")])
+    firsts = lookup_side(ranked.groupBy("conv_id").agg(F.min("rank_no").alias("first_rank")))
+    segment = F.floor((F.col("rank_no") - F.col("first_rank")) / turns_per_segment)
+    return join_null_safe(ranked, firsts, ["conv_id"]).select("conv_id", segment.alias("segment"), "turn")
 
 
 def _place() -> Column:

@@ -81,6 +81,18 @@ def test_ties_nulls_and_repeats_have_one_order_across_segments(spark):
     assert format_conversations(turns.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_turn_number_or_have_none_are_cut_into_segments_too(spark, any_size):
+    numbers = {1: [7] * 10, 2: [0, 1], None: [None] * 9}
+    rows = [(conv, turn, "user", str(n // 6)) for conv, own in numbers.items() for n, turn in enumerate(own)]
+    turns = text_turns(spark, rows[::-1])
+    segments = by_id(format_conversations(turns, turns_per_segment=4), "segment")
+    for conv, sizes in {1: [4, 4, 2], 2: [2], None: [4, 4, 1]}.items():
+        texts = [row["text"] for row in segments if row["conv_id"] == conv]
+        assert [text.count("<|im_end|>") for text in texts] == sizes
+        assert "".join(texts) == "".join(f"<|im_start|>user\n{row[3]}<|im_end|>\n" for row in rows if row[0] == conv)
+    assert [row["conv_id"] for row in by_id(segmented_conversations(turns, 4), "conv_id")] == [1, None]
+
+
 def test_the_conversations_of_several_rows_are_known_without_formatting(spark):
     numbers = {1: [0, 3], 2: [3, 4], 3: [8, 11], 4: [None, None], 5: [-1, 0], None: [0, None]}
     turns = text_turns(spark, [(conv, turn, "user", "hi") for conv, own in numbers.items() for turn in own])
