@@ -53,7 +53,7 @@ def resent_files(files: LandedFiles) -> DataFrame:
     """Files with the same text as an earlier file of their folder. Only digests are shuffled, not texts."""
     content = ["folder", "digest"]
     folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
-    digests = materialize(files.summaries().drop("first_line").withColumn("folder", folder))
+    digests = materialize(files.exact_summaries().drop("first_line").withColumn("folder", folder))
     earliest = F.min(F.struct("landed_at", "file_path"))["file_path"]
     sets = digests.groupBy(content).agg(earliest.alias("original_path"), F.count("*").alias("files"))
     return (

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from oreline.errors import JobError
 from oreline.functions.csv_text import first_line, has_content, split_fields, split_lines
-from oreline.operators.joins import lookup_side
+from oreline.operators.joins import join_null_safe, lookup_side
 from oreline.operators.repeat import repeat_rows
+from oreline.scratch import materialize
 from oreline.sources import files
+from oreline.sources.file_digests import COMPRESSED, file_digests
 from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE, UNKNOWN_FIELDS
 
 WHOLE_FILE_BYTES = 16 << 20
 TASK_BYTES = 128 << 20
-COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,18 @@ class ArchivedFiles:
             F.unhex(F.sha2("csv_text", 256)).alias("digest"),
         )
 
+    def exact_summaries(self) -> DataFrame:
+        """The ``summaries``, whose digests already cover the whole text."""
+        return self.summaries()
+
 
 @dataclass(frozen=True)
 class FolderFiles:
-    """The CSV files of a folder: the small ones as whole ``texts``, and the ``lines`` of any others."""
+    """The CSV files of a folder: the small ones as whole ``texts``, and the ``lines`` of any ``large_files``."""
 
     texts: DataFrame
     lines: DataFrame | None
+    large_files: DataFrame
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FolderFiles:
@@ -66,10 +72,11 @@ class FolderFiles:
             raise JobError(f"There is no landing folder at {folder}")
         tasks = max(files.total_bytes(spark, folder) // TASK_BYTES, spark.sparkContext.defaultParallelism)
         is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
-        small = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(is_small)
+        listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        small, large = listed.where(is_small), listed.where(~is_small).select("_metadata.file_path", _landed_at())
         texts = small.select("_metadata.file_path", _landed_at(), F.col("content").cast("string").alias("csv_text"))
         lines = located_lines(spark.read.text(folder, recursiveFileLookup=True).where(~is_small))
-        return cls(texts.coalesce(tasks), None if lines.isEmpty() else lines)
+        return cls(texts.coalesce(tasks), None if lines.isEmpty() else lines, large)
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """All records."""
@@ -77,19 +84,29 @@ class FolderFiles:
         return records if self.lines is None else records.unionByName(records_of_lines(self.lines, columns))
 
     def summaries(self) -> DataFrame:
-        """As for ``ArchivedFiles``. The digest of a file that is read line by line ignores the order of its lines."""
+        """As for ``ArchivedFiles``, but the digest of a file that is read line by line only sums its lines' hashes."""
+        small = ArchivedFiles(self.texts).summaries()
+        return small if self.lines is None else small.unionByName(_line_summaries(self.lines))
+
+    def exact_summaries(self) -> DataFrame:
+        """Summaries in which files have equal digests just if their texts are equal, whatever their size or packing.
+
+        Line sums only propose copies. A large file that may equal another file is read again for its SHA-256.
+        """
         small = ArchivedFiles(self.texts).summaries()
-        if self.lines is None:
+        if self.large_files.isEmpty():
             return small
-        halves = (F.sum(F.xxhash64(F.lit(half), "line").cast("decimal(19,0)")) for half in (1, 2))
-        large = _placed(self.lines).groupBy("file_path", "landed_at")
-        return small.unionByName(
-            large.agg(
-                F.min_by("line", "place").alias("first_line"),
-                (F.count("*") - 1).alias("n_records"),
-                F.concat_ws(" ", *halves).cast("binary").alias("digest"),
-            )
-        )
+        nothing = {"first_line": F.lit(None).cast("string"), "n_records": F.lit(0), "digest": F.lit(b"")}
+        large = self.large_files.withColumns(nothing)
+        if self.lines is not None:
+            summed = materialize(_line_summaries(self.lines))
+            large = summed.unionByName(large.join(summed, "file_path", "anti"))
+        small, large, outline = materialize(small), materialize(large), ["first_line", "n_records"]
+        like_large = large.join(large.groupBy("digest").count().where(F.col("count") > 1), "digest", "semi")
+        like_small = join_null_safe(large, small.select(outline).distinct(), outline, "semi")
+        candidates = materialize(like_large.unionByName(like_small).select("file_path").distinct())
+        confirmed = large.join(file_digests(candidates), "file_path", "left")
+        return small.unionByName(confirmed.withColumn("digest", F.coalesce("sha256", "digest")).drop("sha256"))
 
 
 LandedFiles = ArchivedFiles | FolderFiles
@@ -130,6 +147,16 @@ def _placed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
 
 
+def _line_summaries(lines: DataFrame) -> DataFrame:
+    halves = (F.sum(F.xxhash64(F.lit(half), "line").cast("decimal(19,0)")) for half in (1, 2))
+    per_file = _placed(lines).groupBy("file_path", "landed_at")
+    return per_file.agg(
+        F.min_by("line", "place").alias("first_line"),
+        (F.count("*") - 1).alias("n_records"),
+        F.concat_ws(" ", *halves).cast("binary").alias("digest"),
+    )
+
+
 def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records among ``located_lines``, for files of any size.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
+import zlib
 from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
@@ -186,6 +189,21 @@ def test_only_copies_in_the_same_folder_count_as_resent(spark):
     assert tuples(landing_audit.resent_files(ArchivedFiles(landed))) == [("/a/b.csv", "/a/z.csv", 1)]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
+def test_only_equal_texts_count_as_resent_whatever_their_size_or_packing(spark, tmp_path, whole_file_bytes):
+    text = b"id\n1\n2\n"
+    copies = {"b +%20#.csv": text, "c.csv.gz": gzip.compress(text), "d.csv.bz2": bz2.compress(text)}
+    copies["e +%20#.csv.deflate"] = zlib.compress(text)
+    similar = [b"id\n2\n1\n", b"id\r\n1\r\n2\r\n", b"id\n\n1\n2\n", text[:-1], b"\xef\xbb\xbf" + text]
+    others = {f"similar-{number}.csv": content for number, content in enumerate(similar)}
+    blanks = {"x.csv": b"\n", "y.csv.gz": gzip.compress(b"\n"), "z.csv": b"\n\n"}
+    for name, content in {"a.csv": text, **copies, **others, **blanks}.items():
+        (tmp_path / name).write_bytes(content)
+    resent = landing_audit.resent_files(FolderFiles.under(spark, str(tmp_path), whole_file_bytes))
+    initials = [(*(path.rpartition("/")[2][0] for path in paths), count) for *paths, count in tuples(resent)]
+    assert sorted(initials) == [*((name[0], "a", 2) for name in copies), ("y", "x", 0)]
+
+
 def test_audits_share_a_large_file_among_tasks_and_find_the_same(spark, tmp_path):
     text = "region,order_id\n" + "".join(f"North,{number},surplus\n" for number in range(300))
     for name, content in {"a.csv": text, "b.csv": text, "c.csv": text + "West,1\n", "small.csv": HEADER}.items():
