@@ -43,7 +43,7 @@ from oreline.streaming.layers import (
 from oreline.streaming.order_state import ORDER_STATE, order_state_stream
 from oreline.streaming.overdue import OVERDUE_ORDERS, overdue_stream
 from oreline.streaming.returns import MATCHED_RETURNS, returns_stream
-from oreline.streaming.runtime import watch
+from oreline.streaming.runtime import watch, watch_lines
 
 log = logging.getLogger("oreline")
 
@@ -179,8 +179,8 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     stream, columns = STREAMS[options.name]
-    source = watch(spark).schema(columns).parquet(options.inbox) if columns else watch(spark).text(options.inbox)
-    stream(source, _job(spark, options).schema).run(options.interval)
+    source = watch(spark).schema(columns).parquet(options.inbox) if columns else watch_lines(spark, options.inbox)
+    stream(source, _job(spark, options).schema).run(options.interval, inbox=options.inbox)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:

@@ -81,5 +81,5 @@ class Sandbox:
         """
         for number, batch in enumerate(self.staged_batches()):
             files.move(self.spark, batch, f"{self.inbox()}/delivery-{number}")
-            job.run(state_partitions=state_partitions)
+            job.run(state_partitions=state_partitions, inbox=self.inbox())
         return job.table.read()

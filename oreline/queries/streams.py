@@ -18,7 +18,7 @@ from oreline.streaming.layers import bronze_stream, gold_stream, quality_stream,
 from oreline.streaming.order_state import order_state_stream
 from oreline.streaming.overdue import overdue_stream
 from oreline.streaming.returns import returns_stream
-from oreline.streaming.runtime import StreamJob, watch
+from oreline.streaming.runtime import StreamJob, watch, watch_lines
 
 
 def _replayed(
@@ -45,7 +45,7 @@ def stream_bronze_files(spark: SparkSession, data_dir: str, batches: int = BATCH
     later = ((landed > end.micros) | (landed == end.micros) & (path > end.file_path) for end, _ in ends)
     batch = sum((is_later.cast("int") for is_later in later), F.lit(0))
     restore_files(archive.withColumn("batch", batch), sandbox.staging, "batch")
-    return archived_records(sandbox.replay(bronze_stream(watch(spark).text(sandbox.inbox()), sandbox.schema)))
+    return archived_records(sandbox.replay(bronze_stream(watch_lines(spark, sandbox.inbox()), sandbox.schema)))
 
 
 STREAM_BRONZE_FILES_SQL = BRONZE_INGEST_FOLDER_SQL

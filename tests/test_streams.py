@@ -17,13 +17,14 @@ from oreline.queries import streams as queries
 from oreline.queries.inputs import LANDING_FILES
 from oreline.sales.tables import DELIVERY_SCHEMA, EXTRACT_SCHEMA
 from oreline.session import configured
+from oreline.sources.archive import restore_files
 from oreline.sources.keyed import MAX_REVISIONS_SETTING
 from oreline.sources.lineage import RESCUED
 from oreline.streaming.layers import STREAMED_SILVER_ORDER, bronze_stream, gold_stream, quality_stream, silver_stream
 from oreline.streaming.order_state import order_state_stream
 from oreline.streaming.overdue import overdue_stream
 from oreline.streaming.returns import returns_stream
-from oreline.streaming.runtime import watch
+from oreline.streaming.runtime import watch, watch_lines
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import HEADER, at, csv_line, delivery, sale, write_file, write_parquet
@@ -115,6 +116,30 @@ def test_each_landed_file_is_appended_to_bronze_once(spark, schema, tmp_path):
     )
 
 
+def test_tiny_files_on_a_mount_share_their_tasks_and_need_no_job_to_be_looked_up(spark, sandbox):
+    context, seen = spark.sparkContext, []
+    n_files = 70 * context.defaultParallelism
+    archive = spark.range(n_files).selectExpr("string(id) AS file_path", "'order_id' AS csv_text", "0 AS batch")
+    restore_files(archive, sandbox.staging, "batch")
+
+    def note(batch, _):
+        (query,) = spark.streams.active
+        earlier_jobs = context.statusTracker().getJobIdsForGroup(query.runId)
+        seen.append((earlier_jobs, batch.rdd.getNumPartitions(), batch.count()))
+
+    sandbox.replay(dataclasses.replace(bronze_stream(watch(spark).text(sandbox.inbox()), sandbox.schema), apply=note))
+    assert seen == [([], context.defaultParallelism, n_files)]
+
+
+def test_a_backlog_of_files_is_loaded_whole_in_batches_of_a_bounded_number(spark, schema, tmp_path):
+    for number in range(5):
+        write_file(tmp_path / f"{number}.csv", f"order_id\n{number}\n")
+    job = bronze_stream(watch_lines(spark, str(tmp_path), files_per_batch=3), schema)
+    job.run()
+    assert_same_rows(job.table.scan().groupBy("batch_no").count(), [(0, 3), (1, 2)])
+    assert_same_rows(job.table.read().select("order_id"), [(str(number),) for number in range(5)])
+
+
 def test_files_with_one_landing_time_still_arrive_in_several_batches(spark, tmp_path):
     landed = [{"file_path": f"/{n}.csv", "landed_at": at(0), "csv_text": f"{HEADER}\n{csv_line()}"} for n in range(16)]
     write_parquet(tmp_path / "landing_files.parquet", landed, LANDING_FILES.schema)
