@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE, UNKNOWN_F
 
 WHOLE_FILE_BYTES = 16 << 20
 TASK_BYTES = 128 << 20
+SIZE_CLASS_BOUNDS = (0, 4 << 10, 16 << 10, 64 << 10, 256 << 10)
 
 
 @dataclass(frozen=True)
@@ -74,9 +77,8 @@ class FolderFiles:
         is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
         listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         small, large = listed.where(is_small), listed.where(~is_small).select("_metadata.file_path", _landed_at())
-        texts = small.select("_metadata.file_path", _landed_at(), F.col("content").cast("string").alias("csv_text"))
         lines = located_lines(spark.read.text(folder, recursiveFileLookup=True).where(~is_small))
-        return cls(texts.coalesce(tasks), None if lines.isEmpty() else lines, large)
+        return cls(_whole_texts(small, tasks), None if lines.isEmpty() else lines, large)
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """All records."""
@@ -119,6 +121,21 @@ def read_folder(
     return match_fields(FolderFiles.under(spark, folder, whole_file_bytes).records(columns), columns)
 
 
+def _whole_texts(listed: DataFrame, tasks: int) -> DataFrame:
+    """The texts of a scan of whole files, with the tiny ones of each size class merged into at most ``tasks`` tasks.
+
+    Spark orders files by size and ``coalesce`` merges neighbours, so merging all sizes at once would give one task all
+    the largest files. Those beyond the last class are left to Spark, which packs them by their bytes.
+    """
+    size, text = F.col("_metadata.file_size"), F.col("content").cast("string").alias("csv_text")
+
+    def texts(sizes: Column) -> DataFrame:
+        return listed.where(sizes).select("_metadata.file_path", _landed_at(), text)
+
+    merged = [texts((size >= low) & (size < high)).coalesce(tasks) for low, high in pairwise(SIZE_CLASS_BOUNDS)]
+    return reduce(DataFrame.unionByName, reversed(merged), texts(size >= SIZE_CLASS_BOUNDS[-1]))
+
+
 def records_of_texts(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of whole files, given as ``file_path`` and ``csv_text``."""
     lines = texts.select("file_path", split_lines("csv_text").alias("lines"))

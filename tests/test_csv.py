@@ -97,6 +97,18 @@ def test_the_records_of_a_large_text_are_shared_among_tasks(spark):
     assert_same_rows(sizes, [("small", 2)] + [("large", 300)] * 3)
 
 
+def test_the_larger_files_of_a_folder_do_not_meet_in_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [100_000] * 4 * cores + [10] * 28 * cores
+    for number, size in enumerate(sizes):
+        write_file(tmp_path / f"{number}.csv", "a" * size)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        texts = FolderFiles.under(spark, str(tmp_path)).texts.withColumn("task", F.spark_partition_id())
+        shares = dict(tuples(texts.groupBy("task").agg(F.sum(F.length("csv_text"))))).values()
+    assert sum(shares) == sum(sizes)
+    assert max(shares) <= sum(sizes) / cores
+
+
 def test_fields_under_unknown_names_are_kept(spark, tmp_path):
     write_file(tmp_path / "wide.csv", "Note,a,A\nhello,1,2\n")
     write_file(tmp_path / "plain.csv", "a\n3\n")
