@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oreline.plans.medallion import EXTRACT_NAME, MedallionJob
 from oreline.scratch import new_folder
+from oreline.session import configured
 from oreline.settings import resolve_environment
 from oreline.sources import files
 from oreline.sources.csv_extract import write_extract
@@ -60,7 +61,9 @@ class Sandbox:
     def deal_batches(self, rows: DataFrame, batches: int) -> list[str]:
         """Deal all rows of a Parquet scan out in turn into folders, so that every later batch brings late rows."""
         dealt = rows.withColumn("batch", F.pmod("_metadata.row_index", F.lit(batches)))
-        dealt.write.partitionBy("batch").parquet(self.staging)
+        # A task sorts all its rows by folder first, unless it may open more files than there are folders.
+        with configured(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+            dealt.write.partitionBy("batch").parquet(self.staging)
         return self.staged_batches()
 
     def staged_batches(self) -> list[str]:

@@ -8,6 +8,7 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from oreline.errors import JobError
@@ -230,3 +231,20 @@ def test_the_view_of_a_keyed_table_has_its_comments_and_can_be_restored(spark, s
     assert describe(spark, table.name) == (SCORES.comment, SCORES.fields)
     declared = {found.name for found in spark.catalog.listTables(schema.name)}
     assert declared == {"scores", "scores_revisions", "scores_revisions__a"}
+
+
+def test_batches_are_dealt_without_sorting_the_rows_of_a_task(spark, sandbox, tmp_path, monkeypatch):
+    spark.range(9, numPartitions=1).write.parquet(str(tmp_path / "rows"))
+    twin, plans, write = f"{sandbox.schema.namespace}.dealt", [], DataFrameWriter.parquet
+    spark.sql(f"CREATE TABLE {twin} (id bigint, batch bigint) USING parquet PARTITIONED BY (batch)")
+
+    def explain_and_write(writer, path):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {twin} SELECT id, id % 3 FROM range(9)").first().plan)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    folders = sandbox.deal_batches(spark.read.parquet(str(tmp_path / "rows")), 3)
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    for number, folder in zip(range(3), folders, strict=True):
+        assert_same_rows(spark.read.parquet(folder), [(number,), (number + 3,), (number + 6,)])
