@@ -1,6 +1,6 @@
 """Choosing one row per key, and comparing tables as multisets.
 
-No window is used, so every task reduces its share of a hot key before the shuffle.
+No window is used, so every task reduces its share of a hot key before the shuffle by key.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str] = (), *extr
     Any ``extra`` aggregates over the key's rows are added as further columns.
     """
     others = [name for name in rows.columns if name != key and name not in order]
-    chosen = rows.groupBy(key).agg(F.max(F.struct(*order, *others)).alias("_row"), *extra)
+    # Spark sorts a task's rows to compare structs, and a scan's split unpacks to many times a rebalanced partition.
+    shares = rows.hint("rebalance", *rows.columns)
+    chosen = shares.groupBy(key).agg(F.max(F.struct(*order, *others)).alias("_row"), *extra)
     restored = [F.col(key) if name == key else F.col("_row")[name].alias(name) for name in rows.columns]
     return chosen.select(*restored, *chosen.columns[2:])
 

@@ -72,10 +72,16 @@ def audit_sample(silver: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
 
 
 def deduplicate(silver: DataFrame) -> DataFrame:
-    """One row per order id, the latest, with the number of ``source_rows``. Rows without an id all stay."""
-    rows, anonymous = silver.select(CLEAN_COLUMNS), F.isnull("order_id")
-    latest = greatest_per_key(rows.where(~anonymous), "order_id", ["order_date"], F.count("*").alias("source_rows"))
-    return latest.unionByName(rows.where(anonymous).withColumn("source_rows", F.lit(1).cast("bigint")))
+    """One row per order id, the latest, with the number of ``source_rows``. Rows without an id all stay.
+
+    Only rows that share the hash of their id have to be compared. They are still grouped by the id itself.
+    """
+    rows, id_hash = silver.select(CLEAN_COLUMNS), F.when(F.isnotnull("order_id"), F.xxhash64("order_id"))
+    counts = rows.groupBy(id_hash.alias("shared_hash")).count()
+    shared, is_shared = lookup_side(counts.where(F.col("count") > 1).drop("count")), id_hash == F.col("shared_hash")
+    rivals, single = (rows.join(shared, is_shared, how) for how in ("left_semi", "left_anti"))
+    latest = greatest_per_key(rivals, "order_id", ["order_date"], F.count("*").alias("source_rows"))
+    return latest.unionByName(single.withColumn("source_rows", F.lit(1).cast("bigint")))
 
 
 def duplicate_order_ids(silver: DataFrame) -> DataFrame:

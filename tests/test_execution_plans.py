@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from oreline.operators.duplicates import greatest_per_key
 from oreline.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side, rows_with_keys
 from oreline.plans.backfill import ordered_between
 from oreline.plans.current_sales import GOLD_INPUTS, CurrentSales
@@ -14,6 +15,7 @@ from oreline.plans.gates import screen
 from oreline.plans.order_history import StatusHistory
 from oreline.queries import inputs
 from oreline.queries.layers import job_with_bronze
+from oreline.reports import silver_quality
 from oreline.reports.sales_reports import top_products
 from oreline.sales.layers import to_gold, to_silver
 from oreline.sales.repairs import repaired
@@ -23,6 +25,7 @@ from oreline.sources.layout import Field, TableSpec
 from oreline.streaming.layers import STREAMED_SILVER
 from oreline.streaming.overdue import OverdueWatch
 from oreline.streaming.redeliveries import SeenRecords
+from tests.compare import assert_same_rows
 from tests.samples import AS_IF_LARGE, at, delivery, delivery_frame, sale, silver_frame
 
 # Adaptive execution's limits for a skewed partition, scaled down to kilobytes.
@@ -109,6 +112,27 @@ def test_a_hot_key_is_split_when_a_keyed_table_is_read(spark, schema, skewed, pl
         assert "skew=true" in plan(rows)
 
 
+def test_the_greatest_rows_are_chosen_without_sorting_the_split_of_a_scan(skewed, plan):
+    steps = re.findall(r"Exchange|Sort |partial_max", plan(greatest_per_key(skewed, "key")))
+    assert steps == ["Sort ", "Exchange", "partial_max", "Sort ", "Exchange"]
+
+
+def test_only_the_rows_of_repeated_order_ids_are_compared(spark, any_size, monkeypatch):
+    compared = []
+
+    def noting(rows, *arguments):
+        compared.extend(row.order_id for row in rows.collect())
+        return greatest_per_key(rows, *arguments)
+
+    monkeypatch.setattr(silver_quality, "greatest_per_key", noting)
+    orders = [("a", "1"), ("a", "3"), ("A", "2"), (None, "4"), (None, "4")]
+    kept = silver_quality.deduplicate(silver_frame(spark, [sale(order_id=key, quantity=n) for key, n in orders]))
+    assert compared == ["a", "a"]
+    assert_same_rows(
+        kept.select("order_id", "quantity", "source_rows"), [("a", 3, 2), ("A", 2, 1), (None, 4, 1), (None, 4, 1)]
+    )
+
+
 def shuffled_scans(text, table):
     """For each scan of a table in a plan, whether its rows reach a shuffle or a sort before they reach a join."""
     nodes = [(re.search(r"[\w*]", line).start(), line) for line in text.splitlines() if re.search(r"\w", line)]
