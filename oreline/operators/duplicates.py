@@ -11,17 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, key: str, order: Sequence[str] = (), *extra: Column) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame, key: str, order: Sequence[str] = (), *extra: Column, keep_keyless: bool = False
+) -> DataFrame:
     """For each key, the whole row that is greatest by ``order`` and then by the other columns; null is least.
 
-    Any ``extra`` aggregates over the key's rows are added as further columns.
+    Any ``extra`` aggregates over the key's rows are added as further columns. With ``keep_keyless``, rows with a null
+    key do not compete with each other: each different one is kept, once.
     """
     others = [name for name in rows.columns if name != key and name not in order]
+    apart = [F.when(F.isnull(key), F.struct(*order, *others))] if keep_keyless else []
     # Spark sorts a task's rows to compare structs, and a scan's split unpacks to many times a rebalanced partition.
     shares = rows.hint("rebalance", *rows.columns)
-    chosen = shares.groupBy(key).agg(F.max(F.struct(*order, *others)).alias("_row"), *extra)
+    chosen = shares.groupBy(key, *apart).agg(F.max(F.struct(*order, *others)).alias("_row"), *extra)
     restored = [F.col(key) if name == key else F.col("_row")[name].alias(name) for name in rows.columns]
-    return chosen.select(*restored, *chosen.columns[2:])
+    return chosen.select(*restored, *chosen.columns[2 + len(apart) :])
 
 
 def row_digest(columns: Sequence[str]) -> list[Column]:

@@ -15,9 +15,10 @@ from oreline.plans.validation import revenue_check
 from oreline.sales import tables
 from oreline.sales.deliveries import RECORD_ORDER, with_order
 from oreline.sales.layers import completed, to_gold, to_silver
+from oreline.scratch import materialize
 from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
-from oreline.sources.merged import MergedTable
+from oreline.sources.merged import SIGN, MergedTable
 from oreline.sources.tables import Table
 from oreline.sources.warehouse import Schema
 
@@ -84,13 +85,14 @@ class CurrentSales:
 
         A deletion also covers the records of its own load, and a later record brings the order back.
         """
-        anonymous = deliveries.where(F.isnull("order_id")).distinct()
-        self.quarantine.append(anonymous.join(self.quarantine.read(), "record_id", "left_anti"))
-
         if deletions is not None:
-            notices = deletions.drop("deletion_id").withColumn("record_id", F.lit(DELETION_RECORD_ID))
+            notices = with_order(deletions).drop("deletion_id").withColumn("record_id", F.lit(DELETION_RECORD_ID))
             deliveries = deliveries.unionByName(notices, allowMissingColumns=True)
-        latest = to_silver(greatest_per_key(with_order(deliveries), "order_id", RECORD_ORDER))
+        batch = materialize(greatest_per_key(deliveries, "order_id", RECORD_ORDER, keep_keyless=True))
+
+        anonymous = batch.where(F.isnull("order_id")).join(self.quarantine.read(), "record_id", "left_anti")
+        self.quarantine.append(anonymous.hint("rebalance"))
+        latest = to_silver(with_order(batch))
         self.silver.merge(latest, RECORD_ORDER, F.col("record_id") == DELETION_RECORD_ID, GOLD_INPUTS)
 
     def refresh_gold(self) -> None:
@@ -106,7 +108,7 @@ class CurrentSales:
 
     def affected_cells(self) -> DataFrame:
         """The new values of the cells that gold has yet to change. Of silver, only the new revisions are read."""
-        return _adjusted_cells(self.gold.read(), *self.silver.changes_after(self.gold.newest()))
+        return _adjusted_cells(self.gold.read(), self.silver.changes_after(self.gold.newest()).signed)
 
     def reconcile(self) -> Verdict:
         """Raise ``CheckFailed`` unless gold's net revenue is that of silver."""
@@ -117,10 +119,10 @@ class CurrentSales:
         self.gold.replace(to_gold(self.silver.read(), *counts), self.silver.newest())
 
 
-def _adjusted_cells(gold: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """The new values of the cells that lose the ``removed`` silver rows or gain the ``added`` ones."""
+def _adjusted_cells(gold: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new values of the cells that lose or gain the signed silver rows in ``changes``."""
     stored = gold.select(*tables.GOLD_KEYS, *ADDITIVE, F.lit(False).alias("affected"))
-    parts = stored.unionByName(_contributions(removed, -1)).unionByName(_contributions(added, 1))
+    parts = stored.unionByName(_contributions(changes))
     sums = (F.sum(name).alias(name) for name in ADDITIVE)
     cells = parts.groupBy(tables.GOLD_KEYS).agg(*sums, F.bool_or("affected").alias("affected")).where("affected")
     totals = {name: F.when(F.col(f"rows_with_{source}") > 0, F.col(name)) for name, source in SUMMED.items()}
@@ -128,10 +130,10 @@ def _adjusted_cells(gold: DataFrame, removed: DataFrame, added: DataFrame) -> Da
     return cells.withColumns({**totals, "avg_transaction_value": mean})
 
 
-def _contributions(silver: DataFrame, sign: int) -> DataFrame:
-    """What each completed row adds to its cell, or takes from it if ``sign`` is -1."""
-    one = F.lit(sign).cast("bigint")
-    return completed(silver).select(
+def _contributions(changes: DataFrame) -> DataFrame:
+    """What each completed row adds to its cell, or takes from it if its sign is -1."""
+    one = F.col(SIGN).cast("bigint")
+    return completed(changes).select(
         *tables.GOLD_KEYS,
         one.alias("total_transactions"),
         *((one * F.col(source)).alias(name) for name, source in SUMMED.items()),

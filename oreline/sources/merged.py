@@ -6,7 +6,8 @@ the rows that it replaces once and stores a copy with its revision, where derive
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from oreline.sources.layout import TableSpec
 from oreline.sources.warehouse import Schema
 
 RETIRED = "retired"
+SIGN = "_sign"
 
 NOT_SUPERSEDED = """
 SELECT /*+ SHUFFLE_HASH(later) */ kept.* FROM {revisions} AS kept
@@ -27,6 +29,17 @@ LEFT ANTI JOIN {revisions} AS later
 """
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Rows that have left a table, with a ``SIGN`` of -1, and rows that have entered it, with 1."""
+
+    signed: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """Those that have left and those that have entered, apart. Each takes a scan of its own."""
+        return (self.signed.where(F.col(SIGN) == sign).drop(SIGN) for sign in (-1, 1))
+
+
 class MergedTable(KeyedTable):
     """A keyed table with a single key, changed through ``merge``. Rows with a null key never change."""
 
@@ -46,9 +59,9 @@ class MergedTable(KeyedTable):
         """Let ``news``, one row per key, replace or delete their keys' rows, unless a later ``version`` is stored.
 
         A deletion is remembered with its version, so that no older row can undo it. Of replaced rows, the ``retired``
-        columns are kept for ``changes_after``.
+        columns are kept for ``changes_after``. ``news`` are read more than once: pass stored or materialized rows.
         """
-        news, change = materialize(news), F.col(CHANGE_TYPE.name)
+        change = F.col(CHANGE_TYPE.name)
         theirs = materialize(self.history_of(news, {*version, *retired}))
         rivals = theirs.where(F.col(version[-1]).isNotNull()).select(self.key, F.struct(*version))
         beaten = (F.col(self.key) == F.col("_key")) & (F.struct(*version) <= F.col("_version"))
@@ -76,11 +89,11 @@ class MergedTable(KeyedTable):
         stored = self.revisions()
         return revision in stored[-1:] or revision + 1 in stored[1:]
 
-    def changes_after(self, revision: int) -> tuple[DataFrame, DataFrame]:
+    def changes_after(self, revision: int) -> Changes:
         """The rows that have left the table and those that have entered it; one may have done both."""
         later, change = self.stored.scan().where(F.col("revision") > revision), F.col(CHANGE_TYPE.name)
-        left, entered = (later.where(change == kind).select(self.spec.columns) for kind in (RETIRED, UPSERT))
-        return left, entered
+        sign = F.when(change == RETIRED, -1).otherwise(1).alias(SIGN)
+        return Changes(later.where(change.isin(RETIRED, UPSERT)).select(*self.spec.columns, sign))
 
     def _current_rows(self, revisions: str) -> str:
         rows = NOT_SUPERSEDED.format(revisions=revisions, key=self.key)

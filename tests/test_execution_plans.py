@@ -163,6 +163,22 @@ def test_merges_and_reads_do_not_shuffle_silver_and_gold_reads_only_the_new_revi
         assert [count for _, count in sales.silver.stored.read([0]).groupBy("salt").count().collect()] == [20] * 3
 
 
+def test_a_merge_reads_its_batch_once_and_gold_reads_the_revision_once(spark, schema, plan):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(record):
+        reads.add(1)
+        return record
+
+    batch = delivery_frame(spark, [delivery(1, at(0)), delivery(2, at(1)), delivery(3, at(0), order_id=None)])
+    sales = CurrentSales(schema)
+    sales.load_extract(silver_frame(spark, [sale()]))
+    sales.refresh_gold()
+    sales.merge(batch.rdd.map(counted).toDF(batch.schema))
+    assert reads.value == 3
+    assert len(re.findall(r"FileScan parquet \S*\.silver_sales_current", plan(sales.affected_cells()))) == 1
+
+
 def test_a_batch_neither_shuffles_the_logs_nor_reads_other_days_and_weeks(spark, schema, plan):
     batch = delivery_frame(spark, [delivery(1, at(0))])
     with configured(spark, AS_IF_LARGE):

@@ -49,6 +49,20 @@ def test_the_last_record_of_each_order_wins_in_any_order_of_batches(spark, schem
     assert_gold_is_current(sales)
 
 
+def test_every_different_record_without_an_order_is_quarantined_and_no_deletion_is(spark, schema, any_size):
+    # Made-up records: copies, different ones under one id, and one without any values.
+    anonymous = [delivery(1, at(0), order_id=None, quantity=quantity) for quantity in ("2", " two", "", None)]
+    anonymous.append(dict.fromkeys(anonymous[0]) | {"record_id": 2})
+    records = delivery_frame(spark, anonymous * 2 + [delivery(3, at(0), order_id="")] * 2)
+    sales = loaded(spark, schema, [sale(order_id=None)] * 2)
+    for _ in range(2):
+        sales.merge(records, frame(spark, [deletion(1, at(5), None)], DELETION_SCHEMA))
+    sales.refresh_gold()
+    assert_same_rows(sales.quarantine.read(), delivery_frame(spark, anonymous))
+    assert_same_rows(sales.silver.read().select("order_id", "record_id"), [(None, None), (None, None), ("", 3)])
+    assert_gold_is_current(sales)
+
+
 def test_cells_appear_change_and_disappear(spark, schema):
     regions = ["returned", "moved", "unpriced", "untouched", None]
     sales = loaded(spark, schema, [sale(order_id=f"order {region}", region=region) for region in regions])
