@@ -99,6 +99,8 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over a finished run, take a new one forward a stage per start, and show what the checks see at each stop.
 
     Each start asks for all stages up to its stop. Those that the run has finished are recognized and skipped.
+    The checks of a stop are bound to the files then stored, which later stages leave alone. All stops are measured in
+    one plan, so a table that is the same at several of them is scanned once.
     """
     sandbox = Sandbox.open(spark)
     earlier = sandbox.land_extract(PREVIOUS.spread(spark, data_dir), volume=PREVIOUS.name)
@@ -107,8 +109,8 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = {}
     for stage in ("bronze", "silver", "gold"):
         job.run([*seen, stage], run_id=NEWEST.name)
-        seen[stage] = materialize(job.checks().select("check_no", "observed", "passed"))
-    return stack_labelled(seen, "last_stage")
+        seen[stage] = job.checks().select("check_no", "observed", "passed")
+    return materialize(stack_labelled(seen, "last_stage"))
 
 
 MEDALLION_RESTART_SQL = f"""

@@ -13,12 +13,13 @@ from oreline.plans.backfill import ordered_between
 from oreline.plans.current_sales import GOLD_INPUTS, CurrentSales
 from oreline.plans.gates import screen
 from oreline.plans.order_history import StatusHistory
-from oreline.queries import inputs
+from oreline.queries import inputs, runs
 from oreline.queries.layers import job_with_bronze
 from oreline.reports import silver_quality
 from oreline.reports.sales_reports import top_products
 from oreline.sales.layers import to_gold, to_silver
 from oreline.sales.repairs import repaired
+from oreline.scratch import materialize
 from oreline.session import configured
 from oreline.sources.keyed import KeyedTable
 from oreline.sources.layout import Field, TableSpec
@@ -82,6 +83,20 @@ def test_the_checks_scan_each_table_once(job, plan):
     assert plan(job.checks()).count("FileScan") == 3
 
 
+def test_the_checks_of_a_restarted_run_scan_each_version_of_a_table_once(spark, data_root, plan, monkeypatch):
+    executed = []
+
+    def noting(rows):
+        result = materialize(rows)
+        executed.append(plan(rows).partition("== Initial Plan ==")[0])
+        return result
+
+    monkeypatch.setattr(runs, "materialize", noting)
+    assert runs.medallion_restart(spark, str(data_root / "sf0.001")).count() == 15
+    scanned = re.findall(r"FileScan parquet \S*\.(bronze|silver|gold)_", "".join(executed))
+    assert sorted(scanned) == ["bronze", "gold", "gold", "silver", "silver"]
+
+
 def test_top_products_are_trimmed_before_they_are_shuffled(spark, data_root, plan):
     silver = inputs.silver(spark, str(data_root / "sf0.001"))
     assert re.search("WindowGroupLimit .* Partial", plan(top_products(silver)))

@@ -15,11 +15,12 @@ from oreline.plans.medallion import STAGES, BadRows
 from oreline.plans.run_log import run_and_log, run_history
 from oreline.plans.star_schema import DIMENSIONS, refresh_star
 from oreline.queries.layers import layer_data_dictionary
+from oreline.queries.runs import medallion_restart
 from oreline.sales.layers import to_gold
-from oreline.sales.tables import BRONZE, GOLD, SILVER
+from oreline.sales.tables import BRONZE, EXTRACT_SCHEMA, GOLD, SILVER
 from oreline.sources.lineage import INGESTED_AT, RESCUED, SOURCE_FILE
 from tests.compare import assert_same_rows, records, tuples
-from tests.samples import raw_frame, sale, silver_frame
+from tests.samples import raw_frame, sale, silver_frame, write_parquet
 
 
 @pytest.fixture
@@ -96,6 +97,21 @@ def test_a_restart_begins_at_the_first_unfinished_stage(land):
     assert [name for name, files in stored_files(job).items() if files != stopped[name]] == ["silver", "gold"]
 
 
+def test_each_stop_of_a_run_is_checked_on_the_tables_as_they_then_were(spark, tmp_path):
+    newest = [sale(order_id=None)] * 2 + [sale(region=None), dict.fromkeys(sale())]
+    write_parquet(tmp_path / "sales_previous_extract.parquet", [sale()], EXTRACT_SCHEMA)
+    write_parquet(tmp_path / "sales_transactions.parquet", newest, EXTRACT_SCHEMA)
+    expected = {
+        "bronze": [(4, True), (1, False), (0, True), (1, True), (0, True)],
+        "silver": [(4, True), (4, True), (5, False), (1, True), (36, False)],
+        "gold": [(4, True), (4, True), (5, False), (2, True), (0, True)],
+    }
+    assert_same_rows(
+        medallion_restart(spark, str(tmp_path)),
+        [(stage, number, *check) for stage, checks in expected.items() for number, check in enumerate(checks, start=1)],
+    )
+
+
 def test_columns_that_an_extract_gains_stay_in_bronze(spark, sandbox):
     job = sandbox.land_extract(raw_frame(spark, [sale()]).selectExpr("'web' AS `sales channel`", "*"))
     job.run()
