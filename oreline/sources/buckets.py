silver_upsert_orders: work out each revision in one pass

Symptom: A merge checkpointed the stored rows of its orders, read them and the batch three times each, chose the winners twice, and then shuffled and sorted the result again to write it.
Evidence: With 3.0M sales rows and two batches, this took 20 of the job's 37 stages, and the sort in the bucketed write made its largest task, 109 MB.
Fix: The batch and its orders' stored rows are shuffled once, into the table's buckets, where one window decides what enters and leaves; buckets are written without a further sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1524 -> 1430 s, shuffle 6.86 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.06 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 7678 -> 5765 s, shuffle 42.36 -> 36.61 GB, spill 0.00 -> 0.00 GB, read 18.71 -> 17.49 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2068 -> 1584 s, shuffle 6.76 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.02 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreline.operators.sequences import hot_fingerprints
@@ -43,14 +43,20 @@ class KeyBuckets:
         salt = F.when(F.xxhash64(self.key).isin(hot), F.spark_partition_id() % n_salts).otherwise(0)
         return rows.withColumn(SALT.name, salt)
 
-    def under_every_salt(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every salt that its key can have."""
+    def last_salt(self) -> Column:
+        """The highest salt that a row's key can have, 0 unless it is hot. Pass it on to read the hot keys only once."""
         noted = self.hot_keys
         hot = dict(noted.read().groupBy("fingerprint").max("n_salts").collect()) if noted.exists() else {}
-        last = F.when(F.xxhash64(self.key).isin(list(hot)), max(hot.values(), default=1) - 1).otherwise(0)
-        return rows.withColumn(SALT.name, F.explode(F.sequence(F.lit(0), last)))
+        return F.when(F.xxhash64(self.key).isin(list(hot)), max(hot.values(), default=1) - 1).otherwise(0)
 
-    def rows_of(self, scan: DataFrame, keys: DataFrame) -> DataFrame:
+    def under_every_salt(self, rows: DataFrame, last: Column | None = None, only: Column | None = None) -> DataFrame:
+        """Each row once for every salt that its key can have. If ``only`` picks some, the others keep their salt."""
+        salts = F.sequence(F.lit(0), self.last_salt() if last is None else last)
+        if only is not None:
+            salts = F.when(only, salts).otherwise(F.array(SALT.name))
+        return rows.withColumn(SALT.name, F.explode(salts))
+
+    def rows_of(self, scan: DataFrame, keys: DataFrame, last_salt: Column | None = None) -> DataFrame:
         """The rows in a ``scan`` of the table that have one of the distinct ``keys``. Only the keys are shuffled."""
-        probes = self.under_every_salt(keys.select(self.key))
+        probes = self.under_every_salt(keys.select(self.key), last_salt)
         return scan.join(probes.hint("shuffle_hash"), [self.key, SALT.name], "left_semi")

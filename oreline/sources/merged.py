@@ -1,6 +1,6 @@
 """A large keyed table into which versions of rows are merged, the newest winning whenever it arrives.
 
-Base and revisions are bucketed alike, so neither a merge nor a read shuffles or sorts the stored rows. A merge finds
+Base and revisions are bucketed alike, so neither a merge nor a read shuffles or sorts the whole table. A merge finds
 the rows that it replaces once and stores a copy with its revision, where derived tables pick them up.
 """
 
@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oreline.scratch import materialize
 from oreline.sources.buckets import SALT, KeyBuckets, bucketed
-from oreline.sources.keyed import CHANGE_TYPE, DELETE, UPSERT, KeyedTable
+from oreline.sources.keyed import CHANGE_TYPE, DELETE, INSERT, UPSERT, KeyedTable
 from oreline.sources.layout import TableSpec
 from oreline.sources.warehouse import Schema
 
@@ -59,30 +58,31 @@ class MergedTable(KeyedTable):
         """Let ``news``, one row per key, replace or delete their keys' rows, unless a later ``version`` is stored.
 
         A deletion is remembered with its version, so that no older row can undo it. Of replaced rows, the ``retired``
-        columns are kept for ``changes_after``. ``news`` are read more than once: pass stored or materialized rows.
+        columns are kept for ``changes_after``. ``news`` are read twice, so pass stored or materialized rows.
         """
-        change = F.col(CHANGE_TYPE.name)
-        theirs = materialize(self.history_of(news, {*version, *retired}))
-        rivals = theirs.where(F.col(version[-1]).isNotNull()).select(self.key, F.struct(*version))
-        beaten = (F.col(self.key) == F.col("_key")) & (F.struct(*version) <= F.col("_version"))
-        winners = news.join(rivals.toDF("_key", "_version"), beaten, "left_anti")
-
-        entering = self.buckets.under_every_salt(winners).withColumn(
-            CHANGE_TYPE.name, F.when(delete_if | (F.col(SALT.name) > 0), DELETE).otherwise(UPSERT)
-        )
-        leaving = (
-            self._not_superseded(theirs)
-            .where(change != DELETE)
-            .join(winners.select(self.key), self.key, "left_semi")
-            .withColumn(CHANGE_TYPE.name, F.lit(RETIRED))
-        )
-        self._add_revision(entering.unionByName(leaving, allowMissingColumns=True))
-
-    def history_of(self, keys: DataFrame, columns: Collection[str]) -> DataFrame:
+        change, salt, is_new = F.col(CHANGE_TYPE.name), F.col(SALT.name), F.isnull("revision")
+        is_rival, last_salt = ~is_new & F.col(version[-1]).isNotNull(), self.buckets.last_salt()
+        theirs = self.history_of(news, {*version, *retired}, last_salt)
+        # Once the many rows of a hot key have been replaced, later batches need not shuffle and sort them again.
+        theirs = self._without_replaced(theirs, among=last_salt > 0, unless=is_rival)
+        offers = news.withColumns({SALT.name: F.lit(0), CHANGE_TYPE.name: F.when(delete_if, DELETE).otherwise(UPSERT)})
+        rows = offers.unionByName(theirs, allowMissingColumns=True)
+
+        # Each salt of a hot key decides by itself, so it gets the versions that it does not hold yet, as deletions.
+        under_one_salt = is_new | (is_rival & (change == INSERT))
+        rows = self.buckets.under_every_salt(rows.withColumn("_own_salt", salt), last_salt, only=under_one_salt)
+        rows = rows.withColumn(CHANGE_TYPE.name, F.when(salt == F.col("_own_salt"), change).otherwise(DELETE))
+
+        offered, held = (self._greatest(F.when(side, F.struct(*version))) for side in (is_new, is_rival))
+        news_win, is_current = held.isNull() | (offered > held), self._not_superseded() & (change != DELETE)
+        moving = self.stored.in_buckets(rows).withColumn("_moves", news_win & (is_new | is_current)).where("_moves")
+        self._add_revision(moving.withColumn(CHANGE_TYPE.name, F.when(is_new, change).otherwise(RETIRED)))
+
+    def history_of(self, keys: DataFrame, columns: Collection[str], last_salt: Column | None = None) -> DataFrame:
         """Some columns of all stored rows and deletions of the distinct ``keys``: one scan of the table."""
         needed = {self.key, SALT.name, CHANGE_TYPE.name, "revision", *columns}
         scan = self.stored.scan().where(F.col(CHANGE_TYPE.name) != RETIRED).select(sorted(needed))
-        return self.buckets.rows_of(scan, keys)
+        return self.buckets.rows_of(scan, keys, last_salt)
 
     def remembers(self, revision: int) -> bool:
         """Whether all the changes after ``revision`` are still stored apart from the base."""
@@ -100,8 +100,26 @@ class MergedTable(KeyedTable):
         return f"SELECT {', '.join(self.spec.columns)} FROM ({rows}) WHERE change_type IN ('insert', 'upsert')"
 
     def _new_base(self, revisions: DataFrame) -> DataFrame:
-        kept = self._not_superseded(revisions).where(F.col(CHANGE_TYPE.name) != RETIRED)
+        rows = self.spark.sql(NOT_SUPERSEDED.format(revisions="{rows}", key=self.key), rows=revisions)
+        kept = rows.where(F.col(CHANGE_TYPE.name) != RETIRED)
         return kept.withColumn(CHANGE_TYPE.name, F.expr("if(change_type = 'delete', 'delete', 'insert')"))
 
-    def _not_superseded(self, revisions: DataFrame) -> DataFrame:
-        return self.spark.sql(NOT_SUPERSEDED.format(revisions="{rows}", key=self.key), rows=revisions)
+    def _without_replaced(self, rows: DataFrame, among: Column, unless: Column) -> DataFrame:
+        """Stored ``rows`` less the superseded ones ``among`` a few keys, ``unless`` needed. Nothing is shuffled."""
+        later = self.stored.scan().where(among & _replaces()).select(self.key, SALT.name, "revision")
+        same_key = (F.col(self.key) == F.col("_key")) & (F.col(SALT.name) == F.col("_salt"))
+        gone = same_key & (F.col("revision") < F.col("_revision")) & ~unless
+        return rows.join(later.toDF("_key", "_salt", "_revision").hint("shuffle_hash"), gone, "left_anti")
+
+    def _not_superseded(self) -> Column:
+        """``NOT_SUPERSEDED`` as a window. It sorts, so it suits the rows of a batch's keys, not the whole table."""
+        last = self._greatest(F.when(_replaces(), F.col("revision")))
+        return last.isNull() | (last <= F.col("revision"))
+
+    def _greatest(self, value: Column) -> Column:
+        return F.max(value).over(Window.partitionBy(self.key, SALT.name))
+
+
+def _replaces() -> Column:
+    """Whether a stored row hides its key's rows in earlier revisions."""
+    return (F.col("revision") > 0) & F.col(CHANGE_TYPE.name).isin(DELETE, UPSERT)

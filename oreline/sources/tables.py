@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreline.errors import JobError
-from oreline.session import shuffle_partitions
+from oreline.session import configured, shuffle_partitions
 from oreline.sources import files
 from oreline.sources.layout import Field, Partitioning, TableSpec, quoted_name, quoted_text
 
@@ -120,6 +120,10 @@ class Table:
         self._arranged(rows, None, self._live_buckets()).write.insertInto(slot)
         self.spark.catalog.refreshTable(slot)
 
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out with one task per bucket, so that work on each key and the write share one shuffle."""
+        return rows.repartition(self._live_buckets(), *self.spec.bucket_columns)
+
     def partitions(self) -> list[str]:
         """The values of the partitions that the catalog lists."""
         return self._partitions_in(self._live_slot())
@@ -204,7 +208,10 @@ class Table:
         if self.spec.bucket_columns:
             # Spark writes buckets only for a catalog table.
             passing = self._named(f"__{uuid.uuid4().hex[:8]}")
-            writer.bucketBy(n_buckets, *self.spec.bucket_columns).saveAsTable(passing, partitionBy=split, path=path)
+            writer = writer.bucketBy(n_buckets, *self.spec.bucket_columns)
+            # A task holds one bucket, but sorts all its rows by bucket first unless it may open a second file.
+            with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+                writer.saveAsTable(passing, partitionBy=split, path=path)
             self._forget(passing)
         else:
             writer.save(path, partitionBy=split)

@@ -194,6 +194,39 @@ def test_a_merge_reads_its_batch_once_and_gold_reads_the_revision_once(spark, sc
     assert len(re.findall(r"FileScan parquet \S*\.silver_sales_current", plan(sales.affected_cells()))) == 1
 
 
+@pytest.mark.parametrize("shuffle_tasks", ["3", "5"])
+def test_a_revision_takes_one_shuffle_of_keys_and_one_of_rows(spark, schema, plan, monkeypatch, shuffle_tasks):
+    def noting(*arguments):
+        written.append(arranged(*arguments))
+        return written[-1]
+
+    with configured(spark, AS_IF_LARGE):
+        sales = CurrentSales(schema)
+        sales.load_extract(silver_frame(spark, [sale()] * 2))
+    written, arranged = [], sales.silver.stored._arranged
+    monkeypatch.setattr(sales.silver.stored, "_arranged", noting)
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": shuffle_tasks}):
+        sales.merge(delivery_frame(spark, [delivery(1, at(0))]))
+        steps = re.findall(r"Exchange|Sort |Window |Join |Scan ", plan(*written))
+    assert steps == ["Window ", "Sort ", "Exchange", "Scan ", "Join ", "Scan ", "Exchange", "Scan "]
+
+
+def test_the_replaced_rows_of_a_hot_key_are_shuffled_by_one_merge_only(spark, schema, plan, monkeypatch):
+    def noting(rows):
+        assert shuffled_scans(plan(rows), "silver_sales_current_revisions") == [False, False]
+        extract_rows.append(rows.where("record_id IS NULL").count())
+        return in_buckets(rows)
+
+    with configured(spark, AS_IF_LARGE):
+        sales = CurrentSales(schema)
+        sales.load_extract(silver_frame(spark, [sale()] * 60))
+        extract_rows, in_buckets = [], sales.silver.stored.in_buckets
+        monkeypatch.setattr(sales.silver.stored, "in_buckets", noting)
+        for number in range(2):
+            sales.merge(delivery_frame(spark, [delivery(number, at(number))]))
+    assert extract_rows == [60, 0]
+
+
 def test_a_batch_neither_shuffles_the_logs_nor_reads_other_days_and_weeks(spark, schema, plan):
     batch = delivery_frame(spark, [delivery(1, at(0))])
     with configured(spark, AS_IF_LARGE):

@@ -203,6 +203,40 @@ def test_changes_after_a_revision_lead_from_its_rows_to_the_current_ones(spark,
     assert_same_rows(table.read(), [("a", 2), ("c", 0), ("d", 3), (None, 0)])
 
 
+def test_the_greatest_version_of_a_key_counts_wherever_its_rows_lie(spark, schema, any_size):
+    def merge(*rows):
+        table.merge(scores(spark, *rows), ["score"], F.lit(False), ["score"])
+        return table.changes_after(table.newest() - 1)
+
+    many, others = [("a", score) for score in (None, *range(12))], [("b", None), ("c", 0), (None, 0)]
+    table = MergedTable(schema, SCORES)
+    table.replace(scores(spark, *many, *others).repartition(3))
+    for outdated in ([("a", 11), ("c", None)], []):
+        assert [tuples(rows) for rows in merge(*outdated)] == [[], []]
+        assert_same_rows(table.read(), many + others)
+    left, entered = merge(("a", 12), ("b", None), (None, -1))
+    assert_same_rows(left, [*many, ("b", None)])
+    assert_same_rows(entered, [("a", 12), ("b", None), (None, -1)])
+    assert_same_rows(table.read(), [("a", 12), *others, (None, -1)])
+
+
+def test_buckets_are_written_to_one_file_each_without_a_sort(spark, schema, monkeypatch):
+    twin, plans, write = f"{schema.namespace}.twin", [], DataFrameWriter.saveAsTable
+    spark.sql(f"CREATE TABLE {twin} (id bigint) USING parquet CLUSTERED BY (id) INTO 3 BUCKETS")
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {twin} SELECT id FROM range(9)").first().plan)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", explain_and_write)
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        table = MergedTable(schema, SCORES)
+        table.replace(spark.range(99).selectExpr("string(id) AS name", "id AS score"))
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert len(table.stored.read().inputFiles()) == 3
+
+
 def test_a_compaction_that_stops_before_dropping_revisions_changes_nothing(spark, schema, monkeypatch):
     table = KeyedTable(schema, SCORES)
     table.replace(scores(spark, ("a", 0), ("b", 0), (None, 0)))
